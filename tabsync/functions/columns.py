@@ -27,13 +27,13 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return any_of(terms[:middle]) | any_of(terms[middle:])
 
 
-def evaluated_once(value: Column) -> Column:
-    """``value`` as a one-row generator, for use in a ``select``.
+def evaluated_once(name: str) -> Column:
+    """The column ``name``, passed through a one-row generator, for use in a ``select``.
 
-    Spark copies an ordinary projection into every filter that mentions it. It cannot push a filter through
-    a generator, so a costly expression is computed once per row however its result is used.
+    Spark copies the expression behind a column into every filter that mentions it. It cannot push a filter
+    through a generator, so a costly expression is computed once per row however its result is used.
     """
-    return F.explode(F.array(value))
+    return F.explode_outer(F.array(name)).alias(name)
 
 
 def ordered_list(value: Column | str, *order: Column | str) -> Column:
@@ -45,3 +45,12 @@ def ordered_list(value: Column | str, *order: Column | str) -> Column:
 def total(value: Column | str) -> Column:
     """A sum that is 0, not null, when there is nothing to add."""
     return F.coalesce(F.sum(value), F.lit(0))
+
+
+def hash_first(*keys: Column | str) -> list[Column | str]:
+    """Grouping ``keys`` behind their own hash, which changes no group.
+
+    Spark sorts for an aggregate that keeps text or a struct, and its sort is quick only while the first bytes
+    of the first key tell rows apart. Names such as a system or a database do not.
+    """
+    return [F.xxhash64(*keys).alias("_key_hash"), *keys]

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tabsync.functions.columns import any_of
+
 # Cell texts that mean "no value": the empty cell and the default missing-value markers of pandas.
 MISSING_TOKENS = (
     "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>",
@@ -21,6 +23,7 @@ MISSING_TOKENS = (
 _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!")[^,\r\n]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_CONTENT = rf'"?+((?<="){_QUOTED_TEXT}|[^,]*+)"?+,'
 _UNCLOSED = rf'(?:{_FIELD},)*+"{_QUOTED_TEXT}'
 
 # The roles that one physical line can play in a record that spans several.
@@ -28,7 +31,6 @@ OPENING_LINE = rf"\A{_UNCLOSED}\z"
 INNER_LINE = rf'\A{_QUOTED_TEXT}(?:",{_UNCLOSED})?\z'
 CLOSING_LINE = rf'\A{_QUOTED_TEXT}"(?:,{_FIELD})*+\r?\z'
 
-_INTEGER = r"\A[+-]?+[0-9]++\z"
 _NUMBER = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
 _BOOLEAN = r"\A(?i:true|false)\z"
 
@@ -36,22 +38,33 @@ _BOOLEAN = r"\A(?i:true|false)\z"
 TYPE_BITS = {"bigint": 1, "double": 2, "boolean": 4}
 
 
+def _contains_any(text: Column, characters: str) -> Column:
+    return any_of(map(text.contains, characters))
+
+
 def _unquote(field: Column) -> Column:
     inner = F.substring(field, 2, F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
 def split_fields(record: Column) -> Column:
-    """The fields of a record without their quoting, or null if it breaks the format."""
-    plain = ~(record.contains('"') | record.contains("\n") | record.contains("\r"))
-    written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(plain, F.split(record, ",")).when(record.rlike(_RECORD), F.transform(written, _unquote))
+    """The fields of a record without their quoting, or null if it breaks the format.
+
+    The cases go from cheap to costly; only a record with a doubled quote needs a step for each field.
+    """
+    terminated = F.concat(record, F.lit(","))
+    return (
+        F.when(~_contains_any(record, '"\n\r'), F.split(record, ","))
+        .when(~record.rlike(_RECORD), None)
+        .when(~record.contains('""'), F.regexp_extract_all(terminated, F.lit(_CONTENT)))
+        .otherwise(F.transform(F.regexp_extract_all(terminated, F.lit(f"({_FIELD}),")), _unquote))
+    )
 
 
-def record_cells(record: Column, width: Column) -> Column:
-    """The cells of a record, missing ones as null; null unless the record has exactly ``width`` fields."""
-    cells = F.transform(split_fields(record), lambda field: F.when(~field.isin(*MISSING_TOKENS), field))
-    return F.get(F.filter(F.array(cells), lambda found: F.size(found) == width), 0)
+def cells_of(fields: str, width: Column) -> Column:
+    """A column of :func:`split_fields` with missing cells as null; null unless there are ``width`` of them."""
+    cells = F.transform(fields, lambda field: F.when(~field.isin(*MISSING_TOKENS), field))
+    return F.when(F.array_size(fields) == width, cells)
 
 
 def header_names(header: Column) -> Column:
@@ -63,20 +76,26 @@ def header_names(header: Column) -> Column:
     return F.get(F.filter(F.array(F.transform(split_fields(header), F.lower)), is_good), 0)
 
 
-def missing_cell_count(cells: Column | str) -> Column:
+def has_missing_cell(cells: str) -> Column:
+    """Whether any of ``cells`` is null. None is ever empty, and a search that fails among nulls gives null."""
+    return F.array_contains(cells, "").isNull()
+
+
+def missing_cell_count(cells: str) -> Column:
     """How many cells of a record are missing; null for a malformed record."""
-    return F.array_size(cells) - F.array_size(F.array_compact(cells))
+    return F.when(has_missing_cell(cells), F.array_size(F.filter(cells, F.isnull))).otherwise(0)
 
 
 def fitting_types(cell: Column) -> Column:
-    """The :data:`TYPE_BITS` of all types that a cell fits; null for a missing cell."""
-    fits_bigint = cell.rlike(_INTEGER) & cell.try_cast("bigint").isNotNull()
-    number = F.when(fits_bigint, TYPE_BITS["bigint"] | TYPE_BITS["double"]).otherwise(TYPE_BITS["double"])
-    return (
-        F.when(cell.rlike(_NUMBER), number)
-        .when(cell.rlike(_BOOLEAN), TYPE_BITS["boolean"])
-        .when(cell.isNotNull(), 0)
-    )
+    """The :data:`TYPE_BITS` of all types that a cell fits; null for a missing cell.
+
+    A look at the first character or the length spares most cells the patterns, which cost far more.
+    """
+    is_number = (cell < ":") & cell.rlike(_NUMBER)
+    is_boolean = F.octet_length(cell).isin(4, 5) & cell.rlike(_BOOLEAN)
+    is_bigint = F.when(_contains_any(cell, ".eE"), False).otherwise(cell.try_cast("bigint").isNotNull())
+    number = F.when(is_bigint, TYPE_BITS["bigint"] | TYPE_BITS["double"]).otherwise(TYPE_BITS["double"])
+    return F.when(is_number, number).when(is_boolean, TYPE_BITS["boolean"]).when(cell.isNotNull(), 0)
 
 
 def fits_type(cell: Column, data_type: Column) -> Column:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import json
+from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import groupby
 from typing import Any, Protocol
 
 import numpy as np
@@ -45,30 +47,36 @@ class HashingEmbedder:
 
         @F.arrow_udf("token_count BIGINT, embedding ARRAY<FLOAT>")
         def hashed(lower_cased: pa.Array) -> pa.Array:
-            token_counts, vectors = self._vectorize(lower_cased)
-            return pa.StructArray.from_arrays([token_counts, to_vectors(vectors)], ["token_count", "embedding"])
+            counts = self._count_words(lower_cased)
+            vectors = to_vectors(_unit_length(counts))
+            return pa.StructArray.from_arrays([counts.sum(axis=1), vectors], ["token_count", "embedding"])
 
         embedded = rows.withColumn("_hashed", hashed(F.lower(text)))
         return embedded.selectExpr("*", "_hashed.*", "string(NULL) AS error").drop("_hashed")
 
     def reply_to(self, request: dict[str, Any]) -> dict[str, Any]:
         """Act as the endpoint of a :class:`ServedEmbedder`, for dry runs without a model server."""
-        _, vectors = self._vectorize(pa.array([request["prompt"].lower()]))
-        return {"embedding": vectors[0].tolist()}
+        runs = groupby(request["prompt"].lower(), lambda character: character.isalpha() or character.isdecimal())
+        slots = self._slots("".join(characters) for is_token, characters in runs if is_token)
+        return {"embedding": _unit_length(np.bincount(slots, minlength=self.width)[None])[0].tolist()}
 
-    def _vectorize(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's number of tokens and its vector. Every different word of the batch is hashed once."""
+    def _count_words(self, texts: pa.Array) -> np.ndarray:
+        """How often each text's words fall into each slot. Every different word of the batch is hashed once."""
         pieces = pc.split_pattern_regex(texts, _SEPARATORS)
         words = pc.list_flatten(pieces)
         is_token = pc.not_equal(words, "")
         tokens = words.filter(is_token).dictionary_encode()
         owners = pc.list_parent_indices(pieces).filter(is_token).to_numpy()
-        digests = (hashlib.md5(word.encode(), usedforsecurity=False) for word in tokens.dictionary.to_pylist())
-        slots = np.fromiter((int(digest.hexdigest()[:8], 16) % self.width for digest in digests), np.int64)
-        flat = np.bincount(owners * self.width + slots[tokens.indices.to_numpy()], minlength=len(texts) * self.width)
-        counts = flat.reshape(len(texts), self.width)
-        lengths = np.sqrt(np.maximum(squared_lengths(counts), 1))
-        return counts.sum(axis=1), (counts / lengths[:, None]).astype(np.float32)
+        slots = self._slots(tokens.dictionary.to_pylist())[tokens.indices.to_numpy()]
+        return np.bincount(owners * self.width + slots, minlength=len(texts) * self.width).reshape(-1, self.width)
+
+    def _slots(self, words: Iterable[str]) -> np.ndarray:
+        digests = (hashlib.md5(word.encode(), usedforsecurity=False).hexdigest() for word in words)
+        return np.fromiter((int(digest[:8], 16) % self.width for digest in digests), np.int64)
+
+
+def _unit_length(counts: np.ndarray) -> np.ndarray:
+    return (counts / np.sqrt(np.maximum(squared_lengths(counts), 1))[:, None]).astype(np.float32)
 
 
 @dataclass(frozen=True)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tabsync.functions.columns import ordered_list
 from tabsync.operators.schema_log import SOURCE_COLUMN
+from tabsync.runtime import shuffle_width
 from tabsync.schemas import SOURCE
 
 # The layouts of the two kinds of text, and of one column within a table's text.
@@ -20,10 +21,14 @@ def _type_label() -> Column:
 
 
 def table_documents(columns: DataFrame) -> DataFrame:
-    """One ``doc_text`` per source that lists its live ``columns`` in order."""
+    """One ``doc_text`` per source that lists its live ``columns`` in order.
+
+    The number of partitions is fixed, because the texts are small but costly to embed, and adaptive execution
+    would merge them into a few tasks.
+    """
     item = F.format_string(TABLE_ITEM, "column_name", _type_label())
     items = ordered_list(item, F.isnull("ordinal_position"), "ordinal_position", "column_name")
-    return columns.groupBy(*SOURCE).agg(
+    return columns.repartition(shuffle_width(columns.sparkSession), *SOURCE).groupBy(*SOURCE).agg(
         F.count("*").alias("column_count"),
         F.format_string(TABLE_TEXT, "source_table", F.array_join(items, ", ")).alias("doc_text"),
     )

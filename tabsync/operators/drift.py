@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabsync.functions.columns import ordered_list
+from tabsync.functions.columns import hash_first, ordered_list
 from tabsync.functions.names import key_columns
 from tabsync.operators.schema_log import current_schema
 from tabsync.schemas import ADD, CATALOG_TABLE, MODIFY, MYSQL, REMOVE
@@ -27,7 +27,8 @@ ACTION_LABELS = {ADD: "New column added: ", MODIFY: "Data type changed: ", REMOV
 def scan_columns(catalog: DataFrame) -> DataFrame:
     """One row per scan and lower-cased column name. Of names that become equal, the later position wins."""
     described = F.max(F.struct("ordinal_position", "data_type", "column_type")).alias("described")
-    settled = catalog.groupBy(*CATALOG_SCAN, F.lower("column_name").alias("column_name")).agg(described)
+    lower_cased = catalog.withColumn("column_name", F.lower("column_name"))
+    settled = lower_cased.groupBy(*hash_first(*CATALOG_SCAN, "column_name")).agg(described)
     return settled.select(*CATALOG_SCAN, "column_name", "described.*")
 
 

@@ -43,10 +43,8 @@ class OrderedGroups:
         self._order = list(order_by)
         borders, border_count = _draw_borders(rows.select(*partition_by, *order_by))
         self._rows = _with_slice(rows, F.struct(*partition_by, *order_by), borders, border_count)
-        border = F.get(borders, "_slice")
-        self._crossing = self._rows.where(F.col("_slice") < border_count)
-        for name in partition_by:
-            self._crossing = self._crossing.where(F.col(name).eqNullSafe(border[name]))
+        closes_slice = self._in_group_of(F.get(borders, "_slice"), F.col("_slice") < border_count)
+        self._crossing = self._rows.where(closes_slice)
 
     def running(self, **totals: Running) -> DataFrame:
         """Add, for each ``name=(aggregate, value)``, that aggregate over the group's earlier rows.
@@ -92,12 +90,14 @@ class OrderedGroups:
 
     def _hand_over(self, per_slice: DataFrame, carried: dict[str, Column]) -> DataFrame:
         """Give the rows after each border their group's summary. There are fewer than MAX_SLICES of those."""
-        summaries = per_slice.select(
-            F.struct((F.col("_slice") + 1).alias("_slice"), *self._groups).alias("_receiver"),
-            F.struct(*(value.alias(name) for name, value in carried.items())).alias("_carried"),
-        )
-        receives = F.struct("_slice", *self._groups) == F.col("_receiver")
-        return self._rows.join(F.broadcast(summaries), receives, "left")
+        summary = F.struct("_slice", *self._groups, *(value.alias(name) for name, value in carried.items()))
+        receives = self._in_group_of(F.col("_carried"), F.col("_slice") == F.col("_carried._slice") + 1)
+        return self._rows.join(F.broadcast(per_slice.select(summary.alias("_carried"))), receives, "left")
+
+    def _in_group_of(self, other_row: Column, condition: Column) -> Column:
+        for name in self._groups:
+            condition &= F.col(name).eqNullSafe(other_row[name])
+        return condition
 
 
 def _draw_borders(keys: DataFrame) -> tuple[Column, int]:
@@ -117,9 +117,9 @@ def _draw_borders(keys: DataFrame) -> tuple[Column, int]:
 
 def _with_slice(rows: DataFrame, key: Column, borders: Column, border_count: int) -> DataFrame:
     """Add ``_slice``, the number of borders below each row's key, by binary search."""
-    steps = [1 << bit for bit in reversed(range(max(border_count, 1).bit_length()))]
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(borders, passed + step - 1) < key, passed + step).otherwise(passed)
-
-    return rows.select("*", evaluated_once(F.aggregate(F.lit(steps), F.lit(0), advance)).alias("_slice"))
+    searched, passed = rows.withColumn("_slice", F.lit(0)), F.col("_slice")
+    for bit in reversed(range(border_count.bit_length())):
+        step = 1 << bit
+        beyond = F.get(borders, passed + (step - 1)) < key
+        searched = searched.withColumn("_slice", F.when(beyond, passed + step).otherwise(passed))
+    return searched.select(*rows.columns, evaluated_once("_slice"))

@@ -22,7 +22,8 @@ from tabsync.operators.merge import MALFORMED, NUL_CHARACTER, NULL_KEY
 
 def with_column_names(files: DataFrame) -> DataFrame:
     """Add each file's ``column_names``, which are null if its header is bad."""
-    return files.select("*", evaluated_once(csv.header_names(F.col("header_text"))).alias("column_names"))
+    named = files.withColumn("column_names", csv.header_names(F.col("header_text")))
+    return named.select(*files.columns, evaluated_once("column_names"))
 
 
 def good_files(files: DataFrame) -> DataFrame:
@@ -37,19 +38,20 @@ def current_files(files: DataFrame) -> DataFrame:
     return files.withColumn("age", F.row_number().over(newest_first)).where("age = 1").drop("age")
 
 
-def parse_records(records: DataFrame, files: DataFrame) -> DataFrame:
-    """The records of ``files``, which have ``column_names``, with that file's columns and their ``cells``.
-
-    ``cells`` is null for a malformed record. Empty lines are not records.
-    """
-    cells = csv.record_cells(F.col("record_text"), F.array_size("column_names"))
+def with_cells(records: DataFrame) -> DataFrame:
+    """Add the ``cells`` of each ``record_text``; null if it is malformed, given its file's ``column_names``."""
     return (
-        records.where(F.col("record_text") != "")
-        .join(files, "file_id")
-        .select("*", evaluated_once(cells).alias("cells"))
+        records.withColumn("fields", csv.split_fields(F.col("record_text")))
+        .withColumn("cells", csv.cells_of("fields", F.array_size("column_names")))
+        .select(*records.columns, evaluated_once("cells"))
     )
 
 
+def parse_records(records: DataFrame, files: DataFrame) -> DataFrame:
+    """The records of ``files`` :func:`with_cells`, each with its file's columns. Empty lines are not records."""
+    return with_cells(records.where(F.col("record_text") != "").join(files, "file_id"))
+
+
 def cell_values(parsed: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per non-missing ``cell`` of a well-formed record, with its ``index`` from 0."""
     return parsed.select(*keep, F.posexplode("cells").alias("index", "cell")).where(F.isnotnull("cell"))
@@ -94,10 +96,17 @@ def keyed_files(configs: DataFrame, files: DataFrame) -> DataFrame:
 
 def screen_parsed(parsed: DataFrame) -> DataFrame:
     """Add the ``key_values`` at each parsed record's ``key_indexes``, and a ``reject_reason`` or null."""
-    key_values = F.transform("key_indexes", lambda index: F.get("cells", index))
+    first, second = (F.get("cells", F.get("key_indexes", position)) for position in (0, 1))
+    # Nearly all keys have one or two columns; those are spared the lambda, which Spark interprets.
+    key_values = (
+        F.when(F.size("key_indexes") == 1, F.array(first))
+        .when(F.size("key_indexes") == 2, F.array(first, second))
+        .otherwise(F.transform("key_indexes", lambda index: F.get("cells", index)))
+    )
     reason = (
         F.when(F.isnull("cells"), MALFORMED)
-        .when(F.exists("key_values", F.isnull), NULL_KEY)
-        .when(has_nul(F.array_join("cells", "")), NUL_CHARACTER)
+        .when(csv.has_missing_cell("key_values"), NULL_KEY)
+        .when(has_nul(F.concat_ws("", "cells")), NUL_CHARACTER)
     )
-    return parsed.withColumn("key_values", key_values).withColumn("reject_reason", reason)
+    screened = parsed.withColumn("key_values", key_values).withColumn("reject_reason", reason)
+    return screened.select(*parsed.columns, "key_values", evaluated_once("reject_reason"))

@@ -6,17 +6,20 @@ and exact copies of an entry count once.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tabsync.functions.columns import hash_first
 from tabsync.functions.times import moment
-from tabsync.operators.skew import salted_join
+from tabsync.operators.skew import lookup
 from tabsync.schemas import ADD, REMOVE, SOURCE
 
 SOURCE_COLUMN = [*SOURCE, "column_name"]
-ENTRY = [*SOURCE_COLUMN, "ordinal_position", "data_type", "schema_version", "action_type"]
+_DESCRIPTION = ("ordinal_position", "data_type", "schema_version", "action_type")
+ENTRY = [*SOURCE_COLUMN, *_DESCRIPTION]
 
 
 def _is_removal() -> Column:
@@ -24,14 +27,13 @@ def _is_removal() -> Column:
 
 
 def _column_timeline() -> WindowSpec:
-    return Window.partitionBy(*SOURCE_COLUMN).orderBy("schema_version")
+    return Window.partitionBy(F.xxhash64(*SOURCE_COLUMN), *SOURCE_COLUMN).orderBy("schema_version")
 
 
-def latest_entries(log: DataFrame) -> DataFrame:
-    """The newest entry of every column, removals included."""
-    entry = F.struct("ordinal_position", "data_type", "schema_version", "action_type")
-    latest = log.groupBy(*SOURCE_COLUMN).agg(F.max_by(entry, "schema_version").alias("entry"))
-    return latest.select(*SOURCE_COLUMN, "entry.*")
+def latest_entries(log: DataFrame, fields: Sequence[str] = _DESCRIPTION) -> DataFrame:
+    """The ``fields`` of the newest entry of every column, removals included."""
+    newest = F.max_by(F.struct(*fields), "schema_version").alias("entry")
+    return log.groupBy(*hash_first(*SOURCE_COLUMN)).agg(newest).select(*SOURCE_COLUMN, "entry.*")
 
 
 def live_columns(entries: DataFrame) -> DataFrame:
@@ -52,10 +54,8 @@ def latest_versions(log: DataFrame, name: str) -> DataFrame:
 def schema_as_of(log: DataFrame, time: datetime) -> DataFrame:
     """Every source's schema at the highest version that had been recorded by ``time``."""
     versions = latest_versions(log.where(F.col("recorded_at") <= moment(time)), "as_of_version")
-    known = salted_join(log, versions, SOURCE, ["column_name"]).where("schema_version <= as_of_version")
-    entry = F.struct("ordinal_position", "data_type", "as_of_version", "action_type")
-    latest = known.groupBy(*SOURCE_COLUMN).agg(F.max_by(entry, "schema_version").alias("entry"))
-    return live_columns(latest.select(*SOURCE_COLUMN, "entry.*"))
+    known = lookup(log, versions, SOURCE, ["column_name"]).where("schema_version <= as_of_version")
+    return live_columns(latest_entries(known, ["ordinal_position", "data_type", "as_of_version", "action_type"]))
 
 
 def schema_history(log: DataFrame) -> DataFrame:
@@ -119,7 +119,7 @@ def column_type_conflicts(log: DataFrame) -> DataFrame:
 
 def new_versions(log: DataFrame, actions: DataFrame, recorded_at: datetime) -> DataFrame:
     """Log entries that record ``actions`` as the next version of each of their sources."""
-    numbered = salted_join(actions, latest_versions(log, "last_version"), SOURCE, ["column_name"], "left")
+    numbered = lookup(actions, latest_versions(log, "last_version"), SOURCE, ["column_name"], "left")
     return numbered.select(
         *SOURCE_COLUMN,
         "ordinal_position",

@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabsync.runtime import parallelism
+from tabsync.runtime import checkpoint_and_weigh, parallelism
 
 ROWS_PER_SALT = 250_000
 
@@ -47,6 +47,16 @@ def salted_join(
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def lookup(
+    rows: DataFrame, other: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``other`` by broadcast if it is measured to be small, and as a :func:`salted_join` if not."""
+    stored, is_small = checkpoint_and_weigh(other)
+    if is_small:
+        return rows.join(F.broadcast(stored), list(on), how)
+    return salted_join(rows, stored, on, spread_by, how)
+
+
 def with_group_totals(
     rows: DataFrame,
     keys: Sequence[str],

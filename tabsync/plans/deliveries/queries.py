@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from tabsync.jobs.screening import split_deliveries
 from tabsync.operators import profiling
 from tabsync.operators.records import good_files, infer_schemas, parse_records
-from tabsync.runtime import scratch_folder
+from tabsync.runtime import scratch_folder, spread
 from tabsync.sources.dataset import read_table
 
 
 def _archive(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "csv_records"), read_table(spark, data_dir, "csv_files")
+    records = spread(read_table(spark, data_dir, "csv_records"), "record_no")
+    return records, read_table(spark, data_dir, "csv_files")
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:

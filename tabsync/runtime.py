@@ -22,6 +22,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_BYTES = 32 * 1024**2
 CONCURRENT_JOBS = 8
 METADATA_ROW_LIMIT = 2_000_000
+_HASH_TABLE_BYTES_PER_ROW = 32
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -67,13 +68,20 @@ def checkpoint_and_measure(rows: DataFrame, **metrics: Column) -> tuple[DataFram
     return checkpoint(watched), observation.get
 
 
+def checkpoint_and_weigh(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """Checkpoint ``rows``, and tell whether they turned out small enough to broadcast."""
+    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _HASH_TABLE_BYTES_PER_ROW
+    stored, measured = checkpoint_and_measure(rows, size=F.sum(row_bytes))
+    return stored, (measured["size"] or 0) <= BROADCAST_BYTES
+
+
 def sized(rows: DataFrame) -> DataFrame:
-    """Checkpoint a lookup table, and mark it for broadcast if it turns out to be small.
+    """Checkpoint one side of a join, and mark it for broadcast if it is small.
 
-    Spark cannot estimate the size of a join's result, and would shuffle the other side before finding out.
+    Spark cannot estimate the size of a join or an aggregate, and would shuffle the other side before it knows.
     """
-    stored, measured = checkpoint_and_measure(rows, size=F.sum(F.octet_length(F.to_json(F.struct("*")))))
-    return F.broadcast(stored) if (measured["size"] or 0) <= BROADCAST_BYTES else stored
+    stored, is_small = checkpoint_and_weigh(rows)
+    return F.broadcast(stored) if is_small else stored
 
 
 def collect_metadata(rows: DataFrame, limit: int = METADATA_ROW_LIMIT) -> list[Row]:
@@ -114,6 +122,11 @@ def parallelism(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, but at least one for each core."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), parallelism(spark))
+
+
 def spread(scan: DataFrame, *by: str) -> DataFrame:
     """A ``scan`` in at least as many partitions as there are cores, for costly work on a few small files.
 

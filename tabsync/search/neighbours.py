@@ -16,15 +16,17 @@ from collections.abc import Mapping
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabsync.runtime import local_frame, parallelism
 from tabsync.search.matrices import squared_lengths, to_matrix
 
-MIN_BLOCK_ROWS, MAX_BLOCK_ROWS = 512, 16_384
+MIN_BLOCK_ROWS, MAX_BLOCK_ROWS = 1_024, 16_384
 MAX_TASKS = 200_000
+_TILES_PER_CORE = 2
+_ROWS_PER_TASK = 8_192
 
 # Distances are ranked and reported to six decimals, so that ties do not depend on the order of additions.
 _STEPS_PER_UNIT = 1e6
@@ -44,23 +46,16 @@ def nearest_within_cells(
 
     ``sizes`` gives each cell's number of queries and of items. A crowded cell is cut into more tiles.
     """
-    spark = queries.sparkSession
-    pairs_per_task = sum(math.prod(size) for size in sizes.values()) / parallelism(spark)
-    block_rows = min(max(math.sqrt(pairs_per_task), MIN_BLOCK_ROWS), MAX_BLOCK_ROWS)
-    grids, tile_count, shuffled_rows = [], 0, 0
-    for cell, (query_count, item_count) in sizes.items():
-        if query_count and item_count:
-            down, across = math.ceil(query_count / block_rows), math.ceil(item_count / block_rows)
-            grids.append({"cell": cell, "first_tile": tile_count, "down": down, "across": across})
-            tile_count += down * across
-            shuffled_rows += query_count * across + item_count * down
-    grid = F.broadcast(local_frame(spark, grids, "cell INT, first_tile BIGINT, down BIGINT, across BIGINT"))
-    tasks = min(max(tile_count, 1), max(parallelism(spark), math.ceil(shuffled_rows / MAX_BLOCK_ROWS)), MAX_TASKS)
+    grid, tasks = _tile_grid(queries.sparkSession, sizes)
 
     def tiled(rows: DataFrame, id_column: str, offsets: str) -> GroupedData:
-        placed = rows.join(grid, "cell").withColumn("offset", F.explode(F.expr(offsets)))
-        vectors = with_family(placed).selectExpr(id_column, "embedding", "family", "first_tile + offset AS tile")
-        return vectors.repartition(tasks, "tile").groupBy("tile")
+        copies = with_family(rows).join(F.broadcast(grid), "cell").selectExpr("*", f"explode({offsets}) AS offset")
+        return (
+            copies.selectExpr(id_column, "embedding", "family", "first_tile + offset AS tile")
+            .selectExpr("*", f"int(tile % {tasks}) AS task")
+            .repartitionById(tasks, "task")
+            .groupBy("task", "tile")
+        )
 
     row_start, column = "pmod(xxhash64(query_id), down) * across", "pmod(xxhash64(item_id), across)"
     query_tiles = tiled(queries, "query_id", f"sequence({row_start}, {row_start} + across - 1)")
@@ -71,6 +66,22 @@ def nearest_within_cells(
     return candidates.select("query_id", place.alias("place"), "item_id", "distance").where(F.col("place") <= k)
 
 
+def _tile_grid(spark: SparkSession, sizes: Mapping[int, tuple[int, int]]) -> tuple[DataFrame, int]:
+    """One row per cell with its blocks of queries (``down``) and items (``across``), and a number of tasks."""
+    cores = parallelism(spark)
+    pairs_per_tile = sum(math.prod(size) for size in sizes.values()) / (_TILES_PER_CORE * cores)
+    block_rows = min(max(math.sqrt(pairs_per_tile), MIN_BLOCK_ROWS), MAX_BLOCK_ROWS)
+    cells, tile_count, shuffled_rows = [], 0, 0
+    for cell, (query_count, item_count) in sizes.items():
+        if query_count and item_count:
+            down, across = math.ceil(query_count / block_rows), math.ceil(item_count / block_rows)
+            cells.append({"cell": cell, "first_tile": tile_count, "down": down, "across": across})
+            tile_count += down * across
+            shuffled_rows += query_count * across + item_count * down
+    tasks = min(max(cores, math.ceil(shuffled_rows / _ROWS_PER_TASK)), max(tile_count, 1), MAX_TASKS)
+    return local_frame(spark, cells, "cell INT, first_tile BIGINT, down BIGINT, across BIGINT"), tasks
+
+
 def with_family(rows: DataFrame) -> DataFrame:
     """``rows`` with a ``family`` column, which is null if they came without one."""
     return rows if "family" in rows.columns else rows.withColumn("family", F.lit(None).cast("string"))

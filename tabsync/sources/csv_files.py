@@ -3,19 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, partial
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabsync.config import LoadConfig, is_given
+from tabsync.config import LoadConfig
 from tabsync.errors import ErrorKind, LoadError
-from tabsync.functions import csv
-from tabsync.functions.columns import evaluated_once
-from tabsync.operators.records import infer_types, with_column_names
+from tabsync.operators.records import infer_types, with_cells, with_column_names
 from tabsync.runtime import collect_metadata, sized
-from tabsync.sources.base import Batch, Source, SourceColumn, SourceReader
+from tabsync.sources.base import Batch, Source, SourceColumn, SourceReader, read_path
 from tabsync.sources.csv_lines import read_records
 
 
@@ -23,14 +20,7 @@ class CsvFolder:
     """A CSV file, or all files under a folder. Their headers may differ."""
 
     def __init__(self, spark: SparkSession, path: str | None) -> None:
-        if not is_given(path):
-            raise LoadError(ErrorKind.NO_PATH, "file_path is blank")
-        try:
-            self._records = read_records(spark, path)
-        except AnalysisException as error:
-            if error.getCondition() == "PATH_NOT_FOUND":
-                raise LoadError(ErrorKind.MISSING_FILE, path) from None
-            raise
+        self._records = read_path(partial(read_records, spark), path)
         first_lines = self._records.groupBy("file").agg(F.min("line_no").alias("line_no"))
         headers = self._records.join(sized(first_lines), ["file", "line_no"])
         self._headers = sized(with_column_names(headers.toDF("file", "header_line", "header_text")))
@@ -46,15 +36,10 @@ class CsvFolder:
         ``cells`` has one value for each of ``columns``, matched by lower-cased name and null where a file lacks
         the column. It is null as a whole if the record is malformed or its file's header is bad.
         """
-        own_cells = csv.record_cells(F.col("record_text"), F.array_size("column_names"))
-        by_name = [F.get("own_cells", F.array_position("column_names", name).cast("int") - 1) for name in columns]
-        return (
-            self._records.join(self._headers, "file")
-            .where("line_no > header_line")
-            .select("*", evaluated_once(own_cells).alias("own_cells"))
-            .withColumn("cells", F.when(F.isnotnull("own_cells"), F.array(*by_name)))
-            .select("file", "line_no", "record_text", "cells")
-        )
+        records = with_cells(self._records.join(self._headers, "file").where("line_no > header_line"))
+        by_name = [F.get("cells", F.array_position("column_names", name).cast("int") - 1) for name in columns]
+        cells = F.when(F.isnotnull("cells"), F.array(*by_name))
+        return records.select("file", "line_no", "record_text", cells.alias("cells"))
 
 
 class CsvSource(Source):

@@ -37,7 +37,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     # The serial numbers depend on how splits are packed into tasks, so they are fixed before they are reused.
     stored, found = checkpoint_and_measure(scanned, openings=F.count_if("opens"))
     lines = _numbered(stored)
-    records = _stitched(lines, _spans(lines)) if found["openings"] else lines
+    records = checkpoint(_stitched(lines, _spans(lines))) if found["openings"] else lines
     without_return = r"if(endswith(text, '\r'), left(text, length(text) - 1), text)"
     return records.selectExpr("file", "line_no", f"{without_return} AS record_text").where("record_text <> ''")
 
