@@ -29,6 +29,10 @@ class Folder:
         entries = self._files.listStatus(self._hadoop_path(self.path))
         return sorted(entries[index].getPath().getName() for index in range(len(entries)))
 
+    def size(self) -> int:
+        """The bytes in all files under the folder."""
+        return self._files.getContentSummary(self._hadoop_path(self.path)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._hadoop_path(self / name))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -18,6 +19,11 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def constant(value: list | dict, data_type: str) -> Column:
+    """A list or dict as a single literal, however many values it holds."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     """True if any condition is. The tree is balanced, so a table of many columns cannot overflow a stack."""
     terms = list(conditions)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tabsync.functions.columns import any_of
+from tabsync.functions.columns import any_of, constant
 
 # Cell texts that mean "no value": the empty cell and the default missing-value markers of pandas.
 MISSING_TOKENS = (
@@ -100,7 +100,7 @@ def fitting_types(cell: Column) -> Column:
 
 def fits_type(cell: Column, data_type: Column) -> Column:
     """Whether a cell fits the named type, which must be one of :data:`TYPE_BITS`."""
-    bit = F.map_from_arrays(F.lit(list(TYPE_BITS)), F.lit(list(TYPE_BITS.values())))[data_type]
+    bit = constant(TYPE_BITS, "MAP<STRING, INT>")[data_type]
     return fitting_types(cell).bitwiseAND(bit) != 0
 
 

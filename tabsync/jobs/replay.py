@@ -72,7 +72,7 @@ class Replay:
         spark, cycle = self.journal.spark, uuid.uuid4().hex
         archive = DeliverySet(files_of(configs, self.files), self.records)
         plan = _Plan(SchemaGate(self.journal.schema_log, [config.source for config in configs]), accept_drift)
-        pairs = [(file, config) for file in archive.deliveries for config in configs if config.file_path == file.file_path]
+        pairs = [(file, c) for file in archive.deliveries for c in configs if c.file_path == file.file_path]
         refusals = {}
         for run_id, (file, config) in enumerate(pairs, start=self.journal.next_run_id()):
             run = Run(run_id, config, cycle, file.file_id)

@@ -53,7 +53,7 @@ class SchemaIndex:
         asked = retrieval.worded_questions(questions).select("question_id", "question")
         embedded = self._embedder.embed(asked, "question")
         searchable = embedded.where(F.isnull("error"))
-        found = retrieval.nearest_documents(searchable, entries, retrieval.CONTEXT_SIZE)
+        found = retrieval.nearest_documents(searchable, entries, retrieval.CONTEXT_SIZE, self.store.width)
         prompts = retrieval.with_prompts(retrieval.with_matches(searchable.select(*asked.columns), found))
         answered = generator.answer(prompts).selectExpr(
             *asked.columns, "matches.doc_id.source_table AS context_tables", "context", "prompt", "answer", "error"

@@ -73,6 +73,7 @@ def with_track_record(runs: DataFrame, outcome: Column, keep: str) -> DataFrame:
     That is the number of ``earlier_runs``, the ``earlier_total`` of their ``outcome``, and the ``last_outcome``.
     Each run appears twice on its config's timeline: when it starts, and when its outcome becomes known.
     """
+    identity = ["run_id", "config_id", "run_start", keep]
     known_at = F.when(F.isnotnull("run_end"), F.greatest("run_start", "run_end"))
     # Decimals add up exactly, so the totals do not depend on where the timeline is sliced.
     moments = F.array(
@@ -80,7 +81,7 @@ def with_track_record(runs: DataFrame, outcome: Column, keep: str) -> DataFrame:
         F.struct(known_at.alias("time"), outcome.cast("decimal(8,6)").alias("outcome")),
     )
     events = (
-        runs.select("run_id", "config_id", "run_start", keep, F.inline(moments))
+        runs.select(*identity, F.inline(moments))
         .where(F.isnotnull("time"))
         .withColumn("is_outcome", F.isnotnull("outcome"))
     )
@@ -92,7 +93,7 @@ def with_track_record(runs: DataFrame, outcome: Column, keep: str) -> DataFrame:
             last=(F.max, F.when(F.col("is_outcome"), F.struct("time", "run_id", "outcome"))),
         )
         .where("NOT is_outcome")
-        .select("run_id", "config_id", "run_start", keep, "earlier_runs", "earlier_total", F.col("last.outcome").alias("last_outcome"))
+        .selectExpr(*identity, "earlier_runs", "earlier_total", "last.outcome AS last_outcome")
         .transform(checkpoint)
     )
 

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabsync.functions.columns import hash_first, ordered_list
+from tabsync.functions.columns import constant, hash_first, ordered_list
 from tabsync.functions.names import key_columns
 from tabsync.operators.schema_log import current_schema
 from tabsync.schemas import ADD, CATALOG_TABLE, MODIFY, MYSQL, REMOVE
@@ -146,7 +146,7 @@ def _drifted_tables(comparison: DataFrame, *aggregates: Column) -> DataFrame:
 
 def drift_report(comparison: DataFrame) -> DataFrame:
     """A message for each drifted table, with one line per action."""
-    labels = F.map_from_arrays(F.lit(list(ACTION_LABELS)), F.lit(list(ACTION_LABELS.values())))
+    labels = constant(ACTION_LABELS, "MAP<STRING, STRING>")
     line = F.concat(labels[F.col("action_type")], "column_name")
     return _drifted_tables(comparison, F.array_join(ordered_list(line, _action_order()), "\n").alias("message"))
 

@@ -120,7 +120,7 @@ def longest_chains(links: DataFrame) -> DataFrame:
             return nodes.selectExpr("node", "if(open = 0, int(floor), NULL) AS depth")
         open_before = size["open"]
 
-        awaited = nodes.withColumnRenamed("node", "awaited")
+        open_terms, awaited = terms.where("awaited IS NOT NULL"), nodes.withColumnRenamed("node", "awaited")
         substituted = F.expr(
             """inline(if(
                 open > 1,
@@ -132,7 +132,7 @@ def longest_chains(links: DataFrame) -> DataFrame:
             ))"""
         )
         terms = (
-            salted_join(terms.where("awaited IS NOT NULL"), awaited, ["awaited"], ["node"], "left", salts_for(size["rows"]))
+            salted_join(open_terms, awaited, ["awaited"], ["node"], "left", salts_for(size["rows"]))
             .select("node", substituted)
             .union(terms.where("awaited IS NULL"))
             .groupBy("node", "awaited")

@@ -11,6 +11,7 @@ from pyspark.sql.types import StringType
 from tabsync.errors import ErrorKind, LoadError
 from tabsync.functions.columns import any_of, column, quoted, total
 from tabsync.functions.text import as_text, has_nul
+from tabsync.runtime import checkpoint, checkpoint_and_weigh
 
 MALFORMED, NULL_KEY, NUL_CHARACTER = "malformed", "null_key", "nul_character"
 INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
@@ -123,6 +124,26 @@ def upsert(
     return _side_by_side(target, batch, keys).selectExpr(*output)
 
 
+def sparse_upsert(
+    target: DataFrame,
+    batch: DataFrame,
+    keys: Sequence[str],
+    action_as: str | None = None,
+    newer_by: str | None = None,
+) -> DataFrame:
+    """:func:`upsert` for a large target, of which only the matched rows are shuffled if the batch is small.
+
+    A full outer join cannot broadcast, so the batch's keys are measured and, if they fit, split the target.
+    """
+    batch = checkpoint(batch)
+    batch_keys, are_few = checkpoint_and_weigh(batch.select(*map(quoted, keys)))
+    if not are_few:
+        return upsert(target, batch, keys, action_as, newer_by)
+    matched, others = (target.join(F.broadcast(batch_keys), list(keys), how) for how in ("semi", "anti"))
+    merged = upsert(matched.select(*map(quoted, target.columns)), batch, keys, action_as, newer_by)
+    return merged.unionByName(others if action_as is None else others.withColumn(action_as, F.lit(KEPT)))
+
+
 def load_counts(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """What loading a typed batch would do, in one row. Only the keys are shuffled.
 

@@ -84,8 +84,8 @@ def refresh_schema_index(spark: SparkSession, data_dir: str, built_at: datetime
 
 def knn_search(spark: SparkSession, data_dir: str, k: int = SEARCH_SIZE) -> DataFrame:
     """The exact ``k`` nearest notes of every question."""
-    notes = _usable(spark, data_dir, "doc_vectors").drop("source_table")
-    return retrieval.nearest_documents(_usable(spark, data_dir, "questions"), notes, k)
+    notes = read_table(spark, data_dir, "doc_vectors").drop("source_table")
+    return retrieval.nearest_documents(read_table(spark, data_dir, "questions"), notes, k)
 
 
 def retrieve_context(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 The items are clustered into cells, and a query is compared only with the items of the cells nearest to it. How
 many cells that takes is not guessed: it is measured against exact search when the index is built.
-Queries and items have the columns described in :mod:`tabsync.search.neighbours`.
+Queries and items have the columns described in :mod:`tabsync.search.neighbours`, and usable embeddings.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabsync.runtime import checkpoint, sized
+from tabsync.runtime import checkpoint, collect_metadata, sized
 from tabsync.search.clustering import Clustering, centre_scores
 from tabsync.search.matrices import to_matrix, to_vectors
 from tabsync.search.neighbours import family_numbers, nearest, nearest_within_cells, with_family
@@ -38,18 +38,18 @@ class CellIndex:
 
     def build(self, items: DataFrame, typical_queries: DataFrame, k: int, recall: float = 0.97) -> None:
         """Index ``items`` so that queries like ``typical_queries`` find the share ``recall`` of their ``k`` nearest."""
-        items = _without_surplus_copies(with_family(items), k)
-        item_count = items.count()
+        needed = sized(_ids_within_reach(with_family(items), k))
+        items, item_count = with_family(items).join(needed, "item_id", "left_semi"), needed.count()
         cell_count = min(max(math.isqrt(item_count) // 2, 1), MAX_CELLS)
-        share = cell_count * _TRAINING_ROWS_PER_CELL / max(item_count, 1)
-        training = items if share >= 1 else checkpoint(items.sample(share, seed=1))
+        training = checkpoint(_sample(items, cell_count * _TRAINING_ROWS_PER_CELL, item_count))
         clustering = Clustering.fit(training, cell_count, max_passes=_TRAINING_PASSES)
         placed = Clustering(clustering.means, clustering.means).assign(items).drop("distance")
         stored = self._items.publish(placed.withColumnRenamed("cluster_no", "cell").sortWithinPartitions("cell"))
 
         cells = _Cells.describe(stored.read(), clustering.means)
         probes = _probes_needed(cells, stored.read(), with_family(typical_queries), k, recall)
-        self._cells.publish(self._spark.createDataFrame(cells.table), items=stored.version, k=k, probes=probes)
+        described = self._spark.createDataFrame(cells.table).coalesce(1)
+        self._cells.publish(described, items=stored.version, k=k, probes=probes)
 
     def search(self, queries: DataFrame) -> DataFrame:
         """Nearly the ``k`` nearest items of each query, with their true distances; always ``k`` if there are."""
@@ -57,10 +57,12 @@ class CellIndex:
         cells, k = _Cells(saved.read().toArrow()), saved.properties["k"]
         routed = checkpoint(with_family(queries).withColumn("cell", cells.route(saved.properties["probes"], k)))
         visits = routed.withColumn("cell", F.explode("cell"))
+        query_counts = dict(collect_metadata(visits.groupBy("cell").count(), MAX_CELLS))
         item_counts = dict(zip(cells.table["cell"].to_pylist(), cells.table["size"].to_pylist(), strict=True))
-        sizes = {cell: (count, item_counts[cell]) for cell, count in visits.groupBy("cell").count().collect()}
-        items = self._items.at(saved.properties["items"]).read()
-        return nearest_within_cells(visits, items.where(F.col("cell").isin(list(sizes))), k, sizes)
+        cell_numbers = range(max(item_counts, default=0) + 1)
+        sizes = [(query_counts.get(cell, 0), item_counts.get(cell, 0)) for cell in cell_numbers]
+        items = self._items.at(saved.properties["items"]).read().where(F.col("cell").isin(list(query_counts)))
+        return nearest_within_cells(visits, items, k, cells.width, sizes)
 
 
 @dataclass(frozen=True)
@@ -80,6 +82,10 @@ class _Cells:
         ).toArrow()
         return cls(table.append_column("centre", [to_vectors(centres[table["cell"].to_numpy()])]))
 
+    @property
+    def width(self) -> int:
+        return len(self.table["centre"][0]) if len(self.table) else 0
+
     def route(self, probes: int, k: int) -> Column:
         """A query's nearest cells that hold anything for it: ``probes`` of them, or more to be sure of ``k`` items."""
 
@@ -102,8 +108,8 @@ class _Cells:
         return pa.ListArray.from_arrays(offsets, self.table["cell"].to_numpy()[order[chosen]])
 
 
-def _without_surplus_copies(items: DataFrame, k: int) -> DataFrame:
-    """Leave out the copies of a vector that no search could return, so that they do not crowd one cell.
+def _ids_within_reach(items: DataFrame, k: int) -> DataFrame:
+    """All ids but those of the copies of a vector that no search could return, which would crowd one cell.
 
     Ties go to the lower id, so only a family's first ``k`` copies can win. Of those, the first ``2k`` overall
     still hold the ``k`` best whichever family a query excludes.
@@ -112,14 +118,18 @@ def _without_surplus_copies(items: DataFrame, k: int) -> DataFrame:
     for group, kept in ((["vector", "family"], k), (["vector"], 2 * k)):
         place = F.row_number().over(Window.partitionBy(*group).orderBy("item_id"))
         copies = copies.withColumn("place", place).where(F.col("place") <= kept)
-    return items.join(sized(copies.select("item_id")), "item_id", "left_semi")
+    return copies.select("item_id")
+
+
+def _sample(rows: DataFrame, wanted: int, row_count: int) -> DataFrame:
+    return rows.sample(min(1.0, wanted / max(row_count, 1)), seed=1)
 
 
 def _probes_needed(cells: _Cells, items: DataFrame, queries: DataFrame, k: int, recall: float) -> int:
     """How many cells hold the share ``recall`` of the true neighbours of a sample of ``queries``."""
-    sample = queries.sample(min(1.0, _CALIBRATION_QUERIES / max(queries.count(), 1)), seed=1)
+    sample = _sample(queries, _CALIBRATION_QUERIES, queries.count())
     sample = checkpoint(sample.withColumn("ranking", cells.route(MAX_CELLS, k)))
-    located = items.withColumn("item_id", F.struct("item_id", "cell")).drop("cell")
-    truth = nearest(sample.drop("ranking"), located, k).join(sample.select("query_id", "ranking"), "query_id")
+    located = items.withColumn("item_id", F.struct("item_id", "cell"))
+    truth = nearest(sample, located, k, cells.width).join(sample.select("query_id", "ranking"), "query_id")
     depth = F.array_position("ranking", F.col("item_id.cell"))
     return truth.agg(F.ceil(F.percentile(depth, recall))).first()[0] or len(cells.table)

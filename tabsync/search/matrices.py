@@ -20,6 +20,14 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return values.reshape(len(vectors), -1 if len(vectors) else 0)
 
 
+def usable_rows(rows: pa.Table, width: int) -> tuple[pa.Table, np.ndarray]:
+    """The other columns, and the matrix, of the rows whose ``embedding`` is ``width`` finite values."""
+    rows = rows.filter(pc.equal(pc.list_value_length(rows["embedding"]), width))
+    matrix = to_matrix(rows["embedding"])
+    finite = np.isfinite(matrix).all(axis=1)
+    return rows.drop_columns("embedding").filter(finite), matrix[finite]
+
+
 def to_vectors(matrix: np.ndarray) -> pa.ListArray:
     """The rows of a matrix as an Arrow list array."""
     rows, width = matrix.shape

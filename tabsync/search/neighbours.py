@@ -1,7 +1,8 @@
 """Nearest neighbours between two tables of any size, by squared Euclidean distance.
 
-``queries`` has a ``query_id`` and ``items`` an ``item_id``, of any orderable type, and both have a usable
-``embedding``. If both have a ``family``, an item is never a neighbour of a query of its own family.
+``queries`` has a ``query_id`` and ``items`` an ``item_id``, of any orderable type, and both have an
+``embedding``. Rows whose embedding is not usable at the given ``width`` take no part. If both sides have a
+``family``, an item is never a neighbour of a query of its own family.
 
 Both sides are hashed into blocks, and each pair of blocks is one tile: one matrix product in one task, of which
 only the best k per query leave. No side is broadcast or collected, no row exists per pair, and since blocks
@@ -11,19 +12,20 @@ are drawn by id, copies of a vector cannot pile up in one tile.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tabsync.runtime import local_frame, parallelism
-from tabsync.search.matrices import squared_lengths, to_matrix
+from tabsync.functions.columns import constant
+from tabsync.runtime import parallelism
+from tabsync.search.matrices import squared_lengths, usable_rows
 
-MIN_BLOCK_ROWS, MAX_BLOCK_ROWS = 1_024, 16_384
+MIN_BLOCK_ROWS, MAX_BLOCK_ROWS = 768, 16_384
 MAX_TASKS = 200_000
 _TILES_PER_CORE = 2
 _ROWS_PER_TASK = 8_192
@@ -33,53 +35,48 @@ _STEPS_PER_UNIT = 1e6
 _SCORES_AT_ONCE = 2**21
 
 
-def nearest(queries: DataFrame, items: DataFrame, k: int) -> DataFrame:
+def nearest(queries: DataFrame, items: DataFrame, k: int, width: int) -> DataFrame:
     """The exact ``k`` nearest items of each query, with ``place`` and ``distance``; ties go to the lower id."""
-    sizes = {0: (queries.count(), items.count())}
-    return nearest_within_cells(queries.withColumn("cell", F.lit(0)), items.withColumn("cell", F.lit(0)), k, sizes)
+    sizes = [(queries.count(), items.count())]
+    one_cell = {"cell": F.lit(0)}
+    return nearest_within_cells(queries.withColumns(one_cell), items.withColumns(one_cell), k, width, sizes)
 
 
 def nearest_within_cells(
-    queries: DataFrame, items: DataFrame, k: int, sizes: Mapping[int, tuple[int, int]]
+    queries: DataFrame, items: DataFrame, k: int, width: int, sizes: Sequence[tuple[int, int]]
 ) -> DataFrame:
     """Like :func:`nearest`, among the items that share a ``cell`` with one of the query's rows.
 
-    ``sizes`` gives each cell's number of queries and of items. A crowded cell is cut into more tiles.
+    ``sizes`` lists the number of queries and of items in cell 0, 1 and so on. A crowded cell gets more tiles.
     """
-    grid, tasks = _tile_grid(queries.sparkSession, sizes)
+    grids, tasks = _tile_grids(sizes, parallelism(queries.sparkSession))
 
-    def tiled(rows: DataFrame, id_column: str, offsets: str) -> GroupedData:
-        copies = with_family(rows).join(F.broadcast(grid), "cell").selectExpr("*", f"explode({offsets}) AS offset")
+    def tiled(rows: DataFrame, id_column: str, tiles: str) -> GroupedData:
         return (
-            copies.selectExpr(id_column, "embedding", "family", "first_tile + offset AS tile")
+            with_family(rows)
+            .withColumn("grid", F.get(grids, "cell"))
+            .select(id_column, "embedding", "family", "grid.*")
+            .selectExpr(id_column, "embedding", "family", f"explode({tiles}) AS tile")
             .selectExpr("*", f"int(tile % {tasks}) AS task")
             .repartitionById(tasks, "task")
             .groupBy("task", "tile")
         )
 
-    row_start, column = "pmod(xxhash64(query_id), down) * across", "pmod(xxhash64(item_id), across)"
-    query_tiles = tiled(queries, "query_id", f"sequence({row_start}, {row_start} + across - 1)")
-    item_tiles = tiled(items, "item_id", f"sequence({column}, down * across - 1, across)")
+    def search(tile_queries: pa.Table, tile_items: pa.Table) -> pa.Table:
+        return _search_tile(tile_queries, tile_items, k, width)
+
+    leftmost = "first_tile + pmod(xxhash64(query_id), down) * across"
+    topmost = "first_tile + pmod(xxhash64(item_id), across)"
+    query_tiles = tiled(queries, "query_id", f"sequence({leftmost}, {leftmost} + across - 1)")
+    item_tiles = tiled(items, "item_id", f"sequence({topmost}, first_tile + down * across - 1, across)")
     schema = StructType([queries.schema["query_id"], items.schema["item_id"]]).add("distance", "double")
-    candidates = query_tiles.cogroup(item_tiles).applyInArrow(lambda left, right: _search_tile(left, right, k), schema)
     place = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "item_id"))
-    return candidates.select("query_id", place.alias("place"), "item_id", "distance").where(F.col("place") <= k)
-
-
-def _tile_grid(spark: SparkSession, sizes: Mapping[int, tuple[int, int]]) -> tuple[DataFrame, int]:
-    """One row per cell with its blocks of queries (``down``) and items (``across``), and a number of tasks."""
-    cores = parallelism(spark)
-    pairs_per_tile = sum(math.prod(size) for size in sizes.values()) / (_TILES_PER_CORE * cores)
-    block_rows = min(max(math.sqrt(pairs_per_tile), MIN_BLOCK_ROWS), MAX_BLOCK_ROWS)
-    cells, tile_count, shuffled_rows = [], 0, 0
-    for cell, (query_count, item_count) in sizes.items():
-        if query_count and item_count:
-            down, across = math.ceil(query_count / block_rows), math.ceil(item_count / block_rows)
-            cells.append({"cell": cell, "first_tile": tile_count, "down": down, "across": across})
-            tile_count += down * across
-            shuffled_rows += query_count * across + item_count * down
-    tasks = min(max(cores, math.ceil(shuffled_rows / _ROWS_PER_TASK)), max(tile_count, 1), MAX_TASKS)
-    return local_frame(spark, cells, "cell INT, first_tile BIGINT, down BIGINT, across BIGINT"), tasks
+    return (
+        query_tiles.cogroup(item_tiles)
+        .applyInArrow(search, schema)
+        .select("query_id", place.alias("place"), "item_id", "distance")
+        .where(F.col("place") <= k)
+    )
 
 
 def with_family(rows: DataFrame) -> DataFrame:
@@ -87,33 +84,46 @@ def with_family(rows: DataFrame) -> DataFrame:
     return rows if "family" in rows.columns else rows.withColumn("family", F.lit(None).cast("string"))
 
 
-def _search_tile(queries: pa.Table, items: pa.Table, k: int) -> pa.Table:
+def family_numbers(left: pa.Array, right: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A number for each family on two sides, equal across the sides only for the same non-null family."""
+    known = pc.unique(right).drop_null()
+    return pc.index_in(left, known).fill_null(-1).to_numpy(), pc.index_in(right, known).fill_null(-2).to_numpy()
+
+
+def _tile_grids(sizes: Sequence[tuple[int, int]], cores: int) -> tuple[Column, int]:
+    """Each cell's blocks of queries (``down``) and of items (``across``), and a number of tasks for all."""
+    pairs_per_tile = sum(map(math.prod, sizes)) / (_TILES_PER_CORE * cores)
+    block_rows = min(max(math.sqrt(pairs_per_tile), MIN_BLOCK_ROWS), MAX_BLOCK_ROWS)
+    grids, tile_count, shuffled_rows = [], 0, 0
+    for query_count, item_count in sizes:
+        down, across = (max(math.ceil(count / block_rows), 1) for count in (query_count, item_count))
+        grids.append({"first_tile": tile_count, "down": down, "across": across})
+        tile_count += down * across
+        shuffled_rows += query_count * across + item_count * down
+    tasks = min(max(cores, math.ceil(shuffled_rows / _ROWS_PER_TASK)), max(tile_count, 1), MAX_TASKS)
+    return constant(grids, "ARRAY<STRUCT<first_tile: BIGINT, down: BIGINT, across: BIGINT>>"), tasks
+
+
+def _search_tile(queries: pa.Table, items: pa.Table, k: int, width: int) -> pa.Table:
     """The ``k`` best items of a tile for each of its queries."""
-    items = items.sort_by("item_id")
+    queries, query_vectors = usable_rows(queries, width)
+    items, item_vectors = usable_rows(items.sort_by("item_id"), width)
+    query_families, item_families = family_numbers(queries["family"], items["family"])
+    item_lengths = squared_lengths(item_vectors)
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    if len(queries) and len(items):
-        query_vectors, item_vectors = to_matrix(queries["embedding"]), to_matrix(items["embedding"])
-        item_lengths = squared_lengths(item_vectors)
-        query_families, item_families = family_numbers(queries["family"], items["family"])
+    if len(items):
         step = max(1, _SCORES_AT_ONCE // len(items))
         for start in range(0, len(queries), step):
-            block = query_vectors[start : start + step]
+            block, families = query_vectors[start : start + step], query_families[start : start + step]
             scores = (-2 * block) @ item_vectors.T
             scores += item_lengths
-            if query_families.max() >= 0:
-                scores[query_families[start : start + step, None] == item_families] = np.inf
+            if families.max() >= 0:
+                scores[families[:, None] == item_families] = np.inf
             rows, columns, distances = _best(block, item_vectors, scores, k)
             found.append((rows + start, columns, distances))
     rows, columns, distances = map(np.concatenate, zip(*found, strict=True))
-    return pa.table(
-        {"query_id": queries["query_id"].take(rows), "item_id": items["item_id"].take(columns), "distance": distances}
-    )
-
-
-def family_numbers(left: pa.Array, right: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A number for each family on two sides, equal across the sides only for the same non-null family."""
-    known = pc.unique(right).drop_null()
-    return pc.index_in(left, known).fill_null(-1).to_numpy(), pc.index_in(right, known).fill_null(-2).to_numpy()
+    ids = {"query_id": queries["query_id"].take(rows), "item_id": items["item_id"].take(columns)}
+    return pa.table({**ids, "distance": distances})
 
 
 def _best(

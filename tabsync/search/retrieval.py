@@ -32,14 +32,16 @@ def worded_questions(questions: DataFrame) -> DataFrame:
     return questions.where(F.col("question") != "")
 
 
-def nearest_documents(questions: DataFrame, documents: DataFrame, k: int) -> DataFrame:
+def nearest_documents(
+    questions: DataFrame, documents: DataFrame, k: int, width: int = EMBEDDING_WIDTH
+) -> DataFrame:
     """The ``place`` and ``distance`` of each question's ``k`` nearest documents, with the documents' columns.
 
-    ``questions`` has a ``question_id`` and ``documents`` a ``doc_id``; the embeddings of both are usable.
-    Only ids and vectors take part in the search; the rest of a document is joined to the winners.
+    ``questions`` has a ``question_id`` and ``documents`` a ``doc_id``; rows without a usable ``embedding`` are
+    passed over. Only ids and vectors take part in the search; the rest of a document is joined to the winners.
     """
     queries = questions.selectExpr("question_id AS query_id", "embedding")
-    found = nearest(queries, documents.selectExpr("doc_id AS item_id", "embedding"), k)
+    found = nearest(queries, documents.selectExpr("doc_id AS item_id", "embedding"), k, width)
     ranked = found.toDF("question_id", "place", "doc_id", "distance")
     details = [name for name in documents.columns if name not in ("doc_id", "embedding")]
     return ranked.join(documents, "doc_id").select(*ranked.columns, *details) if details else ranked

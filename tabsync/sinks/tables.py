@@ -39,6 +39,10 @@ class Snapshot:
         """The rows of this version, which later writes to the table do not disturb."""
         return self.spark.read.schema(self.schema).parquet(self.path)
 
+    def size(self) -> int:
+        """The bytes that this version takes up."""
+        return Folder(self.spark, self.path).size()
+
 
 class SnapshotTable:
     """A table that is replaced as a whole, by one writer at a time.
@@ -70,6 +74,14 @@ class SnapshotTable:
             return snapshot
         raise MissingTableError(f"nothing has been saved at {self._folder.path}")
 
+    def before(self, step: str | None) -> Snapshot | None:
+        """The newest version, if any, that was not published with the property ``step``.
+
+        A step that starts from here has the same result however often it is repeated.
+        """
+        earlier = (found for found in self.history() if step is None or found.properties.get("step") != step)
+        return next(earlier, None)
+
     def read(self) -> DataFrame:
         """The rows of the newest version."""
         return self.latest().read()

@@ -20,10 +20,10 @@ class CsvFolder:
     """A CSV file, or all files under a folder. Their headers may differ."""
 
     def __init__(self, spark: SparkSession, path: str | None) -> None:
-        self._records = read_path(partial(read_records, spark), path)
-        first_lines = self._records.groupBy("file").agg(F.min("line_no").alias("line_no"))
-        headers = self._records.join(sized(first_lines), ["file", "line_no"])
-        self._headers = sized(with_column_names(headers.toDF("file", "header_line", "header_text")))
+        records = read_path(partial(read_records, spark), path)
+        headers = records.where("is_header").selectExpr("file", "record_text AS header_text")
+        self._headers = sized(with_column_names(headers))
+        self._records = records.where("NOT is_header")
 
     def layouts(self) -> list[list[str] | None]:
         """The different lists of column names, in the order of their first files; None for bad headers."""
@@ -36,7 +36,7 @@ class CsvFolder:
         ``cells`` has one value for each of ``columns``, matched by lower-cased name and null where a file lacks
         the column. It is null as a whole if the record is malformed or its file's header is bad.
         """
-        records = with_cells(self._records.join(self._headers, "file").where("line_no > header_line"))
+        records = with_cells(self._records.join(self._headers, "file"))
         by_name = [F.get("cells", F.array_position("column_names", name).cast("int") - 1) for name in columns]
         cells = F.when(F.isnotnull("cells"), F.array(*by_name))
         return records.select("file", "line_no", "record_text", cells.alias("cells"))

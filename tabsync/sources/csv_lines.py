@@ -11,12 +11,12 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabsync.functions import csv
 from tabsync.functions.columns import ordered_list
-from tabsync.runtime import checkpoint_and_measure, sized
+from tabsync.runtime import checkpoint, checkpoint_and_measure, sized
 
 _SPLIT = ["file", "split"]
 
@@ -25,7 +25,10 @@ _OUTSIDE, _CARRIED = 0, -1
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """The ``file``, first ``line_no`` and ``record_text`` of every record under ``path``, headers included."""
+    """The ``file``, first ``line_no`` and ``record_text`` of every record under ``path``.
+
+    Empty lines are not records. The first record of each file is marked by ``is_header``.
+    """
     text = F.col("value")
     scanned = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file"),
@@ -38,19 +41,30 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     stored, found = checkpoint_and_measure(scanned, openings=F.count_if("opens"))
     lines = _numbered(stored)
     records = checkpoint(_stitched(lines, _spans(lines))) if found["openings"] else lines
-    without_return = r"if(endswith(text, '\r'), left(text, length(text) - 1), text)"
-    return records.selectExpr("file", "line_no", f"{without_return} AS record_text").where("record_text <> ''")
+    without_return = r"if(endswith(text, '\r'), left(text, length(text) - 1), text) AS record_text"
+    return records.where(_is_filled()).selectExpr("file", "line_no", "is_header", without_return)
+
+
+def _is_filled() -> Column:
+    return ~F.col("text").isin("", "\r")
 
 
 def _numbered(lines: DataFrame) -> DataFrame:
-    """Add each line's ``line_no`` in its file, from the sizes of the splits up to its own."""
-    so_far = Window.partitionBy("file").orderBy("split")
-    shifts = (
+    """Add ``is_header``, and each line's ``line_no`` in its file from the sizes of the splits up to its own."""
+    same_file = Window.partitionBy("file")
+    splits = (
         lines.groupBy(*_SPLIT)
-        .agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
-        .select(*_SPLIT, (F.sum("lines").over(so_far) - F.col("last_serial")).alias("shift"))
+        .agg(
+            F.count("*").alias("lines"),
+            F.max("serial").alias("last_serial"),
+            F.min(F.when(_is_filled(), F.col("serial"))).alias("first_filled"),
+        )
+        .withColumn("shift", F.sum("lines").over(same_file.orderBy("split")) - F.col("last_serial"))
+        .withColumn("header_line", F.min(F.col("first_filled") + F.col("shift")).over(same_file))
+    )
+    return lines.join(sized(splits), _SPLIT).selectExpr(
+        *_SPLIT, "text", "opens", "serial + shift AS line_no", "serial + shift = header_line AS is_header"
     )
-    return lines.join(sized(shifts), _SPLIT).withColumn("line_no", F.col("serial") + F.col("shift"))
 
 
 def _spans(lines: DataFrame) -> DataFrame:
@@ -75,19 +89,20 @@ def _stitched(lines: DataFrame, spans: DataFrame) -> DataFrame:
     joined = (
         labelled.where(F.isnotnull("first"))
         .groupBy("file", "first")
-        .agg(F.array_join(ordered_list("text", "line_no"), "\n"))
+        .agg(F.bool_or("is_header"), F.array_join(ordered_list("text", "line_no"), "\n"))
     )
-    return labelled.where(F.isnull("first")).select("file", "line_no", "text").union(joined)
+    return labelled.where(F.isnull("first")).select("file", "line_no", "is_header", "text").union(joined)
 
 
-def _in_order(table: pa.Table, *names: str) -> Iterable[tuple]:
-    return zip(*(values.to_pylist() for values in table.select(names).sort_by(names[0]).columns))
+def _tuples(table: pa.Table, *names: str) -> Iterable[tuple]:
+    return zip(*(table[name].to_numpy().tolist() for name in names), strict=True)
 
 
 def _follow(marks: pa.Table, state: int) -> tuple[list[tuple[int, int]], int]:
-    """The records that end among a split's marked lines when it is entered in ``state``, and the state after."""
+    """The records that end among a split's marked lines if it is entered in ``state``, and the state after."""
     spans = []
-    for line_no, opens, continues, closes in _in_order(marks, "line_no", "opens", "continues", "closes"):
+    in_order = _tuples(marks.sort_by("line_no"), "line_no", "opens", "continues", "closes")
+    for line_no, opens, continues, closes in in_order:
         if state != _OUTSIDE and closes:
             spans.append((state, line_no))
             state = _OUTSIDE
@@ -103,11 +118,11 @@ def _exit_states(marks: pa.Table) -> pa.Table:
 
 
 def _entry_states(exits: pa.Table) -> pa.Table:
-    states = [_OUTSIDE]
-    for _, if_outside, if_inside in _in_order(exits, "split", "if_outside", "if_inside"):
+    exits, states = exits.sort_by("split"), [_OUTSIDE]
+    for if_outside, if_inside in _tuples(exits, "if_outside", "if_inside"):
         after = if_outside if states[-1] == _OUTSIDE else if_inside
         states.append(states[-1] if after == _CARRIED else after)
-    return exits.select(_SPLIT).sort_by("split").append_column("state", [states[:-1]])
+    return exits.select(_SPLIT).append_column("state", [states[:-1]])
 
 
 def _true_spans(marks: pa.Table, entry: pa.Table) -> pa.Table:

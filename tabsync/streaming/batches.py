@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -25,12 +27,20 @@ def run_until_drained(writer: DataStreamWriter, progress_path: str) -> None:
         query.stop()
 
 
-def state_before(table: SnapshotTable, batch_id: int, empty: DataFrame) -> DataFrame:
-    """The content of ``table`` before any attempt at this batch; without any, no rows of ``empty``'s shape.
+def for_each_batch(stream: DataFrame, apply: Callable[[DataFrame, str], None]) -> DataStreamWriter:
+    """A writer that calls ``apply`` with each batch and a name for that step.
 
-    A stream publishes each version with the ``batch_id`` that produced it.
+    The name is the same when the batch is delivered again, and no other stream ever uses it.
     """
-    for snapshot in table.history():
-        if snapshot.properties.get("batch_id") != batch_id:
-            return snapshot.read()
-    return empty.limit(0)
+
+    def named(rows: DataFrame, batch_id: int) -> None:
+        query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        apply(rows, f"{query_id}-{batch_id}")
+
+    return stream.writeStream.foreachBatch(named)
+
+
+def state_before(table: SnapshotTable, step: str, like: DataFrame) -> DataFrame:
+    """The content of ``table`` before any attempt at ``step``; at first, no rows with the columns of ``like``."""
+    snapshot = table.before(step)
+    return like.limit(0) if snapshot is None else snapshot.read()

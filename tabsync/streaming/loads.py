@@ -16,12 +16,12 @@ from tabsync.functions.text import has_nul
 from tabsync.jobs.batch_writer import quarantine
 from tabsync.operators import merge
 from tabsync.operators.records import parse_records, with_column_names
-from tabsync.runtime import in_parallel, observed
+from tabsync.runtime import in_parallel
 from tabsync.sinks.journal import Journal, Run
 from tabsync.sinks.tables import AppendLog
 from tabsync.sinks.targets import Layout, ParquetTargets
 from tabsync.sources.base import Batch
-from tabsync.streaming.batches import state_before
+from tabsync.streaming.batches import for_each_batch
 
 ACCEPTED_RECORDS = "file_id BIGINT, record_no BIGINT, cells ARRAY<STRING>"
 QUARANTINED_RECORDS = "file_id BIGINT, record_no BIGINT, reject_reason STRING, record_text STRING"
@@ -39,21 +39,17 @@ def upsert_stream(
     """
     columns = merge.lower_case_columns(changes).columns
     layout = Layout.wanted_by(config, columns).fitted_into(targets.layout(config.target_name))
-    table = targets.table(config.target_name)
 
-    def apply(rows: DataFrame, batch_id: int) -> None:
-        run = Run(journal.next_run_id(), config, cycle=f"{config.target_name}-batch-{batch_id}")
+    def apply(rows: DataFrame, step: str) -> None:
+        run = Run(journal.next_run_id(), config, cycle=step)
         batch = Batch.of_table(rows, order_by)
         accepted, counts = quarantine(run, batch, journal)
-        last = merge.last_write_wins(accepted.withColumn(_APPLIED, batch.order), layout.keys, _APPLIED, [*columns, _APPLIED])
-        winners = merge.to_text(last, keep=[_APPLIED])
-        target = state_before(table, batch_id, winners).unionByName(winners.limit(0), allowMissingColumns=True)
-        merged = merge.upsert(target, winners, layout.keys, action_as="_sync_action", newer_by=_APPLIED)
-        merged, seen = observed(merged, inserted=F.count_if(F.col("_sync_action") == merge.INSERTED))
-        table.publish(merged.drop("_sync_action"), keys=layout.keys, batch_id=batch_id)
-        journal.run_log.append_rows([run.audit_row(counts.with_inserts(seen.get["inserted"]))], part=run.cycle)
+        ordered = accepted.withColumn(_APPLIED, batch.order)
+        winners = merge.last_write_wins(ordered, layout.keys, _APPLIED, [*columns, _APPLIED])
+        inserted = targets.upsert(config.target_name, layout, merge.to_text(winners, [_APPLIED]), _APPLIED, step)
+        journal.run_log.append_rows([run.audit_row(counts.with_inserts(inserted))], part=step)
 
-    return changes.writeStream.foreachBatch(apply)
+    return for_each_batch(changes, apply)
 
 
 def ingest_stream(records: DataFrame, files: DataFrame, accepted: AppendLog, refused: AppendLog) -> DataStreamWriter:
@@ -70,17 +66,17 @@ def ingest_stream(records: DataFrame, files: DataFrame, accepted: AppendLog, ref
         "file_id", "record_no", "cells", reason.alias("reject_reason"), "record_text"
     )
 
-    def apply(rows: DataFrame, batch_id: int) -> None:
+    def apply(rows: DataFrame, step: str) -> None:
         rows.persist()
         try:
             good = rows.where(F.isnull("reject_reason")).select("file_id", "record_no", "cells")
             bad = rows.where(F.isnotnull("reject_reason")).drop("cells")
-            part = f"batch-{batch_id}"
-            in_parallel(rows.sparkSession, [partial(accepted.append, good, part), partial(refused.append, bad, part)])
+            writes = [partial(accepted.append, good, step), partial(refused.append, bad, step)]
+            in_parallel(rows.sparkSession, writes)
         finally:
             rows.unpersist()
 
-    return parsed.writeStream.foreachBatch(apply)
+    return for_each_batch(parsed, apply)
 
 
 def ingest_summary(accepted: DataFrame, refused: DataFrame) -> DataFrame:

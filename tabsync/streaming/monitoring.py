@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tabsync.operators.merge import upsert
 from tabsync.operators.runs import hourly_counts
 from tabsync.sinks.tables import SnapshotTable
-from tabsync.streaming.batches import state_before
+from tabsync.streaming.batches import for_each_batch, state_before
 
 
 def hourly_counts_stream(runs: DataFrame, hours: SnapshotTable) -> DataStreamWriter:
@@ -17,7 +17,7 @@ def hourly_counts_stream(runs: DataFrame, hours: SnapshotTable) -> DataStreamWri
     Spark's state store holds one small row per hour, and each batch passes on only the hours that changed.
     """
 
-    def apply(changed: DataFrame, batch_id: int) -> None:
-        hours.publish(upsert(state_before(hours, batch_id, changed), changed, ["hour_start"]), batch_id=batch_id)
+    def apply(changed: DataFrame, step: str) -> None:
+        hours.publish(upsert(state_before(hours, step, changed), changed, ["hour_start"]), step=step)
 
-    return hourly_counts(runs).writeStream.outputMode("update").foreachBatch(apply)
+    return for_each_batch(hourly_counts(runs), apply).outputMode("update")

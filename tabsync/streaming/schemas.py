@@ -10,7 +10,7 @@ from tabsync.operators import drift
 from tabsync.operators.schema_log import ENTRY, latest_entries, live_columns
 from tabsync.runtime import checkpoint, sized
 from tabsync.sinks.tables import AppendLog, SnapshotTable
-from tabsync.streaming.batches import state_before
+from tabsync.streaming.batches import for_each_batch, state_before
 
 
 def current_schema_stream(entries: DataFrame, latest: SnapshotTable, live: SnapshotTable) -> DataStreamWriter:
@@ -19,11 +19,11 @@ def current_schema_stream(entries: DataFrame, latest: SnapshotTable, live: Snaps
     ``latest`` holds each column's newest entry, removals included, so an older ADD that comes late loses.
     """
 
-    def apply(rows: DataFrame, batch_id: int) -> None:
-        newest = latest_entries(state_before(latest, batch_id, rows).unionByName(rows))
-        live.publish(live_columns(latest.publish(newest, batch_id=batch_id).read()))
+    def apply(rows: DataFrame, step: str) -> None:
+        newest = latest_entries(state_before(latest, step, rows).unionByName(rows))
+        live.publish(live_columns(latest.publish(newest, step=step).read()))
 
-    return entries.select(*ENTRY).writeStream.foreachBatch(apply)
+    return for_each_batch(entries.select(*ENTRY), apply)
 
 
 def drift_alert_stream(
@@ -36,12 +36,12 @@ def drift_alert_stream(
     """
     baselines = checkpoint(drift.database_baselines(schema_log))
 
-    def apply(rows: DataFrame, batch_id: int) -> None:
-        received.append(rows, part=f"batch-{batch_id}")
+    def apply(rows: DataFrame, step: str) -> None:
+        received.append(rows, part=step)
         touched = sized(rows.select(*drift.CATALOG_SCAN).distinct())
         recent = received.read().where(F.col("scanned_at") >= touched.agg(F.min("scanned_at")).scalar())
         raised = drift.scan_alerts(recent.join(touched, drift.CATALOG_SCAN, "left_semi"), baselines)
-        standing = state_before(alerts, batch_id, raised).join(touched, drift.CATALOG_SCAN, "left_anti")
-        alerts.publish(standing.unionByName(raised), batch_id=batch_id)
+        standing = state_before(alerts, step, raised).join(touched, drift.CATALOG_SCAN, "left_anti")
+        alerts.publish(standing.unionByName(raised), step=step)
 
-    return catalog.writeStream.foreachBatch(apply)
+    return for_each_batch(catalog, apply)

@@ -10,6 +10,7 @@ from tabsync.functions.vectors import is_usable
 from tabsync.search import retrieval
 from tabsync.sinks.tables import AppendLog
 from tabsync.sinks.vector_store import VectorStore
+from tabsync.streaming.batches import for_each_batch
 
 SEARCH_RESULTS = "question_id BIGINT, outcome STRING, doc_ids ARRAY<BIGINT>, best_distance DOUBLE"
 
@@ -24,12 +25,12 @@ def search_stream(
     documents = store.load().select("doc_id", "embedding")
     usable = is_usable("embedding", store.width)
 
-    def apply(rows: DataFrame, batch_id: int) -> None:
-        found = retrieval.nearest_documents(rows.where(usable), documents, k)
+    def apply(rows: DataFrame, step: str) -> None:
+        found = retrieval.nearest_documents(rows, documents, k, store.width)
         asked = rows.select("question_id", F.when(usable, "searched").otherwise("bad_vector").alias("outcome"))
         answered = retrieval.with_matches(asked, found).selectExpr(
             "question_id", "outcome", "matches.doc_id AS doc_ids", "get(matches.distance, 0) AS best_distance"
         )
-        results.append(answered, part=f"batch-{batch_id}")
+        results.append(answered, part=step)
 
-    return questions.select("question_id", "embedding").writeStream.foreachBatch(apply)
+    return for_each_batch(questions.select("question_id", "embedding"), apply)

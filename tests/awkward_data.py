@@ -64,8 +64,8 @@ class _Maker(random.Random):
     def time(self, nullable: bool = True) -> datetime | None:
         if nullable and self.random() < 0.08:
             return None
-        offset = timedelta(minutes=self.choice([0, 0, 90, 150, 180, 1440]), microseconds=self.choice([0, 0, 1, 500_000]))
-        return self.choice(DAYS) + offset
+        minutes, microseconds = self.choice([0, 0, 90, 150, 180, 1440]), self.choice([0, 0, 1, 500_000])
+        return self.choice(DAYS) + timedelta(minutes=minutes, microseconds=microseconds)
 
     def rows(self, count: int, id_column: str, **choices: list) -> Table:
         ids = self.sample(range(-5, 3 * count), count)
@@ -223,7 +223,9 @@ def tables(seed: int) -> dict[str, Table]:
         updated_at=make.times(),
         notes=[*TEXTS, "\0", "ß" * 40_000],
     )
-    members = [{"member_id": key, "age": make.choice(["41", "41.0"]), "tier": make.choice(TEXTS)} for key in MEMBERS[2:]]
+    members = [
+        {"member_id": key, "age": make.choice(["41", "41.0"]), "tier": make.choice(TEXTS)} for key in MEMBERS[2:]
+    ]
     words = [*TEXTS, "Is T1 like t2?", "t3_x", "id name age", "age, name; ID", "größe ٣ e\u0301", "?!"]
     vectors = make.vectors()
     return {
@@ -245,7 +247,9 @@ def tables(seed: int) -> dict[str, Table]:
         "catalog_columns": make.catalog(),
         "schema_log": make.schema_log(),
         "run_log": make.runs(),
-        "doc_vectors": make.rows(90, "doc_id", source_table=[None, "T1", *TABLES[:4]], doc_text=TEXTS, embedding=vectors),
+        "doc_vectors": make.rows(
+            90, "doc_id", source_table=[None, "T1", *TABLES[:4]], doc_text=TEXTS, embedding=vectors
+        ),
         "questions": make.rows(50, "question_id", asked_at=make.times(), question=words, embedding=vectors),
         "documents": make.rows(40, "doc_id", text=words),
         "benchmark": make.rows(12, "item_id", text=words),

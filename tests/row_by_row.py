@@ -185,8 +185,8 @@ class Warehouse:
         baseline = self.baselines.setdefault((config["source_system"], config["source_table"]), {})
         if not baseline:
             baseline.update({name: data_type or "string" for name, data_type in source.types.items()})
-        same = set(baseline) == set(source.types) and all(source.types[name] in (None, baseline[name]) for name in baseline)
-        return None if same else "drift"
+        found = {name: data_type or baseline.get(name) for name, data_type in source.types.items()}
+        return None if found == baseline else "drift"
 
     def _columns(self, name: str) -> list[str]:
         return pq.read_schema(f"{self.data_dir}/{name}.parquet").names
