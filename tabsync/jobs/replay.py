@@ -134,7 +134,7 @@ class _Plan:
                     }
                 )
         wanted = parsed.where(F.col("file_id").isin([load["file_id"] for load in loads]))
-        return screen_parsed(wanted.join(local_frame(parsed.sparkSession, loads, _LOADS), "file_id"))
+        return screen_parsed(wanted.join(F.broadcast(local_frame(parsed.sparkSession, loads, _LOADS)), "file_id"))
 
 
 def _file_configs(control_table: DataFrame) -> list[LoadConfig]:

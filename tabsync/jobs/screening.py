@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabsync.operators.records import keyed_files, parse_records, screen_parsed
-from tabsync.runtime import sized
 from tabsync.sinks.tables import SnapshotTable
 from tabsync.sources.csv_files import CsvFolder
 
@@ -24,7 +23,7 @@ def split_deliveries(
     Accepted records are kept as cells, and rejected ones as they came, with their reason.
     """
     accepted = F.isnull("reject_reason")
-    outputs = screen_parsed(parse_records(records, sized(keyed_files(configs, files)))).select(
+    outputs = screen_parsed(parse_records(records, keyed_files(configs, files))).select(
         *_RECORD,
         F.when(accepted, F.col("cells")).alias("cells"),
         "reject_reason",

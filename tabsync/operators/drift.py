@@ -1,6 +1,6 @@
 """Comparing scans of a database catalog with the recorded schemas, and with each other.
 
-Everything works on one row per column, so a single join checks any number of tables of any width.
+Everything works on one row per column, so a single plan checks any number of tables of any width.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tabsync.functions.columns import constant, hash_first, ordered_list
 from tabsync.functions.names import key_columns
 from tabsync.operators.schema_log import current_schema
+from tabsync.runtime import sized
 from tabsync.schemas import ADD, CATALOG_TABLE, MODIFY, MYSQL, REMOVE
 
 CAPTURED, PASSED, DRIFTED = "CAPTURED", "PASSED", "DRIFTED"
@@ -24,23 +25,27 @@ _ACTION = ["action_type", "new.ordinal_position", "new.data_type", "old.data_typ
 ACTION_LABELS = {ADD: "New column added: ", MODIFY: "Data type changed: ", REMOVE: "Column removed: "}
 
 
-def scan_columns(catalog: DataFrame) -> DataFrame:
-    """One row per scan and lower-cased column name. Of names that become equal, the later position wins."""
-    described = F.max(F.struct("ordinal_position", "data_type", "column_type")).alias("described")
-    lower_cased = catalog.withColumn("column_name", F.lower("column_name"))
-    settled = lower_cased.groupBy(*hash_first(*CATALOG_SCAN, "column_name")).agg(described)
-    return settled.select(*CATALOG_SCAN, "column_name", "described.*")
+def _scanned(catalog: DataFrame, *more: str) -> DataFrame:
+    name = F.lower("column_name").alias("column_name")
+    return catalog.select(*CATALOG_SCAN, name, "ordinal_position", "data_type", *more)
 
 
-def latest_scans(catalog: DataFrame) -> DataFrame:
-    """Every catalog table with the time of the last scan that saw it."""
-    return catalog.groupBy(*CATALOG_TABLE).agg(F.max("scanned_at").alias("scanned_at"))
+def _latest_scans(catalog: DataFrame) -> DataFrame:
+    return sized(catalog.groupBy(*CATALOG_TABLE).agg(F.max("scanned_at").alias("scanned_at")))
 
 
 def catalog_snapshot(catalog: DataFrame) -> DataFrame:
-    """The columns of every table as of its own latest scan."""
-    present = scan_columns(catalog.join(latest_scans(catalog), CATALOG_SCAN, "left_semi"))
-    return present.select(*CATALOG_TABLE, "column_name", "ordinal_position", "data_type")
+    """The columns of every table as of its own latest scan, with lower-cased names.
+
+    Of names that become equal, the later position wins.
+    """
+    return (
+        _scanned(catalog)
+        .join(_latest_scans(catalog), CATALOG_SCAN, "left_semi")
+        .groupBy(*hash_first(*_CATALOG_COLUMN))
+        .agg(F.max(F.struct("ordinal_position", "data_type")).alias("described"))
+        .select(*_CATALOG_COLUMN, "described.*")
+    )
 
 
 def database_baselines(log: DataFrame) -> DataFrame:
@@ -50,10 +55,11 @@ def database_baselines(log: DataFrame) -> DataFrame:
 
 
 def compare_columns(new: DataFrame, old: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Line up two sets of schemas, each identified by ``keys``, by column name.
+    """Line up two sets of schemas, each identified by ``keys``, by column name, in a single shuffle.
 
-    The structs ``new`` and ``old`` hold each side's other fields and are null where it lacks the column.
-    ``action_type`` is ADD, REMOVE, MODIFY, or null if the types agree. Positions are never compared.
+    The structs ``new`` and ``old`` hold each side's other fields and are null where it lacks the column; if a side
+    has a name twice, the greater struct counts. ``action_type`` is ADD, REMOVE, MODIFY, or null if the types
+    agree. Positions are never compared.
     """
     on = [*keys, "column_name"]
 
@@ -65,7 +71,13 @@ def compare_columns(new: DataFrame, old: DataFrame, keys: Sequence[str]) -> Data
         .when(F.isnull("new"), REMOVE)
         .when(~F.equal_null("new.data_type", "old.data_type"), MODIFY)
     )
-    return packed(new, "new").join(packed(old, "old"), on, "full_outer").withColumn("action_type", action)
+    return (
+        packed(new, "new")
+        .unionByName(packed(old, "old"), allowMissingColumns=True)
+        .groupBy(*hash_first(*on))
+        .agg(F.max("new").alias("new"), F.max("old").alias("old"))
+        .select(*on, "new", "old", action.alias("action_type"))
+    )
 
 
 def compare_with_previous(columns: DataFrame, editions: DataFrame, owner: Sequence[str], order: str) -> DataFrame:
@@ -75,15 +87,17 @@ def compare_with_previous(columns: DataFrame, editions: DataFrame, owner: Sequen
     """
     edition = [*owner, order]
     previous = F.lag(order).over(Window.partitionBy(*owner).orderBy(order)).alias("previous")
-    steps = editions.select(*edition, previous).where(F.isnotnull("previous"))
+    steps = sized(editions.select(*edition, previous).where(F.isnotnull("previous")))
     earlier = columns.withColumnRenamed(order, "previous").join(steps, [*owner, "previous"])
     return compare_columns(columns.join(steps, edition), earlier, [*edition, "previous"])
 
 
 def compare_catalog(catalog: DataFrame, log: DataFrame) -> DataFrame:
     """:func:`compare_columns` of every catalog table's latest scan with its baseline."""
-    expected = catalog.select(*CATALOG_TABLE).distinct().join(database_baselines(log), "table_name")
-    return compare_columns(catalog_snapshot(catalog), expected, CATALOG_TABLE)
+    latest = _latest_scans(catalog)
+    found = _scanned(catalog).join(latest, CATALOG_SCAN, "left_semi")
+    expected = database_baselines(log).join(latest, "table_name")
+    return compare_columns(found.drop("scanned_at"), expected.drop("scanned_at"), CATALOG_TABLE)
 
 
 def _action_counts() -> list[Column]:
@@ -165,11 +179,16 @@ def blocked_configs(configs: DataFrame, comparison: DataFrame) -> DataFrame:
     )
 
 
-def scan_alerts(catalog: DataFrame, baselines: DataFrame) -> DataFrame:
-    """Every scan that differs from its table's :func:`database_baselines`, with the size of the difference."""
-    expected = catalog.select(*CATALOG_SCAN).distinct().join(baselines, "table_name")
+def list_scans(catalog: DataFrame) -> DataFrame:
+    """One row per scan of a table."""
+    return catalog.select(*CATALOG_SCAN).distinct()
+
+
+def scan_alerts(catalog: DataFrame, scans: DataFrame, baselines: DataFrame) -> DataFrame:
+    """Those of ``scans`` that differ from their table's :func:`database_baselines`, and by how much."""
+    found = _scanned(catalog).join(scans, CATALOG_SCAN, "left_semi")
     return (
-        compare_columns(scan_columns(catalog), expected, CATALOG_SCAN)
+        compare_columns(found, baselines.join(scans, "table_name"), CATALOG_SCAN)
         .groupBy(*CATALOG_SCAN)
         .agg(((F.count("old") > 0) & (F.count("action_type") > 0)).alias("drifted"), *_action_counts())
         .where("drifted")
@@ -179,10 +198,9 @@ def scan_alerts(catalog: DataFrame, baselines: DataFrame) -> DataFrame:
 
 def scan_changes(catalog: DataFrame) -> DataFrame:
     """What changed from each scan of a table to its next, including changes of length only (RESIZE)."""
-    scans = catalog.select(*CATALOG_SCAN).distinct()
     resized = F.when(F.col("new.column_type") != F.col("old.column_type"), "RESIZE")
     return (
-        compare_with_previous(scan_columns(catalog), scans, CATALOG_TABLE, "scanned_at")
+        compare_with_previous(_scanned(catalog, "column_type"), list_scans(catalog), CATALOG_TABLE, "scanned_at")
         .select(
             *CATALOG_SCAN,
             "column_name",

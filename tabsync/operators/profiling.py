@@ -20,7 +20,7 @@ from tabsync.operators.records import (
     screen_parsed,
 )
 from tabsync.operators.schema_log import current_schema
-from tabsync.runtime import checkpoint, sized
+from tabsync.runtime import checkpoint
 from tabsync.schemas import CSV, MODIFY
 
 FEED_COLUMN = ["file_path", "column_name"]
@@ -97,7 +97,7 @@ def type_culprits(configs: DataFrame, records: DataFrame, files: DataFrame, log:
         .agg(F.collect_list(F.struct("config_id", "index", "column_name", "expected_type")).alias("checks"))
     )
     return (
-        parse_records(records, sized(checked_files))
+        parse_records(records, checked_files)
         .select("file_id", "record_no", "cells", F.inline("checks"))
         .withColumn("cell_text", F.get("cells", "index"))
         .where(~csv.fits_type(F.col("cell_text"), F.col("expected_type")))
@@ -132,13 +132,11 @@ def row_changes(configs: DataFrame, records: DataFrame, files: DataFrame) -> Dat
     delivery, so comparing it with its predecessor is a short window however hot the key was.
     """
     in_turn = Window.partitionBy("config_id").orderBy("file_id")
-    deliveries = sized(
-        keyed_files(configs, files).withColumns(
-            {"turn": F.row_number().over(in_turn), "previous_names": F.lag("column_names").over(in_turn)}
-        ).withColumn(
-            "previous_indexes",
-            F.transform("column_names", lambda name: F.array_position("previous_names", name).cast("int") - 1),
-        )
+    indexes = F.transform("column_names", lambda name: F.array_position("previous_names", name).cast("int") - 1)
+    deliveries = (
+        keyed_files(configs, files)
+        .withColumns({"turn": F.row_number().over(in_turn), "previous_names": F.lag("column_names").over(in_turn)})
+        .withColumn("previous_indexes", indexes)
     )
     states = (
         screen_parsed(parse_records(records, deliveries))

@@ -1,8 +1,7 @@
 """Turning raw CSV records into cells and typed columns.
 
 ``files`` has one row per delivered file with its ``header_text``; ``records`` has the ``record_text`` of every
-record. The records are joined to their file's header without a hint: Spark broadcasts the headers while their
-measured size allows it, and otherwise splits the records of a large file over several tasks.
+record. The headers are broadcast while their measured size allows it, so the records are not shuffled.
 """
 
 from __future__ import annotations
@@ -18,6 +17,7 @@ from tabsync.functions.names import key_columns
 from tabsync.functions.text import has_nul
 from tabsync.operators.configs import active_file_configs
 from tabsync.operators.merge import MALFORMED, NUL_CHARACTER, NULL_KEY
+from tabsync.runtime import sized
 
 
 def with_column_names(files: DataFrame) -> DataFrame:
@@ -39,17 +39,21 @@ def current_files(files: DataFrame) -> DataFrame:
 
 
 def with_cells(records: DataFrame) -> DataFrame:
-    """Add the ``cells`` of each ``record_text``; null if it is malformed, given its file's ``column_names``."""
+    """Add the ``cells`` of each ``record_text``; null if it is malformed, given its file's ``column_names``.
+
+    Empty lines are not records and are left out.
+    """
     return (
-        records.withColumn("fields", csv.split_fields(F.col("record_text")))
+        records.where(F.col("record_text") != "")
+        .withColumn("fields", csv.split_fields(F.col("record_text")))
         .withColumn("cells", csv.cells_of("fields", F.array_size("column_names")))
         .select(*records.columns, evaluated_once("cells"))
     )
 
 
 def parse_records(records: DataFrame, files: DataFrame) -> DataFrame:
-    """The records of ``files`` :func:`with_cells`, each with its file's columns. Empty lines are not records."""
-    return with_cells(records.where(F.col("record_text") != "").join(files, "file_id"))
+    """The records of ``files`` :func:`with_cells`, each with its file's columns."""
+    return with_cells(records.join(sized(files), "file_id"))
 
 
 def cell_values(parsed: DataFrame, keep: Sequence[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tabsync.jobs.schema_index import SchemaIndex
 from tabsync.models import served
 from tabsync.models.embedders import Embedder, HashingEmbedder
-from tabsync.models.generators import NearestTextGenerator
+from tabsync.models.generators import Generator, NearestTextGenerator
 from tabsync.operators import documents
 from tabsync.plans.schemas.queries import PAST_MOMENT, current_schema, schema_as_of
 from tabsync.runtime import scratch_folder, spread
@@ -23,6 +23,8 @@ from tabsync.sinks.tables import SnapshotTable
 from tabsync.sinks.vector_store import VectorStore
 from tabsync.sources.dataset import read_table
 
+STAND_IN_EMBEDDER, STAND_IN_GENERATOR = HashingEmbedder(), NearestTextGenerator()
+
 
 def _usable(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return retrieval.usable_vectors(read_table(spark, data_dir, table))
@@ -48,10 +50,10 @@ def column_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.entry_documents(read_table(spark, data_dir, "schema_log"))
 
 
-def embed_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document as a vector, from the stand-in embedder."""
+def embed_texts(spark: SparkSession, data_dir: str, embedder: Embedder = STAND_IN_EMBEDDER) -> DataFrame:
+    """Every document as a vector."""
     texts = spread(read_table(spark, data_dir, "documents"), "doc_id")
-    return HashingEmbedder().embed(texts, "text").select("doc_id", "token_count", "embedding")
+    return embedder.embed(texts, "text").drop("text", "error")
 
 
 def store_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,9 +65,9 @@ def store_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.load()
 
 
-def build_schema_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_schema_index(spark: SparkSession, data_dir: str, embedder: Embedder = STAND_IN_EMBEDDER) -> DataFrame:
     """Build the search index over all recorded schemas, and read it back."""
-    return _schema_index(current_schema(spark, data_dir), HashingEmbedder()).store.load()
+    return _schema_index(current_schema(spark, data_dir), embedder).store.load()
 
 
 def build_index_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +79,7 @@ def build_index_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_schema_index(spark: SparkSession, data_dir: str, built_at: datetime = PAST_MOMENT) -> DataFrame:
     """Bring an index of the schemas as of ``built_at`` up to date, and show what became of each source."""
-    index = _schema_index(schema_as_of(spark, data_dir, built_at), HashingEmbedder())
+    index = _schema_index(schema_as_of(spark, data_dir, built_at), STAND_IN_EMBEDDER)
     actions = index.refresh(current_schema(spark, data_dir))
     return actions.join(index.store.load(), SOURCE, "left")
 
@@ -88,13 +90,12 @@ def knn_search(spark: SparkSession, data_dir: str, k: int = SEARCH_SIZE) -> Data
     return retrieval.nearest_documents(read_table(spark, data_dir, "questions"), notes, k)
 
 
-def retrieve_context(spark: SparkSession, data_dir: str) -> DataFrame:
+def retrieve_context(spark: SparkSession, data_dir: str, embedder: Embedder = STAND_IN_EMBEDDER) -> DataFrame:
     """The three documents nearest to each benchmark text, both embedded alike."""
-    embedder = HashingEmbedder()
     asked = read_table(spark, data_dir, "benchmark").toDF("question_id", "question")
     texts = spread(read_table(spark, data_dir, "documents"), "doc_id").toDF("doc_id", "doc_text")
     candidates = embedder.embed(texts, "doc_text").select(*texts.columns, "embedding")
-    found = retrieval.nearest_documents(embedder.embed(asked, "question"), candidates, CONTEXT_SIZE)
+    found = retrieval.nearest_documents(embedder.embed(asked, "question"), candidates, CONTEXT_SIZE, embedder.width)
     return found.withColumnRenamed("question_id", "item_id")
 
 
@@ -105,10 +106,15 @@ def build_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     return prompts.selectExpr("question_id", "matches.doc_id AS doc_ids", "context", "prompt")
 
 
-def answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer all questions from a saved schema index with the stand-in models, and store the answers."""
-    index = _schema_index(current_schema(spark, data_dir), HashingEmbedder())
-    answers = index.answer(read_table(spark, data_dir, "questions"), NearestTextGenerator())
+def answer_questions(
+    spark: SparkSession,
+    data_dir: str,
+    embedder: Embedder = STAND_IN_EMBEDDER,
+    generator: Generator = STAND_IN_GENERATOR,
+) -> DataFrame:
+    """Answer all questions from a saved schema index, and store the answers."""
+    index = _schema_index(current_schema(spark, data_dir), embedder)
+    answers = index.answer(read_table(spark, data_dir, "questions"), generator)
     return _saved(answers, "answers").select("question_id", "context_tables", "context", "answer")
 
 

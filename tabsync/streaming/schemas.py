@@ -38,9 +38,9 @@ def drift_alert_stream(
 
     def apply(rows: DataFrame, step: str) -> None:
         received.append(rows, part=step)
-        touched = sized(rows.select(*drift.CATALOG_SCAN).distinct())
+        touched = sized(drift.list_scans(rows))
         recent = received.read().where(F.col("scanned_at") >= touched.agg(F.min("scanned_at")).scalar())
-        raised = drift.scan_alerts(recent.join(touched, drift.CATALOG_SCAN, "left_semi"), baselines)
+        raised = drift.scan_alerts(recent, touched, baselines)
         standing = state_before(alerts, step, raised).join(touched, drift.CATALOG_SCAN, "left_anti")
         alerts.publish(standing.unionByName(raised), step=step)
 

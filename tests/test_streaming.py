@@ -86,7 +86,9 @@ def test_drift_alerts(spark, table, tmp_path, stream_with_a_crash):
     log, alerts = table("schema_log"), SnapshotTable(spark, str(tmp_path / "alerts"))
     received = AppendLog(spark, str(tmp_path / "received"), CATALOG_COLUMNS)
     stream_with_a_crash("catalog_columns", lambda rows: schemas.drift_alert_stream(rows, log, received, alerts))
-    assert_rows(alerts.read(), drift.scan_alerts(table("catalog_columns"), drift.database_baselines(log)).collect())
+    catalog = table("catalog_columns")
+    expected = drift.scan_alerts(catalog, drift.list_scans(catalog), drift.database_baselines(log))
+    assert_rows(alerts.read(), expected.collect())
 
 
 def test_hourly_counts(spark, table, tmp_path, stream_with_a_crash):
