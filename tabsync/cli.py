@@ -10,12 +10,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tabsync.database import Database
+from tabsync.files import Folder
 from tabsync.jobs.loader import Loader
 from tabsync.jobs.schema_index import SchemaIndex
 from tabsync.models import served
 from tabsync.operators import runs
+from tabsync.operators.configs import new_configs
 from tabsync.operators.schema_log import current_schema
-from tabsync.schemas import CSV, MYSQL
+from tabsync.runtime import local_frame
+from tabsync.schemas import CSV, LOAD_CONFIGS, MYSQL, PARQUET
 from tabsync.session import build_session
 from tabsync.sinks.database_targets import DatabaseTargets
 from tabsync.sinks.journal import Journal
@@ -35,9 +38,19 @@ def _schema_index(spark: SparkSession, home: str) -> SchemaIndex:
     return SchemaIndex(spark, f"{home}/schema_index", served.embedder(spark, f"{home}/embedding_replies"))
 
 
+def _register(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
+    """Append a table of requested loads to a control table, which is created if need be, and list it."""
+    if Folder(spark, given.control_table).exists():
+        registered = spark.read.parquet(given.control_table)
+    else:
+        registered = local_frame(spark, [], LOAD_CONFIGS)
+    new_configs(registered, spark.read.parquet(given.requests)).write.mode("append").parquet(given.control_table)
+    return spark.read.parquet(given.control_table)
+
+
 def _load(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Run every active load of a control table."""
-    readers = {CSV: CsvFileReader(spark), "PARQUET": ParquetReader(spark)}
+    readers = {CSV: CsvFileReader(spark), PARQUET: ParquetReader(spark)}
     if given.source_url:
         readers[MYSQL] = DatabaseReader(_database(spark, given.source_url, "SOURCE"))
     if given.target_url:
@@ -48,6 +61,11 @@ def _load(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     return loader.run_active(spark.read.parquet(given.control_table), given.cycle)
 
 
+def _totals(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
+    """Count the configured loads, and the runs that succeeded and failed."""
+    return runs.dashboard_totals(spark.read.parquet(given.control_table), Journal(spark, given.home).run_log.read())
+
+
 def _recent(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """List the latest runs."""
     return runs.recent_runs(Journal(spark, given.home).run_log.read())
@@ -83,7 +101,9 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tabsync")
     commands = parser.add_subparsers(required=True)
     arguments = {
+        _register: ["control_table", "requests"],
         _load: ["home", "control_table"],
+        _totals: ["home", "control_table"],
         _recent: ["home"],
         _index: ["home"],
         _ask: ["home", "questions"],

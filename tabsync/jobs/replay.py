@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import uuid
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -71,21 +72,30 @@ class Replay:
     def _run(self, configs: Sequence[LoadConfig], accept_drift: bool) -> DataFrame:
         spark, cycle = self.journal.spark, uuid.uuid4().hex
         archive = DeliverySet(files_of(configs, self.files), self.records)
-        plan = _Plan(SchemaGate(self.journal.schema_log, [config.source for config in configs]), accept_drift)
-        pairs = [(file, c) for file in archive.deliveries for c in configs if c.file_path == file.file_path]
-        refusals = {}
-        for run_id, (file, config) in enumerate(pairs, start=self.journal.next_run_id()):
-            run = Run(run_id, config, cycle, file.file_id)
-            refusals[run] = attempt(partial(plan.add, run, file))
+        gate, first_id, _ = in_parallel(
+            spark,
+            [
+                partial(SchemaGate, self.journal.schema_log, [config.source for config in configs]),
+                self.journal.next_run_id,
+                lambda: archive.types,
+            ],
+        )
+        plan, refusals = _Plan(gate, accept_drift), {}
+        for file, config in product(archive.deliveries, configs):
+            if config.file_path == file.file_path:
+                run = Run(first_id + len(refusals), config, cycle, file.file_id)
+                refusals[run] = attempt(partial(plan.add, run, file))
 
         screened = plan.screened(archive.parsed, list(plan.layouts))
-        steps: list[Callable] = [
-            partial(_count_by_run, screened),
-            partial(self.journal.rejects.append, _rejects(screened)),
-            *(partial(self._store, plan, archive.parsed, name) for name in plan.layouts),
-            plan.gate.save,
-        ]
-        counts = in_parallel(spark, steps)[0]
+        counts, *_ = in_parallel(
+            spark,
+            [
+                partial(_count_by_run, screened),
+                partial(self.journal.rejects.append, _rejects(screened)),
+                *(partial(self._store, plan, archive.parsed, name) for name in plan.layouts),
+                gate.save,
+            ],
+        )
         self.journal.run_log.append_rows(
             [run.audit_row(refusal or counts.get(run.run_id, Counts())) for run, refusal in refusals.items()]
         )
@@ -100,21 +110,23 @@ class _Plan:
     """The runs that will succeed, and the layout in which they leave each target."""
 
     def __init__(self, gate: SchemaGate, accept_drift: bool) -> None:
-        self.gate = gate
         self.layouts: dict[str, Layout] = {}
+        self._gate = gate
         self._accept_drift = accept_drift
         self._loads: dict[str, list[tuple[Run, Delivery]]] = defaultdict(list)
 
     def add(self, run: Run, file: Delivery) -> None:
         """Take the next run on; a :class:`LoadError` if it would fail."""
-        config = run.config
         file.require_header()
-        if not self._accept_drift:
-            self.gate.check(config.source, file.schema())
-        wanted = Layout.wanted_by(config, file.columns)
-        name = config.target_name
+        config, name = run.config, run.config.target_name
+        if self._accept_drift:
+            # A file that lacks the key is not loaded, so its schema must not become the baseline either.
+            wanted = Layout.wanted_by(config, file.columns)
+            self._gate.accept(config.source, file.schema())
+        else:
+            self._gate.check(config.source, file.schema())
+            wanted = Layout.wanted_by(config, file.columns)
         self.layouts[name] = wanted.fitted_into(self.layouts.get(name), widen=self._accept_drift)
-        self.gate.accept(config.source, file.schema())
         self._loads[name].append((run, file))
 
     def screened(self, parsed: DataFrame, names: Sequence[str]) -> DataFrame:

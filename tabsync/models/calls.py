@@ -9,6 +9,7 @@ import urllib.request
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 from typing import Any
 
 import pyarrow as pa
@@ -81,8 +82,10 @@ class CallLog:
     def _send(self, requests: DataFrame, call: Callable[[str], str], log: AppendLog) -> None:
         requests, measured = checkpoint_and_measure(requests)
         saves = math.ceil(measured["rows"] / self.policy.calls_per_save)
-        for save in range(saves):
-            share = requests.where(F.pmod(F.xxhash64("request_hash"), F.lit(saves)) == save)
+        # The hashes are hexadecimal and evenly spread, so equal ranges of them hold about equally many calls.
+        borders = [f"{save * 16**8 // saves:08x}" for save in range(saves)] + ["g"]
+        for low, high in pairwise(borders):
+            share = requests.where((F.col("request_hash") >= low) & (F.col("request_hash") < high))
             spread = share.repartition(self.policy.concurrency, "request_hash")
             log.append(spread.mapInArrow(partial(_call_all, call, self.policy), _REPLIES))
 

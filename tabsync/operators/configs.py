@@ -43,14 +43,13 @@ def new_configs(configs: DataFrame, requests: DataFrame) -> DataFrame:
     last_id = configs.agg(F.coalesce(F.max("config_id"), F.lit(0))).scalar()
     numbered = OrderedGroups(requests, [], ["request_id"]).running(earlier=(F.sum, F.lit(1)))
     fields = {name: F.coalesce(name, F.lit(default)) for name, default in REQUEST_DEFAULTS.items()}
-    return numbered.withColumns(
-        {
-            **fields,
-            "config_id": last_id + F.col("earlier") + 1,
-            "target_system": F.lit(TARGET_SYSTEM),
-            "is_active": F.lit(True),
-        }
-    ).select(*configs.columns)
+    fields |= {
+        "config_id": last_id + F.col("earlier") + 1,
+        "target_system": F.lit(TARGET_SYSTEM),
+        "is_active": F.lit(True),
+    }
+    registered = configs.limit(0).unionByName(numbered.withColumns(fields), allowMissingColumns=True)
+    return registered.select(*configs.columns)
 
 
 def config_conflicts(configs: DataFrame) -> DataFrame:

@@ -171,10 +171,11 @@ def blocked_configs(configs: DataFrame, comparison: DataFrame) -> DataFrame:
     drifted = _drifted_tables(comparison, changed).select(
         F.array(*CATALOG_TABLE).alias("catalog_table"), "action_count", "changed"
     )
+    touches_key = F.isnotnull("primary_key") & F.arrays_overlap("changed", key_columns("primary_key"))
     return (
         configs.where(F.upper("source_system") == MYSQL)
         .join(drifted, F.array("source_database", "source_table") == F.col("catalog_table"))
-        .withColumn("key_affected", F.arrays_overlap("changed", key_columns("primary_key")))
+        .withColumn("key_affected", touches_key)
         .drop("catalog_table", "changed")
     )
 

@@ -7,11 +7,13 @@ by which the next pass decides how far to salt its joins.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabsync.operators.skew import salted_join, salts_for, with_group_totals
-from tabsync.runtime import checkpoint, checkpoint_and_measure
+from tabsync.runtime import checkpoint, checkpoint_and_measure, in_parallel
 
 # Around a cycle a length doubles with every pass; it is held here so that it cannot overflow.
 _ENDLESS = 2**60
@@ -21,8 +23,11 @@ def _extended(paths: DataFrame, steps: DataFrame, row_count: int) -> DataFrame:
     """Each of ``paths`` followed by each of ``steps`` that starts where it ends; both have ``hops``."""
     onward = steps.selectExpr("source AS target", "target AS next_target", "hops AS next_hops")
     joined = salted_join(paths, onward, ["target"], ["source"], salts=salts_for(row_count))
-    moved_on = {"target": F.col("next_target"), "hops": F.col("hops") + F.col("next_hops")}
-    return joined.withColumns(moved_on).select(*paths.columns)
+    return joined.selectExpr("source", "next_target AS target", "hops + next_hops AS hops")
+
+
+def _shortest(paths: DataFrame) -> DataFrame:
+    return paths.groupBy("source", "target").agg(F.min("hops").alias("hops"))
 
 
 def shortest_paths(links: DataFrame) -> DataFrame:
@@ -38,37 +43,29 @@ def shortest_paths(links: DataFrame) -> DataFrame:
         if not size["longest"]:
             return paths
         longer = _extended(paths.where(at_limit), paths, size["rows"]).where("source <> target")
-        paths = paths.union(longer).groupBy("source", "target").agg(F.min("hops").alias("hops"))
-        known *= 2
+        paths, known = _shortest(paths.union(longer)), 2 * known
 
 
 def shortest_paths_from(origins: DataFrame, links: DataFrame) -> DataFrame:
     """Like :func:`shortest_paths` for the ``source`` nodes in ``origins`` only; each reaches itself in 0 hops.
 
-    The rest of the graph is never closed, which could be far larger. Instead each node keeps one shortcut that
-    doubles in length with every pass, and the paths are extended by links and shortcuts until none improves.
+    The rest of the graph is never closed, which could be far larger. Instead each node gains one shortcut per
+    pass, twice as long as its last, and the paths are extended by links and shortcuts until none improves.
     """
-    steps = checkpoint(links.withColumn("hops", F.lit(1)))
-    first_shortcuts = steps.groupBy("source").agg(F.min("target").alias("target"), F.lit(1).alias("hops"))
-    state = origins.selectExpr("source", "source AS target", "0L AS hops", "true AS is_path").union(
-        first_shortcuts.withColumn("is_path", F.lit(False))
-    )
-    progress = None
+    steps, graph = checkpoint_and_measure(links.selectExpr("source", "target", "1L AS hops"))
+    leading_on = steps.join(steps.selectExpr("source AS target"), "target", "left_semi")
+    shortcuts = leading_on.groupBy("source").agg(F.min("target").alias("target"), F.min("hops").alias("hops"))
+    paths, progress = origins.selectExpr("source", "source AS target", "0L AS hops"), graph
     while True:
-        state, size = checkpoint_and_measure(
-            state, paths=F.count_if("is_path"), length=F.sum(F.expr("if(is_path, hops, 0)"))
-        )
-        paths, shortcuts = state.where("is_path"), state.where("NOT is_path")
-        if progress == (size["paths"], size["length"]):
-            return paths.selectExpr("source", "target", "int(hops) AS hops")
-        progress = (size["paths"], size["length"])
-        state = (
-            state.union(_extended(state, shortcuts, size["rows"]))
-            .union(_extended(paths, steps, size["rows"]))
-            .where(F.col("hops") <= size["rows"])
-            .groupBy("source", "target", "is_path")
-            .agg(F.min("hops").alias("hops"))
+        improved = _shortest(paths.union(_extended(paths, steps, progress["rows"])))
+        doubled = _extended(shortcuts, shortcuts, graph["rows"]).where(F.col("hops") <= graph["rows"])
+        (paths, size), shortcuts = in_parallel(
+            links.sparkSession,
+            [partial(checkpoint_and_measure, improved, length=F.sum("hops")), partial(checkpoint, doubled)],
         )
+        if size == progress:
+            return paths.withColumn("hops", F.col("hops").cast("int"))
+        steps, progress = steps.union(shortcuts), size
 
 
 def connected_groups(links: DataFrame) -> DataFrame:
@@ -80,9 +77,7 @@ def connected_groups(links: DataFrame) -> DataFrame:
     edges = links.select(F.greatest("source", "target").alias("node"), F.least("source", "target").alias("other"))
     fingerprint = None
     while True:
-        edges, size = checkpoint_and_measure(
-            edges.distinct(), hash=F.bit_xor(F.xxhash64("node", "other"))
-        )
+        edges, size = checkpoint_and_measure(edges.distinct(), hash=F.bit_xor(F.xxhash64("node", "other")))
         if size == fingerprint:
             return edges.toDF("node", "leader")
         fingerprint, salts = size, salts_for(2 * size["rows"])
@@ -119,22 +114,21 @@ def longest_chains(links: DataFrame) -> DataFrame:
         if size["open"] in (0, open_before):
             return nodes.selectExpr("node", "if(open = 0, int(floor), NULL) AS depth")
         open_before = size["open"]
-
-        open_terms, awaited = terms.where("awaited IS NOT NULL"), nodes.withColumnRenamed("node", "awaited")
-        substituted = F.expr(
-            """inline(if(
-                open > 1,
-                array(struct(awaited, plus)),
-                array(
-                    struct(string(NULL) AS awaited, plus + coalesce(floor, 0) AS plus),
-                    struct(its_awaited AS awaited, plus + coalesce(its_plus, 0) AS plus)
-                )
-            ))"""
-        )
-        terms = (
-            salted_join(open_terms, awaited, ["awaited"], ["node"], "left", salts_for(size["rows"]))
-            .select("node", substituted)
-            .union(terms.where("awaited IS NULL"))
-            .groupBy("node", "awaited")
-            .agg(F.least(F.max("plus"), F.lit(_ENDLESS)).alias("plus"))
-        )
+        terms = _substituted(terms, nodes, salts_for(size["rows"]))
+
+
+def _substituted(terms: DataFrame, nodes: DataFrame, salts: int) -> DataFrame:
+    """``terms`` in which each awaited node that has at most one open term is replaced by its own terms."""
+    is_open, plus = F.isnotnull("awaited"), F.col("plus")
+    constant_term = F.struct(F.lit(None).alias("awaited"), (plus + F.zeroifnull("floor")).alias("plus"))
+    open_term = F.struct(F.col("its_awaited").alias("awaited"), (plus + F.zeroifnull("its_plus")).alias("plus"))
+    unchanged = F.array(F.struct("awaited", "plus"))
+    replacement = F.when(F.col("open") > 1, unchanged).otherwise(F.array(constant_term, open_term))
+    awaited = nodes.withColumnRenamed("node", "awaited")
+    return (
+        salted_join(terms.where(is_open), awaited, ["awaited"], ["node"], "left", salts)
+        .select("node", F.inline(replacement))
+        .union(terms.where(~is_open))
+        .groupBy("node", "awaited")
+        .agg(F.least(F.max("plus"), F.lit(_ENDLESS)).alias("plus"))
+    )

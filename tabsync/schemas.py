@@ -6,7 +6,7 @@ Declaring them saves a pass over the file footers on every read and lets the sam
 SOURCE = ["source_system", "source_table"]
 CATALOG_TABLE = ["database_name", "table_name"]
 
-CSV, MYSQL = "CSV", "MYSQL"
+CSV, MYSQL, PARQUET = "CSV", "MYSQL", "PARQUET"
 SUCCESS, FAILED = "SUCCESS", "FAILED"
 ADD, MODIFY, REMOVE = "ADD", "MODIFY", "REMOVE"
 

@@ -15,15 +15,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabsync.runtime import checkpoint, collect_metadata, sized
+from tabsync.runtime import checkpoint, collect_metadata
 from tabsync.search.clustering import Clustering, centre_scores
 from tabsync.search.matrices import to_matrix, to_vectors
 from tabsync.search.neighbours import family_numbers, nearest, nearest_within_cells, with_family
-from tabsync.sinks.tables import SnapshotTable
+from tabsync.sinks.tables import Snapshot, SnapshotTable
 
 MAX_CELLS = 8_192
 _TRAINING_ROWS_PER_CELL = 256
 _TRAINING_PASSES = 2
+_CROWDED_FACTOR = 4
 _CALIBRATION_QUERIES = 400
 _ROUTED_AT_ONCE = 1_024
 
@@ -38,15 +39,14 @@ class CellIndex:
 
     def build(self, items: DataFrame, typical_queries: DataFrame, k: int, recall: float = 0.97) -> None:
         """Index ``items`` so that queries like ``typical_queries`` find the share ``recall`` of their ``k`` nearest."""
-        needed = sized(_ids_within_reach(with_family(items), k))
-        items, item_count = with_family(items).join(needed, "item_id", "left_semi"), needed.count()
-        cell_count = min(max(math.isqrt(item_count) // 2, 1), MAX_CELLS)
-        training = checkpoint(_sample(items, cell_count * _TRAINING_ROWS_PER_CELL, item_count))
-        clustering = Clustering.fit(training, cell_count, max_passes=_TRAINING_PASSES)
-        placed = Clustering(clustering.means, clustering.means).assign(items).drop("distance")
-        stored = self._items.publish(placed.withColumnRenamed("cluster_no", "cell").sortWithinPartitions("cell"))
-
-        cells = _Cells.describe(stored.read(), clustering.means)
+        centres = _train_centres(items)
+        placed = Clustering(centres, centres).assign(with_family(items))
+        stored, cells = self._store(placed.drop("distance").withColumnRenamed("cluster_no", "cell"), centres)
+        if crowded := cells.crowded():
+            is_crowded = F.col("cell").isin(crowded)
+            thinned = _without_surplus_copies(stored.read().where(is_crowded), k)
+            stored, cells = self._store(stored.read().where(~is_crowded).union(thinned), centres)
+
         probes = _probes_needed(cells, stored.read(), with_family(typical_queries), k, recall)
         described = self._spark.createDataFrame(cells.table).coalesce(1)
         self._cells.publish(described, items=stored.version, k=k, probes=probes)
@@ -64,6 +64,11 @@ class CellIndex:
         items = self._items.at(saved.properties["items"]).read().where(F.col("cell").isin(list(query_counts)))
         return nearest_within_cells(visits, items, k, cells.width, sizes)
 
+    def _store(self, items: DataFrame, centres: np.ndarray) -> tuple[Snapshot, _Cells]:
+        """Save ``items`` cell by cell, so that a search can skip the cells that it does not visit."""
+        stored = self._items.publish(items.hint("rebalance", "cell").sortWithinPartitions("cell"))
+        return stored, _Cells.describe(stored.read(), centres)
+
 
 @dataclass(frozen=True)
 class _Cells:
@@ -86,6 +91,11 @@ class _Cells:
     def width(self) -> int:
         return len(self.table["centre"][0]) if len(self.table) else 0
 
+    def crowded(self) -> list[int]:
+        """The cells that are far larger than the average."""
+        sizes = self.table["size"].to_numpy()
+        return self.table["cell"].filter(sizes * len(sizes) > _CROWDED_FACTOR * sizes.sum()).to_pylist()
+
     def route(self, probes: int, k: int) -> Column:
         """A query's nearest cells that hold anything for it: ``probes`` of them, or more to be sure of ``k`` items."""
 
@@ -99,6 +109,7 @@ class _Cells:
     def _choose(self, embeddings: pa.Array, families: pa.Array, probes: int, k: int) -> pa.ListArray:
         size, family_size = self.table["size"].to_numpy(), self.table["family_size"].to_numpy()
         own, largest = family_numbers(families, self.table["family"])
+        # How many items of other families each cell is sure to hold for each query.
         sure = np.where(own[:, None] == largest, size - family_size, np.maximum(size - family_size, family_size))
         scores = centre_scores(to_matrix(embeddings), to_matrix(self.table["centre"]))
         order = np.where(sure > 0, scores, np.inf).argsort(axis=1)
@@ -108,17 +119,24 @@ class _Cells:
         return pa.ListArray.from_arrays(offsets, self.table["cell"].to_numpy()[order[chosen]])
 
 
-def _ids_within_reach(items: DataFrame, k: int) -> DataFrame:
-    """All ids but those of the copies of a vector that no search could return, which would crowd one cell.
+def _train_centres(items: DataFrame) -> np.ndarray:
+    item_count = items.count()
+    cell_count = min(max(math.isqrt(item_count) // 2, 1), MAX_CELLS)
+    training = checkpoint(_sample(items.select("embedding"), cell_count * _TRAINING_ROWS_PER_CELL, item_count))
+    return Clustering.fit(training, cell_count, max_passes=_TRAINING_PASSES).means
+
+
+def _without_surplus_copies(items: DataFrame, k: int) -> DataFrame:
+    """``items`` without the copies of a vector that no search could return, which would crowd one cell.
 
     Ties go to the lower id, so only a family's first ``k`` copies can win. Of those, the first ``2k`` overall
     still hold the ``k`` best whichever family a query excludes.
     """
-    copies = items.select("item_id", "family", F.xxhash64("embedding").alias("vector"))
-    for group, kept in ((["vector", "family"], k), (["vector"], 2 * k)):
+    vector = F.xxhash64("embedding")
+    for group, kept in (([vector, "family"], k), ([vector], 2 * k)):
         place = F.row_number().over(Window.partitionBy(*group).orderBy("item_id"))
-        copies = copies.withColumn("place", place).where(F.col("place") <= kept)
-    return copies.select("item_id")
+        items = items.withColumn("place", place).where(F.col("place") <= kept)
+    return items.drop("place")
 
 
 def _sample(rows: DataFrame, wanted: int, row_count: int) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tabsync.functions.columns import ordered_list
 from tabsync.functions.vectors import is_usable
+from tabsync.operators.skew import lookup
 from tabsync.schemas import EMBEDDING_WIDTH
 from tabsync.search.neighbours import nearest
 
@@ -64,9 +65,8 @@ def hit_rates(questions: DataFrame, notes: DataFrame, depths: Sequence[int]) ->
     """Of the questions that name a table, the share with a note on it among their nearest ``k``, per depth."""
     notes = notes.select("doc_id", "embedding", F.lower("source_table").alias("table"))
     words = F.array_distinct(F.regexp_extract_all(F.lower("question"), F.lit("[a-z0-9_]+"), 0))
-    named = questions.select("question_id", F.explode(words).alias("table")).join(
-        notes.select("table").distinct(), "table", "left_semi"
-    )
+    mentions = questions.select("question_id", F.explode(words).alias("table"))
+    named = lookup(mentions, notes.select("table").distinct(), ["table"], spread_by=["question_id"])
     first_hits = (
         named.join(nearest_documents(questions, notes, max(depths)), ["question_id", "table"], "left")
         .groupBy("question_id")

@@ -22,6 +22,7 @@ from tabsync.errors import MissingTableError
 from tabsync.files import Folder
 from tabsync.runtime import local_frame
 
+LARGE_TABLE_BYTES = 64 * 1024**2
 _POINTER = re.compile(r"version-(\d+)\.json")
 
 
@@ -39,9 +40,9 @@ class Snapshot:
         """The rows of this version, which later writes to the table do not disturb."""
         return self.spark.read.schema(self.schema).parquet(self.path)
 
-    def size(self) -> int:
-        """The bytes that this version takes up."""
-        return Folder(self.spark, self.path).size()
+    def is_large(self) -> bool:
+        """Whether shuffling this version would cost more than the few extra jobs that can avoid it."""
+        return Folder(self.spark, self.path).size() > LARGE_TABLE_BYTES
 
 
 class SnapshotTable:

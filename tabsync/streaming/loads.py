@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import partial
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,9 +40,10 @@ def upsert_stream(
     """
     columns = merge.lower_case_columns(changes).columns
     layout = Layout.wanted_by(config, columns).fitted_into(targets.layout(config.target_name))
+    run_ids = count(journal.next_run_id())
 
     def apply(rows: DataFrame, step: str) -> None:
-        run = Run(journal.next_run_id(), config, cycle=step)
+        run = Run(next(run_ids), config, cycle=step)
         batch = Batch.of_table(rows, order_by)
         accepted, counts = quarantine(run, batch, journal)
         ordered = accepted.withColumn(_APPLIED, batch.order)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tabsync.operators import drift
-from tabsync.operators.schema_log import ENTRY, latest_entries, live_columns
+from tabsync.operators.merge import sparse_upsert
+from tabsync.operators.schema_log import ENTRY, SOURCE_COLUMN, latest_entries, live_columns
 from tabsync.runtime import checkpoint, sized
 from tabsync.sinks.tables import AppendLog, SnapshotTable
 from tabsync.streaming.batches import for_each_batch, state_before
@@ -20,7 +21,11 @@ def current_schema_stream(entries: DataFrame, latest: SnapshotTable, live: Snaps
     """
 
     def apply(rows: DataFrame, step: str) -> None:
-        newest = latest_entries(state_before(latest, step, rows).unionByName(rows))
+        stored = latest.before(step)
+        if stored is not None and stored.is_large():
+            newest = sparse_upsert(stored.read(), latest_entries(rows), SOURCE_COLUMN, newer_by="schema_version")
+        else:
+            newest = latest_entries(state_before(latest, step, rows).unionByName(rows))
         live.publish(live_columns(latest.publish(newest, step=step).read()))
 
     return for_each_batch(entries.select(*ENTRY), apply)

@@ -4,26 +4,28 @@ import pytest
 
 from tabsync.cli import main
 from tabsync.runtime import local_frame
-from tabsync.schemas import LOAD_CONFIGS
+from tabsync.schemas import CONFIG_REQUESTS
 from tests.comparing import assert_rows
 
 
 def test_load_index_and_ask(spark, frame, tmp_path, capsys):
     (tmp_path / "people").write_text("id,age\n1,30\n")
     frame("ID INT, price DOUBLE", [(1, 2.5)]).write.parquet(str(tmp_path / "goods"))
-    shared = {"target_schema": "etl", "primary_key": "id", "is_active": True}
-    configs = [
-        {"config_id": number, "source_system": system, "file_path": str(tmp_path / name)}
-        | {"source_table": name, "target_table": name, **shared}
-        for number, (system, name) in enumerate([("csv", "people"), ("parquet", "goods")])
+    requests = [
+        {"request_id": number, "source_system": system, "file_path": str(tmp_path / name)}
+        | {"source_table": name, "target_table": name, "primary_key": "id"}
+        for number, (system, name) in enumerate([(None, "people"), ("parquet", "goods")])
     ]
     home, control, questions, answers = (str(tmp_path / name) for name in ("home", "control", "questions", "answers"))
-    local_frame(spark, configs, LOAD_CONFIGS).write.parquet(control)
+    local_frame(spark, requests, CONFIG_REQUESTS).write.parquet(str(tmp_path / "requests"))
     frame("question_id BIGINT, question STRING", [(1, "Where is the price?")]).write.parquet(questions)
 
+    main(["register", control, str(tmp_path / "requests")])
     main(["load", home, control])
     main(["recent", home])
     assert capsys.readouterr().out.count("SUCCESS") == 4
+    main(["totals", home, control, "--output", str(tmp_path / "totals")])
+    assert_rows(spark.read.parquet(str(tmp_path / "totals")), [(2, 2, 0)])
     main(["index", home])
     main(["index", home])
     assert capsys.readouterr().out.count("kept") == 2

@@ -51,6 +51,13 @@ def stream_with_a_crash(spark, table, tmp_path, monkeypatch):
     return run
 
 
+@pytest.fixture(params=["small", "large"])
+def either_table_size(request, monkeypatch):
+    if request.param == "large":
+        monkeypatch.setattr("tabsync.sinks.tables.LARGE_TABLE_BYTES", 0)
+
+
+@pytest.mark.usefixtures("either_table_size")
 def test_upserts(spark, table, tmp_path, awkward_dir, stream_with_a_crash):
     targets, journal = targets_with_members(table("member_target")), Journal(spark, str(tmp_path / "journal"))
     stream_with_a_crash(
@@ -76,6 +83,7 @@ def test_ingest(spark, table, tmp_path, awkward_dir, stream_with_a_crash):
     assert_rows(loads.ingest_summary(accepted.read(), refused.read()).selectExpr("sum(record_count)"), [(records,)])
 
 
+@pytest.mark.usefixtures("either_table_size")
 def test_current_schema(spark, table, tmp_path, stream_with_a_crash):
     latest, live = SnapshotTable(spark, str(tmp_path / "latest")), SnapshotTable(spark, str(tmp_path / "live"))
     stream_with_a_crash("schema_log", lambda rows: schemas.current_schema_stream(rows, latest, live))

@@ -48,7 +48,7 @@ def test_a_log_shows_its_history_and_the_last_complete_attempt_at_each_part(spar
 
 
 def test_a_small_batch_is_merged_into_a_large_target_alike(spark, frame, tmp_path, monkeypatch):
-    monkeypatch.setattr(ParquetTargets, "LARGE_TARGET_BYTES", 0)
+    monkeypatch.setattr("tabsync.sinks.tables.LARGE_TABLE_BYTES", 0)
     targets, layout = ParquetTargets(spark, str(tmp_path)), Layout(("note", "a.b"), ("a.b",))
     targets.put("s.t", layout.keys, frame("note STRING, `a.b` STRING", [("old", "1"), ("old", "2")]))
     assert targets.upsert("s.t", layout, frame("`a.b` STRING, note STRING", [("2", None), ("3", "new")])) == 1
