@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from tabsync.runtime import checkpoint, collect_metadata
 from tabsync.search.clustering import Clustering, centre_scores
-from tabsync.search.matrices import to_matrix, to_vectors
-from tabsync.search.neighbours import family_numbers, nearest, nearest_within_cells, with_family
+from tabsync.search.matrices import packed, to_matrix, to_vectors
+from tabsync.search.neighbours import nearest, nearest_within_cells, with_family
+from tabsync.search.tiles import family_numbers
 from tabsync.sinks.tables import Snapshot, SnapshotTable
 
 MAX_CELLS = 8_192
@@ -41,7 +42,8 @@ class CellIndex:
         """Index ``items`` so that queries like ``typical_queries`` find the share ``recall`` of their ``k`` nearest."""
         centres = _train_centres(items)
         placed = Clustering(centres, centres).assign(with_family(items))
-        stored, cells = self._store(placed.drop("distance").withColumnRenamed("cluster_no", "cell"), centres)
+        placed = placed.withColumns({"cell": F.col("cluster_no"), "embedding": packed("embedding")})
+        stored, cells = self._store(placed.select("cell", "item_id", "family", "embedding"), centres)
         if crowded := cells.crowded():
             is_crowded = F.col("cell").isin(crowded)
             thinned = _without_surplus_copies(stored.read().where(is_crowded), k)
@@ -55,7 +57,8 @@ class CellIndex:
         """Nearly the ``k`` nearest items of each query, with their true distances; always ``k`` if there are."""
         saved = self._cells.latest()
         cells, k = _Cells(saved.read().toArrow()), saved.properties["k"]
-        routed = checkpoint(with_family(queries).withColumn("cell", cells.route(saved.properties["probes"], k)))
+        route = cells.route(saved.properties["probes"], k)
+        routed = checkpoint(with_family(queries).withColumns({"cell": route, "embedding": packed("embedding")}))
         visits = routed.withColumn("cell", F.explode("cell"))
         query_counts = dict(collect_metadata(visits.groupBy("cell").count(), MAX_CELLS))
         item_counts = dict(zip(cells.table["cell"].to_pylist(), cells.table["size"].to_pylist(), strict=True))

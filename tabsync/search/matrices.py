@@ -8,24 +8,38 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _MATRIX_ROWS = "row BIGINT, values BINARY"
 
 
+def packed(vector: str) -> Column:
+    """A column of usable vectors as the bytes of their 32-bit values.
+
+    Spark converts an array value by value wherever it is read, written or handed to Python, but bytes at once.
+    """
+
+    @F.arrow_udf("BINARY")
+    def pack(vectors: pa.Array) -> pa.Array:
+        return pa.array([row.tobytes() for row in to_matrix(vectors).astype("<f4")], pa.binary())
+
+    return pack(vector)
+
+
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Vectors of one width as the rows of a double-precision matrix."""
-    values = np.asarray(pc.list_flatten(vectors), dtype=np.float64)
-    return values.reshape(len(vectors), -1 if len(vectors) else 0)
+    """Vectors of one width, as lists or :func:`packed`, as the rows of a double-precision matrix."""
+    values = pc.list_flatten(vectors) if _are_lists(vectors) else np.frombuffer(b"".join(vectors.to_pylist()), "<f4")
+    return np.asarray(values, dtype=np.float64).reshape(len(vectors), -1 if len(vectors) else 0)
 
 
 def usable_rows(rows: pa.Table, width: int) -> tuple[pa.Table, np.ndarray]:
     """The other columns, and the matrix, of the rows whose ``embedding`` is ``width`` finite values."""
-    rows = rows.filter(pc.equal(pc.list_value_length(rows["embedding"]), width))
+    if _are_lists(rows["embedding"]):
+        rows = rows.filter(pc.equal(pc.list_value_length(rows["embedding"]), width))
     matrix = to_matrix(rows["embedding"])
     finite = np.isfinite(matrix).all(axis=1)
-    return rows.drop_columns("embedding").filter(finite), matrix[finite]
+    return rows.drop_columns("embedding").filter(finite), matrix if finite.all() else matrix[finite]
 
 
 def to_vectors(matrix: np.ndarray) -> pa.ListArray:
@@ -64,6 +78,10 @@ def sum_over_batches(vectors: DataFrame, contribution: Callable[[np.ndarray], np
     return np.stack([np.frombuffer(values) for _, values in sorted(rows)])
 
 
+def _are_lists(vectors: pa.Array | pa.ChunkedArray) -> bool:
+    return pa.types.is_nested(vectors.type)
+
+
 def _add_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums = defaultdict(float)
     for batch in batches:

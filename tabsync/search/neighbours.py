@@ -14,26 +14,20 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabsync.functions.columns import constant
 from tabsync.runtime import parallelism
-from tabsync.search.matrices import squared_lengths, usable_rows
+from tabsync.search.tiles import search_tile
 
 MIN_BLOCK_ROWS, MAX_BLOCK_ROWS = 768, 16_384
 MAX_TASKS = 200_000
 _TILES_PER_CORE = 2
 _ROWS_PER_TASK = 8_192
 
-# Distances are ranked and reported to six decimals, so that ties do not depend on the order of additions.
-_STEPS_PER_UNIT = 1e6
-_SCORES_AT_ONCE = 2**21
-
 
 def nearest(queries: DataFrame, items: DataFrame, k: int, width: int) -> DataFrame:
     """The exact ``k`` nearest items of each query, with ``place`` and ``distance``; ties go to the lower id."""
@@ -63,7 +57,7 @@ def nearest_within_cells(
         )
 
     def search(tile_queries: pa.Table, tile_items: pa.Table) -> pa.Table:
-        return _search_tile(tile_queries, tile_items, k, width)
+        return search_tile(tile_queries, tile_items, k, width)
 
     leftmost = "first_tile + pmod(xxhash64(query_id), down) * across"
     topmost = "first_tile + pmod(xxhash64(item_id), across)"
@@ -84,12 +78,6 @@ def with_family(rows: DataFrame) -> DataFrame:
     return rows if "family" in rows.columns else rows.withColumn("family", F.lit(None).cast("string"))
 
 
-def family_numbers(left: pa.Array, right: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A number for each family on two sides, equal across the sides only for the same non-null family."""
-    known = pc.unique(right).drop_null()
-    return pc.index_in(left, known).fill_null(-1).to_numpy(), pc.index_in(right, known).fill_null(-2).to_numpy()
-
-
 def _tile_grids(sizes: Sequence[tuple[int, int]], cores: int) -> tuple[Column, int]:
     """Each cell's blocks of queries (``down``) and of items (``across``), and a number of tasks for all."""
     pairs_per_tile = sum(map(math.prod, sizes)) / (_TILES_PER_CORE * cores)
@@ -102,56 +90,3 @@ def _tile_grids(sizes: Sequence[tuple[int, int]], cores: int) -> tuple[Column, i
         shuffled_rows += query_count * across + item_count * down
     tasks = min(max(cores, math.ceil(shuffled_rows / _ROWS_PER_TASK)), max(tile_count, 1), MAX_TASKS)
     return constant(grids, "ARRAY<STRUCT<first_tile: BIGINT, down: BIGINT, across: BIGINT>>"), tasks
-
-
-def _search_tile(queries: pa.Table, items: pa.Table, k: int, width: int) -> pa.Table:
-    """The ``k`` best items of a tile for each of its queries."""
-    queries, query_vectors = usable_rows(queries, width)
-    items, item_vectors = usable_rows(items.sort_by("item_id"), width)
-    query_families, item_families = family_numbers(queries["family"], items["family"])
-    item_lengths = squared_lengths(item_vectors)
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    if len(items):
-        step = max(1, _SCORES_AT_ONCE // len(items))
-        for start in range(0, len(queries), step):
-            block, families = query_vectors[start : start + step], query_families[start : start + step]
-            scores = (-2 * block) @ item_vectors.T
-            scores += item_lengths
-            if families.max() >= 0:
-                scores[families[:, None] == item_families] = np.inf
-            rows, columns, distances = _best(block, item_vectors, scores, k)
-            found.append((rows + start, columns, distances))
-    rows, columns, distances = map(np.concatenate, zip(*found, strict=True))
-    ids = {"query_id": queries["query_id"].take(rows), "item_id": items["item_id"].take(columns)}
-    return pa.table({**ids, "distance": distances})
-
-
-def _best(
-    queries: np.ndarray, items: np.ndarray, scores: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row, column and distance of the ``k`` best pairs per row, given ``scores = |item|² - 2 query·item``.
-
-    Scores lose digits to cancellation. Every pair that the error bound leaves in reach is kept, and those
-    whose sixth decimal it leaves in doubt are measured again directly.
-    """
-    lengths = squared_lengths(queries)
-    last = min(k, len(items)) - 1
-    leaders = np.partition(scores, last, axis=1)[:, : last + 1]
-    reach = np.where(np.isfinite(leaders), leaders, -lengths[:, None]).max(axis=1)
-    error = 4 * queries.shape[1] * np.finfo(np.float64).eps * (lengths + np.abs(reach + lengths))
-    rows, columns = np.nonzero(scores <= (reach + 2 * error + 1 / _STEPS_PER_UNIT)[:, None])
-
-    estimates = scores[rows, columns] + lengths[rows]
-    distances = _rounded(estimates + error[rows])
-    doubtful = np.flatnonzero(distances != _rounded(estimates - error[rows]))
-    for part in np.array_split(doubtful, 1 + len(doubtful) * queries.shape[1] // _SCORES_AT_ONCE):
-        distances[part] = _rounded(squared_lengths(queries[rows[part]] - items[columns[part]]))
-
-    order = np.lexsort((distances, rows))
-    kept = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
-    return rows[kept], columns[kept], distances[kept]
-
-
-def _rounded(distances: np.ndarray) -> np.ndarray:
-    """Halves go up, as in SQL; NumPy's own rounding sends them to the even digit."""
-    return np.floor(distances * _STEPS_PER_UNIT + 0.5) / _STEPS_PER_UNIT

@@ -3,13 +3,16 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tabsync.errors import MissingTableError
 from tabsync.search import neighbours
 from tabsync.search.cell_index import CellIndex
 from tabsync.search.clustering import Clustering
+from tabsync.search.matrices import to_vectors
 from tabsync.search.projection import Projection
+from tabsync.search.tiles import search_tile
 from tabsync.sinks.tables import SnapshotTable
 from tabsync.sinks.vector_store import VectorStore
 from tests.comparing import assert_rows
@@ -41,6 +44,21 @@ def test_many_tiles_and_many_ties_give_the_exact_result(vectors, monkeypatch, of
     assert_rows(found, brute_force(queries, items, 5))
 
 
+@pytest.mark.parametrize(("scale", "offset"), [(1, 0), (1e-3, 0), (1, 1e3), (2**70, 0)])
+def test_single_precision_changes_no_result(scale, offset):
+    def side(id_column, matrix):
+        families = pa.nulls(len(matrix), pa.string())
+        return pa.table({id_column: range(len(matrix)), "embedding": to_vectors(matrix), "family": families})
+
+    draw = np.random.default_rng(2)
+    queries, items = (draw.integers(-512, 512, (rows, 16)) / 128 * scale + offset for rows in (200, 3_000))
+    queries, items = queries.astype(np.float32), items.astype(np.float32)
+    items[::3] = queries[::5] = queries[0]
+    found = search_tile(side("query_id", queries), side("item_id", items), 3, width=16)
+    expected = [(query, item, distance) for query, _, item, distance in brute_force(queries, items, 3)]
+    assert sorted(zip(*found.to_pydict().values(), strict=True)) == sorted(expected)
+
+
 def test_a_short_list_is_not_padded(vectors):
     items = np.array([[0, 0], [1, 0], [0, 1], [3, 4]], np.float32)
     found = neighbours.nearest(vectors("query_id", np.array([[3.0, 3.0]])), vectors("item_id", items), 25, width=2)
