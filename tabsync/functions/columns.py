@@ -7,6 +7,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 
 def quoted(name: str) -> str:
@@ -19,7 +20,7 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
-def constant(value: list | dict, data_type: str) -> Column:
+def constant(value: list | dict, data_type: DataType | str) -> Column:
     """A list or dict as a single literal, however many values it holds."""
     return F.from_json(F.lit(json.dumps(value)), data_type)
 

@@ -55,7 +55,7 @@ class Replay:
     def reload(self, control_table: DataFrame) -> DataFrame:
         """Like :meth:`backfill`, but every schema change is recorded as a new version and widens the target.
 
-        Each config fills a target of its own, ``reloaded.<config_id>``, which can be reviewed before it takes
+        Each config fills a target of its own, ``reloaded.<config_id>``, which can be inspected before it takes
         the place of the regular one. A source without a name is logged under its path.
         """
         configs = [

@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 from tabsync.functions.times import moment
 from tabsync.operators.ordered import OrderedGroups
 from tabsync.operators.runs import decided_runs, failed, timed_runs
-from tabsync.runtime import checkpoint
+from tabsync.runtime import checkpoint, collect_metadata
 
 # Keeps the coefficients finite when there is little or one-sided training data.
 _RIDGE = 1e-2
 _NEWTON_STEPS = 30
+# Outcomes are added as whole numbers of this many steps, so that no total depends on the order of additions.
+_STEPS_PER_UNIT = 1_000_000
 # No two timestamps lie further apart than e to this power in seconds.
 _LONGEST_LOG = 31.0
 
@@ -33,16 +35,8 @@ def predict_failures(runs: DataFrame, cutoff: datetime) -> DataFrame:
     rate = F.round((F.col("earlier_total") + 0.5) / (F.col("earlier_runs") + 3), 2)
     features = [F.lit(1), F.isnull("last_outcome"), F.coalesce("last_outcome", F.lit(0)), rate]
     training = known.where(F.col("run_start") < moment(cutoff))
-    groups = training.groupBy(_vector(features)).agg(F.count("*"), F.count_if("failed")).collect()
-
-    weights = np.zeros(len(features))
-    if groups:
-        rows, sizes, failures = map(np.array, zip(*sorted(groups), strict=True))
-        for _ in range(_NEWTON_STEPS):
-            chance = (1 + np.tanh(rows @ weights / 2)) / 2
-            slope = rows.T @ (failures - sizes * chance) - _RIDGE * weights
-            curvature = (rows.T * (sizes * chance * (1 - chance))) @ rows + _RIDGE * np.eye(len(features))
-            weights += np.linalg.solve(curvature, slope)
+    groups = collect_metadata(training.groupBy(_vector(features)).agg(F.count("*"), F.count_if("failed")))
+    weights = _fit_logistic(*map(np.array, zip(*sorted(groups), strict=True))) if groups else np.zeros(len(features))
     probability = (1 + F.tanh(_weighted_sum(features, weights) / 2)) / 2
     return known.where(F.col("run_start") >= moment(cutoff)).select(
         "run_id", "config_id", "failed", probability.alias("failure_probability")
@@ -75,27 +69,38 @@ def with_track_record(runs: DataFrame, outcome: Column, keep: str) -> DataFrame:
     """
     identity = ["run_id", "config_id", "run_start", keep]
     known_at = F.when(F.isnotnull("run_end"), F.greatest("run_start", "run_end"))
-    # Decimals add up exactly, so the totals do not depend on where the timeline is sliced.
     moments = F.array(
         F.struct(F.col("run_start").alias("time"), F.lit(None).alias("outcome")),
-        F.struct(known_at.alias("time"), outcome.cast("decimal(8,6)").alias("outcome")),
+        F.struct(known_at.alias("time"), (outcome * _STEPS_PER_UNIT).cast("bigint").alias("outcome")),
     )
     events = (
         runs.select(*identity, F.inline(moments))
         .where(F.isnotnull("time"))
         .withColumn("is_outcome", F.isnotnull("outcome"))
     )
-    return (
-        OrderedGroups(events, ["config_id"], ["time", "is_outcome", "run_id"])
-        .running(
-            earlier_runs=(F.sum, F.col("is_outcome").cast("int")),
-            earlier_total=(F.sum, F.col("outcome")),
-            last=(F.max, F.when(F.col("is_outcome"), F.struct("time", "run_id", "outcome"))),
-        )
-        .where("NOT is_outcome")
-        .selectExpr(*identity, "earlier_runs", "earlier_total", "last.outcome AS last_outcome")
-        .transform(checkpoint)
+    timeline = OrderedGroups(events, ["config_id"], ["time", "is_outcome", "run_id"]).running(
+        earlier_runs=(F.sum, F.col("is_outcome").cast("int")),
+        total=(F.sum, F.col("outcome")),
+        last=(F.max, F.when(F.col("is_outcome"), F.struct("time", "run_id", "outcome"))),
     )
+    starts = timeline.where("NOT is_outcome").select(
+        *identity,
+        "earlier_runs",
+        (F.col("total") / _STEPS_PER_UNIT).alias("earlier_total"),
+        (F.col("last.outcome") / _STEPS_PER_UNIT).alias("last_outcome"),
+    )
+    return checkpoint(starts)
+
+
+def _fit_logistic(rows: np.ndarray, trials: np.ndarray, hits: np.ndarray) -> np.ndarray:
+    """The weights that best explain ``hits`` out of ``trials`` for each row of features, by Newton's method."""
+    weights = np.zeros(rows.shape[1])
+    for _ in range(_NEWTON_STEPS):
+        chance = (1 + np.tanh(rows @ weights / 2)) / 2
+        slope = rows.T @ (hits - trials * chance) - _RIDGE * weights
+        curvature = (rows.T * (trials * chance * (1 - chance))) @ rows + _RIDGE * np.eye(len(weights))
+        weights += np.linalg.solve(curvature, slope)
+    return weights
 
 
 def _vector(features: Sequence[Column]) -> Column:

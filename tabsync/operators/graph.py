@@ -1,24 +1,34 @@
 """Graph algorithms over a DataFrame of distinct directed ``links``, each from a ``source`` to another ``target``.
 
 Chains may be long, so each algorithm doubles the distance that it covers in a pass instead of adding one link.
-Every pass ends in a checkpoint, which keeps the plan short, survives the loss of executors, and counts the rows
-by which the next pass decides how far to salt its joins.
+Every pass ends in a table on shared storage, which keeps the plan short and survives the loss of executors. Its
+row count tells the next pass how far to salt its joins.
 """
 
 from __future__ import annotations
 
 from functools import partial
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabsync.operators.skew import salted_join, salts_for, with_group_totals
-from tabsync.runtime import checkpoint, checkpoint_and_measure, in_parallel
+from tabsync.runtime import in_parallel, materialize, observed
 
 # Around a cycle a length doubles with every pass; it is held here so that it cannot overflow.
 _ENDLESS = 2**60
 
 
+def _end_pass(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Store ``rows``, and compute their number and any other aggregates on the way.
+
+    A checkpoint would keep the plan's size estimate, which each self-join squares until planning stalls on it.
+    """
+    watched, observation = observed(rows, rows=F.count("*"), **metrics)
+    return materialize(watched, "graph-pass"), observation.get
+
+
 def _extended(paths: DataFrame, steps: DataFrame, row_count: int) -> DataFrame:
     """Each of ``paths`` followed by each of ``steps`` that starts where it ends; both have ``hops``."""
     onward = steps.selectExpr("source AS target", "target AS next_target", "hops AS next_hops")
@@ -39,7 +49,7 @@ def shortest_paths(links: DataFrame) -> DataFrame:
     paths, known = links.withColumn("hops", F.lit(1)), 1
     while True:
         at_limit = F.col("hops") == known
-        paths, size = checkpoint_and_measure(paths, longest=F.count_if(at_limit))
+        paths, size = _end_pass(paths, longest=F.count_if(at_limit))
         if not size["longest"]:
             return paths
         longer = _extended(paths.where(at_limit), paths, size["rows"]).where("source <> target")
@@ -52,16 +62,15 @@ def shortest_paths_from(origins: DataFrame, links: DataFrame) -> DataFrame:
     The rest of the graph is never closed, which could be far larger. Instead each node gains one shortcut per
     pass, twice as long as its last, and the paths are extended by links and shortcuts until none improves.
     """
-    steps, graph = checkpoint_and_measure(links.selectExpr("source", "target", "1L AS hops"))
+    steps, graph = _end_pass(links.selectExpr("source", "target", "1L AS hops"))
     leading_on = steps.join(steps.selectExpr("source AS target"), "target", "left_semi")
     shortcuts = leading_on.groupBy("source").agg(F.min("target").alias("target"), F.min("hops").alias("hops"))
     paths, progress = origins.selectExpr("source", "source AS target", "0L AS hops"), graph
     while True:
         improved = _shortest(paths.union(_extended(paths, steps, progress["rows"])))
         doubled = _extended(shortcuts, shortcuts, graph["rows"]).where(F.col("hops") <= graph["rows"])
-        (paths, size), shortcuts = in_parallel(
-            links.sparkSession,
-            [partial(checkpoint_and_measure, improved, length=F.sum("hops")), partial(checkpoint, doubled)],
+        (paths, size), (shortcuts, _) = in_parallel(
+            links.sparkSession, [partial(_end_pass, improved, length=F.sum("hops")), partial(_end_pass, doubled)]
         )
         if size == progress:
             return paths.withColumn("hops", F.col("hops").cast("int"))
@@ -77,7 +86,7 @@ def connected_groups(links: DataFrame) -> DataFrame:
     edges = links.select(F.greatest("source", "target").alias("node"), F.least("source", "target").alias("other"))
     fingerprint = None
     while True:
-        edges, size = checkpoint_and_measure(edges.distinct(), hash=F.bit_xor(F.xxhash64("node", "other")))
+        edges, size = _end_pass(edges.distinct(), hash=F.bit_xor(F.xxhash64("node", "other")))
         if size == fingerprint:
             return edges.toDF("node", "leader")
         fingerprint, salts = size, salts_for(2 * size["rows"])
@@ -104,7 +113,7 @@ def longest_chains(links: DataFrame) -> DataFrame:
     terms = links.selectExpr("target AS node", "source AS awaited", "1L AS plus")
     open_before = None
     while True:
-        terms, size = checkpoint_and_measure(terms, open=F.count("awaited"))
+        terms, size = _end_pass(terms, open=F.count("awaited"))
         nodes = terms.groupBy("node").agg(
             F.count("awaited").alias("open"),
             F.max("awaited").alias("its_awaited"),

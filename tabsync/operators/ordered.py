@@ -7,20 +7,23 @@ a border is handed a summary of its earlier rows. The sample only balances the w
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Callable, Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
-from tabsync.functions.columns import evaluated_once, ordered_list
+from tabsync.functions.columns import constant, evaluated_once, ordered_list
 from tabsync.functions.text import EXACT_JSON
 from tabsync.runtime import parallelism
 
 ROWS_PER_SLICE = 2_000_000
 MAX_SLICES = 32_768
-_SAMPLES_PER_SLICE = 16
+_SLICES_PER_CORE = 4
+_SAMPLES_PER_SLICE = 8
 
 type Running = tuple[Callable[[Column], Column], Column]
 
@@ -41,10 +44,11 @@ class OrderedGroups:
         self._columns = rows.columns
         self._groups = list(partition_by)
         self._order = list(order_by)
-        borders, border_count = _draw_borders(rows.select(*partition_by, *order_by))
-        self._rows = _with_slice(rows, F.struct(*partition_by, *order_by), borders, border_count)
-        closes_slice = self._in_group_of(F.get(borders, "_slice"), F.col("_slice") < border_count)
-        self._crossing = self._rows.where(closes_slice)
+        keys = rows.select(*partition_by, *order_by)
+        borders = _draw_borders(keys)
+        self._rows = _with_slice(rows, keys.schema, borders)
+        upper_border = F.get(constant(borders, ArrayType(keys.schema)), "_slice")
+        self._crossing = self._rows.where(self._in_group_of(upper_border, F.col("_slice") < len(borders)))
 
     def running(self, **totals: Running) -> DataFrame:
         """Add, for each ``name=(aggregate, value)``, that aggregate over the group's earlier rows.
@@ -100,26 +104,25 @@ class OrderedGroups:
         return condition
 
 
-def _draw_borders(keys: DataFrame) -> tuple[Column, int]:
-    """A constant, sorted array of rows of ``keys`` that lie about equally far apart, and its length."""
+def _draw_borders(keys: DataFrame) -> list[dict[str, Any]]:
+    """Rows of ``keys`` that lie about equally far apart, in Spark's own order and in their JSON form."""
     row_count = keys.count()
-    slices = min(max(parallelism(keys.sparkSession), math.ceil(row_count / ROWS_PER_SLICE)), MAX_SLICES)
+    fewest = _SLICES_PER_CORE * parallelism(keys.sparkSession)
+    slices = min(max(fewest, math.ceil(row_count / ROWS_PER_SLICE)), MAX_SLICES)
     sample = keys.sample(min(1.0, slices * _SAMPLES_PER_SLICE / max(row_count, 1)), seed=1)
-    stride = F.ceil(F.size("drawn") / slices)
-    borders = F.filter("drawn", lambda _, index: index % stride == stride - 1)
-    text, count = (
-        sample.agg(F.sort_array(F.collect_set(F.struct("*"))).alias("drawn"))
-        .select(F.to_json(borders, EXACT_JSON), F.size(borders))
-        .first()
-    )
-    return F.from_json(F.lit(text), ArrayType(keys.schema), EXACT_JSON), count
-
-
-def _with_slice(rows: DataFrame, key: Column, borders: Column, border_count: int) -> DataFrame:
-    """Add ``_slice``, the number of borders below each row's key, by binary search."""
-    searched, passed = rows.withColumn("_slice", F.lit(0)), F.col("_slice")
-    for bit in reversed(range(border_count.bit_length())):
-        step = 1 << bit
-        beyond = F.get(borders, passed + (step - 1)) < key
-        searched = searched.withColumn("_slice", F.when(beyond, passed + step).otherwise(passed))
+    drawn = json.loads(sample.agg(F.to_json(F.sort_array(F.collect_set(F.struct("*"))), EXACT_JSON)).first()[0])
+    stride = max(math.ceil(len(drawn) / slices), 1)
+    return drawn[stride - 1 : -1 : stride]
+
+
+def _with_slice(rows: DataFrame, key_type: StructType, borders: list[dict[str, Any]]) -> DataFrame:
+    """Add ``_slice``, the number of borders below each row's key.
+
+    This is a binary search without a lambda: each step finds one more bit, from the borders that it can meet.
+    """
+    key, searched = F.struct(*key_type.names), rows.withColumn("_slice", F.lit(0))
+    for bit in reversed(range(len(borders).bit_length())):
+        level = constant(borders[2**bit - 1 :: 2 ** (bit + 1)], ArrayType(key_type))
+        beyond = F.when(F.get(level, "_slice") < key, 1).otherwise(0)
+        searched = searched.withColumn("_slice", 2 * F.col("_slice") + beyond)
     return searched.select(*rows.columns, evaluated_once("_slice"))

@@ -53,6 +53,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like :func:`checkpoint`, but as Parquet: later reads can skip rows and columns, and know the true size."""
+    path = scratch_folder(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def observed(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, Observation]:
     """Have the next action on ``rows`` compute the given aggregates on the side.
 

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tabsync.runtime import local_frame
+from tabsync.runtime import in_parallel, local_frame
 from tabsync.session import build_session
 from tests import awkward_data
 
@@ -67,3 +68,15 @@ def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
 def data_dir(request: pytest.FixtureRequest) -> str:
     """Each of the three datasets in turn."""
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture(scope="session")
+def on_every_dataset(
+    spark: SparkSession, sample_dir: str, awkward_dir: str, empty_dir: str
+) -> Callable[[Callable[[str], None]], None]:
+    """Runs a check on the three datasets at once, which saves time because each alone leaves most cores idle."""
+
+    def run(check: Callable[[str], None]) -> None:
+        in_parallel(spark, [partial(check, folder) for folder in (sample_dir, awkward_dir, empty_dir)])
+
+    return run

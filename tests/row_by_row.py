@@ -173,6 +173,14 @@ class Warehouse:
     def run_active(self) -> list[tuple]:
         return [(c["config_id"], c["source_table"], *self.run(c, self.open(c))) for c in self.configs]
 
+    def replay(self) -> list[tuple]:
+        named = [c for c in self.configs if c["source_system"] == "CSV" and tidy(c["source_table"])]
+        runs = sorted(((file, c) for c in named for file in self.files(c)), key=lambda run: run[0]["file_id"])
+        return [(c["config_id"], file["file_id"], *self.run(c, self.read_file(file))) for file, c in runs]
+
+    def listed(self) -> list[tuple]:
+        return [(name, *row) for name, target in self.targets.items() for row in target.listed()]
+
     def create(self, config: dict, source: Source) -> str | None:
         """Create the target if need be; the kind of error if it cannot take the source."""
         keys = keys_of(config)
