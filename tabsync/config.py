@@ -36,6 +36,9 @@ class LoadConfig:
     load_type: str | None = "FULL"
     cursor_column: str | None = None
 
+    def __post_init__(self) -> None:
+        object.__setattr__(self, "source_system", self.source_system and self.source_system.upper())
+
     @property
     def source(self) -> tuple[str | None, str | None]:
         """The name under which the logs know the source."""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tabsync.config import LoadConfig
 from tabsync.errors import ErrorKind, LoadError
 from tabsync.operators.records import infer_types, with_cells, with_column_names
-from tabsync.runtime import collect_metadata, sized
+from tabsync.runtime import CONCURRENT_JOBS, collect_metadata, sized
 from tabsync.sources.base import Batch, Source, SourceColumn, SourceReader, read_path
 from tabsync.sources.csv_lines import read_records
 
@@ -68,6 +68,8 @@ class CsvSource(Source):
 class CsvFileReader(SourceReader):
     """Reads what lies at each config's ``file_path``."""
 
+    concurrency = CONCURRENT_JOBS
+
     def __init__(self, spark: SparkSession) -> None:
         self._spark = spark
 

@@ -66,3 +66,8 @@ def test_longest_chains(links):
 
     fed = {target for _, target in LINKS}
     assert_rows(graph.longest_chains(links), [(node, None if node in endless else depth(node)) for node in fed])
+
+
+def test_a_graph_that_needs_many_passes_does_not_stall(frame):
+    ladder = frame("source STRING, target STRING", [(str(n), str(n + step)) for n in range(26) for step in (1, 2)])
+    assert_rows(graph.longest_chains(ladder), [(str(n), min(n, 26)) for n in range(1, 28)])
