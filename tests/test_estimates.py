@@ -1,7 +1,9 @@
 """Sketches and learnt models stay within their stated error of the exact or held-out truth."""
 
+import bisect
 import math
 import statistics
+from collections import defaultdict
 
 import pytest
 
@@ -12,33 +14,23 @@ from tabsync.plans.schemas import queries as schemas
 from tabsync.plans.statements import statement
 from tests.comparing import connect
 
-TIMED_RUNS = """(
-    SELECT *, (epoch_us(run_end) - epoch_us(run_start)) / 1e6 AS seconds FROM run_log
-    WHERE status = 'SUCCESS' AND config_id IS NOT NULL AND run_end >= run_start
-)"""
-DECIDED_RUNS = "(FROM run_log WHERE status IN ('SUCCESS', 'FAILED') AND config_id IS NOT NULL)"
-
 
 @pytest.fixture
 def exact(data_dir):
+    """Fetches the rows of a named statement."""
     with connect(data_dir) as connection:
-        yield lambda sql: connection.sql(sql).fetchall()
+        yield lambda name: connection.sql(statement(name)).fetchall()
 
 
 def test_distinct_values_are_within_five_percent(spark, data_dir, exact):
-    counts = f"SELECT file_path, column_name, count(cell), count(DISTINCT cell) FROM ({statement('file_cells')})"
-    truth = sorted(exact(f"{counts} GROUP BY ALL"))
+    truth = sorted(exact("exact_distinct_values"))
     found = sorted(deliveries.approx_distinct_values(spark, data_dir).collect())
     assert [row[:3] for row in found] == [row[:3] for row in truth]
     assert [row[3] for row in found] == pytest.approx([row[3] for row in truth], rel=0.05)
 
 
 def test_hot_values_are_found_and_counted(spark, data_dir, exact):
-    counts = exact(f"""
-        SELECT file_path, column_name, cell, count(*), sum(count(*)) OVER (PARTITION BY file_path, column_name)
-        FROM ({statement('file_cells')}) WHERE cell IS NOT NULL GROUP BY 1, 2, 3
-    """)
-    truth = {row[:3]: row[3:] for row in counts}
+    truth = {row[:3]: row[3:] for row in exact("exact_value_counts")}
     found = {row[:3]: row for row in deliveries.approx_hot_values(spark, data_dir).collect()}
     assert {value for value, (count, total) in truth.items() if count >= 0.05 * total} <= set(found)
     for value, row in found.items():
@@ -49,17 +41,18 @@ def test_hot_values_are_found_and_counted(spark, data_dir, exact):
 
 
 def test_merge_size_is_within_three_percent(spark, data_dir, exact):
-    batch = [key for (key,) in exact("SELECT member_id FROM member_updates WHERE member_id IS NOT NULL")]
-    target = [key for (key,) in exact("SELECT member_id FROM member_target")]
+    ((batch_rows, target_rows, batch_keys, merged_rows),) = exact("exact_merge_size")
     (row,) = merging.approx_merge_size(spark, data_dir).collect()
-    assert (row.batch_rows, row.target_rows) == (len(batch), len(target))
-    assert row.batch_keys_estimate == pytest.approx(len(set(batch)), rel=0.03)
-    assert row.merged_rows_estimate == pytest.approx(len(set(batch + target)), rel=0.03)
-    assert row.insert_estimate == row.merged_rows_estimate - len(target) >= 0
+    assert (row.batch_rows, row.target_rows) == (batch_rows, target_rows)
+    assert row.batch_keys_estimate == pytest.approx(batch_keys, rel=0.03)
+    assert row.merged_rows_estimate == pytest.approx(merged_rows, rel=0.03)
+    assert row.insert_estimate == row.merged_rows_estimate - target_rows >= 0
 
 
 def test_duration_quantiles_are_within_one_percent_of_their_rank(spark, data_dir, exact):
-    truth = dict(exact(f"SELECT config_id, list(seconds ORDER BY seconds) FROM {TIMED_RUNS} GROUP BY 1"))
+    truth = defaultdict(list)
+    for _, config, seconds, _ in exact("run_durations"):
+        bisect.insort(truth[config], seconds)
     found = monitoring.approx_duration_quantiles(spark, data_dir).collect()
     assert sorted(row[:2] for row in found) == sorted((config, len(times)) for config, times in truth.items())
     for config, count, *estimates in found:
@@ -71,32 +64,32 @@ def test_duration_quantiles_are_within_one_percent_of_their_rank(spark, data_dir
 
 def test_failure_forecast_beats_the_overall_rate(spark, data_dir, sample_dir, exact):
     found = monitoring.predict_run_failure(spark, data_dir).collect()
-    held_out = f"SELECT run_id, config_id, status = 'FAILED' FROM {DECIDED_RUNS} WHERE run_start >= '2025-06-01'"
-    assert sorted(row[:3] for row in found) == sorted(exact(held_out))
+    runs = exact("run_outcomes")
+    assert sorted(row[:3] for row in found) == sorted(run[:3] for run in runs if run[3])
     assert all(0 <= row.failure_probability <= 1 for row in found)
     if data_dir == sample_dir:
-        ((rate,),) = exact(f"SELECT avg((status = 'FAILED')::INT) FROM {DECIDED_RUNS} WHERE run_start < '2025-06-01'")
+        rate = statistics.mean(failed for _, _, failed, held_out in runs if not held_out)
         error = sum((row.failure_probability - row.failed) ** 2 for row in found)
         assert error <= 0.9 * sum((rate - row.failed) ** 2 for row in found)
 
 
 def test_duration_forecast_halves_the_error_of_the_median(spark, data_dir, sample_dir, exact):
     found = monitoring.predict_run_duration(spark, data_dir).collect()
-    held_out = f"SELECT run_id, config_id, seconds FROM {TIMED_RUNS} WHERE run_start >= '2025-06-01'"
-    assert sorted(row[:3] for row in found) == sorted(exact(held_out))
+    runs = exact("run_durations")
+    assert sorted(row[:3] for row in found) == sorted(run[:3] for run in runs if run[3])
     assert all(0 <= row.predicted_seconds < math.inf for row in found)
     if data_dir == sample_dir:
-        ((median,),) = exact(f"SELECT median(seconds) FROM {TIMED_RUNS} WHERE run_start < '2025-06-01'")
+        median = statistics.median(seconds for _, _, seconds, held_out in runs if not held_out)
         error = sum(abs(math.log1p(row.predicted_seconds) - math.log1p(row.actual_seconds)) for row in found)
         assert error <= 0.5 * sum(abs(math.log1p(median) - math.log1p(row.actual_seconds)) for row in found)
 
 
 def test_suggested_types_are_known_consistent_and_mostly_right(spark, data_dir, sample_dir, exact):
     found = schemas.suggest_column_types(spark, data_dir).collect()
-    new_columns = f"SELECT * EXCLUDE (ordinal_position) FROM ({statement('unrecorded_columns')})"
-    known = f"SELECT data_type FROM ({statement('recorded_columns')}) WHERE source_system = 'MYSQL'"
-    assert sorted(row[:4] for row in found) == sorted(exact(new_columns))
-    assert {(row.suggested_type,) for row in found} <= set(exact(known)) - {(None,)}
+    new_columns = [(*column, data_type) for *column, _, data_type in exact("unrecorded_columns")]
+    known_types = {data_type for system, *_, data_type, _ in exact("recorded_columns") if system == "MYSQL"}
+    assert sorted(row[:4] for row in found) == sorted(new_columns)
+    assert {row.suggested_type for row in found} <= known_types - {None}
     assert len({(row.column_name, row.suggested_type) for row in found}) == len({row.column_name for row in found})
     assert all(0 < row.confidence <= 1 for row in found)
     if data_dir == sample_dir:
