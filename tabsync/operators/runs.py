@@ -80,7 +80,7 @@ def daily_summary(runs: DataFrame) -> DataFrame:
 
 
 def hourly_counts(runs: DataFrame) -> DataFrame:
-    """Runs, failures and rows written per clock hour of the start. Works on a stream too."""
+    """Runs, failures and rows written per clock hour of the start."""
     return runs.where(F.isnotnull("run_start")).groupBy(hour_start("run_start").alias("hour_start")).agg(
         F.count("*").alias("run_count"),
         *_outcome_counts(),

@@ -3,21 +3,25 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tabsync.operators.merge import upsert
 from tabsync.operators.runs import hourly_counts
 from tabsync.sinks.tables import SnapshotTable
 from tabsync.streaming.batches import for_each_batch, state_before
 
 
 def hourly_counts_stream(runs: DataFrame, hours: SnapshotTable) -> DataStreamWriter:
-    """Keep ``hours`` up to date from a stream of audit rows.
+    """Keep ``hours`` up to date from a stream of audit rows, by adding each batch's counts to the stored ones.
 
-    Spark's state store holds one small row per hour, and each batch passes on only the hours that changed.
+    A streaming aggregation would keep a second copy of these few rows, and commit a state store for every shuffle
+    partition in every batch.
     """
 
-    def apply(changed: DataFrame, step: str) -> None:
-        hours.publish(upsert(state_before(hours, step, changed), changed, ["hour_start"]), step=step)
+    def apply(rows: DataFrame, step: str) -> None:
+        arrived = hourly_counts(rows)
+        sums = [F.sum(name).alias(name) for name in arrived.columns if name != "hour_start"]
+        combined = state_before(hours, step, arrived).unionByName(arrived)
+        hours.publish(combined.groupBy("hour_start").agg(*sums), step=step)
 
-    return for_each_batch(hourly_counts(runs), apply).outputMode("update")
+    return for_each_batch(runs, apply)
