@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable
+from pathlib import Path
 from typing import Any
 
 import duckdb
 from pyspark.sql import DataFrame
 
-from tabsync.sources.dataset import TABLE_SCHEMAS
-
 _DUCKDB_TYPES = {"string": "varchar", "int": "integer", "timestamp_ntz": "timestamp"}
 
 
@@ -37,8 +36,8 @@ def assert_rows(actual: DataFrame, expected: Iterable[tuple]) -> None:
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with each table of a dataset as a view."""
     connection = duckdb.connect()
-    for table in TABLE_SCHEMAS:
-        connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{data_dir}/{table}.parquet')")
+    for file in Path(data_dir).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {file.stem} AS FROM read_parquet('{file}')")
     return connection
 
 
