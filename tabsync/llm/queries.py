@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from tabsync.llm.toxicity import REJECT_FROM, ToxicityModel, fit_toxicity
 from tabsync.llm.url_filter import ALLOW, BLOCK, judge_urls
 from tabsync.runtime import local_frame, scratch_folder
 
+SQL_FOLDER = Path(__file__).parent
 URL_RULES = [
     {"verdict": ALLOW, "host": "com", "path": "/"},
     {"verdict": BLOCK, "host": "example.com", "path": "/en/"},

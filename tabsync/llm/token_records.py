@@ -49,14 +49,14 @@ def _checksum(data: bytes | memoryview) -> bytes:
     return (((crc >> 15 | crc << 17) + _CHECKSUM_OFFSET) & 0xFFFFFFFF).to_bytes(_CHECKSUM_BYTES, "little")
 
 
-def frame(doc_id: int | None, ids: np.ndarray) -> bytes:
+def to_record(doc_id: int | None, ids: np.ndarray) -> bytes:
     """One document as a record."""
     payload = struct.pack(_PAYLOAD_HEAD, doc_id or 0, doc_id is not None, ids.itemsize) + ids.tobytes()
     length = len(payload).to_bytes(_LENGTH_BYTES, "little")
     return b"".join([length, _checksum(length), payload, _checksum(payload)])
 
 
-def unframe(record: bytes | memoryview) -> tuple[int | None, np.ndarray]:
+def from_record(record: bytes | memoryview) -> tuple[int | None, np.ndarray]:
     """The id and the tokens in a record. A damaged one raises ``ValueError``."""
     head = _LENGTH_BYTES + _CHECKSUM_BYTES
     payload = record[head:-_CHECKSUM_BYTES]
@@ -115,7 +115,7 @@ def _write_part(
     with create_file(f"{path}/{name}.records") as file:
         for batch, ids in chain([first], encoded):
             narrow = Ragged(ids.values.astype(encoder.id_type(end_id)), ids.offsets)
-            frames = list(map(frame, batch["doc_id"].to_pylist(), narrow.rows()))
+            frames = list(map(to_record, batch["doc_id"].to_pylist(), narrow.rows()))
             file.write(b"".join(frames))
             sizes.append(np.fromiter(map(len, frames), np.int64))
             token_counts.append(ids.lengths)
@@ -147,7 +147,7 @@ def _read_records(path: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.R
         read_number = np.cumsum(batch["size"].to_numpy()) // BYTES_PER_READ
         for rows in np.split(np.arange(len(batch)), np.flatnonzero(np.diff(read_number)) + 1):
             some = batch.take(rows)
-            doc_ids, tokens = zip(*map(unframe, _fetch(path, some)), strict=True)
+            doc_ids, tokens = zip(*map(from_record, _fetch(path, some)), strict=True)
             ids = Ragged(np.concatenate(tokens, dtype="<u4"), offsets_of(np.fromiter(map(len, tokens), np.int64)))
             columns = [some["record"], some["start"], pa.array(doc_ids, pa.int64()), ids.lengths, ids.to_binary()]
             yield pa.record_batch(columns, ["record", "start", "doc_id", "n_tokens", "ids"])
