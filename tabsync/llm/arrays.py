@@ -90,7 +90,11 @@ def text_slices(texts: pa.Array, size: int = TEXT_BYTES_PER_SLICE) -> Iterator[s
 
 def small_batches(batches: Iterable[pa.RecordBatch], size: int = TEXT_BYTES_PER_SLICE) -> Iterator[pa.RecordBatch]:
     """The same rows in batches whose ``text`` has about ``size`` bytes at most."""
-    return (batch[rows] for batch in batches for rows in text_slices(batch["text"], size))
+    for batch in batches:
+        for rows in text_slices(batch["text"], size):
+            yield batch[rows]
+            # Arrow's allocator would keep what the batch needed, on top of what NumPy needs for the next.
+            pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, Ragged]:

@@ -13,11 +13,12 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tabsync.llm.arrays import Ragged, offsets_of, small_batches, split_words
+from tabsync.llm.arrays import Ragged, offsets_of, small_batches, split_words, text_slices
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
-CACHE_BYTES = 64 * 1024**2
+CACHE_BYTES = 40 * 1024**2
 _TEXT_BYTES_PER_BATCH = 6 * 1024**2
+_TEXT_BYTES_PER_RESULT = 1024**2
 _TEXTS_PER_CALL = 256
 _PROBE = "One  two's\tthree,\n\n4 56 ; - Ünd\r\x0b\x0cé ́a 's ΟΔΟΣ 日本 語 "
 
@@ -47,8 +48,9 @@ class Encoder:
         if "words" not in shared:
             shared["words"] = _WordCache(shared["definition"], self._literal_specials)
         for batch in small_batches(batches, _TEXT_BYTES_PER_BATCH):
-            ids, offsets = shared["words"].encode(batch["text"])
-            yield batch, Ragged(np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets)))
+            for rows, (ids, offsets) in shared["words"].encode(batch["text"]):
+                ended = np.insert(ids.astype("<u4"), offsets[1:], end_id)
+                yield batch[rows], Ragged(ended, offsets + np.arange(len(offsets)))
 
 
 class _WordCache:
@@ -60,25 +62,33 @@ class _WordCache:
         self._tokenizer.encode_special_tokens = literal_specials
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._id_type = np.min_scalar_type(self._tokenizer.get_vocab_size())
         self._words = pa.array([], pa.string())
         self._ids = self._ask(self._words)
         whole, apart = self._ask(pa.array([_PROBE])), self._ask(pa.array(_PROBE.split()))
         self._drops_spaces = np.array_equal(whole.values, apart.values)
 
-    def encode(self, texts: pa.Array) -> Ragged:
+    def encode(self, texts: pa.Array) -> Iterator[tuple[slice, Ragged]]:
+        """The ids of a few texts at a time, since laying them out takes many times the memory of their text."""
+        runs = text_slices(texts, _TEXT_BYTES_PER_RESULT)
         if not self._drops_spaces:
-            return self._ask(texts)
+            yield from ((rows, self._ask(texts[rows])) for rows in runs)
+            return
         vocabulary, words = split_words(texts)
         places = self._learn(vocabulary.cast(pa.string()))
-        ids = self._ids.take(places).take(words.values)
-        return Ragged(ids.values, ids.offsets[words.offsets])
+        known = self._ids.take(places)
+        for rows in runs:
+            borders = words.offsets[rows.start : rows.stop + 1]
+            ids = known.take(words.values[borders[0] : borders[-1]])
+            yield rows, Ragged(ids.values, ids.offsets[borders - borders[0]])
 
     def _learn(self, vocabulary: pa.Array) -> np.ndarray:
         """The place of each word in the cache, once the new ones are added."""
         while self._words.nbytes + self._ids.values.nbytes + self._ids.offsets.nbytes > CACHE_BYTES:
             # Frequent words came early, so the later ones go.
             kept = len(self._words) * 3 // 4
-            self._words, self._ids = self._words[:kept], self._ids.take(np.arange(kept))
+            self._words = self._words[:kept]
+            self._ids = Ragged(self._ids.values[: self._ids.offsets[kept]], self._ids.offsets[: kept + 1])
         found = pc.index_in(self._words, value_set=vocabulary).fill_null(-1).to_numpy()
         places = np.full(len(vocabulary), -1)
         places[found[found >= 0]] = np.flatnonzero(found >= 0)
@@ -94,9 +104,9 @@ class _WordCache:
         return places
 
     def _ask(self, texts: pa.Array) -> Ragged:
-        ids, lengths = [np.empty(0, "<u4")], []
+        ids, lengths = [np.empty(0, self._id_type)], []
         for some in batched(texts.to_numpy(zero_copy_only=False), _TEXTS_PER_CALL):
             rows = [each.ids for each in self._tokenizer.encode_batch_fast(list(some), add_special_tokens=False)]
-            ids.append(np.fromiter(chain.from_iterable(rows), "<u4"))
+            ids.append(np.fromiter(chain.from_iterable(rows), self._id_type))
             lengths.extend(map(len, rows))
         return Ragged(np.concatenate(ids), offsets_of(np.array(lengths, np.int64)))
