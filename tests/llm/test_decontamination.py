@@ -72,7 +72,8 @@ def test_leaks_are_those_of_all_windows(documents, frame, match):
     rows = [(0, " ".join(stock_phrase + prose(draw, 20)))]
     for doc_id in range(1, 90):
         quotes = [word for item in draw.sample(items, 2) for word in edited(draw, item, draw.randint(0, 2))]
-        rows.append((doc_id, " ".join(prose(draw, draw.choice([0, 30, 69, 70, 130])) + quotes + prose(draw, doc_id % 3))))
+        before, after = prose(draw, draw.choice([0, 30, 69, 70, 130])), prose(draw, doc_id % 3)
+        rows.append((doc_id, " ".join(before + quotes + after)))
     benchmark = frame(BENCHMARK, [(number, " ".join(item), None) for number, item in enumerate(items)])
     expected = list(leaks_by_hand(rows, items, match))
     assert any(similarity < 1 for *_, similarity in expected)
@@ -87,14 +88,16 @@ def test_quotes_go_whatever_their_layout_and_odd_rows_stay(documents, frame):
     quoting = [(1, " ".join(prose(draw, 50_000) + item)), (None, ",\n".join(item).title()), (900_004, " ".join(item))]
     docs = documents(odd_documents() + quoting * 2)
     assert_rows(remove_contaminated(docs, benchmark), with_clashing_columns(odd_documents()))
-    flagged = flag_contaminated(docs, benchmark).where("contaminated").select("doc_id", "n_items", "item_id", "first_word")
-    assert_rows(flagged, [(1, 1, 1, 50_000), (None, 1, 1, 0), (900_004, 1, 1, 0)] * 2)
+    flagged = flag_contaminated(docs, benchmark).where("contaminated")
+    expected = [(1, 1, 1, 50_000), (None, 1, 1, 0), (900_004, 1, 1, 0)] * 2
+    assert_rows(flagged.select("doc_id", "n_items", "item_id", "first_word"), expected)
 
 
 def test_either_table_may_be_empty(documents, frame):
     text = "one two three four five six"
     assert flag_contaminated(documents([]), frame(BENCHMARK, [(1, text, None)])).isEmpty()
-    assert_rows(flag_contaminated(documents([(1, text)]), frame(BENCHMARK, [])), [(1, False, 0, None, None, None, None)])
+    flagged = flag_contaminated(documents([(1, text)]), frame(BENCHMARK, []))
+    assert_rows(flagged, [(1, False, 0, None, None, None, None)])
 
 
 @pytest.mark.parametrize("radius", [0, 5, 11, 12])

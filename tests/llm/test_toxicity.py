@@ -31,7 +31,8 @@ def model(documents, frame):
     draw = random.Random(1)
     rows = [(number, text(draw, number % 6 == 0)) for number in range(600)]
     rows += [(6 * number, " ".join(edited(draw, rows[0][1].split(), 1))) for number in range(100, 400)]
-    labels = [(doc_id, int(doc_id % 6 == 0)) for doc_id, _ in rows] + [(None, 1), (1, None), (6, 1), (10**9, 1), (-5, 0)]
+    labels = [(doc_id, int(doc_id % 6 == 0)) for doc_id, _ in rows]
+    labels += [(None, 1), (1, None), (6, 1), (10**9, 1), (-5, 0)]
     return fit_toxicity(documents(rows + odd_documents()), frame(LABELS, labels))
 
 

@@ -43,7 +43,8 @@ def test_the_longest_fitting_rule_decides_without_a_join(frame):
 
     rules = [(draw.choice(["allow", "block"]), host(), path()) for _ in range(150)]
     urls = [f"http://{host().replace('b', 'B')}{path()}{draw.choice(['', '?q=/x', '#/y'])}" for _ in range(1500)]
-    urls += [None, "", "a/x", "://", "x://a:80/x", "x://a./x", "x://a\n/x", "x://" + "a." * 50_000 + "a" + "/x" * 50_000]
+    urls += [None, "", "a/x", "://", "x://a:80/x", "x://a./x", "x://a\n/x"]
+    urls.append("x://" + "a." * 50_000 + "a" + "/x" * 50_000)
     pages = [(number % 1000 or None, url, "kept", None, "replaced") for number, url in enumerate(urls)] * 2
     ignored = [(None, "a", "/"), ("block", None, "/"), ("maybe", "a", "/"), ("block", "", ""), ("block", "a", "b")]
 
