@@ -7,7 +7,7 @@ row count tells the next pass how far to salt its joins.
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -108,31 +108,38 @@ def longest_chains(links: DataFrame) -> DataFrame:
     It is null on a cycle and beyond one. A node's depth is the greatest of its terms, each a constant or
     another node's depth plus a constant. A node with at most one term of the second kind is substituted into
     those that wait for it, which halves chains and never adds an open term. Once a pass closes no term, those
-    still open all lead back to a cycle.
+    still open all lead back to a cycle. Settled nodes are substituted first, so that none is awaited again and
+    the next pass need not carry them.
     """
     terms = links.selectExpr("target AS node", "source AS awaited", "1L AS plus")
-    open_before = None
+    passes, open_before = [], None
     while True:
         terms, size = _end_pass(terms, open=F.count("awaited"))
-        nodes = terms.groupBy("node").agg(
-            F.count("awaited").alias("open"),
-            F.max("awaited").alias("its_awaited"),
-            F.max(F.expr("if(awaited IS NULL, NULL, plus)")).alias("its_plus"),
-            F.max(F.expr("if(awaited IS NULL, plus, 0)")).alias("floor"),
-        )
+        passes.append(terms.withColumn("pass", F.lit(len(passes))))
         if size["open"] in (0, open_before):
-            return nodes.selectExpr("node", "if(open = 0, int(floor), NULL) AS depth")
-        open_before = size["open"]
-        terms = _substituted(terms, nodes, salts_for(size["rows"]))
+            states = _summaries(reduce(DataFrame.union, passes), "pass")
+            return states.groupBy("node").agg(F.expr("max(if(open = 0, int(floor), NULL)) AS depth"))
+        open_before, salts, nodes = size["open"], salts_for(size["rows"]), _summaries(terms)
+        waiting = _substituted(terms.join(nodes.where("open = 0"), "node", "left_anti"), nodes, salts, most_open=0)
+        terms = _substituted(waiting, _summaries(waiting), salts, most_open=1)
+
+
+def _summaries(terms: DataFrame, *by: str) -> DataFrame:
+    return terms.groupBy("node", *by).agg(
+        F.count("awaited").alias("open"),
+        F.max("awaited").alias("its_awaited"),
+        F.max(F.expr("if(awaited IS NULL, NULL, plus)")).alias("its_plus"),
+        F.max(F.expr("if(awaited IS NULL, plus, 0)")).alias("floor"),
+    )
 
 
-def _substituted(terms: DataFrame, nodes: DataFrame, salts: int) -> DataFrame:
-    """``terms`` in which each awaited node that has at most one open term is replaced by its own terms."""
+def _substituted(terms: DataFrame, nodes: DataFrame, salts: int, most_open: int) -> DataFrame:
+    """``terms`` in which each awaited node with up to ``most_open`` open terms is replaced by its own terms."""
     is_open, plus = F.isnotnull("awaited"), F.col("plus")
     constant_term = F.struct(F.lit(None).alias("awaited"), (plus + F.zeroifnull("floor")).alias("plus"))
     open_term = F.struct(F.col("its_awaited").alias("awaited"), (plus + F.zeroifnull("its_plus")).alias("plus"))
     unchanged = F.array(F.struct("awaited", "plus"))
-    replacement = F.when(F.col("open") > 1, unchanged).otherwise(F.array(constant_term, open_term))
+    replacement = F.when(F.col("open") > most_open, unchanged).otherwise(F.array(constant_term, open_term))
     awaited = nodes.withColumnRenamed("node", "awaited")
     return (
         salted_join(terms.where(is_open), awaited, ["awaited"], ["node"], "left", salts)
