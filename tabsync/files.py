@@ -2,17 +2,32 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections.abc import Iterator
+from itertools import count
+from typing import Any
 
 from pyspark.sql import SparkSession
 
 
+def as_literal_pattern(path: str) -> str:
+    """``path`` as a pattern that matches only itself, since Spark takes every path that it reads for a pattern."""
+    return re.sub(r"[\[\]{}*?\\]", r"\\\g<0>", path)
+
+
+def draft_name() -> str:
+    """A new name that Spark's readers pass over."""
+    return f"_draft-{uuid.uuid4().hex}"
+
+
 class Folder:
     """A folder on shared storage."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._apache = spark._jvm.org.apache
+        self._hadoop_path = self._apache.hadoop.fs.Path
         self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> str:
@@ -22,12 +37,20 @@ class Folder:
         """Whether the entry ``name`` exists, or without a name, the folder itself."""
         return self._files.exists(self._hadoop_path(self / name))
 
-    def names(self) -> list[str]:
-        """The names of the folder's entries in order; none if it does not exist."""
-        if not self.exists():
+    def names(self, inner: str = "") -> list[str]:
+        """The names of the entries of the folder, or of an ``inner`` one, in order; none if it does not exist."""
+        if not self.exists(inner):
             return []
-        entries = self._files.listStatus(self._hadoop_path(self.path))
-        return sorted(entries[index].getPath().getName() for index in range(len(entries)))
+        entries = self._paths(self._files.listStatus(self._hadoop_path(self / inner)))
+        return sorted(path.rpartition("/")[2] for path in entries)
+
+    def walk(self) -> Iterator[list[str]]:
+        """The names that lead to each file and folder at any depth."""
+        for depth in count(1):
+            pattern = self._hadoop_path(as_literal_pattern(self.path) + "/*" * depth)
+            if not (entries := self._paths(self._files.globStatus(pattern))):
+                return
+            yield from (path.split("/")[-depth:] for path in entries)
 
     def size(self) -> int:
         """The bytes in all files under the folder."""
@@ -41,13 +64,31 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
-        """Create a small file that appears whole or not at all. An existing file is never replaced."""
-        draft = self._hadoop_path(self / f"_draft-{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
+    def write(self, name: str, content: bytes = b"") -> None:
+        """Write a new small file."""
+        stream = self._files.create(self._hadoop_path(self / name), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
-        if self.exists(name) or not self._files.rename(draft, self._hadoop_path(self / name)):
+
+    def create_text(self, name: str, text: str) -> None:
+        """Create a small file that appears whole or not at all. An existing file is never replaced."""
+        draft = draft_name()
+        self.write(draft, text.encode())
+        self.reveal(draft, name)
+
+    def reveal(self, draft: str, name: str) -> None:
+        """Give a finished file or folder its real name, which must be free."""
+        final = self._hadoop_path(self / name)
+        self._files.mkdirs(final.getParent())
+        if self.exists(name) or not self._files.rename(self._hadoop_path(self / draft), final):
             raise FileExistsError(self / name)
+
+    def _paths(self, entries: Any) -> list[str]:
+        """A listing, fetched from the JVM as one string instead of entry by entry."""
+        paths = self._apache.commons.collections4.iterators.ArrayIterator(
+            self._apache.hadoop.fs.FileUtil.stat2Paths(entries)
+        )
+        joined = self._apache.commons.lang3.StringUtils.join(paths, "\0")
+        return joined.split("\0") if joined else []

@@ -20,6 +20,14 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def unused_name(wanted: str, taken: Iterable[str]) -> str:
+    """A name for a working column that none of the data's own columns has."""
+    lowered = {name.lower() for name in taken}
+    while wanted in lowered:
+        wanted = f"_{wanted}"
+    return wanted
+
+
 def constant(value: list | dict, data_type: DataType | str) -> Column:
     """A list or dict as a single literal, however many values it holds."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

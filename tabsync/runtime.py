@@ -37,6 +37,8 @@ def shared_folder(spark: SparkSession) -> str:
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tabsync-")
         atexit.register(shutil.rmtree, folder, ignore_errors=True)
+        context.setCheckpointDir(folder)
+        folder = context.getCheckpointDir()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -77,9 +79,8 @@ def checkpoint_and_measure(rows: DataFrame, **metrics: Column) -> tuple[DataFram
 
 def checkpoint_and_weigh(rows: DataFrame) -> tuple[DataFrame, bool]:
     """Checkpoint ``rows``, and tell whether they turned out small enough to broadcast."""
-    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _HASH_TABLE_BYTES_PER_ROW
-    stored, measured = checkpoint_and_measure(rows, size=F.sum(row_bytes))
-    return stored, (measured["size"] or 0) <= BROADCAST_BYTES
+    stored, measured = checkpoint_and_measure(rows, is_small=_fits_a_broadcast())
+    return stored, measured["is_small"]
 
 
 def sized(rows: DataFrame) -> DataFrame:
@@ -87,12 +88,22 @@ def sized(rows: DataFrame) -> DataFrame:
 
     Spark cannot estimate the size of a join or an aggregate, and would shuffle the other side before it knows.
     """
-    stored, is_small = checkpoint_and_weigh(rows)
-    return F.broadcast(stored) if is_small else stored
+    return sized_and_measured(rows)[0]
+
+
+def sized_and_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """:func:`sized`, with some aggregates computed in the same job."""
+    stored, measured = checkpoint_and_measure(rows, is_small=_fits_a_broadcast(), **metrics)
+    return F.broadcast(stored) if measured["is_small"] else stored, measured
+
+
+def _fits_a_broadcast() -> Column:
+    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _HASH_TABLE_BYTES_PER_ROW
+    return F.coalesce(F.sum(row_bytes), F.lit(0)) <= BROADCAST_BYTES
 
 
 def collect_metadata(rows: DataFrame, limit: int = METADATA_ROW_LIMIT) -> list[Row]:
-    """Fetch rows that steer a job, such as headers and baselines; too many is an error, never a cut."""
+    """Fetch rows that steer a job, such as active configs and their headers; too many is an error, never a cut."""
     fetched = rows.limit(limit + 1).collect()
     if len(fetched) > limit:
         raise ValueError(f"expected at most {limit} rows of {', '.join(rows.columns)}")
@@ -102,7 +113,12 @@ def collect_metadata(rows: DataFrame, limit: int = METADATA_ROW_LIMIT) -> list[R
 def local_frame(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
     """A DataFrame of a few rows given as mappings; absent fields are null. It needs no Python worker."""
     fields = StructType.fromDDL(schema)
-    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(fields)), fields)
+    return spark.createDataFrame(arrow_table(rows, fields), fields)
+
+
+def arrow_table(rows: Iterable[Mapping[str, Any]], fields: StructType) -> pa.Table:
+    """An Arrow table of a few rows given as mappings; absent fields are null."""
+    return pa.Table.from_pylist(list(rows), to_arrow_schema(fields))
 
 
 def in_parallel[T](

@@ -8,22 +8,27 @@ from __future__ import annotations
 
 import json
 import re
-import time
 import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 from typing import Any
 from urllib.parse import quote
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabsync.errors import MissingTableError
-from tabsync.files import Folder
-from tabsync.runtime import local_frame
+from tabsync.files import Folder, draft_name
+from tabsync.runtime import arrow_table, local_frame, utc_now
 
 LARGE_TABLE_BYTES = 64 * 1024**2
 _POINTER = re.compile(r"version-(\d+)\.json")
+_ATTEMPT, _COMPACTED = "_attempt", "-compacted"
 
 
 @dataclass(frozen=True)
@@ -32,21 +37,21 @@ class Snapshot:
 
     spark: SparkSession
     version: int
-    path: str
+    paths: Sequence[str]
     schema: StructType
     properties: Mapping[str, Any]
 
     def read(self) -> DataFrame:
         """The rows of this version, which later writes to the table do not disturb."""
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        return self.spark.read.schema(self.schema).parquet(*self.paths)
 
     def is_large(self) -> bool:
         """Whether shuffling this version would cost more than the few extra jobs that can avoid it."""
-        return Folder(self.spark, self.path).size() > LARGE_TABLE_BYTES
+        return sum(Folder(self.spark, path).size() for path in self.paths) > LARGE_TABLE_BYTES
 
 
 class SnapshotTable:
-    """A table that is replaced as a whole, by one writer at a time.
+    """A table that is replaced or extended as a whole, by one writer at a time.
 
     The rows are written first, then a small numbered file that points to them. Readers follow the highest one.
     """
@@ -63,7 +68,8 @@ class SnapshotTable:
         """One particular version."""
         pointer = json.loads(self._folder.read_text(f"version-{version}.json"))
         schema = StructType.fromJson(pointer["schema"])
-        return Snapshot(self._spark, version, self._folder / pointer["folder"], schema, pointer["properties"])
+        paths = [self._folder / name for name in pointer["folders"]]
+        return Snapshot(self._spark, version, paths, schema, pointer["properties"])
 
     def exists(self) -> bool:
         """Whether any version has been published."""
@@ -92,10 +98,18 @@ class SnapshotTable:
 
         Raises ``FileExistsError`` on finding that another writer has published in the meantime.
         """
-        version = max(self._versions(), default=0) + 1
+        return self._write(max(self._versions(), default=0) + 1, rows, [], properties)
+
+    def extend(self, rows: DataFrame) -> Snapshot:
+        """Publish the present content and ``rows``, which have its columns and types. Only ``rows`` are written."""
+        present = self.latest()
+        folders = [path.rpartition("/")[2] for path in present.paths]
+        return self._write(present.version + 1, rows.to(present.read().schema), folders, present.properties)
+
+    def _write(self, version: int, rows: DataFrame, kept: Sequence[str], properties: Mapping[str, Any]) -> Snapshot:
         folder = f"rows-{version}-{uuid.uuid4().hex}"
         rows.write.parquet(self._folder / folder)
-        pointer = {"folder": folder, "schema": rows.schema.jsonValue(), "properties": properties}
+        pointer = {"folders": [*kept, folder], "schema": rows.schema.jsonValue(), "properties": properties}
         self._folder.create_text(f"version-{version}.json", json.dumps(pointer))
         return self.at(version)
 
@@ -104,35 +118,84 @@ class SnapshotTable:
         return sorted((int(match[1]) for match in matches if match), reverse=True)
 
 
-class AppendLog:
-    """A table that grows by whole parts. Any number of threads may append at once.
+class Log(ABC):
+    """A table that grows by whole parts. Any number of threads may append at once."""
+
+    @abstractmethod
+    def append(self, rows: DataFrame, part: str | None = None) -> None:
+        """Add ``rows``. A named part supersedes earlier parts of that name, so repeating a step is harmless."""
+
+    @abstractmethod
+    def append_rows(self, rows: Sequence[Mapping[str, Any]], part: str | None = None) -> None:
+        """Add a few rows that are at hand, without a Spark job."""
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """All rows appended so far."""
+
+    def compact(self) -> None:
+        """Make the log cheaper to read, if its storage needs that."""
+
 
-    ``history`` holds rows that were logged elsewhere before this folder came into use. They are read in place.
+class AppendLog(Log):
+    """A log as Parquet, with a folder for each day that is read by its root.
+
+    A part is written under a hidden name and renamed into the day's folder once it is complete. ``history`` holds
+    rows that were logged elsewhere before this folder came into use. They are read in place.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, history: DataFrame | None = None) -> None:
         self._spark = spark
         self._folder = Folder(spark, path)
         self._history = history
-        self._schema = schema
+        self._schema = f"{schema}, {_ATTEMPT} STRING"
 
     def append(self, rows: DataFrame, part: str | None = None) -> None:
-        """Add ``rows``. A named part supersedes earlier parts of that name, so repeating a step is harmless."""
-        name = uuid.uuid4().hex if part is None else quote(part, safe="")
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self._folder / f"rows-{name}.{time.time_ns()}")
+        attempt, draft = uuid.uuid4().hex, draft_name()
+        rows.withColumn(_ATTEMPT, F.lit(attempt)).write.parquet(self._folder / draft)
+        self._reveal(draft, attempt, part)
 
     def append_rows(self, rows: Sequence[Mapping[str, Any]], part: str | None = None) -> None:
-        """Add a few rows that are at hand, as a single file."""
         if rows:
-            self.append(local_frame(self._spark, rows, self._schema).coalesce(1), part)
+            attempt, draft, file = uuid.uuid4().hex, draft_name(), pa.BufferOutputStream()
+            marked = ({**row, _ATTEMPT: attempt} for row in rows)
+            pq.write_table(arrow_table(marked, StructType.fromDDL(self._schema)), file)
+            self._folder.write(draft, file.getvalue().to_pybytes())
+            self._reveal(draft, attempt, part)
 
     def read(self) -> DataFrame:
         """All rows appended so far; later appends do not show in the result."""
-        complete = [name for name in self._folder.names() if self._folder.exists(f"{name}/_SUCCESS")]
-        last_attempts = {name.rpartition(".")[0]: self._folder / name for name in complete}
-        if last_attempts:
-            rows = self._spark.read.schema(self._schema).parquet(*last_attempts.values())
-        else:
-            rows = local_frame(self._spark, [], self._schema)
+        rows = self._scan(self._days())
+        if superseded := self._folder.names("superseded"):
+            rows = rows.where(~F.col(_ATTEMPT).isin(superseded))
+        rows = rows.drop(_ATTEMPT)
         return rows if self._history is None else rows.unionByName(self._history, allowMissingColumns=True)
+
+    def compact(self) -> None:
+        """Copy each day before yesterday into a few large files, which readers take instead from then on."""
+        yesterday = (utc_now() - timedelta(days=1)).date().isoformat()
+        for day in self._days():
+            if day < yesterday and not day.endswith(_COMPACTED):
+                draft = draft_name()
+                self._scan([day]).hint("rebalance").write.parquet(self._folder / draft)
+                self._folder.reveal(draft, f"days/{day}{_COMPACTED}")
+
+    def _days(self) -> list[str]:
+        names = set(self._folder.names("days"))
+        return sorted(name for name in names if name + _COMPACTED not in names)
+
+    def _scan(self, days: Sequence[str]) -> DataFrame:
+        if not days:
+            return local_frame(self._spark, [], self._schema)
+        reader = self._spark.read.schema(self._schema).option("recursiveFileLookup", "true")
+        return reader.parquet(*(self._folder / f"days/{day}" for day in days))
+
+    def _reveal(self, draft: str, attempt: str, part: str | None) -> None:
+        """Earlier attempts are withdrawn first: a stop in between shows no attempt, and the step is repeated."""
+        if part is not None:
+            attempts = f"attempts/of-{quote(part, safe='')}"
+            for earlier in self._folder.names(attempts):
+                if not self._folder.exists(f"superseded/{earlier}"):
+                    self._folder.write(f"superseded/{earlier}")
+            self._folder.write(f"{attempts}/{attempt}")
+        self._folder.reveal(draft, f"days/{utc_now().date()}/{attempt}.parquet")

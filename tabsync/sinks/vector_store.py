@@ -41,9 +41,16 @@ class VectorStore:
         self._table.publish(self._screened(rows), **self._identity)
 
     def add(self, rows: DataFrame) -> None:
-        """Add ``rows`` to the saved store; each takes the place of any earlier row with its id."""
-        kept = self._stored().join(rows.select(*self._ids), self._ids, "left_anti")
-        self._table.publish(self._screened(rows).unionByName(kept), **self._identity)
+        """Add ``rows`` to the saved store; each takes the place of any earlier row with its id.
+
+        If all their ids are new, only they are written.
+        """
+        stored, ids = self._stored(), rows.select(*self._ids)
+        if stored.join(ids, self._ids, "left_semi").isEmpty():
+            self._table.extend(self._screened(rows))
+        else:
+            kept = stored.join(ids, self._ids, "left_anti")
+            self._table.publish(self._screened(rows).unionByName(kept), **self._identity)
 
     def load(self) -> DataFrame:
         """The accepted rows. A missing store is an error, as is one of another width or model."""

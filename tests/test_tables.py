@@ -1,5 +1,8 @@
 """Writes are all-or-nothing and never destroy what was there."""
 
+import shutil
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -47,6 +50,30 @@ def test_a_log_shows_its_history_and_the_last_complete_attempt_at_each_part(spar
     assert_rows(log.read(), [(0,), (1,), (3,)])
 
 
+def test_a_long_log_is_read_without_a_call_per_part_and_compacted(spark, tmp_path, monkeypatch):
+    log = AppendLog(spark, str(tmp_path), "id BIGINT")
+    with monkeypatch.context() as past:
+        past.setattr("tabsync.sinks.tables.utc_now", lambda: datetime(2025, 1, 1))
+        log.append_rows([{"id": 1}])
+        (part,) = tmp_path.glob("days/*/*.parquet")
+        log.append_rows([{"id": 2}], part="step")
+    for number in range(1999):
+        shutil.copy(part, part.with_name(f"{number}.parquet"))
+
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    with monkeypatch.context() as counting:
+        send = client.send_command
+        counting.setattr(client, "send_command", lambda *given, **named: calls.append(given) or send(*given, **named))
+        rows = log.read()
+    assert sum(command.startswith("c") for command, *_ in calls) < 100
+    assert_rows(rows.groupBy("id").count(), [(1, 2000), (2, 1)])
+
+    log.compact()
+    log.append_rows([{"id": 3}], part="step")
+    assert len(log.read().inputFiles()) == 2
+    assert_rows(log.read().groupBy("id").count(), [(1, 2000), (3, 1)])
+
+
 def test_a_small_batch_is_merged_into_a_large_target_alike(spark, frame, tmp_path, monkeypatch):
     monkeypatch.setattr("tabsync.sinks.tables.LARGE_TABLE_BYTES", 0)
     targets, layout = ParquetTargets(spark, str(tmp_path)), Layout(("note", "a.b"), ("a.b",))
