@@ -3,6 +3,7 @@
 * ``spark.tabsync.embedding.url``, ``.model`` and ``.width``
 * ``spark.tabsync.generation.url`` and ``.model``
 * ``spark.tabsync.modelConcurrency``: how many calls may be open at once
+* ``spark.tabsync.replyFolder``: where the ready-made queries keep replies, by default in the shared folder
 
 Without a URL, the requests go to the matching stand-in within each task. That exercises everything but the
 network and the quality of the model.
@@ -15,10 +16,15 @@ from pyspark.sql import SparkSession
 from tabsync.models.calls import CallPolicy, HttpEndpoint
 from tabsync.models.embedders import HashingEmbedder, ServedEmbedder
 from tabsync.models.generators import NearestTextGenerator, ServedGenerator
-from tabsync.runtime import parallelism
+from tabsync.runtime import parallelism, shared_folder
 from tabsync.schemas import EMBEDDING_WIDTH
 
 
+def reply_folder(spark: SparkSession, kind: str) -> str:
+    """The folder for one kind of replies. It is the same at every start, so no saved reply is asked for again."""
+    return f"{spark.conf.get('spark.tabsync.replyFolder', None) or shared_folder(spark)}/{kind}-replies"
+
+
 def embedder(spark: SparkSession, reply_path: str) -> ServedEmbedder:
     """The session's embedding model, keeping its replies under ``reply_path``."""
     width = int(spark.conf.get("spark.tabsync.embedding.width", str(EMBEDDING_WIDTH)))

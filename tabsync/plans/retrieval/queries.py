@@ -72,7 +72,7 @@ def build_schema_index(spark: SparkSession, data_dir: str, embedder: Embedder =
 
 def build_index_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the schema index with the session's served model; a source whose calls failed shows its ``refusal``."""
-    embedder = served.embedder(spark, scratch_folder(spark, "embedding-replies"))
+    embedder = served.embedder(spark, served.reply_folder(spark, "embedding"))
     store = _schema_index(current_schema(spark, data_dir), embedder).store
     return store.load().unionByName(store.refused(), allowMissingColumns=True)
 
@@ -119,8 +119,11 @@ def answer_questions(
 
 
 def answer_with_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Send every question's prompt to the session's served model, and store each answer or error."""
-    generator = served.generator(spark, scratch_folder(spark, "answer-replies"))
+    """Send every question's prompt to the session's served model, and store each answer or error.
+
+    A second start sends only the prompts that have no saved answer.
+    """
+    generator = served.generator(spark, served.reply_folder(spark, "answer"))
     answers = generator.answer(build_prompts(spark, data_dir).drop("context"))
     return _saved(answers.select("question_id", "doc_ids", "answer", "error"), "answers")
 
@@ -136,8 +139,8 @@ def approx_knn_search(spark: SparkSession, data_dir: str, k: int = SEARCH_SIZE)
     notes = _usable(spark, data_dir, "doc_vectors").selectExpr("doc_id AS item_id", "embedding")
     questions = _usable(spark, data_dir, "questions").selectExpr("question_id AS query_id", "embedding")
     index = CellIndex(spark, scratch_folder(spark, "cell-index"))
-    index.build(notes, questions, k)
-    return index.search(questions).toDF("question_id", "place", "doc_id", "distance")
+    index.build(notes)
+    return index.search(questions, k).toDF("question_id", "place", "doc_id", "distance")
 
 
 def similar_tables(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
@@ -146,8 +149,8 @@ def similar_tables(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     items = notes.selectExpr("doc_id AS item_id", "embedding", "source_table AS family")
     queries = items.withColumnRenamed("item_id", "query_id")
     index = CellIndex(spark, scratch_folder(spark, "cell-index"))
-    index.build(items, queries, k)
-    return index.search(queries).toDF("doc_id", "place", "neighbour_id", "distance")
+    index.build(items)
+    return index.search(queries, k).toDF("doc_id", "place", "neighbour_id", "distance")
 
 
 def cluster_vectors(spark: SparkSession, data_dir: str, clusters: int = 32) -> DataFrame:

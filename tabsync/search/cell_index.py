@@ -1,7 +1,7 @@
 """A saved index for approximate nearest neighbours.
 
-The items are clustered into cells, and a query is compared only with the items of the cells nearest to it. How
-many cells that takes is not guessed: it is measured against exact search when the index is built.
+The items are clustered into cells, and a query is compared only with the items of the cells nearest to it. The
+index holds every item, and its number of cells grows with the root of theirs.
 Queries and items have the columns described in :mod:`tabsync.search.neighbours`, and usable embeddings.
 """
 
@@ -12,21 +12,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabsync.runtime import checkpoint, collect_metadata
+from tabsync.runtime import checkpoint, checkpoint_and_measure
 from tabsync.search.clustering import Clustering, centre_scores
 from tabsync.search.matrices import packed, to_matrix, to_vectors
 from tabsync.search.neighbours import nearest, nearest_within_cells, with_family
 from tabsync.search.tiles import family_numbers
-from tabsync.sinks.tables import Snapshot, SnapshotTable
+from tabsync.sinks.tables import SnapshotTable
 
-MAX_CELLS = 8_192
-_TRAINING_ROWS_PER_CELL = 256
-_TRAINING_PASSES = 2
-_CROWDED_FACTOR = 4
-_CALIBRATION_QUERIES = 400
+# The centres are final once a pass over all items moves no more than this share of them to another cell.
+_SETTLED_SHARE = 0.05
 _ROUTED_AT_ONCE = 1_024
 
 
@@ -38,39 +35,44 @@ class CellIndex:
         self._items = SnapshotTable(spark, f"{path}/items")
         self._cells = SnapshotTable(spark, f"{path}/cells")
 
-    def build(self, items: DataFrame, typical_queries: DataFrame, k: int, recall: float = 0.97) -> None:
-        """Index ``items`` so that queries like ``typical_queries`` find the share ``recall`` of their ``k`` nearest."""
-        centres = _train_centres(items)
-        placed = Clustering(centres, centres).assign(with_family(items))
-        placed = placed.withColumns({"cell": F.col("cluster_no"), "embedding": packed("embedding")})
-        stored, cells = self._store(placed.select("cell", "item_id", "family", "embedding"), centres)
-        if crowded := cells.crowded():
-            is_crowded = F.col("cell").isin(crowded)
-            thinned = _without_surplus_copies(stored.read().where(is_crowded), k)
-            stored, cells = self._store(stored.read().where(~is_crowded).union(thinned), centres)
-
-        probes = _probes_needed(cells, stored.read(), with_family(typical_queries), k, recall)
-        described = self._spark.createDataFrame(cells.table).coalesce(1)
-        self._cells.publish(described, items=stored.version, k=k, probes=probes)
-
-    def search(self, queries: DataFrame) -> DataFrame:
-        """Nearly the ``k`` nearest items of each query, with their true distances; always ``k`` if there are."""
+    def build(self, items: DataFrame) -> None:
+        """Cluster all ``items`` and save them cell by cell, so that a search can skip the cells it does not visit."""
+        items = with_family(items).select("item_id", "family", packed("embedding").alias("embedding"))
+        items, measured = checkpoint_and_measure(items)
+        centres = Clustering.fit(items, max(math.isqrt(measured["rows"]) // 2, 1), _SETTLED_SHARE).means
+        placed = Clustering(centres, centres).assign(items).selectExpr("cluster_no AS cell", *items.columns)
+        stored = self._items.publish(placed.hint("rebalance", "cell").sortWithinPartitions("cell"))
+        described = self._spark.createDataFrame(_Cells.describe(stored.read(), centres).table)
+        self._cells.publish(described.coalesce(1), items=stored.version)
+
+    def items(self) -> DataFrame:
+        """The indexed items, each with its ``cell``."""
+        return self._items.at(self._cells.latest().properties["items"]).read()
+
+    def search(self, queries: DataFrame, k: int, probes: int | None = None) -> DataFrame:
+        """Nearly the ``k`` nearest items of each query, with their true distances; always ``k`` if there are.
+
+        A query visits its ``probes`` nearest cells, by default twice the root of their number. More probes find
+        more of the true neighbours, which :meth:`recall` measures.
+        """
         saved = self._cells.latest()
-        cells, k = _Cells(saved.read().toArrow()), saved.properties["k"]
-        route = cells.route(saved.properties["probes"], k)
+        cells = _Cells(saved.read().toArrow())
+        route = cells.route(probes or math.ceil(2 * math.sqrt(len(cells.table))), k)
         routed = checkpoint(with_family(queries).withColumns({"cell": route, "embedding": packed("embedding")}))
         visits = routed.withColumn("cell", F.explode("cell"))
-        query_counts = dict(collect_metadata(visits.groupBy("cell").count(), MAX_CELLS))
+        query_counts = dict(visits.groupBy("cell").count().collect())
         item_counts = dict(zip(cells.table["cell"].to_pylist(), cells.table["size"].to_pylist(), strict=True))
         cell_numbers = range(max(item_counts, default=0) + 1)
         sizes = [(query_counts.get(cell, 0), item_counts.get(cell, 0)) for cell in cell_numbers]
         items = self._items.at(saved.properties["items"]).read().where(F.col("cell").isin(list(query_counts)))
         return nearest_within_cells(visits, items, k, cells.width, sizes)
 
-    def _store(self, items: DataFrame, centres: np.ndarray) -> tuple[Snapshot, _Cells]:
-        """Save ``items`` cell by cell, so that a search can skip the cells that it does not visit."""
-        stored = self._items.publish(items.hint("rebalance", "cell").sortWithinPartitions("cell"))
-        return stored, _Cells.describe(stored.read(), centres)
+    def recall(self, queries: DataFrame, k: int, probes: int | None = None) -> float | None:
+        """The share of a search's results that are as near as the true ``k``-th neighbour. It costs an exact search."""
+        exact = nearest(queries, self.items(), k, _Cells(self._cells.read().toArrow()).width)
+        reach = exact.groupBy("query_id").agg(F.max("distance").alias("reach"))
+        found = self.search(queries, k, probes).join(reach, "query_id")
+        return found.selectExpr("avg(int(distance <= reach))").first()[0]
 
 
 @dataclass(frozen=True)
@@ -94,11 +96,6 @@ class _Cells:
     def width(self) -> int:
         return len(self.table["centre"][0]) if len(self.table) else 0
 
-    def crowded(self) -> list[int]:
-        """The cells that are far larger than the average."""
-        sizes = self.table["size"].to_numpy()
-        return self.table["cell"].filter(sizes * len(sizes) > _CROWDED_FACTOR * sizes.sum()).to_pylist()
-
     def route(self, probes: int, k: int) -> Column:
         """A query's nearest cells that hold anything for it: ``probes`` of them, or more to be sure of ``k`` items."""
 
@@ -120,37 +117,3 @@ class _Cells:
         chosen = (sure > 0) & ((np.arange(len(size)) < probes) | (sure.cumsum(axis=1) - sure < k))
         offsets = np.append(0, chosen.sum(axis=1).cumsum()).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, self.table["cell"].to_numpy()[order[chosen]])
-
-
-def _train_centres(items: DataFrame) -> np.ndarray:
-    item_count = items.count()
-    cell_count = min(max(math.isqrt(item_count) // 2, 1), MAX_CELLS)
-    training = checkpoint(_sample(items.select("embedding"), cell_count * _TRAINING_ROWS_PER_CELL, item_count))
-    return Clustering.fit(training, cell_count, max_passes=_TRAINING_PASSES).means
-
-
-def _without_surplus_copies(items: DataFrame, k: int) -> DataFrame:
-    """``items`` without the copies of a vector that no search could return, which would crowd one cell.
-
-    Ties go to the lower id, so only a family's first ``k`` copies can win. Of those, the first ``2k`` overall
-    still hold the ``k`` best whichever family a query excludes.
-    """
-    vector = F.xxhash64("embedding")
-    for group, kept in (([vector, "family"], k), ([vector], 2 * k)):
-        place = F.row_number().over(Window.partitionBy(*group).orderBy("item_id"))
-        items = items.withColumn("place", place).where(F.col("place") <= kept)
-    return items.drop("place")
-
-
-def _sample(rows: DataFrame, wanted: int, row_count: int) -> DataFrame:
-    return rows.sample(min(1.0, wanted / max(row_count, 1)), seed=1)
-
-
-def _probes_needed(cells: _Cells, items: DataFrame, queries: DataFrame, k: int, recall: float) -> int:
-    """How many cells hold the share ``recall`` of the true neighbours of a sample of ``queries``."""
-    sample = _sample(queries, _CALIBRATION_QUERIES, queries.count())
-    sample = checkpoint(sample.withColumn("ranking", cells.route(MAX_CELLS, k)))
-    located = items.withColumn("item_id", F.struct("item_id", "cell"))
-    truth = nearest(sample, located, k, cells.width).join(sample.select("query_id", "ranking"), "query_id")
-    depth = F.array_position("ranking", F.col("item_id.cell"))
-    return truth.agg(F.ceil(F.percentile(depth, recall))).first()[0] or len(cells.table)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from functools import partial
 
@@ -12,12 +13,13 @@ from pyspark.sql import functions as F
 
 from tabsync.search.matrices import distinct_sample, squared_lengths, sum_over_batches, to_matrix, to_vectors
 
-_SAMPLE_PER_CLUSTER = 16
-_MAX_SAMPLE = 32_768
+SEEDS_PER_CLUSTER = 16
 _SEED_TRIALS = 4
 _SAMPLE_PASSES = 5
 _ROWS_AT_ONCE = 1_024
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Clustering:
@@ -25,15 +27,17 @@ class Clustering:
 
     centres: np.ndarray
     means: np.ndarray
+    converged: bool = True
 
     @classmethod
     def fit(cls, vectors: DataFrame, clusters: int, tolerance: float = 0.02, max_passes: int = 100) -> Clustering:
         """Find up to ``clusters`` clusters.
 
-        A small sample gives the starting centres. Each pass then runs over all vectors, until no more than the
-        share ``tolerance`` of them would move to another cluster's mean.
+        The starting centres are chosen among ``SEEDS_PER_CLUSTER`` different vectors per cluster, drawn by hash.
+        Each pass then runs over all vectors, until no more than the share ``tolerance`` of them would move to
+        another cluster's mean. If ``max_passes`` are not enough, that is logged and the result is not ``converged``.
         """
-        sample = distinct_sample(vectors, min(clusters * _SAMPLE_PER_CLUSTER, _MAX_SAMPLE))
+        sample = distinct_sample(vectors, clusters * SEEDS_PER_CLUSTER)
         if not len(sample):
             return cls(sample, sample)
         previous, centres = None, _starting_centres(sample, clusters)
@@ -41,9 +45,10 @@ class Clustering:
             totals = sum_over_batches(vectors, partial(_cluster_totals, centres, previous))
             members, moved = totals[:, -2].sum(), totals[:, -1].sum()
             if previous is not None and moved <= tolerance * members:
-                break
+                return cls(previous, centres)
             previous, centres = centres, _means(totals, centres)
-        return cls(previous, centres)
+        _log.warning("the clusters had not settled after %d passes", max_passes)
+        return cls(previous, centres, converged=False)
 
     @classmethod
     def from_frame(cls, stored: DataFrame) -> Clustering:

@@ -4,36 +4,58 @@
 ``embedding``. Rows whose embedding is not usable at the given ``width`` take no part. If both sides have a
 ``family``, an item is never a neighbour of a query of its own family.
 
-Both sides are hashed into blocks, and each pair of blocks is one tile: one matrix product in one task, of which
-only the best k per query leave. No side is broadcast or collected, no row exists per pair, and since blocks
-are drawn by id, copies of a vector cannot pile up in one tile.
+If the smaller side is measured to fit, it is broadcast and the larger one is searched where it lies. Otherwise
+copies of a query collapse to one, both sides are hashed into blocks, and each pair of blocks is one tile: one
+matrix product in one task, of which only the best k per query leave. No row ever exists per pair, and since
+blocks are drawn by id, copies of an item cannot pile up in one tile.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
-from tabsync.functions.columns import constant
-from tabsync.runtime import parallelism
+from tabsync.functions.columns import constant, total
+from tabsync.operators.skew import lookup
+from tabsync.runtime import checkpoint, in_parallel, parallelism
 from tabsync.search.tiles import search_tile
 
-MIN_BLOCK_ROWS, MAX_BLOCK_ROWS = 768, 16_384
+BROADCAST_VECTOR_BYTES = 128 * 1024**2
+MIN_BLOCK_ROWS, MAX_BLOCK_ROWS = 768, 32_768
 MAX_TASKS = 200_000
 _TILES_PER_CORE = 2
 _ROWS_PER_TASK = 8_192
 
 
+class _Size(NamedTuple):
+    rows: int
+    bytes: int
+
+
 def nearest(queries: DataFrame, items: DataFrame, k: int, width: int) -> DataFrame:
     """The exact ``k`` nearest items of each query, with ``place`` and ``distance``; ties go to the lower id."""
-    sizes = [(queries.count(), items.count())]
-    one_cell = {"cell": F.lit(0)}
-    return nearest_within_cells(queries.withColumns(one_cell), items.withColumns(one_cell), k, width, sizes)
+    queries = with_family(queries).select("query_id", "embedding", "family")
+    items = with_family(items).select("item_id", "embedding", "family")
+    measures = [partial(_size, side, width) for side in (queries, items)]
+    query_size, item_size = in_parallel(queries.sparkSession, measures)
+    if min(query_size.bytes, item_size.bytes) <= BROADCAST_VECTOR_BYTES:
+        return _search(queries, items, k, width, query_size, item_size)
+
+    content = F.struct(*(F.xxhash64(F.lit(seed), "embedding", "family").alias(f"hash_{seed}") for seed in (1, 2)))
+    keyed = checkpoint(queries.withColumn("content", content))
+    distinct = checkpoint(keyed.dropDuplicates(["content"]).selectExpr("content AS query_id", "embedding", "family"))
+    found = _search(distinct, items, k, width, _size(distinct, width), item_size)
+    answered = lookup(keyed, found.withColumnRenamed("query_id", "content"), ["content"], ["query_id"])
+    return answered.select("query_id", "place", "item_id", "distance")
 
 
 def nearest_within_cells(
@@ -63,14 +85,7 @@ def nearest_within_cells(
     topmost = "first_tile + pmod(xxhash64(item_id), across)"
     query_tiles = tiled(queries, "query_id", f"sequence({leftmost}, {leftmost} + across - 1)")
     item_tiles = tiled(items, "item_id", f"sequence({topmost}, first_tile + down * across - 1, across)")
-    schema = StructType([queries.schema["query_id"], items.schema["item_id"]]).add("distance", "double")
-    place = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "item_id"))
-    return (
-        query_tiles.cogroup(item_tiles)
-        .applyInArrow(search, schema)
-        .select("query_id", place.alias("place"), "item_id", "distance")
-        .where(F.col("place") <= k)
-    )
+    return _best_overall(query_tiles.cogroup(item_tiles).applyInArrow(search, _pair_schema(queries, items)), k)
 
 
 def with_family(rows: DataFrame) -> DataFrame:
@@ -78,6 +93,79 @@ def with_family(rows: DataFrame) -> DataFrame:
     return rows if "family" in rows.columns else rows.withColumn("family", F.lit(None).cast("string"))
 
 
+def _size(side: DataFrame, width: int) -> _Size:
+    """The rows of a side and the bytes that they take once unusable vectors are left out. No vector is read."""
+    labels = F.octet_length(F.to_json(F.struct(side.columns[0], "family")))
+    return _Size(*side.agg(F.count("*"), total(labels + 4 * width)).first())
+
+
+def _search(queries: DataFrame, items: DataFrame, k: int, width: int, query_size: _Size, item_size: _Size) -> DataFrame:
+    if item_size.bytes <= min(query_size.bytes, BROADCAST_VECTOR_BYTES):
+        return _past_broadcast_items(queries, items, k, width)
+    if query_size.bytes <= BROADCAST_VECTOR_BYTES:
+        return _past_broadcast_queries(queries, items, k, width)
+    one_cell, sizes = {"cell": F.lit(0)}, [(query_size.rows, item_size.rows)]
+    return nearest_within_cells(queries.withColumns(one_cell), items.withColumns(one_cell), k, width, sizes)
+
+
+def _broadcast(side: DataFrame, width: int) -> Broadcast[pa.Table]:
+    if isinstance(side.schema["embedding"].dataType, ArrayType):
+        side = side.withColumn("embedding", F.when(F.size("embedding") == width, F.col("embedding")))
+    return side.sparkSession.sparkContext.broadcast(side.toArrow())
+
+
+def _past_broadcast_items(queries: DataFrame, items: DataFrame, k: int, width: int) -> DataFrame:
+    """Each task has all items, so its results are final and nothing is shuffled."""
+    shared = _broadcast(items, width)
+
+    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for asked in map(pa.table, batches):
+            yield from _named(_best(search_tile(_numbered(asked), shared.value, k, width), k), asked).to_batches()
+
+    found = queries.mapInArrow(search, _pair_schema(queries, items).add("place", "integer"))
+    return found.select("query_id", "place", "item_id", "distance")
+
+
+def _past_broadcast_queries(queries: DataFrame, items: DataFrame, k: int, width: int) -> DataFrame:
+    """Each task keeps a running top ``k`` of every query, and only that is shuffled."""
+    shared = _broadcast(queries, width)
+
+    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = []
+        for batch in batches:
+            found = search_tile(_numbered(shared.value), pa.table(batch), k, width)
+            best = [_best(pa.concat_tables([*best, found]), k).drop_columns("place")]
+        for pairs in best:
+            yield from _named(pairs, shared.value).to_batches()
+
+    return _best_overall(items.mapInArrow(search, _pair_schema(queries, items)), k)
+
+
+def _numbered(queries: pa.Table) -> pa.Table:
+    return queries.set_column(0, "query_id", [np.arange(len(queries))])
+
+
+def _named(pairs: pa.Table, queries: pa.Table) -> pa.Table:
+    return pairs.set_column(0, "query_id", queries["query_id"].take(pairs["query_id"]))
+
+
+def _best(pairs: pa.Table, k: int) -> pa.Table:
+    """The first ``k`` pairs of each numbered query, with their ``place``."""
+    ordered = pairs.sort_by([(name, "ascending") for name in ("query_id", "distance", "item_id")])
+    numbers = ordered["query_id"].to_numpy()
+    places = (1 + np.arange(len(numbers)) - np.searchsorted(numbers, numbers)).astype(np.int32)
+    return ordered.append_column("place", [places]).filter(places <= k)
+
+
+def _best_overall(pairs: DataFrame, k: int) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "item_id"))
+    return pairs.select("query_id", place.alias("place"), "item_id", "distance").where(F.col("place") <= k)
+
+
+def _pair_schema(queries: DataFrame, items: DataFrame) -> StructType:
+    return StructType([queries.schema["query_id"], items.schema["item_id"]]).add("distance", "double")
+
+
 def _tile_grids(sizes: Sequence[tuple[int, int]], cores: int) -> tuple[Column, int]:
     """Each cell's blocks of queries (``down``) and of items (``across``), and a number of tasks for all."""
     pairs_per_tile = sum(map(math.prod, sizes)) / (_TILES_PER_CORE * cores)

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from tabsync.errors import MissingTableError
 from tabsync.jobs.schema_index import SchemaIndex
+from tabsync.models import served
 from tabsync.models.calls import CallPolicy, HttpEndpoint
 from tabsync.models.column_types import suggest_types
 from tabsync.models.embedders import HashingEmbedder, ServedEmbedder
 from tabsync.models.forecasts import predict_durations, predict_failures, with_track_record
 from tabsync.models.generators import NearestTextGenerator, ServedGenerator
+from tabsync.plans.retrieval.queries import answer_with_language_model
 from tabsync.sources.dataset import read_table
 from tests.comparing import assert_rows
 
@@ -61,6 +63,19 @@ def test_a_rerun_repeats_only_the_calls_that_failed(frame, recorded, tmp_path):
     assert sent() == ["hard"]
 
 
+def test_a_second_start_of_the_query_sends_no_saved_prompt_again(spark, awkward_dir, recorded, tmp_path, monkeypatch):
+    endpoint, sent = recorded(lambda request: {"response": "yes"})
+    monkeypatch.setattr(served, "generator", lambda _, path: ServedGenerator(endpoint, path, "model", CallPolicy()))
+    spark.conf.set("spark.tabsync.replyFolder", str(tmp_path))
+    try:
+        first = answer_with_language_model(spark, awkward_dir).collect()
+        sent_at_first = sent()
+        assert_rows(answer_with_language_model(spark, awkward_dir), first)
+    finally:
+        spark.conf.unset("spark.tabsync.replyFolder")
+    assert sent_at_first and sent() == sent_at_first
+
+
 def test_a_refresh_embeds_only_new_changed_and_failed_texts(spark, frame, recorded, tmp_path):
     def index(endpoint):
         embedder = ServedEmbedder(endpoint, str(tmp_path / uuid.uuid4().hex), "model", 2, POLICY)

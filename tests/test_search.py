@@ -37,6 +37,7 @@ def brute_force(queries, items, k, families=None):
 
 @pytest.mark.parametrize("offset", [0, 1e6], ids=["near zero", "far from zero"])
 def test_many_tiles_and_many_ties_give_the_exact_result(vectors, monkeypatch, offset):
+    monkeypatch.setattr(neighbours, "BROADCAST_VECTOR_BYTES", 0)
     monkeypatch.setattr(neighbours, "MAX_BLOCK_ROWS", 16)
     draw = np.random.default_rng(0)
     queries, items = ((draw.integers(0, 3, (rows, 4)) / 8 + offset).astype(np.float32) for rows in (40, 150))
@@ -44,6 +45,20 @@ def test_many_tiles_and_many_ties_give_the_exact_result(vectors, monkeypatch, of
     assert_rows(found, brute_force(queries, items, 5))
 
 
+@pytest.mark.parametrize("sizes", [(40, 150), (150, 40)], ids=["few queries", "few items"])
+def test_the_larger_side_is_not_shuffled_if_the_smaller_one_fits(spark, vectors, sizes):
+    draw = np.random.default_rng(0)
+    queries, items = ((draw.integers(0, 3, (rows, 4)) / 8).astype(np.float32) for rows in sizes)
+    found = neighbours.nearest(vectors("query_id", queries), vectors("item_id", items), 5, width=4)
+    _, search, its_input = found._jdf.queryExecution().executedPlan().toString().partition("MapInArrow")
+    assert search and "Exchange" not in its_input
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        assert_rows(found, brute_force(queries, items, 5))
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
 @pytest.mark.parametrize(("scale", "offset"), [(1, 0), (1e-3, 0), (1, 1e3), (2**70, 0)])
 def test_single_precision_changes_no_result(scale, offset):
     def side(id_column, matrix):
@@ -71,13 +86,22 @@ def test_the_index_keeps_its_recall_without_clusters_and_with_hot_copies_and_fam
     matrix[1::3] += 8
     families = ["hot" if n % 3 == 1 else str(n // 30) for n in range(len(matrix))]
     queries = vectors("query_id", matrix, families)
-    CellIndex(spark, str(tmp_path)).build(vectors("item_id", matrix, families), queries, k=3)
+    CellIndex(spark, str(tmp_path)).build(vectors("item_id", matrix, families))
 
-    found = CellIndex(spark, str(tmp_path)).search(queries).collect()
+    index = CellIndex(spark, str(tmp_path))
+    assert_rows(index.items().select("item_id"), [(item,) for item in range(len(matrix))])
+    found = index.search(queries, k=3).collect()
     third = {query: distance for query, _, _, distance in brute_force(matrix, matrix, 3, families)}
     assert len(found) == 3 * len(matrix)
     assert all(families[row.item_id] != families[row.query_id] for row in found)
-    assert np.mean([row.distance <= third[row.query_id] for row in found]) >= 0.9
+    hits = np.mean([row.distance <= third[row.query_id] for row in found])
+    assert hits >= 0.9 and index.recall(queries, k=3) == pytest.approx(hits)
+
+
+def test_clusters_that_have_not_settled_say_so(vectors, caplog):
+    items = vectors("item_id", np.random.default_rng(1).normal(size=(300, 4)))
+    assert not Clustering.fit(items, 8, tolerance=0, max_passes=2).converged
+    assert "had not settled" in caplog.text
 
 
 def test_rare_vectors_get_clusters_beside_a_flood_of_copies(spark, vectors, tmp_path):
@@ -94,6 +118,14 @@ def test_a_saved_projection_applies_to_new_vectors(spark, vectors, tmp_path):
     assert [abs(row.reduced[0]), row.reduced[1], row.residual] == pytest.approx([3, 0, 16])
 
 
+def test_adding_new_ids_writes_only_their_rows(spark, frame, tmp_path):
+    schema, store = "doc_id INT, embedding ARRAY<FLOAT>", VectorStore(spark, str(tmp_path), ["doc_id"], width=1)
+    store.save(frame(schema, [(1, [1]), (2, [2])]))
+    store.add(frame(schema, [(3, [3])]))
+    assert_rows(store.load(), [(1, [1]), (2, [2]), (3, [3])])
+    assert spark.read.parquet(f"{tmp_path}/rows-*").count() == 3
+
+
 def test_the_store_refuses_bad_vectors_and_other_models(spark, frame, tmp_path):
     schema = "doc_id INT, embedding ARRAY<DOUBLE>"
     store = VectorStore(spark, str(tmp_path), ["doc_id"], width=2, model="first")
