@@ -16,6 +16,7 @@ class ErrorKind(StrEnum):
     NO_NAME = "no_name"
     NO_PATH = "no_path"
     MISSING_FILE = "missing_file"
+    HIDDEN_FILE = "hidden_file"
     BAD_HEADER = "bad_header"
     MISSING_TABLE = "missing_table"
     BAD_CURSOR = "bad_cursor"

@@ -61,6 +61,11 @@ def split_fields(record: Column) -> Column:
     )
 
 
+def separator_count(start_of_record: Column) -> Column:
+    """The number of commas between fields in the start of a record, which may end inside quotes."""
+    return F.regexp_count(start_of_record, F.lit(rf"\G{_FIELD},"))
+
+
 def cells_of(fields: str, width: Column) -> Column:
     """A column of :func:`split_fields` with missing cells as null; null unless there are ``width`` of them."""
     cells = F.transform(fields, lambda field: F.when(~field.isin(*MISSING_TOKENS), field))

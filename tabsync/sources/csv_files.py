@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from tabsync.config import LoadConfig
 from tabsync.errors import ErrorKind, LoadError
-from tabsync.operators.records import infer_types, with_cells, with_column_names
+from tabsync.functions.columns import evaluated_once
+from tabsync.functions.csv import cells_of
+from tabsync.operators.records import infer_types, with_column_names
 from tabsync.runtime import CONCURRENT_JOBS, collect_metadata, sized
 from tabsync.sources.base import Batch, Source, SourceColumn, SourceReader, read_path
 from tabsync.sources.csv_lines import read_records
@@ -20,8 +22,8 @@ class CsvFolder:
     """A CSV file, or all files under a folder. Their headers may differ."""
 
     def __init__(self, spark: SparkSession, path: str | None) -> None:
-        records = read_path(partial(read_records, spark), path)
-        headers = records.where("is_header").selectExpr("file", "record_text AS header_text")
+        records = read_path(spark, partial(read_records, spark), path)
+        headers = records.where("is_header").selectExpr("file", "if(fields IS NULL, NULL, record_text) AS header_text")
         self._headers = sized(with_column_names(headers))
         self._records = records.where("NOT is_header")
 
@@ -36,7 +38,9 @@ class CsvFolder:
         ``cells`` has one value for each of ``columns``, matched by lower-cased name and null where a file lacks
         the column. It is null as a whole if the record is malformed or its file's header is bad.
         """
-        records = with_cells(self._records.join(self._headers, "file"))
+        records = self._records.join(self._headers, "file")
+        records = records.withColumn("cells", cells_of("fields", F.array_size("column_names")))
+        records = records.select("file", "line_no", "record_text", "column_names", evaluated_once("cells"))
         by_name = [F.get("cells", F.array_position("column_names", name).cast("int") - 1) for name in columns]
         cells = F.when(F.isnotnull("cells"), F.array(*by_name))
         return records.select("file", "line_no", "record_text", cells.alias("cells"))

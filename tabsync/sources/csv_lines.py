@@ -1,131 +1,184 @@
 """Finding the records of CSV files in parallel, although a quoted cell may hold line breaks.
 
 Spark's ``multiLine`` option gives each file to a single task, and lets one unclosed quote swallow the records
-after it. Here files are split by bytes like any text. Whether a stretch of lines begins inside a record is not
-known up front, so it is followed under both assumptions, and the outcomes are chained to pick the true one.
-A line that opens a quote which is never properly closed stays a malformed record of its own.
+after it. Here files are split by bytes like any text, and several lines are one record only if they are a
+well-formed one of the header's width. Otherwise the line that opens the quote is malformed on its own, and
+reading goes on with the next.
+
+The scan joins the lines whose roles are beyond doubt, parses the records and stores them, once. Only the other
+lines that open a quote, mostly those at the borders of splits, are settled across tasks (``csv_spans``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from typing import Any
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabsync.functions import csv
 from tabsync.functions.columns import ordered_list
-from tabsync.runtime import checkpoint, checkpoint_and_measure, sized
-
-_SPLIT = ["file", "split"]
+from tabsync.runtime import materialize, sized, sized_and_measured
+from tabsync.sources.csv_spans import SPLIT, find_spans
 
-# The state between two lines is the number of the line that began the open record, or one of these.
-_OUTSIDE, _CARRIED = 0, -1
+_ROLES = ("opens", "continues", "closes")
+_NUMBERING = ("line_no", "is_header", "width")
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """The ``file``, first ``line_no`` and ``record_text`` of every record under ``path``.
+    """The ``file``, first ``line_no``, ``record_text`` and ``fields`` of every record under ``path``.
 
-    Empty lines are not records. The first record of each file is marked by ``is_header``.
+    ``fields`` is null if the record breaks the format or is not valid UTF-8. Empty lines are not records. The
+    first record of each file is marked by ``is_header``.
     """
-    text = F.col("value")
+    pieces, found = _numbered(_stored_pieces(spark, path))
+    if found["open_headers"]:
+        pieces, _ = _numbered(_stitched(pieces, _header_spans(pieces)).drop(*_NUMBERING))
+    if found["openings"]:
+        pieces = _stitched(pieces, _record_spans(pieces))
+    if found["misfits"]:
+        pieces = _taken_apart(pieces, F.expr("lines > 1 AND n_fields <> width"))
+    return pieces.where("is_filled").select(
+        "file",
+        "line_no",
+        "is_header",
+        _without_return().alias("record_text"),
+        F.when(F.isnull("garbled"), F.col("fields")).alias("fields"),
+    )
+
+
+def _stored_pieces(spark: SparkSession, path: str) -> DataFrame:
+    """Each line, or run of ``lines`` that plainly belong together, with its roles and fields."""
+    line = F.col("value")
+    has_quote = line.contains('"')
     scanned = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("serial"),
-        text.alias("text"),
-        (text.contains('"') & text.rlike(csv.OPENING_LINE)).alias("opens"),
+        (has_quote & line.rlike(csv.OPENING_LINE)).alias("opens"),
+        (~has_quote | line.rlike(csv.INNER_LINE)).alias("continues"),
+        (has_quote & line.rlike(csv.CLOSING_LINE)).alias("closes"),
+        line.cast("binary").alias("raw"),
+        F.lit(1).cast("long").alias("lines"),
     )
-    # The serial numbers depend on how splits are packed into tasks, so they are fixed before they are reused.
-    stored, found = checkpoint_and_measure(scanned, openings=F.count_if("opens"))
-    lines = _numbered(stored)
-    records = checkpoint(_stitched(lines, _spans(lines))) if found["openings"] else lines
-    without_return = r"if(endswith(text, '\r'), left(text, length(text) - 1), text) AS record_text"
-    return records.where(_is_filled()).selectExpr("file", "line_no", "is_header", without_return)
+    pieces = _parsed(scanned.mapInArrow(_join_plain_records, scanned.schema))
+    # Most texts are just their fields with commas between them, and need not be stored beside those.
+    rejoined = F.array_join("fields", ",")
+    stored = materialize(pieces.withColumn("text", F.nullif("text", rejoined)), "csv-records")
+    return stored.withColumn("text", F.coalesce("text", rejoined))
+
+
+def _join_plain_records(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join each line that can only open a record with those up to the next quote, if that can only close one."""
+    for batch in batches:
+        opens, continues, closes = (batch[role].to_numpy(zero_copy_only=False) for role in _ROLES)
+        marks = np.flatnonzero(opens | ~continues)
+        first, last = marks[:-1], marks[1:]
+        is_plain = (opens & ~continues & ~closes)[first] & (closes & ~opens)[last]
+        for name in SPLIT:
+            is_plain &= pc.equal(batch[name].take(first), batch[name].take(last)).to_numpy(zero_copy_only=False)
+        steps = np.zeros(len(batch) + 1, np.int32)
+        steps[first[is_plain] + 1], steps[last[is_plain] + 1] = 1, -1
+        borders = np.flatnonzero(steps.cumsum() == 0)
+        starts, lines = borders[:-1], np.diff(borders)
+        raw = pc.binary_join(pa.ListArray.from_arrays(borders, batch["raw"]), pa.scalar(b"\n", batch["raw"].type))
+        changed = {"opens": opens[starts] & (lines == 1), "raw": raw, "lines": lines}
+        yield pa.record_batch(
+            {name: changed[name] if name in changed else batch[name].take(starts) for name in batch.column_names}
+        )
 
 
-def _is_filled() -> Column:
-    return ~F.col("text").isin("", "\r")
+def _parsed(pieces: DataFrame) -> DataFrame:
+    """Turn the ``raw`` bytes into ``text`` and ``fields``. They stay as ``garbled`` if they are not UTF-8."""
+    decoded = F.col("raw").cast("string")
+    garbled = F.when(~F.is_valid_utf8(decoded), F.col("raw"))
+    return (
+        pieces.withColumns({"text": F.make_valid_utf8(decoded), "garbled": garbled})
+        .withColumns({"fields": csv.split_fields(_without_return()), "is_filled": ~F.col("text").isin("", "\r")})
+        .withColumn("n_fields", F.zeroifnull(F.array_size("fields")))
+        .drop("raw")
+    )
+
 
+def _raw() -> Column:
+    return F.coalesce(F.col("garbled").cast("string"), "text")
 
-def _numbered(lines: DataFrame) -> DataFrame:
-    """Add ``is_header``, and each line's ``line_no`` in its file from the sizes of the splits up to its own."""
+
+def _without_return() -> Column:
+    return F.expr(r"if(endswith(text, '\r'), left(text, length(text) - 1), text)")
+
+
+def _numbered(pieces: DataFrame) -> tuple[DataFrame, dict[str, Any]]:
+    """Add ``line_no``, ``is_header`` and the header's ``width`` from one summary per split.
+
+    Also counts what is left to do: lines that open a quote, headers that do, and splits with joined lines that
+    do not fit their header.
+    """
     same_file = Window.partitionBy("file")
-    splits = (
-        lines.groupBy(*_SPLIT)
-        .agg(
-            F.count("*").alias("lines"),
-            F.max("serial").alias("last_serial"),
-            F.min(F.when(_is_filled(), F.col("serial"))).alias("first_filled"),
-        )
-        .withColumn("shift", F.sum("lines").over(same_file.orderBy("split")) - F.col("last_serial"))
-        .withColumn("header_line", F.min(F.col("first_filled") + F.col("shift")).over(same_file))
+    first_filled, joined_fields = F.expr("if(is_filled, serial, NULL)"), F.expr("if(lines > 1, n_fields, NULL)")
+    splits = pieces.groupBy(*SPLIT).agg(
+        F.sum("lines").alias("split_lines"),
+        F.min("serial").alias("first_serial"),
+        F.min(first_filled).alias("first_filled"),
+        F.min_by(F.expr("if(opens, -1, n_fields)"), first_filled).alias("first_width"),
+        F.count_if("opens").alias("openings"),
+        F.min(joined_fields).alias("narrowest"),
+        F.max(joined_fields).alias("widest"),
     )
-    return lines.join(sized(splits), _SPLIT).selectExpr(
-        *_SPLIT, "text", "opens", "serial + shift AS line_no", "serial + shift = header_line AS is_header"
+    lines_before = F.sum("split_lines").over(same_file.orderBy("split")) - F.col("split_lines")
+    first_record = F.col("first_filled") + F.col("shift")
+    splits, found = sized_and_measured(
+        splits.withColumn("shift", lines_before + 1 - F.col("first_serial"))
+        .withColumn("header_line", F.min(first_record).over(same_file))
+        .withColumn("width", F.min_by("first_width", first_record).over(same_file)),
+        openings=F.sum("openings"),
+        open_headers=F.count_if(F.col("width") < 0),
+        misfits=F.count_if(F.expr("narrowest <> width OR widest <> width")),
     )
+    numbering = ("serial + shift AS line_no", "serial + shift = header_line AS is_header", "width")
+    return pieces.join(splits, SPLIT).selectExpr(*pieces.columns, *numbering), found
 
 
-def _spans(lines: DataFrame) -> DataFrame:
-    """The ``first`` and ``last`` line of every record that has more than one."""
-    text = F.col("text")
-    marks = (
-        lines.where(text.contains('"'))
-        .withColumns({"continues": text.rlike(csv.INNER_LINE), "closes": text.rlike(csv.CLOSING_LINE)})
-        .where("opens OR NOT continues")
-        .select(*_SPLIT, "line_no", "opens", "continues", "closes")
-        .groupBy(*_SPLIT)
-    )
-    exits = marks.applyInArrow(_exit_states, "file STRING, split BIGINT, if_outside BIGINT, if_inside BIGINT")
-    entries = exits.groupBy("file").applyInArrow(_entry_states, "file STRING, split BIGINT, state BIGINT")
-    return marks.cogroup(entries.groupBy(*_SPLIT)).applyInArrow(_true_spans, "file STRING, first BIGINT, last BIGINT")
+def _header_spans(pieces: DataFrame) -> DataFrame:
+    """A header may have any width, so its commas are not counted."""
+    marks = pieces.where("width < 0 AND (is_header OR NOT continues)").withColumn("opens", F.col("is_header"))
+    return find_spans(marks.withColumns(dict.fromkeys(("opening_commas", "later_commas", "wanted_commas"), F.lit(0))))
+
+
+def _record_spans(pieces: DataFrame) -> DataFrame:
+    commas = {
+        "opening_commas": F.when(F.col("opens"), csv.separator_count(F.col("text"))).otherwise(0),
+        "later_commas": csv.separator_count(F.concat(F.lit('"'), "text")),
+        "wanted_commas": F.col("width") - 1,
+    }
+    marks = pieces.where(F.col("text").contains('"')).withColumns(commas)
+    return find_spans(marks.where("opens OR NOT continues OR later_commas > 0"))
 
 
-def _stitched(lines: DataFrame, spans: DataFrame) -> DataFrame:
-    """``lines`` with the lines of each span joined into the first of them."""
+def _stitched(pieces: DataFrame, spans: DataFrame) -> DataFrame:
+    """``pieces`` with the lines of each span joined into the first of them."""
     members = spans.select("file", "first", F.explode(F.sequence("first", "last")).alias("line_no"))
-    labelled = lines.join(sized(members), ["file", "line_no"], "left")
+    labelled = pieces.join(sized(members), ["file", "line_no"], "left")
     joined = (
         labelled.where(F.isnotnull("first"))
         .groupBy("file", "first")
-        .agg(F.bool_or("is_header"), F.array_join(ordered_list("text", "line_no"), "\n"))
+        .agg(
+            F.min(F.struct(*_NUMBERING, "split", "serial")).alias("place"),
+            F.array_join(ordered_list(_raw(), "line_no"), "\n").cast("binary").alias("raw"),
+            F.count("*").alias("lines"),
+        )
+        .select("file", "place.*", "raw", "lines", *(F.lit(False).alias(role) for role in _ROLES))
     )
-    return labelled.where(F.isnull("first")).select("file", "line_no", "is_header", "text").union(joined)
-
-
-def _tuples(table: pa.Table, *names: str) -> Iterable[tuple]:
-    return zip(*(table[name].to_numpy().tolist() for name in names), strict=True)
-
-
-def _follow(marks: pa.Table, state: int) -> tuple[list[tuple[int, int]], int]:
-    """The records that end among a split's marked lines if it is entered in ``state``, and the state after."""
-    spans = []
-    in_order = _tuples(marks.sort_by("line_no"), "line_no", "opens", "continues", "closes")
-    for line_no, opens, continues, closes in in_order:
-        if state != _OUTSIDE and closes:
-            spans.append((state, line_no))
-            state = _OUTSIDE
-        elif state == _OUTSIDE or not continues:
-            state = line_no if opens else _OUTSIDE
-    return spans, state
-
-
-def _exit_states(marks: pa.Table) -> pa.Table:
-    (_, if_outside), (_, if_inside) = _follow(marks, _OUTSIDE), _follow(marks, _CARRIED)
-    split = marks.select(_SPLIT).slice(0, 1)
-    return split.append_column("if_outside", [[if_outside]]).append_column("if_inside", [[if_inside]])
-
-
-def _entry_states(exits: pa.Table) -> pa.Table:
-    exits, states = exits.sort_by("split"), [_OUTSIDE]
-    for if_outside, if_inside in _tuples(exits, "if_outside", "if_inside"):
-        after = if_outside if states[-1] == _OUTSIDE else if_inside
-        states.append(states[-1] if after == _CARRIED else after)
-    return exits.select(_SPLIT).append_column("state", [states[:-1]])
+    return labelled.where(F.isnull("first")).drop("first").unionByName(materialize(_parsed(joined), "csv-borders"))
 
 
-def _true_spans(marks: pa.Table, entry: pa.Table) -> pa.Table:
-    spans, _ = _follow(marks, entry["state"][0].as_py())
-    firsts, lasts = (pa.array([span[end] for span in spans], pa.int64()) for end in (0, 1))
-    return pa.table({"file": pa.repeat(entry["file"][0], len(spans)), "first": firsts, "last": lasts})
+def _taken_apart(pieces: DataFrame, is_misfit: Column) -> DataFrame:
+    """``pieces`` with each misfit as single lines again. Latin-1 maps any bytes to text and back unchanged."""
+    lines = F.split(F.decode(_raw().cast("binary"), "ISO-8859-1"), "\n")
+    apart = pieces.where(is_misfit).select("file", "line_no", "is_header", F.posexplode(lines))
+    apart = apart.selectExpr("file", "line_no + pos AS line_no", "is_header", "encode(col, 'ISO-8859-1') AS raw")
+    return pieces.where(~is_misfit).unionByName(_parsed(apart), allowMissingColumns=True)

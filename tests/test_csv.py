@@ -11,7 +11,7 @@ from tabsync.jobs.screening import scan_folder, split_deliveries
 from tabsync.operators.records import infer_types
 from tabsync.plans.statements import statement
 from tabsync.sinks.tables import SnapshotTable
-from tabsync.sources.csv_files import CsvSource
+from tabsync.sources.csv_files import CsvFolder, CsvSource
 from tabsync.sources.csv_lines import read_records
 from tabsync.sources.dataset import read_table
 from tests.comparing import assert_matches_sql, assert_rows
@@ -64,7 +64,61 @@ def test_records_survive_any_split_of_their_file(spark, tmp_path, tiny_splits):
         first_lines = [1 + sum(earlier.count("\n") + 1 for earlier in records[:n]) for n in range(len(records))]
         expected += [(name, line, line == 1, record) for line, record in zip(first_lines, records, strict=True)]
     found = read_records(spark, str(tmp_path)).withColumn("file", F.substring_index("file", "/", -1))
-    assert_rows(found, expected)
+    assert_rows(found.drop("fields"), expected)
+
+
+def records_by_hand(lines):
+    """Several lines are a record only if they are a well-formed one of the header's width."""
+    start, width = 0, None
+    while start < len(lines):
+        spans = ((end, split_fields("\n".join(lines[start:end]))) for end in range(start + 2, len(lines) + 1))
+        end = next((end for end, fields in spans if fields and width in (None, len(fields))), start + 1)
+        if text := "\n".join(lines[start:end]):
+            yield start + 1, text, split_fields(text)
+            width = width or len(split_fields(text))
+        start = end
+
+
+@pytest.mark.parametrize("is_split", [False, True])
+def test_stray_quotes_are_settled_as_by_reading_line_by_line(spark, tmp_path, request, is_split):
+    if is_split:
+        request.getfixturevalue("tiny_splits")
+    draw, expected = random.Random(2), []
+    cells, weights = ["x", "", '"', '"open', 'shut"', '"a,b"', '","', '""'], [9, 2, 2, 3, 3, 1, 1, 1]
+    for number, header in enumerate([["a,b,c"], ["a,b"], ["", '"a', 'a",b,c'], ["a"]]):
+        lines = header + [",".join(draw.choices(cells, weights, k=draw.randint(1, 3))) for _ in range(150)]
+        (tmp_path / f"{number}.csv").write_text("\n".join(lines))
+        expected += records_by_hand(lines)
+    assert_rows(read_records(spark, str(tmp_path)).select("line_no", "record_text", "fields"), expected)
+
+
+@pytest.mark.parametrize("split_bytes", ["9", "25", "128m"])
+def test_two_stray_quotes_swallow_nothing_between_them(spark, tmp_path, split_bytes):
+    (tmp_path / "feed.csv").write_text('a,b,c\n1,x,"open\n2,good,row\n3,good,row\n4,12",pipe\n5,ok,ok\n')
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    try:
+        found = CsvFolder(spark, str(tmp_path)).read(["a", "b"]).select("cells")
+        assert_rows(found, [(None,), (["2", "good"],), (["3", "good"],), (["4", '12"'],), (["5", "ok"],)])
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_text_that_is_not_utf8_is_malformed_and_a_name_is_no_pattern(spark, tmp_path):
+    content = 'id,name\n1,Müller\n2,"x\n9,Müller\ny"\n'.encode("latin-1") + "3,Müller\ufffd\n".encode()
+    (tmp_path / "sales[2025].csv").write_bytes(content)
+    for path in ("sales[2025].csv", "sales*.csv"):
+        found = CsvFolder(spark, str(tmp_path / path)).read(["name"]).select("line_no", "cells")
+        assert_rows(found, [(2, None), (3, None), (6, ["Müller\ufffd"])])
+
+
+def test_a_data_file_that_spark_would_skip_fails_its_folder(spark, tmp_path):
+    (tmp_path / "_temporary").mkdir()
+    for name in ("a.csv", "_SUCCESS", "_temporary/_c.csv"):
+        (tmp_path / name).write_text("id\n1\n")
+    assert CsvSource(spark, str(tmp_path)).size() == (1, 0)
+    (tmp_path / "_b.csv").write_text("id\n2\n")
+    with pytest.raises(LoadError, match="hidden_file: rename _b.csv"):
+        CsvSource(spark, str(tmp_path))
 
 
 def test_an_unclosed_quote_spoils_no_other_record(spark, tmp_path, tiny_splits):
@@ -90,6 +144,7 @@ def test_a_folder_is_read_by_each_files_own_header(spark, tmp_path):
     [
         (None, None, ErrorKind.NO_PATH),
         ("absent.csv", None, ErrorKind.MISSING_FILE),
+        ("_export.csv", "id\n1\n", ErrorKind.HIDDEN_FILE),
         ("empty.csv", "", ErrorKind.BAD_HEADER),
         ("nameless.csv", "a,,b\n1,2,3\n", ErrorKind.BAD_HEADER),
     ],
