@@ -15,11 +15,12 @@ from tabsync.jobs.loader import Loader
 from tabsync.jobs.schema_index import SchemaIndex
 from tabsync.models import served
 from tabsync.operators import runs
-from tabsync.operators.configs import new_configs
+from tabsync.operators.configs import TARGET_SYSTEM, new_configs
 from tabsync.operators.schema_log import current_schema
 from tabsync.runtime import local_frame
-from tabsync.schemas import CSV, LOAD_CONFIGS, MYSQL, PARQUET
+from tabsync.schemas import CSV, CURSOR_CONFIGS, MYSQL, PARQUET
 from tabsync.session import build_session
+from tabsync.sinks.database_logs import DatabaseJournal, DatabaseLog
 from tabsync.sinks.database_targets import DatabaseTargets
 from tabsync.sinks.journal import Journal
 from tabsync.sinks.targets import ParquetTargets
@@ -38,14 +39,33 @@ def _schema_index(spark: SparkSession, home: str) -> SchemaIndex:
     return SchemaIndex(spark, f"{home}/schema_index", served.embedder(spark, f"{home}/embedding_replies"))
 
 
+def _journal(spark: SparkSession, given: argparse.Namespace) -> Journal:
+    if given.control_schema:
+        return DatabaseJournal(_database(spark, given.target_url, "TARGET"), given.control_schema, given.home)
+    return Journal(spark, given.home)
+
+
+def _database_control_table(spark: SparkSession, given: argparse.Namespace) -> DatabaseLog:
+    database = _database(spark, given.target_url, "TARGET")
+    return DatabaseLog(database, given.control_schema, given.control_table, CURSOR_CONFIGS)
+
+
+def _control_table(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
+    if given.control_schema:
+        return _database_control_table(spark, given).read()
+    return spark.read.option("mergeSchema", "true").parquet(given.control_table)
+
+
 def _register(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Append a table of requested loads to a control table, which is created if need be, and list it."""
-    if Folder(spark, given.control_table).exists():
-        registered = spark.read.parquet(given.control_table)
+    exists = given.control_schema or Folder(spark, given.control_table).exists()
+    registered = _control_table(spark, given) if exists else local_frame(spark, [], CURSOR_CONFIGS)
+    added = new_configs(registered, spark.read.parquet(given.requests))
+    if given.control_schema:
+        _database_control_table(spark, given).append(added)
     else:
-        registered = local_frame(spark, [], LOAD_CONFIGS)
-    new_configs(registered, spark.read.parquet(given.requests)).write.mode("append").parquet(given.control_table)
-    return spark.read.parquet(given.control_table)
+        added.write.mode("append").parquet(given.control_table)
+    return _control_table(spark, given)
 
 
 def _load(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
@@ -53,27 +73,25 @@ def _load(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     readers = {CSV: CsvFileReader(spark), PARQUET: ParquetReader(spark)}
     if given.source_url:
         readers[MYSQL] = DatabaseReader(_database(spark, given.source_url, "SOURCE"))
-    if given.target_url:
-        targets = DatabaseTargets(_database(spark, given.target_url, "TARGET"))
-    else:
-        targets = ParquetTargets(spark, f"{given.home}/targets")
-    loader = Loader(readers, targets, Journal(spark, given.home), given.accept_drift)
-    return loader.run_active(spark.read.parquet(given.control_table), given.cycle)
+    stores = {TARGET_SYSTEM: DatabaseTargets(_database(spark, given.target_url, "TARGET"))} if given.target_url else {}
+    in_parquet = ParquetTargets(spark, f"{given.home}/targets")
+    loader = Loader(readers, in_parquet, _journal(spark, given), given.accept_drift, targets_by_system=stores)
+    return loader.run_active(_control_table(spark, given), given.cycle)
 
 
 def _totals(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Count the configured loads, and the runs that succeeded and failed."""
-    return runs.dashboard_totals(spark.read.parquet(given.control_table), Journal(spark, given.home).run_log.read())
+    return runs.dashboard_totals(_control_table(spark, given), _journal(spark, given).run_log.read())
 
 
 def _recent(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """List the latest runs."""
-    return runs.recent_runs(Journal(spark, given.home).run_log.read())
+    return runs.recent_runs(_journal(spark, given).run_log.read())
 
 
 def _index(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Build or refresh the search index over the recorded schemas."""
-    index, columns = _schema_index(spark, given.home), current_schema(Journal(spark, given.home).schema_log.read())
+    index, columns = _schema_index(spark, given.home), current_schema(_journal(spark, given).schema_log.read())
     if index.store.exists():
         return index.refresh(columns)
     index.build(columns)
@@ -115,9 +133,10 @@ def _parser() -> argparse.ArgumentParser:
         for name in names:
             command.add_argument(name)
         command.add_argument("--output", help="write the whole result to this new Parquet folder")
+        command.add_argument("--target-url", help="JDBC URL for POSTGRES targets; without it all targets are Parquet")
+        command.add_argument("--control-schema", help="the schema there that holds the control table and the logs")
     load = commands.choices["load"]
     load.add_argument("--source-url", help="JDBC URL of the server that holds the MYSQL sources")
-    load.add_argument("--target-url", help="JDBC URL of the target database; by default targets are Parquet")
     load.add_argument("--cycle", help="a name for this cycle; give it again to resume after a stop")
     load.add_argument("--accept-drift", action="store_true", help="record changed schemas and widen the targets")
     return parser
@@ -125,7 +144,10 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, and show the start of its result or write all of it."""
-    given = _parser().parse_args(arguments)
+    parser = _parser()
+    given = parser.parse_args(arguments)
+    if given.control_schema and not given.target_url:
+        parser.error("--control-schema needs --target-url")
     result = given.job(SparkSession.getActiveSession() or build_session(), given)
     if given.output:
         result.write.parquet(given.output)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tabsync.functions.columns import quoted
 from tabsync.runtime import local_frame
-from tabsync.sinks.targets import ParquetTargets
+from tabsync.sinks.targets import ParquetTargets, own_columns
 
 _TARGET_ROWS = "target_name STRING, key_values ARRAY<STRING>, cells ARRAY<STRING>"
 _TARGET_COLUMNS = "target_name STRING, column_name STRING, ordinal_position INT, data_type STRING, key_position INT"
@@ -24,12 +24,12 @@ def target_columns(targets: ParquetTargets) -> DataFrame:
         described += [
             {
                 "target_name": name,
-                "column_name": field.name,
+                "column_name": column,
                 "ordinal_position": position,
-                "data_type": field.dataType.simpleString(),
-                "key_position": key_positions.get(field.name),
+                "data_type": stored.schema[column].dataType.simpleString(),
+                "key_position": key_positions.get(column),
             }
-            for position, field in enumerate(stored.schema, start=1)
+            for position, column in enumerate(own_columns(stored), start=1)
         ]
     return local_frame(targets.spark, described, _TARGET_COLUMNS)
 

@@ -9,23 +9,24 @@ from __future__ import annotations
 
 import uuid
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import product
+from itertools import count
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabsync.config import LoadConfig, fetch_active, is_given
-from tabsync.errors import attempt
+from tabsync.errors import LoadError, attempt
 from tabsync.jobs.gate import SchemaGate
 from tabsync.operators.records import screen_parsed
-from tabsync.runtime import collect_metadata, in_parallel, local_frame
+from tabsync.runtime import collect_metadata, in_parallel, local_frame, sized
 from tabsync.schemas import CSV
 from tabsync.sinks.journal import Counts, Journal, Run
 from tabsync.sinks.targets import Layout, ParquetTargets
-from tabsync.sources.deliveries import Delivery, DeliverySet, files_of
+from tabsync.sources.deliveries import Delivery, DeliverySet, files_of, within_ids
 
 RELOAD_SCHEMA = "reloaded"
 
@@ -75,25 +76,30 @@ class Replay:
         gate, first_id, _ = in_parallel(
             spark,
             [
-                partial(SchemaGate, self.journal.schema_log, [config.source for config in configs]),
+                partial(SchemaGate, self.journal, configs),
                 self.journal.next_run_id,
                 lambda: archive.types,
             ],
         )
-        plan, refusals = _Plan(gate, accept_drift), {}
-        for file, config in product(archive.deliveries, configs):
-            if config.file_path == file.file_path:
-                run = Run(first_id + len(refusals), config, cycle, file.file_id)
-                refusals[run] = attempt(partial(plan.add, run, file))
-
-        screened = plan.screened(archive.parsed, list(plan.layouts))
+        readers, run_ids = defaultdict(list), count(first_id)
+        for config in configs:
+            readers[config.file_path].append(config)
+        files = {
+            Run(next(run_ids), config, cycle, file.file_id, sink=self.targets.system): file
+            for file in archive.deliveries
+            for config in readers[file.file_path]
+        }
+        plan = _Plan(accept_drift)
+        refusals = plan.admit(files, gate)
+
+        loads = sized(local_frame(spark, plan.loads(), _LOADS))
+        screened = screen_parsed(archive.parsed.join(loads, "file_id"))
         counts, *_ = in_parallel(
             spark,
             [
                 partial(_count_by_run, screened),
                 partial(self.journal.rejects.append, _rejects(screened)),
-                *(partial(self._store, plan, archive.parsed, name) for name in plan.layouts),
-                gate.save,
+                *(partial(self._store, plan, archive.parsed, loads, name) for name in plan.layouts),
             ],
         )
         self.journal.run_log.append_rows(
@@ -101,53 +107,56 @@ class Replay:
         )
         return self.journal.cycle(cycle)
 
-    def _store(self, plan: _Plan, parsed: DataFrame, name: str) -> None:
-        layout = plan.layouts[name]
-        self.targets.put(name, layout.keys, _fold(plan.screened(parsed, [name]), layout))
+    def _store(self, plan: _Plan, parsed: DataFrame, loads: DataFrame, name: str) -> None:
+        layout, records = plan.layouts[name], within_ids(parsed, plan.files_for(name))
+        bound = records.join(loads.where(F.col("target_name") == name), "file_id")
+        self.targets.put(name, layout.keys, _fold(screen_parsed(bound), layout))
 
 
 class _Plan:
     """The runs that will succeed, and the layout in which they leave each target."""
 
-    def __init__(self, gate: SchemaGate, accept_drift: bool) -> None:
+    def __init__(self, accept_drift: bool) -> None:
         self.layouts: dict[str, Layout] = {}
-        self._gate = gate
         self._accept_drift = accept_drift
         self._loads: dict[str, list[tuple[Run, Delivery]]] = defaultdict(list)
 
-    def add(self, run: Run, file: Delivery) -> None:
-        """Take the next run on; a :class:`LoadError` if it would fail."""
+    def admit(self, files: Mapping[Run, Delivery], gate: SchemaGate) -> dict[Run, LoadError | None]:
+        """Take the runs on in order, and return each with the reason for which it fails, if any."""
+        unread = {run: error for run, file in files.items() if (error := attempt(partial(self._open, run, file)))}
+        schemas = {run: file.schema() for run, file in files.items() if run not in unread}
+        judged = zip(gate.judge(schemas, self._accept_drift), map(files.get, schemas), strict=True)
+        return unread | {run: drifted or attempt(partial(self._add, run, file)) for (run, drifted), file in judged}
+
+    def files_for(self, name: str) -> list[Delivery]:
+        """The files that are bound for a target."""
+        return [file for _, file in self._loads[name]]
+
+    def loads(self) -> Iterator[dict[str, Any]]:
+        """Each admitted run, with the place in its file of each column of its target."""
+        for name, layout in self.layouts.items():
+            for run, file in self._loads[name]:
+                indexes = {column: index for index, column in enumerate(file.columns)}
+                yield {
+                    "run_id": run.run_id,
+                    "config_id": run.config.config_id,
+                    "file_id": file.file_id,
+                    "target_name": name,
+                    "key_indexes": [indexes[key] for key in layout.keys],
+                    "cell_indexes": [indexes.get(column) for column in layout.columns],
+                }
+
+    def _open(self, run: Run, file: Delivery) -> None:
         file.require_header()
-        config, name = run.config, run.config.target_name
         if self._accept_drift:
             # A file that lacks the key is not loaded, so its schema must not become the baseline either.
-            wanted = Layout.wanted_by(config, file.columns)
-            self._gate.accept(config.source, file.schema())
-        else:
-            self._gate.check(config.source, file.schema())
-            wanted = Layout.wanted_by(config, file.columns)
+            Layout.wanted_by(run.config, file.columns)
+
+    def _add(self, run: Run, file: Delivery) -> None:
+        name, wanted = run.config.target_name, Layout.wanted_by(run.config, file.columns)
         self.layouts[name] = wanted.fitted_into(self.layouts.get(name), widen=self._accept_drift)
         self._loads[name].append((run, file))
 
-    def screened(self, parsed: DataFrame, names: Sequence[str]) -> DataFrame:
-        """The records bound for the named targets, once per run, with the place of each target column."""
-        loads = []
-        for name in names:
-            for run, file in self._loads[name]:
-                indexes = {column: index for index, column in enumerate(file.columns)}
-                loads.append(
-                    {
-                        "run_id": run.run_id,
-                        "config_id": run.config.config_id,
-                        "file_id": file.file_id,
-                        "target_name": name,
-                        "key_indexes": [indexes[key] for key in self.layouts[name].keys],
-                        "cell_indexes": [indexes.get(column) for column in self.layouts[name].columns],
-                    }
-                )
-        wanted = parsed.where(F.col("file_id").isin([load["file_id"] for load in loads]))
-        return screen_parsed(wanted.join(F.broadcast(local_frame(parsed.sparkSession, loads, _LOADS)), "file_id"))
-
 
 def _file_configs(control_table: DataFrame) -> list[LoadConfig]:
     return [config for config in fetch_active(control_table) if config.source_system == CSV]
@@ -156,7 +165,7 @@ def _file_configs(control_table: DataFrame) -> list[LoadConfig]:
 def _rejects(screened: DataFrame) -> DataFrame:
     position = "to_json(struct(record_no)) AS source_position"
     rejected = screened.where(F.isnotnull("reject_reason"))
-    return rejected.selectExpr("run_id", "config_id", "file_id", position, "reject_reason", "record_text")
+    return rejected.selectExpr("run_id", "config_id", "file_id", position, "reject_reason", "record_text", "cells")
 
 
 def _count_by_run(screened: DataFrame) -> dict[int, Counts]:

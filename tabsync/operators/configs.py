@@ -39,7 +39,10 @@ def active_file_configs(configs: DataFrame) -> DataFrame:
 
 
 def new_configs(configs: DataFrame, requests: DataFrame) -> DataFrame:
-    """One active config per request, numbered on from the highest id in order of submission."""
+    """One active config per request, numbered on from the highest id in order of submission.
+
+    It has the columns of ``configs``, and a ``cursor_column`` also if only the requests have one.
+    """
     last_id = configs.agg(F.coalesce(F.max("config_id"), F.lit(0))).scalar()
     numbered = OrderedGroups(requests, [], ["request_id"]).running(earlier=(F.sum, F.lit(1)))
     fields = {name: F.coalesce(name, F.lit(default)) for name, default in REQUEST_DEFAULTS.items()}
@@ -49,7 +52,7 @@ def new_configs(configs: DataFrame, requests: DataFrame) -> DataFrame:
         "is_active": F.lit(True),
     }
     registered = configs.limit(0).unionByName(numbered.withColumns(fields), allowMissingColumns=True)
-    return registered.select(*configs.columns)
+    return registered.select(*(name for name in registered.columns if name in (*configs.columns, "cursor_column")))
 
 
 def config_conflicts(configs: DataFrame) -> DataFrame:

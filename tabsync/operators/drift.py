@@ -1,4 +1,4 @@
-"""Comparing scans of a database catalog with the recorded schemas, and with each other.
+"""Comparing catalog scans and arriving sources with the recorded schemas, and with each other.
 
 Everything works on one row per column, so a single plan checks any number of tables of any width.
 """
@@ -14,11 +14,13 @@ from tabsync.functions.columns import constant, hash_first, ordered_list
 from tabsync.functions.names import key_columns
 from tabsync.operators.schema_log import current_schema
 from tabsync.runtime import sized
-from tabsync.schemas import ADD, CATALOG_TABLE, MODIFY, MYSQL, REMOVE
+from tabsync.schemas import ADD, CATALOG_TABLE, MODIFY, MYSQL, REMOVE, SOURCE
 
 CAPTURED, PASSED, DRIFTED = "CAPTURED", "PASSED", "DRIFTED"
 CATALOG_SCAN = [*CATALOG_TABLE, "scanned_at"]
 _CATALOG_COLUMN = [*CATALOG_TABLE, "column_name"]
+_ARRIVAL = [*SOURCE, "run_id"]
+_BEFORE_ALL_RUNS = -(2**63)
 _ACTION = ["action_type", "new.ordinal_position", "new.data_type", "old.data_type AS old_data_type"]
 
 # How a drift message introduces the column of each action.
@@ -100,6 +102,48 @@ def compare_catalog(catalog: DataFrame, log: DataFrame) -> DataFrame:
     return compare_columns(found.drop("scanned_at"), expected.drop("scanned_at"), CATALOG_TABLE)
 
 
+def compare_arrivals(arrivals: DataFrame, baselines: DataFrame, accept_drift: bool) -> DataFrame:
+    """:func:`compare_columns` of the ``columns`` that each ``run_id`` brings with the schema then in force.
+
+    That is the source's baseline or else its first arrival; with ``accept_drift`` it is the arrival just before.
+    A column without values matches any type, and leaves the type in force as it was.
+    """
+    found = arrivals.select(*_ARRIVAL, F.inline("columns"))
+    recorded = baselines.withColumns({"run_id": F.lit(_BEFORE_ALL_RUNS), "has_values": F.lit(True)})
+    editions = recorded.select(*found.columns).union(found)
+    if accept_drift:
+        previous = F.lag("run_id", default=_BEFORE_ALL_RUNS).over(Window.partitionBy(*SOURCE).orderBy("run_id"))
+        steps = arrivals.select(*_ARRIVAL, previous.alias("previous"))
+        timeline = Window.partitionBy(*SOURCE, "column_name").orderBy("run_id")
+        sets_type = F.col("has_values") | ~F.lag("run_id").over(timeline).eqNullSafe(F.col("previous"))
+        type_in_force = F.last(F.when(sets_type, F.struct("data_type")), ignorenulls=True).over(timeline)["data_type"]
+        accepted = editions.join(steps, _ARRIVAL, "left").withColumn("data_type", type_in_force).drop("previous")
+        expected = accepted.withColumnRenamed("run_id", "previous").join(steps, [*SOURCE, "previous"])
+    else:
+        firsts = editions.withColumn("previous", F.min("run_id").over(Window.partitionBy(*SOURCE)))
+        in_force = firsts.where("run_id = previous").drop("run_id")
+        expected = in_force.join(arrivals.select(*_ARRIVAL), SOURCE).where("run_id > previous")
+    is_untyped = (F.col("action_type") == MODIFY) & ~F.col("new.has_values")
+    comparison = compare_columns(found, expected, _ARRIVAL)
+    return comparison.withColumn("action_type", F.when(is_untyped, None).otherwise(F.col("action_type")))
+
+
+def arrival_outcomes(comparison: DataFrame, accept_drift: bool) -> DataFrame:
+    """For each ``run_id``: how many columns it gets ``recorded``, or else the ``message`` of its drift, if any."""
+    is_recorded = F.lit(accept_drift) | (F.count("old") == 0)
+    return comparison.groupBy("run_id").agg(
+        F.when(is_recorded, F.count("action_type")).otherwise(0).alias("recorded"),
+        F.when(~is_recorded, _message()).alias("message"),
+    )
+
+
+def recorded_actions(comparison: DataFrame, accept_drift: bool) -> DataFrame:
+    """The actions that :func:`arrival_outcomes` counts as recorded."""
+    is_recorded = F.lit(accept_drift) | (F.count("old").over(Window.partitionBy(*_ARRIVAL)) == 0)
+    chosen = comparison.withColumn("is_recorded", is_recorded).where("is_recorded AND action_type IS NOT NULL")
+    return chosen.selectExpr(*_ARRIVAL, "column_name", *_ACTION)
+
+
 def _action_counts() -> list[Column]:
     names = {ADD: "added", MODIFY: "modified", REMOVE: "removed"}
     return [F.count_if(F.col("action_type") == action).alias(name) for action, name in names.items()]
@@ -112,6 +156,12 @@ def _action_order() -> Column:
     return F.struct(removed, position.isNull(), position, "column_name")
 
 
+def _message() -> Column:
+    labels = constant(ACTION_LABELS, "MAP<STRING, STRING>")
+    line = F.concat(labels[F.col("action_type")], "column_name")
+    return F.array_join(ordered_list(line, _action_order()), "\n")
+
+
 def verdicts(comparison: DataFrame) -> DataFrame:
     """Each table's verdict: CAPTURED without a baseline, PASSED if it equals it, else DRIFTED."""
     verdict = F.when(F.count("old") == 0, CAPTURED).when(F.count("action_type") == 0, PASSED).otherwise(DRIFTED)
@@ -160,9 +210,7 @@ def _drifted_tables(comparison: DataFrame, *aggregates: Column) -> DataFrame:
 
 def drift_report(comparison: DataFrame) -> DataFrame:
     """A message for each drifted table, with one line per action."""
-    labels = constant(ACTION_LABELS, "MAP<STRING, STRING>")
-    line = F.concat(labels[F.col("action_type")], "column_name")
-    return _drifted_tables(comparison, F.array_join(ordered_list(line, _action_order()), "\n").alias("message"))
+    return _drifted_tables(comparison, _message().alias("message"))
 
 
 def blocked_configs(configs: DataFrame, comparison: DataFrame) -> DataFrame:

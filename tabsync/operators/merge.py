@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tabsync.errors import ErrorKind, LoadError
-from tabsync.functions.columns import any_of, column, quoted, total
+from tabsync.functions.columns import any_of, column, quoted, total, unused_name
 from tabsync.functions.text import as_text, has_nul
 from tabsync.runtime import checkpoint, checkpoint_and_weigh
 
@@ -70,12 +70,11 @@ def last_write_wins(
     """
     columns = rows.columns if columns is None else columns
     values = F.struct(*(quoted(name) for name in columns if name not in keys))
-    winners = rows.groupBy(*map(quoted, keys)).agg(
-        F.max_by(values, order).alias("_sync_last"), (F.count("*") - 1).alias("_sync_superseded")
-    )
-    output = [quoted(name) if name in keys else f"_sync_last.{quoted(name)}" for name in columns]
+    last, lost = unused_name("_last", keys), unused_name("_lost", keys)
+    winners = rows.groupBy(*map(quoted, keys)).agg(F.max_by(values, order).alias(last), (F.count("*") - 1).alias(lost))
+    output = [quoted(name) if name in keys else f"{last}.{quoted(name)}" for name in columns]
     if superseded_as is not None:
-        output.append(f"_sync_superseded AS {quoted(superseded_as)}")
+        output.append(f"{lost} AS {quoted(superseded_as)}")
     return winners.selectExpr(*output)
 
 
@@ -84,6 +83,10 @@ def final_state(rows: DataFrame, keys: Sequence[str], order: Column | str) -> Da
     return to_text(last_write_wins(accepted_rows(rows, keys), keys, order))
 
 
+def _sides(keys: Sequence[str]) -> tuple[str, str]:
+    return unused_name("_old", keys), unused_name("_new", keys)
+
+
 def _side_by_side(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key with the other columns of each side in a struct, which is null where the key is absent."""
 
@@ -93,7 +96,8 @@ def _side_by_side(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> D
 
     require_columns(batch.columns, keys, "source")
     require_columns(target.columns, batch.columns, "target")
-    return packed(target, "_sync_old").join(packed(batch, "_sync_new"), list(keys), "full_outer")
+    old, new = _sides(keys)
+    return packed(target, old).join(packed(batch, new), list(keys), "full_outer")
 
 
 def upsert(
@@ -107,19 +111,21 @@ def upsert(
 
     A known key has every batch column overwritten, even with null, and keeps its other columns. A new key has
     null in those. Nothing is deleted. ``action_as`` names an extra column that tells which case applied.
-    With ``newer_by``, a batch row is ignored if the target's row has a greater value in that column.
+    With ``newer_by``, a batch row is ignored if the target's row has a greater value in that column, in which
+    null is the least.
     """
-    kept = "_sync_new IS NULL"
+    old, new = _sides(keys)
+    kept = f"{new} IS NULL"
     if newer_by is not None:
-        kept += f" OR _sync_old.{quoted(newer_by)} > _sync_new.{quoted(newer_by)}"
+        kept += f" OR array({old}.{quoted(newer_by)}) > array({new}.{quoted(newer_by)})"
 
     def merged(name: str) -> str:
-        old, new = f"_sync_old.{quoted(name)}", f"_sync_new.{quoted(name)}"
-        return f"if({kept}, {old}, {new}) AS {quoted(name)}" if name in batch.columns else old
+        before, after = f"{old}.{quoted(name)}", f"{new}.{quoted(name)}"
+        return f"if({kept}, {before}, {after}) AS {quoted(name)}" if name in batch.columns else before
 
     output = [quoted(name) if name in keys else merged(name) for name in target.columns]
     if action_as is not None:
-        action = f"if({kept}, '{KEPT}', if(_sync_old IS NULL, '{INSERTED}', '{UPDATED}'))"
+        action = f"if({kept}, '{KEPT}', if({old} IS NULL, '{INSERTED}', '{UPDATED}'))"
         output.append(f"{action} AS {quoted(action_as)}")
     return _side_by_side(target, batch, keys).selectExpr(*output)
 
@@ -199,7 +205,7 @@ def reconcile(target: DataFrame, state: DataFrame, keys: Sequence[str], ignore:
     ``verdict`` is ``source_only``, ``target_only``, ``equal`` or ``different``; in the last case
     ``differing_columns`` names the source columns that differ, in alphabetical order.
     """
-    old, new = F.col("_sync_old"), F.col("_sync_new")
+    old, new = map(F.col, _sides(keys))
     compared = sorted(set(state.columns) - set(keys) - set(ignore))
     flags = F.array(*(F.when(~old[name].eqNullSafe(new[name]), name) for name in compared))
     differing = F.when(old.isNull() | new.isNull(), F.array()).otherwise(F.array_compact(flags))

@@ -117,8 +117,9 @@ def column_type_conflicts(log: DataFrame) -> DataFrame:
     )
 
 
-def new_versions(log: DataFrame, actions: DataFrame, recorded_at: datetime) -> DataFrame:
-    """Log entries that record ``actions`` as the next version of each of their sources."""
+def new_versions(log: DataFrame, actions: DataFrame, recorded_at: datetime, edition: str | None = None) -> DataFrame:
+    """Log entries that record ``actions`` as the next version of each of their sources, or as one per ``edition``."""
+    step = F.lit(1) if edition is None else F.dense_rank().over(Window.partitionBy(*SOURCE).orderBy(edition))
     numbered = lookup(actions, latest_versions(log, "last_version"), SOURCE, ["column_name"], "left")
     return numbered.select(
         *SOURCE_COLUMN,
@@ -127,6 +128,6 @@ def new_versions(log: DataFrame, actions: DataFrame, recorded_at: datetime) -> D
         "action_type",
         F.lit(None).cast("string").alias("old_column_name"),
         F.lit(None).cast("string").alias("new_column_name"),
-        (F.coalesce("last_version", F.lit(0)) + 1).alias("schema_version"),
+        (F.coalesce("last_version", F.lit(0)) + step).alias("schema_version"),
         moment(recorded_at).alias("recorded_at"),
     )

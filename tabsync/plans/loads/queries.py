@@ -12,8 +12,8 @@ from tabsync.jobs import inventory, preflight
 from tabsync.jobs.batch_writer import BatchWriter
 from tabsync.jobs.loader import Loader
 from tabsync.jobs.replay import Replay
-from tabsync.operators import merge
-from tabsync.plans.members import MEMBER_KEYS, MEMBER_LOAD, MEMBER_ORDER, MEMBER_TARGET, targets_with_members
+from tabsync.operators.runs import succeeded
+from tabsync.plans.members import MEMBER_LOAD, MEMBER_ORDER, MEMBER_TARGET, targets_with_members
 from tabsync.runtime import scratch_folder
 from tabsync.schemas import CSV, MYSQL
 from tabsync.sinks.journal import Journal
@@ -27,6 +27,7 @@ from tabsync.sources.tables import ExportReader
 EXPORTED_TABLES = {("crm", "member_updates"): MEMBER_ORDER, ("crm", "stock_counts"): "count_id"}
 
 _OUTCOME = ["status", "error_kind", "insert_count", "update_count", "reject_count"]
+_WHOLE_SECONDS = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def dataset_readers(spark: SparkSession, data_dir: str) -> dict[str, SourceReader]:
@@ -39,10 +40,10 @@ def dataset_readers(spark: SparkSession, data_dir: str) -> dict[str, SourceReade
     }
 
 
-def dataset_loader(spark: SparkSession, data_dir: str) -> Loader:
-    """A loader that starts from the dataset's existing target and recorded schemas."""
+def dataset_loader(spark: SparkSession, data_dir: str, past_runs: DataFrame | None = None) -> Loader:
+    """A loader that starts from the dataset's existing target and recorded schemas, and any ``past_runs``."""
     targets = targets_with_members(read_table(spark, data_dir, "member_target"))
-    journal = Journal(spark, scratch_folder(spark, "journal"), read_table(spark, data_dir, "schema_log"))
+    journal = Journal(spark, scratch_folder(spark, "journal"), read_table(spark, data_dir, "schema_log"), past_runs)
     return Loader(dataset_readers(spark, data_dir), targets, journal)
 
 
@@ -61,6 +62,24 @@ def run_active_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.select("config_id", "source_table", *_OUTCOME)
 
 
+def incremental_active_loads(spark: SparkSession, data_dir: str, cycles: int = 2) -> DataFrame:
+    """Run successive cycles of the loads that have cursors, and report each run with the mark that it reached."""
+    loader = dataset_loader(spark, data_dir, read_table(spark, data_dir, "run_log"))
+    for cycle in range(1, cycles + 1):
+        loader.run_active(read_table(spark, data_dir, "cursor_configs"), str(cycle))
+    audit = loader.journal.run_log.read().where(F.isnotnull("cycle"))
+    return audit.select(F.col("cycle").cast("int"), "config_id", "source_table", *_OUTCOME, "high_water_mark")
+
+
+def rejected_rows_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run every active load and read back the rows that the successful ones set aside, each with its reason."""
+    loader = dataset_loader(spark, data_dir)
+    audit = loader.run_active(read_table(spark, data_dir, "load_configs"))
+    rejects = loader.journal.rejects.read().join(audit.where(succeeded()), "run_id", "left_semi")
+    position = F.map_values(F.from_json("source_position", "MAP<STRING, BIGINT>"))[0]
+    return rejects.select("config_id", "reject_reason", position.alias("source_position"), "record_text", "cells")
+
+
 def publish_all_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every active load and read back the rows of all targets."""
     loader = dataset_loader(spark, data_dir)
@@ -81,17 +100,16 @@ def create_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the member changes since the audit log's high-water mark, and show what happened to each member."""
+    """Load the member changes since the audit log's high-water mark, and show what happened to each member.
+
+    This feed's past marks are whole seconds; one that is written in any other way is not trusted.
+    """
     config = replace(MEMBER_LOAD, load_type="INCREMENTAL", cursor_column="updated_at")
-    before = read_table(spark, data_dir, "member_target")
-    changes = Batch.of_table(read_table(spark, data_dir, "member_updates"), MEMBER_ORDER)
-    journal = Journal(spark, scratch_folder(spark, "journal"), run_history=read_table(spark, data_dir, "run_log"))
-    writer = BatchWriter(targets_with_members(before), journal)
-
-    loaded = merge.accepted_rows(writer.pending(config, changes).rows, MEMBER_KEYS).select(*MEMBER_KEYS).distinct()
-    writer.load(config, changes)
-    actions = merge.upsert(before.select(*MEMBER_KEYS), loaded, MEMBER_KEYS, action_as="load_action")
-    return writer.targets.read(MEMBER_TARGET).join(actions, list(MEMBER_KEYS))
+    past_runs = read_table(spark, data_dir, "run_log").where(F.col("high_water_mark").rlike(_WHOLE_SECONDS))
+    targets = targets_with_members(read_table(spark, data_dir, "member_target"))
+    writer = BatchWriter(targets, Journal(spark, scratch_folder(spark, "journal"), run_history=past_runs))
+    writer.load(config, Batch.of_table(read_table(spark, data_dir, "member_updates"), MEMBER_ORDER))
+    return targets.read(MEMBER_TARGET, action_as="load_action")
 
 
 def backfill_file_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,8 @@ LOAD_CONFIGS = """
     target_schema STRING, target_table STRING, primary_key STRING, load_type STRING, is_active BOOLEAN
 """
 
+CURSOR_CONFIGS = f"{LOAD_CONFIGS}, cursor_column STRING"
+
 CONFIG_REQUESTS = """
     request_id BIGINT, submitted_at TIMESTAMP_NTZ, source_system STRING, source_database STRING,
     source_schema STRING, source_table STRING, file_path STRING, target_database STRING,
@@ -45,11 +47,11 @@ RUN_LOG = """
     update_count BIGINT, reject_count BIGINT, status STRING, error_message STRING, high_water_mark STRING
 """
 
-AUDIT_LOG = f"{RUN_LOG}, error_kind STRING, cycle STRING, file_id BIGINT"
+AUDIT_LOG = f"{RUN_LOG}, error_kind STRING, cycle STRING, file_id BIGINT, recorded_columns BIGINT, sink STRING"
 
 REJECTS = """
     run_id BIGINT, config_id BIGINT, file_id BIGINT, source_position STRING, reject_reason STRING,
-    record_text STRING
+    record_text STRING, cells ARRAY<STRING>
 """
 
 DOC_VECTORS = "doc_id BIGINT, source_table STRING, doc_text STRING, embedding ARRAY<FLOAT>"

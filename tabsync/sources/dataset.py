@@ -8,6 +8,7 @@ from tabsync import schemas
 
 TABLE_SCHEMAS = {
     "load_configs": schemas.LOAD_CONFIGS,
+    "cursor_configs": schemas.CURSOR_CONFIGS,
     "config_requests": schemas.CONFIG_REQUESTS,
     "csv_files": schemas.CSV_FILES,
     "csv_records": schemas.CSV_RECORDS,

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tabsync.config import LoadConfig
 from tabsync.errors import ErrorKind
-from tabsync.functions.columns import total
+from tabsync.functions.columns import column, total, unused_name
 from tabsync.functions.csv import missing_cell_count
 from tabsync.functions.text import has_nul
 from tabsync.jobs.batch_writer import quarantine
@@ -20,35 +20,34 @@ from tabsync.operators.records import parse_records, with_column_names
 from tabsync.runtime import in_parallel
 from tabsync.sinks.journal import Journal, Run
 from tabsync.sinks.tables import AppendLog
-from tabsync.sinks.targets import Layout, ParquetTargets
+from tabsync.sinks.targets import Layout, TargetStore
 from tabsync.sources.base import Batch
 from tabsync.streaming.batches import for_each_batch
 
 ACCEPTED_RECORDS = "file_id BIGINT, record_no BIGINT, cells ARRAY<STRING>"
 QUARANTINED_RECORDS = "file_id BIGINT, record_no BIGINT, reject_reason STRING, record_text STRING"
 
-_APPLIED = "_sync_applied"
-
 
 def upsert_stream(
-    changes: DataFrame, order_by: str, config: LoadConfig, targets: ParquetTargets, journal: Journal
+    changes: DataFrame, order_by: str, config: LoadConfig, targets: TargetStore, journal: Journal
 ) -> DataStreamWriter:
     """Merge typed ``changes`` into the target of ``config``, with rejects and one audit row per batch.
 
     The row with the highest ``order_by`` wins whenever it arrives. To that end the target remembers, in a
-    column that readers do not see, the order of the change that it holds for each key.
+    column that readers do not see, the order of the change that it holds for each key. A database target is
+    changed in place; a Parquet target is rewritten by each batch.
     """
     columns = merge.lower_case_columns(changes).columns
     layout = Layout.wanted_by(config, columns).fitted_into(targets.layout(config.target_name))
-    run_ids = count(journal.next_run_id())
+    run_ids, applied = count(journal.next_run_id()), unused_name("_applied", layout.columns)
 
     def apply(rows: DataFrame, step: str) -> None:
-        run = Run(next(run_ids), config, cycle=step)
+        run = Run(next(run_ids), config, cycle=step, sink=targets.system)
         batch = Batch.of_table(rows, order_by)
         accepted, counts = quarantine(run, batch, journal)
-        ordered = accepted.withColumn(_APPLIED, batch.order)
-        winners = merge.last_write_wins(ordered, layout.keys, _APPLIED, [*columns, _APPLIED])
-        inserted = targets.upsert(config.target_name, layout, merge.to_text(winners, [_APPLIED]), _APPLIED, step)
+        ordered = accepted.withColumn(applied, column(order_by.lower()))
+        winners = merge.last_write_wins(ordered, layout.keys, F.struct(applied), [*columns, applied])
+        inserted = targets.upsert(config.target_name, layout, merge.to_text(winners, [applied]), applied, step)
         journal.run_log.append_rows([run.audit_row(counts.with_inserts(inserted))], part=step)
 
     return for_each_batch(changes, apply)

@@ -8,16 +8,16 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tabsync.operators import drift
 from tabsync.operators.merge import sparse_upsert
-from tabsync.operators.schema_log import ENTRY, SOURCE_COLUMN, latest_entries, live_columns
+from tabsync.operators.schema_log import ENTRY, SOURCE_COLUMN, latest_entries
 from tabsync.runtime import checkpoint, sized
 from tabsync.sinks.tables import AppendLog, SnapshotTable
 from tabsync.streaming.batches import for_each_batch, state_before
 
 
-def current_schema_stream(entries: DataFrame, latest: SnapshotTable, live: SnapshotTable) -> DataStreamWriter:
-    """Keep the ``live`` columns of every source up to date from a stream of schema log ``entries``.
+def current_schema_stream(entries: DataFrame, latest: SnapshotTable) -> DataStreamWriter:
+    """Keep each column's newest entry in ``latest``, from a stream of schema log ``entries``.
 
-    ``latest`` holds each column's newest entry, removals included, so an older ADD that comes late loses.
+    Removals stay, so an older ADD that comes late loses. Its ``live_columns`` are the current schemas.
     """
 
     def apply(rows: DataFrame, step: str) -> None:
@@ -26,7 +26,7 @@ def current_schema_stream(entries: DataFrame, latest: SnapshotTable, live: Snaps
             newest = sparse_upsert(stored.read(), latest_entries(rows), SOURCE_COLUMN, newer_by="schema_version")
         else:
             newest = latest_entries(state_before(latest, step, rows).unionByName(rows))
-        live.publish(live_columns(latest.publish(newest, step=step).read()))
+        latest.publish(newest, step=step)
 
     return for_each_batch(entries.select(*ENTRY), apply)
 

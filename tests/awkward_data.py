@@ -44,6 +44,10 @@ FEEDS = {
     "/in/broken.csv": ["id,n", '"id,n', "id,,n", ""],
     "/in/hollow.csv": ["id,void", "id,void"],
 }
+CURSORS = {
+    "member_updates": "updated_at", "stock_counts": " Unit_Cost", "member_contacts": "age", "steady": "n",
+    "narrow": "lacking", "single": "id", "hollow": "void", "names": "a b", "drifting": " ",
+}
 CELLS = {
     "id": ["1", "01", '"1"', "2", "3", "4", "5", "6", "", "NA"],
     "member_id": ["7", "07", '" 7"', "new", "", "null", "a"],
@@ -228,8 +232,13 @@ def tables(seed: int) -> dict[str, Table]:
     ]
     words = [*TEXTS, "Is T1 like t2?", "t3_x", "id name age", "age, name; ID", "größe ٣ e\u0301", "?!"]
     vectors = make.vectors()
+    configs = make.configs()
     return {
-        "load_configs": make.configs(),
+        "load_configs": configs,
+        "cursor_configs": [
+            {**config, "load_type": "INCREMENTAL", "cursor_column": CURSORS.get(config["source_table"])}
+            for config in configs
+        ],
         "config_requests": make.rows(40, "request_id", submitted_at=make.times(False), **make.form_fields()),
         "csv_files": files,
         "csv_records": make.sample(records, len(records)),

@@ -1,5 +1,7 @@
 """From a control table to an answered question, through the command line."""
 
+import uuid
+
 import pytest
 
 from tabsync.cli import main
@@ -33,6 +35,24 @@ def test_load_index_and_ask(spark, frame, tmp_path, capsys):
     assert_rows(spark.read.parquet(answers).select("answer"), [("Table: goods\nColumns: id (int), price (double)",)])
 
 
+@pytest.mark.parametrize("sink", ["PARQUET", "DERBY"])
+def test_a_registered_incremental_load_reads_from_its_mark_and_names_its_sink(spark, tmp_path, sink):
+    place = {"file_path": str(tmp_path / "feed.csv"), "source_table": "feed", "target_table": "feed"}
+    request = {"request_id": 1, "primary_key": "id", "load_type": "INCREMENTAL", "cursor_column": "id", **place}
+    local_frame(spark, [request], f"{CONFIG_REQUESTS}, cursor_column STRING").write.parquet(str(tmp_path / "requests"))
+    control, options = str(tmp_path / "control"), []
+    if sink == "DERBY":
+        url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+        control, options = "loads", ["--target-url", url, "--control-schema", "control"]
+
+    main(["register", control, str(tmp_path / "requests"), *options])
+    for cycle, content in (("first", "id\n1\n2\n3\n"), ("second", "id\n1\n2\n3\n4\n")):
+        (tmp_path / "feed.csv").write_text(content)
+        main(["load", str(tmp_path / "home"), control, "--output", str(tmp_path / cycle), *options])
+    audit = spark.read.parquet(str(tmp_path / "second"))
+    assert_rows(audit.select("insert_count", "update_count", "high_water_mark", "sink"), [(1, 1, "4", sink)])
+
+
 def test_queries_are_found_by_name(spark, awkward_dir, capsys):
     main(["query", "monitoring.dashboard_totals", awkward_dir])
     assert "config_count" in capsys.readouterr().out

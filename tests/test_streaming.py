@@ -85,9 +85,9 @@ def test_ingest(spark, table, tmp_path, awkward_dir, stream_with_a_crash):
 
 @pytest.mark.usefixtures("either_table_size")
 def test_current_schema(spark, table, tmp_path, stream_with_a_crash):
-    latest, live = SnapshotTable(spark, str(tmp_path / "latest")), SnapshotTable(spark, str(tmp_path / "live"))
-    stream_with_a_crash("schema_log", lambda rows: schemas.current_schema_stream(rows, latest, live))
-    assert_rows(live.read(), schema_log.current_schema(table("schema_log")).collect())
+    latest = SnapshotTable(spark, str(tmp_path / "latest"))
+    stream_with_a_crash("schema_log", lambda rows: schemas.current_schema_stream(rows, latest))
+    assert_rows(schema_log.live_columns(latest.read()), schema_log.current_schema(table("schema_log")).collect())
 
 
 def test_drift_alerts(spark, table, tmp_path, stream_with_a_crash):
