@@ -19,9 +19,12 @@ from pyspark.sql.types import LongType, StructType
 
 from tabsync.functions.columns import total
 from tabsync.llm.corpus import total_before
+from tabsync.runtime import checkpoint_and_measure, materialize
 
 BUCKET_BYTES = 16 * 1024**2
 _BYTES_BESIDE_TEXT = 64
+# Chance alone never fills a bucket by this many rows beyond twice its share.
+_ROWS_BY_CHANCE = 64
 
 
 def write_shuffled_shards(
@@ -36,22 +39,24 @@ def write_shuffled_shards(
 def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """Every row and column of ``docs``, with its ``shard`` and its ``slot`` there, both gapless from 0.
 
-    The order depends on the rows and the arguments, not on partitions or the cluster. Nulls stay null, and columns
-    named ``shard`` or ``slot`` are replaced. Equal texts and equal ids are scattered like any others; rows that
-    repeat both share a bucket, and each gets a slot. With fewer rows than shards, the last shards are empty.
+    Nulls stay null, each repeated row gets a slot, and columns named ``shard`` or ``slot`` are replaced. With fewer
+    rows than shards, the last shards are empty. The order depends on the rows and the arguments, not on partitions
+    or the cluster. Only if a row repeats, id and all, often enough to flood its bucket, are the rows told apart by
+    their place in the input.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
     row_count, text_bytes = docs.agg(F.count("*"), total(F.octet_length("text"))).first()
     buckets = max(shards, math.ceil((text_bytes + row_count * _BYTES_BESIDE_TEXT) / bucket_bytes))
-    draw = F.xxhash64(F.lit(seed), "doc_id", "text")
-    bucket = F.pmod(draw, F.lit(buckets))
-    counts = docs.groupBy(bucket.alias("bucket")).count()
+    draw, bucket = F.xxhash64(F.lit(seed), "doc_id", "text"), F.pmod("draw", F.lit(buckets))
+    rows = docs.drop("shard", "slot").select(draw.alias("draw"), F.struct("*").alias("row"))
+    counts, measured = checkpoint_and_measure(rows.groupBy(bucket.alias("bucket")).count(), fullest=F.max("count"))
+    if (measured["fullest"] or 0) > 2 * row_count / buckets + _ROWS_BY_CHANCE:
+        rows = materialize(rows.withColumn("draw", F.xxhash64("draw", F.monotonically_increasing_id())), "drawn-rows")
+        counts = rows.groupBy(bucket.alias("bucket")).count()
     starts = counts.select("bucket", total_before("count", "bucket").alias("first"))
 
-    rows = docs.drop("shard", "slot")
-    scattered = rows.select(bucket.alias("bucket"), draw.alias("draw"), F.struct("*").alias("row"))
-    scattered = scattered.withColumn("tie", F.xxhash64(F.to_json(F.col("row").dropFields("text"))))
+    scattered = rows.withColumns({"bucket": bucket, "tie": F.xxhash64(F.to_json(F.col("row").dropFields("text")))})
     schema = StructType([scattered.schema["row"]]).add("position", LongType())
     shuffled = (
         scattered.groupBy("bucket").cogroup(starts.groupBy("bucket")).applyInArrow(_bucket_shuffler(seed), schema)

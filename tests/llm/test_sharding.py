@@ -38,6 +38,12 @@ def test_odd_rows_are_stored_unchanged(documents, tmp_path, shards):
     assert_even_and_gapless(stored, shards)
 
 
+def test_a_flood_of_one_row_is_spread_over_all_shards(documents):
+    placed = shuffle_into_shards(documents([(None, None)] * 1000 + [(number, "x") for number in range(2000)]), 10)
+    assert_even_and_gapless(placed, 10)
+    assert all(60 < count < 140 for _, count in placed.where("doc_id IS NULL").groupBy("shard").count().collect())
+
+
 def test_the_order_is_random_and_depends_on_the_seed_alone(documents):
     docs = documents([(number, "a third are copies" if number < 1000 else f"text {number}") for number in range(3000)])
 
