@@ -50,11 +50,14 @@ def salted_join(
 def lookup(
     rows: DataFrame, other: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``other`` by broadcast if it is measured to be small, and as a :func:`salted_join` if not."""
+    """Join ``other`` by broadcast if it is measured to be small, and as a :func:`salted_join` if not.
+
+    The second reads ``rows`` twice, so they are checkpointed first.
+    """
     stored, is_small = checkpoint_and_weigh(other)
     if is_small:
         return rows.join(F.broadcast(stored), list(on), how)
-    return salted_join(rows, stored, on, spread_by, how)
+    return salted_join(checkpoint(rows), stored, on, spread_by, how)
 
 
 def with_group_totals(

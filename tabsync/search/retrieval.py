@@ -45,7 +45,9 @@ def nearest_documents(
     found = nearest(queries, documents.selectExpr("doc_id AS item_id", "embedding"), k, width)
     ranked = found.toDF("question_id", "place", "doc_id", "distance")
     details = [name for name in documents.columns if name not in ("doc_id", "embedding")]
-    return ranked.join(documents, "doc_id").select(*ranked.columns, *details) if details else ranked
+    if not details:
+        return ranked
+    return lookup(ranked, documents.drop("embedding"), ["doc_id"], ["question_id"]).select(*ranked.columns, *details)
 
 
 def with_matches(questions: DataFrame, found: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ def search_tile(queries: pa.Table, items: pa.Table, k: int, width: int) -> pa.Ta
     if len(queries) and len(items):
         query_families, item_families = family_numbers(queries["family"], items["family"])
         query_side = _Side(query_vectors, squared_lengths(query_vectors), query_families)
-        found += _best_pairs(query_side, _Side(item_vectors, squared_lengths(item_vectors), item_families), k)
+        found += _best_pairs_of_copies(query_side, _Side(item_vectors, squared_lengths(item_vectors), item_families), k)
     rows, columns, distances = map(np.concatenate, zip(*found, strict=True))
     ids = {"query_id": queries["query_id"].take(rows), "item_id": items["item_id"].take(columns)}
     return pa.table({**ids, "distance": distances})
@@ -56,6 +56,19 @@ def family_numbers(left: pa.Array, right: pa.Array) -> tuple[np.ndarray, np.ndar
     return pc.index_in(left, known).fill_null(-1).to_numpy(), pc.index_in(right, known).fill_null(-2).to_numpy()
 
 
+def _best_pairs_of_copies(queries: _Side, items: _Side, k: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """:func:`_best_pairs`, searched once for all queries that have the same vector and family."""
+    content = np.column_stack([queries.vectors, queries.families])
+    whole_rows = content.view(f"V{content[0].nbytes}").ravel()
+    _, originals, copy_of = np.unique(whole_rows, return_index=True, return_inverse=True)
+    copies, counts = np.argsort(copy_of), np.bincount(copy_of)
+    first_copies = counts.cumsum() - counts
+    for rows, columns, distances in _best_pairs(queries.take(originals), items, k):
+        pairs = np.repeat(np.arange(len(rows)), counts[rows])
+        copy_numbers = np.arange(len(pairs)) - np.searchsorted(pairs, pairs)
+        yield copies[first_copies[rows[pairs]] + copy_numbers], columns[pairs], distances[pairs]
+
+
 def _best_pairs(queries: _Side, items: _Side, k: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """The rows, columns and distances of the ``k`` best pairs per query, some queries at a time."""
     item_count = len(items.vectors)

@@ -1,6 +1,7 @@
 """The CSV format and the reader of real files. The broken records are made up for the tests."""
 
 import random
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from tabsync.functions import csv
 from tabsync.jobs.screening import scan_folder, split_deliveries
 from tabsync.operators.records import infer_types
 from tabsync.plans.statements import statement
+from tabsync.runtime import materialize
 from tabsync.sinks.tables import SnapshotTable
 from tabsync.sources.csv_files import CsvFolder, CsvSource
 from tabsync.sources.csv_lines import read_records
@@ -19,10 +21,23 @@ from tests.row_by_row import split_fields
 
 
 @pytest.fixture
-def tiny_splits(spark):
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "97")
-    yield
-    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+def split_at(spark, monkeypatch):
+    """Sets the bytes per split for the next scan of CSV files, but not for reading what that scan stores."""
+    setting = "spark.sql.files.maxPartitionBytes"
+
+    def store(*arguments):
+        stored = materialize(*arguments)
+        spark.conf.unset(setting)
+        return stored
+
+    monkeypatch.setattr("tabsync.sources.csv_lines.materialize", store)
+    yield partial(spark.conf.set, setting)
+    spark.conf.unset(setting)
+
+
+@pytest.fixture
+def tiny_splits(split_at):
+    split_at("97")
 
 
 def test_splitting_agrees_with_a_character_by_character_parser(frame):
@@ -79,10 +94,9 @@ def records_by_hand(lines):
         start = end
 
 
-@pytest.mark.parametrize("is_split", [False, True])
-def test_stray_quotes_are_settled_as_by_reading_line_by_line(spark, tmp_path, request, is_split):
-    if is_split:
-        request.getfixturevalue("tiny_splits")
+@pytest.mark.parametrize("split_bytes", ["97", "128m"])
+def test_stray_quotes_are_settled_as_by_reading_line_by_line(spark, tmp_path, split_at, split_bytes):
+    split_at(split_bytes)
     draw, expected = random.Random(2), []
     cells, weights = ["x", "", '"', '"open', 'shut"', '"a,b"', '","', '""'], [9, 2, 2, 3, 3, 1, 1, 1]
     for number, header in enumerate([["a,b,c"], ["a,b"], ["", '"a', 'a",b,c'], ["a"]]):
@@ -93,14 +107,11 @@ def test_stray_quotes_are_settled_as_by_reading_line_by_line(spark, tmp_path, re
 
 
 @pytest.mark.parametrize("split_bytes", ["9", "25", "128m"])
-def test_two_stray_quotes_swallow_nothing_between_them(spark, tmp_path, split_bytes):
+def test_two_stray_quotes_swallow_nothing_between_them(spark, tmp_path, split_at, split_bytes):
     (tmp_path / "feed.csv").write_text('a,b,c\n1,x,"open\n2,good,row\n3,good,row\n4,12",pipe\n5,ok,ok\n')
-    spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
-    try:
-        found = CsvFolder(spark, str(tmp_path)).read(["a", "b"]).select("cells")
-        assert_rows(found, [(None,), (["2", "good"],), (["3", "good"],), (["4", '12"'],), (["5", "ok"],)])
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    split_at(split_bytes)
+    found = CsvFolder(spark, str(tmp_path)).read(["a", "b"]).select("cells")
+    assert_rows(found, [(None,), (["2", "good"],), (["3", "good"],), (["4", '12"'],), (["5", "ok"],)])
 
 
 def test_text_that_is_not_utf8_is_malformed_and_a_name_is_no_pattern(spark, tmp_path):
