@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabsync.runtime import checkpoint_and_weigh, parallelism
+from tabsync.runtime import checkpoint, checkpoint_and_weigh, parallelism
 
 ROWS_PER_SALT = 250_000
 

@@ -54,8 +54,8 @@ def nearest(queries: DataFrame, items: DataFrame, k: int, width: int) -> DataFra
     keyed = checkpoint(queries.withColumn("content", content))
     distinct = checkpoint(keyed.dropDuplicates(["content"]).selectExpr("content AS query_id", "embedding", "family"))
     found = _search(distinct, items, k, width, _size(distinct, width), item_size)
-    answered = lookup(keyed, found.withColumnRenamed("query_id", "content"), ["content"], ["query_id"])
-    return answered.select("query_id", "place", "item_id", "distance")
+    copies = keyed.select("query_id", "content")
+    return lookup(copies, found.withColumnRenamed("query_id", "content"), ["content"], ["query_id"]).drop("content")
 
 
 def nearest_within_cells(
