@@ -117,11 +117,15 @@ def column_type_conflicts(log: DataFrame) -> DataFrame:
     )
 
 
-def new_versions(log: DataFrame, actions: DataFrame, recorded_at: datetime, edition: str | None = None) -> DataFrame:
-    """Log entries that record ``actions`` as the next version of each of their sources, or as one per ``edition``."""
-    step = F.lit(1) if edition is None else F.dense_rank().over(Window.partitionBy(*SOURCE).orderBy(edition))
+def new_versions(log: DataFrame, actions: DataFrame, recorded_at: datetime) -> DataFrame:
+    """Log entries that record ``actions`` as the next version of each of their sources."""
     numbered = lookup(actions, latest_versions(log, "last_version"), SOURCE, ["column_name"], "left")
-    return numbered.select(
+    return log_entries(numbered, F.lit(1), recorded_at)
+
+
+def log_entries(actions: DataFrame, step: Column, recorded_at: datetime) -> DataFrame:
+    """``actions`` as entries of the version that lies ``step`` beyond their ``last_version``, which may be null."""
+    return actions.select(
         *SOURCE_COLUMN,
         "ordinal_position",
         "data_type",
