@@ -9,7 +9,7 @@ lengths.
 from __future__ import annotations
 
 import math
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Mapping
 
@@ -19,6 +19,8 @@ SIZE_CLASSES = 128
 # A step covers at most this share of a class, and lowers the class's price by up to the second share.
 _COVERAGE_PER_STEP = 0.04
 _DISCOUNT_PER_STEP = 0.1
+# By what share of the capacity rounding may fall short of the best fit to close a sequence exactly.
+_LEEWAY = 0.02
 
 type Pattern = tuple[int, ...]
 
@@ -75,7 +77,7 @@ def _rounded(usage: Mapping[Pattern, float], histogram: Mapping[int, int], capac
     The configurations with the longest pieces go first, as those have the fewest partners. Pieces that rounding
     leaves over fill sequences without slots.
     """
-    stock, plan, due = _Stock(histogram), Counter(), 0.5
+    stock, plan, due = _Stock(histogram, _LEEWAY * capacity), Counter(), 0.5
     for slots, times in [*sorted(usage.items(), reverse=True), ((), sum(histogram.values()))]:
         due += times
         while due >= 1 and stock.lengths:
@@ -88,22 +90,24 @@ def _rounded(usage: Mapping[Pattern, float], histogram: Mapping[int, int], capac
 class _Stock:
     """The pieces that have no sequence yet."""
 
-    def __init__(self, histogram: Mapping[int, int]) -> None:
-        self._counts = {length: count for length, count in histogram.items() if count}
+    def __init__(self, histogram: Mapping[int, int], leeway: float) -> None:
+        self._leeway = leeway
+        self._counts = +Counter(histogram)
         self.lengths = sorted(self._counts)
 
     def fill(self, slots: Pattern, capacity: int, at_most: int) -> tuple[Pattern, int]:
         """Take the pieces for up to ``at_most`` equal sequences; returns their pattern and their number.
 
         A slot gets the best fit for itself plus the room that earlier slots left, and so does any room at the end.
+        Towards the end, a slightly shorter piece is preferred if it lets one more piece fill the sequence exactly.
         """
         pattern, used, reach = [], 0, 0
-        for slot in slots[:-1]:
+        for number, slot in enumerate(slots[:-1], start=2):
             reach += slot
-            if length := self._take_best_fit(reach - used):
+            if length := self._take_best_fit(reach - used, capacity - used if number == len(slots) else 0):
                 pattern.append(length)
                 used += length
-        while length := self._take_best_fit(capacity - used):
+        while length := self._take_best_fit(capacity - used, capacity - used):
             pattern.append(length)
             used += length
         needs = Counter(pattern)
@@ -112,14 +116,19 @@ class _Stock:
             self._remove(length, repeats * count)
         return tuple(sorted(pattern, reverse=True)), repeats + 1
 
-    def _take_best_fit(self, room: int) -> int:
+    def _take_best_fit(self, room: int, to_fill: int) -> int:
         fitting = bisect_right(self.lengths, room)
         if not fitting:
             return 0
-        length = self.lengths[fitting - 1]
+        best = self.lengths[fitting - 1]
+        nearly_best = reversed(self.lengths[bisect_left(self.lengths, best - self._leeway) : fitting])
+        length = next((one for one in nearly_best if self._closes(one, to_fill - one)), best)
         self._remove(length, 1)
         return length
 
+    def _closes(self, length: int, rest: int) -> bool:
+        return rest == 0 or self._counts[rest] > (rest == length)
+
     def _remove(self, length: int, count: int) -> None:
         self._counts[length] -= count
         if count and not self._counts[length]:
