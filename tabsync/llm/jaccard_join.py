@@ -30,8 +30,8 @@ from tabsync.runtime import materialize, shuffle_width, sized, spread
 
 SETS_PER_TILE = 128
 SHINGLES_PER_TILE = 1_000_000
-# Where every tile meets every other, larger tiles mean fewer copies of each set.
-_GROWTH_FOR_PAIRED_TILES = 16
+# Each tile of strays costs a copy of its whole block. So beyond a few tiles they grow in size, up to a bound.
+_FEW_TILES, _MOST_GROWTH = 8, 16
 _BAND = "STRUCT<keys: ARRAY<BIGINT>, spare: BIGINT>"
 _PROFILES = f"doc_id BIGINT, text_hash BIGINT, n_shingles BIGINT, digest BINARY, own {_BAND}, below {_BAND}"
 
@@ -124,7 +124,7 @@ def _components(members: DataFrame, sets: DataFrame, percent: int, tile_size: in
         return leaders
 
     crowded = members.where("tiles > 1").join(leaders, "node", "left").withColumn("label", F.coalesce("leader", "node"))
-    paired = _paired_tiles(materialize(crowded, "crowded-blocks"), tile_size * _GROWTH_FOR_PAIRED_TILES)
+    paired = _paired_tiles(materialize(crowded, "crowded-blocks"), tile_size)
     late_links = materialize(_link_tiles(paired, sets, percent), "late-links")
     return leaders if late_links.isEmpty() else connected_groups(late_links.union(leaders))
 
@@ -133,7 +133,7 @@ def _sizes(members: DataFrame, *groups: str) -> DataFrame:
     return members.groupBy(*groups).agg(F.count("*").alias("sets"), F.sum("n_shingles").alias("shingles"))
 
 
-def _tiles_for(sets: str, shingles: str, tile_size: int) -> Column:
+def _tiles_for(sets: str, shingles: str, tile_size: Column | int) -> Column:
     return F.ceil(F.greatest(F.expr(sets) / tile_size, F.expr(shingles) / SHINGLES_PER_TILE))
 
 
@@ -148,11 +148,13 @@ def _paired_tiles(members: DataFrame, tile_size: int) -> DataFrame:
         F.sum("sets").alias("sets"),
         F.sum("shingles").alias("shingles"),
     )
+    for_few_tiles = F.expr("sets - main.sets") / _FEW_TILES
+    size = F.least(F.greatest(for_few_tiles, F.lit(tile_size)), F.lit(_MOST_GROWTH * tile_size))
     blocks = blocks.select(
         "block",
         F.col("main.label").alias("main"),
-        _tiles_for("main.sets", "main.shingles", tile_size).alias("main_tiles"),
-        _tiles_for("sets - main.sets", "shingles - main.shingles", tile_size).alias("stray_tiles"),
+        _tiles_for("main.sets", "main.shingles", size).alias("main_tiles"),
+        _tiles_for("sets - main.sets", "shingles - main.shingles", size).alias("stray_tiles"),
     )
     draw = "xxhash64(node)"
     tile = f"if(label = main, stray_tiles + pmod({draw}, main_tiles), pmod({draw}, stray_tiles))"
