@@ -13,13 +13,13 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from tabsync.functions.columns import total
 from tabsync.llm.corpus import total_before
-from tabsync.runtime import checkpoint_and_measure, materialize
+from tabsync.runtime import checkpoint_and_measure, materialize, shuffle_width
 
 BUCKET_BYTES = 16 * 1024**2
 _BYTES_BESIDE_TEXT = 64
@@ -58,9 +58,7 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0, bucket_byte
 
     scattered = rows.withColumns({"bucket": bucket, "tie": F.xxhash64(F.to_json(F.col("row").dropFields("text")))})
     schema = StructType([scattered.schema["row"]]).add("position", LongType())
-    shuffled = (
-        scattered.groupBy("bucket").cogroup(starts.groupBy("bucket")).applyInArrow(_bucket_shuffler(seed), schema)
-    )
+    shuffled = _dealt(scattered, buckets).cogroup(_dealt(starts, buckets)).applyInArrow(_bucket_shuffler(seed), schema)
 
     short, long_shards = divmod(row_count, shards)
     shard = f"int(greatest(position DIV {short + 1}, (position - {long_shards}) DIV {max(short, 1)}))"
@@ -68,6 +66,13 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0, bucket_byte
     return shuffled.selectExpr("row.*", f"{slot} AS slot", f"{shard} AS shard")
 
 
+def _dealt(rows: DataFrame, buckets: int) -> GroupedData:
+    """Deals the buckets to tasks in turn. Hashing them would give some tasks several times their share."""
+    tasks = math.ceil(buckets / max(buckets // shuffle_width(rows.sparkSession), 1))
+    dealt = rows.withColumn("task", (F.col("bucket") % tasks).cast("int"))
+    return dealt.repartitionById(tasks, "task").groupBy("task", "bucket")
+
+
 def _bucket_shuffler(seed: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def shuffle(rows: pa.Table, start: pa.Table) -> pa.Table:
         # Rows arrive in any order; sorting them first lets a retried task repeat the same shuffle.
