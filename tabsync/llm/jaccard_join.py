@@ -6,7 +6,7 @@
 3. Signature trees (``signature_tree``) link the sets of each block, one bounded tile at a time.
 4. In a block of several tiles, the sets that are still outside its largest component meet every tile.
 
-Links that would connect nothing new are never listed, so a crowd of copies or near copies costs linear work.
+For components, no link is sought that would connect nothing new, so a crowd of near copies costs linear work.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tabsync.llm.arrays import Ragged, offsets_of, small_batches
 from tabsync.llm.corpus import DOCUMENT_KEY, join_by_document, seniority, survivors, texts_of
 from tabsync.llm.shingle_sets import Similarity, part_keys, shingle_sets
-from tabsync.llm.signature_tree import spanning_links
+from tabsync.llm.signature_tree import find_links
 from tabsync.operators.graph import connected_groups
 from tabsync.operators.skew import salted_join, with_group_totals
 from tabsync.runtime import materialize, shuffle_width, sized, spread
@@ -44,37 +44,64 @@ def link_similar(docs: DataFrame, similarity: Similarity = Similarity(), tile_si
     nothing. A null id loses to every other, and rows that repeat id and text get the same verdict. Other columns
     are left out, and no documents give no rows. ``tile_size`` changes the work, never the result.
     """
-    salts = shuffle_width(docs.sparkSession)
+    rows, members, sets = _prepare(docs, similarity)
+    leaders = _components(members, sets, similarity.percent, tile_size).withColumnRenamed("node", "original")
+    led = rows.join(leaders, "original", "left").withColumn("leader", F.coalesce("leader", "original"))
+    return _with_first(led, "leader").select(
+        *DOCUMENT_KEY,
+        "n_shingles",
+        F.col("first.doc_id").alias("component_id"),
+        F.col("size").alias("component_size"),
+        (F.col("first") == seniority()).alias("kept"),
+    )
+
+
+def similar_pairs(
+    docs: DataFrame, similarity: Similarity = Similarity(), tile_size: int = SETS_PER_TILE
+) -> tuple[DataFrame, DataFrame]:
+    """Every link of :func:`link_similar` between different sets, and the ``class_id`` of each ``doc_id``.
+
+    A class is the documents with one set, named by their least id. A link is a ``class_id``, a greater
+    ``other_class_id`` and their ``jaccard`` similarity. Unlike components, links grow with the square of a crowd.
+    """
+    rows, members, sets = _prepare(docs, similarity)
+    classes = materialize(_with_first(rows, "original").withColumn("class_id", F.col("first.doc_id")), "classes")
+    tiled = _paired_tiles(members.withColumn("label", F.col("node")), tile_size)
+    links = _link_tiles(tiled, sets, similarity.percent, every_link=True).distinct()
+    for end in ("source", "target"):
+        links = links.join(classes.selectExpr(f"node AS {end}", f"class_id AS {end}_id"), end)
+    lower, higher = (F.sort_array(F.array("source_id", "target_id"))[place] for place in (0, 1))
+    pairs = links.select(lower.alias("class_id"), higher.alias("other_class_id"), "jaccard")
+    return pairs, classes.select("doc_id", "class_id")
+
+
+def remove_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """All columns of one document from each component of :func:`link_similar`."""
+    return survivors(docs, materialize(link_similar(docs, similarity).select(*DOCUMENT_KEY, "kept"), "verdicts"))
+
+
+def _prepare(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each row's ``node`` with the ``original`` node of its set, the :func:`_blocks`, and their nodes' shingles."""
     texts = spread(texts_of(docs))
     profiles = texts.mapInArrow(partial(_profile, similarity), _PROFILES)
     profiles = materialize(profiles.withColumn("node", F.monotonically_increasing_id()), "shingle-profiles")
 
     worded = profiles.where("n_shingles > 0").select("node", "digest")
     originals = worded.groupBy("digest").agg(F.min("node").alias("original"), F.count("*").alias("copies"))
+    salts = shuffle_width(docs.sparkSession)
     copies = salted_join(worded, originals.where("copies > 1"), ["digest"], ["node"], salts=salts)
     copies = sized(copies.where("node <> original").select("node", "original"))
+    rows = profiles.select(*DOCUMENT_KEY, "n_shingles", "node").join(copies, "node", "left")
 
     members = _blocks(profiles.join(copies, "node", "left_anti"))
     wanted = profiles.select(*DOCUMENT_KEY, "node").join(members, "node", "left_semi")
     sets = join_by_document(texts, wanted).mapInArrow(partial(_sets, similarity), "node BIGINT, shingles BINARY")
-    leaders = _components(members, materialize(sets.distinct(), "shingle-sets"), similarity.percent, tile_size)
-
-    rows = profiles.join(copies, "node", "left").withColumn("original", F.coalesce("original", "node"))
-    rows = rows.join(leaders.withColumnRenamed("node", "original"), "original", "left")
-    rows = rows.select(*DOCUMENT_KEY, "n_shingles", "node", F.coalesce("leader", "original").alias("leader"))
-    totals = with_group_totals(rows, ["leader"], ["node"], salts, first=(F.min, seniority()), size=(F.sum, F.lit(1)))
-    return totals.select(
-        *DOCUMENT_KEY,
-        "n_shingles",
-        F.col("first.doc_id").alias("component_id"),
-        F.col("size").alias("component_size"),
-        (F.col("first") == seniority()).alias("kept"),
-    )
+    return rows.withColumn("original", F.coalesce("original", "node")), members, materialize(sets.distinct(), "sets")
 
 
-def remove_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """All columns of one document from each component of :func:`link_similar`."""
-    return survivors(docs, materialize(link_similar(docs, similarity).select(*DOCUMENT_KEY, "kept"), "verdicts"))
+def _with_first(rows: DataFrame, group: str) -> DataFrame:
+    salts = shuffle_width(rows.sparkSession)
+    return with_group_totals(rows, [group], ["node"], salts, first=(F.min, seniority()), size=(F.sum, F.lit(1)))
 
 
 def _blocks(profiles: DataFrame) -> DataFrame:
@@ -125,7 +152,7 @@ def _components(members: DataFrame, sets: DataFrame, percent: int, tile_size: in
 
     crowded = members.where("tiles > 1").join(leaders, "node", "left").withColumn("label", F.coalesce("leader", "node"))
     paired = _paired_tiles(materialize(crowded, "crowded-blocks"), tile_size)
-    late_links = materialize(_link_tiles(paired, sets, percent), "late-links")
+    late_links = materialize(_link_tiles(paired, sets, percent).drop("jaccard"), "late-links")
     return leaders if late_links.isEmpty() else connected_groups(late_links.union(leaders))
 
 
@@ -168,16 +195,17 @@ def _paired_tiles(members: DataFrame, tile_size: int) -> DataFrame:
     )
 
 
-def _link_tiles(tiled: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _link_tiles(tiled: DataFrame, sets: DataFrame, percent: int, every_link: bool = False) -> DataFrame:
     def link(tile: pa.Table) -> pa.Table:
         rows = [np.frombuffer(shingles, np.uint64) for shingles in tile["shingles"].to_numpy()]
         shingles = Ragged(np.concatenate(rows), offsets_of(np.fromiter(map(len, rows), np.int64)))
         labels, is_left, is_right = (tile[name].to_numpy() for name in ("label", "is_left", "is_right"))
-        links = np.array(list(spanning_links(shingles, labels, is_left, is_right, percent)), np.int64).reshape(-1, 2)
-        return pa.table({"source": labels[links[:, 0]], "target": labels[links[:, 1]]})
+        links = np.array(list(find_links(shingles, labels, is_left, is_right, percent, every_link))).reshape(-1, 3)
+        sources, targets = np.sort(labels[links[:, :2].astype(int)], axis=1).T
+        return pa.table({"source": sources, "target": targets, "jaccard": links[:, 2]})
 
     filled = tiled.join(sets, "node").select("block", "task", "label", "is_left", "is_right", "shingles")
-    return filled.groupBy("block", "task").applyInArrow(link, "source BIGINT, target BIGINT")
+    return filled.groupBy("block", "task").applyInArrow(link, "source BIGINT, target BIGINT, jaccard DOUBLE")
 
 
 def _profile(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

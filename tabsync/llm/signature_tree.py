@@ -54,12 +54,13 @@ class _Tree:
         return np.where(least == np.maximum.reduceat(own, firsts), least, -1)
 
 
-def spanning_links(
-    sets: Ragged, labels: np.ndarray, is_left: np.ndarray, is_right: np.ndarray, percent: int
-) -> Iterator[tuple[int, int]]:
-    """Similar pairs of a left and a right set, just enough of them to connect whatever all such pairs connect.
+def find_links(
+    sets: Ragged, labels: np.ndarray, is_left: np.ndarray, is_right: np.ndarray, percent: int, every_link: bool
+) -> Iterator[tuple[int, int, float]]:
+    """Similar pairs of a left and a right set, with their similarity. Sets are sorted and not empty.
 
-    Sets are sorted and not empty. Those with equal ``labels`` count as connected from the start.
+    Sets with equal ``labels`` count as connected from the start. Without ``every_link``, only the pairs that
+    connect something new are found.
     """
     if not (is_left.any() and is_right.any()):
         return
@@ -84,9 +85,10 @@ def spanning_links(
             pending.extend((level - 1, children[:, at : at + step]) for at in range(0, children.shape[1], step))
             continue
         for one, other in zip(left.members[pairs[0]].tolist(), right.members[pairs[1]].tolist(), strict=True):
-            if labels[one] != labels[other] and _is_similar(rows[one], rows[other], percent):
-                labels[labels == labels[other]] = labels[one]
-                yield one, other
+            if labels[one] != labels[other] and (jaccard := _similarity(rows[one], rows[other], percent)):
+                if not every_link:
+                    labels[labels == labels[other]] = labels[one]
+                yield one, other, jaccard
 
 
 def _leaves(sets: Ragged) -> _Nodes:
@@ -115,6 +117,7 @@ def _child_pairs(pairs: np.ndarray, left: _Tree, right: _Tree, level: int) -> np
     return children[:, wanted & (children[0] <= children[1]) if left is right else wanted]
 
 
-def _is_similar(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
+def _similarity(one: np.ndarray, other: np.ndarray, percent: int) -> float | None:
     overlap = len(np.intersect1d(one, other, assume_unique=True))
-    return 100 * overlap >= percent * (len(one) + len(other) - overlap)
+    union = len(one) + len(other) - overlap
+    return overlap / union if 100 * overlap >= percent * union else None

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from tabsync.llm import signature_tree
-from tabsync.llm.jaccard_join import link_similar, remove_near_copies
+from tabsync.llm.jaccard_join import link_similar, remove_near_copies, similar_pairs
 from tabsync.llm.queries import SQL_FOLDER, similar_documents
 from tabsync.llm.shingle_sets import Similarity, part_keys, shingle_sets
 from tabsync.plans.statements import statement
@@ -74,6 +74,16 @@ def test_components_are_those_of_all_pairs(documents, similarity, tile_size):
     assert_rows(link_similar(documents(rows), similarity, tile_size).drop("text_hash", "kept"), expected)
 
 
+def test_every_link_between_different_sets_is_listed_once(documents):
+    texts = [text for text in families(9, 400) if text]
+    sets = [shingles_by_hand(text, 5) for text in texts]
+    classes = list(map(sets.index, sets))
+    links = {tuple(sorted(classes[end] for end in link)) for link in links_by_hand(texts, Similarity())}
+    pairs, membership = similar_pairs(documents(list(enumerate(texts))), tile_size=8)
+    assert_rows(membership, enumerate(classes))
+    assert_rows(pairs, [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in links if a != b])
+
+
 def test_one_document_of_a_crowd_stays(documents):
     draw = random.Random(3)
     original = prose(draw, 150)
@@ -103,7 +113,7 @@ def test_trees_lose_no_link_however_many_tokens_share_a_bit(monkeypatch, bits_pe
     links = links_by_hand(texts, Similarity(4, 85))
     across = [(one, other) for one, other in links if (one + other) % 2]
     for is_left, is_right, expected in ((everyone, everyone, links), (labels % 2 == 0, labels % 2 == 1, across)):
-        found = list(signature_tree.spanning_links(sets, labels, is_left, is_right, 85))
+        found = [link[:2] for link in signature_tree.find_links(sets, labels, is_left, is_right, 85, every_link=False)]
         groups = components(len(texts), expected)
         assert components(len(texts), found) == groups
         assert len(found) == len(texts) - len(set(groups))
