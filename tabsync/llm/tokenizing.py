@@ -20,7 +20,8 @@ CACHE_BYTES = 40 * 1024**2
 _TEXT_BYTES_PER_BATCH = 6 * 1024**2
 _TEXT_BYTES_PER_RESULT = 1024**2
 _TEXTS_PER_CALL = 256
-_PROBE = "One  two's\tthree,\n\n4 56 ; - Ünd\r\x0b\x0cé ́a 's ΟΔΟΣ 日本 語 "
+# A tokenizer that gives this text the ids of its words, one by one, is taken to drop white space.
+_PROBE = "One  two's\tthree,\n\n4 56 ; - Ünd\r\x0b\x0cé \u0301a 's ΟΔΟΣ 日本 語 "
 
 
 class Encoder:
