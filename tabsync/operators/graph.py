@@ -77,11 +77,12 @@ def shortest_paths_from(origins: DataFrame, links: DataFrame) -> DataFrame:
         steps, progress = steps.union(shortcuts), size
 
 
-def connected_groups(links: DataFrame) -> DataFrame:
+def connected_groups(links: DataFrame, fewest_salts: int = 1) -> DataFrame:
     """Every linked ``node`` with its ``leader``, the least node connected to it; leaders themselves have no row.
 
     This is the alternating algorithm of Kiveris et al. (2014): it re-hangs links onto the least node in reach
-    until each group is a star, and never holds more links than it was given.
+    until each group is a star, and never holds more links than it was given. Where one group is known to hold many
+    of the links, ``fewest_salts`` splits it however few they are.
     """
     edges = links.select(F.greatest("source", "target").alias("node"), F.least("source", "target").alias("other"))
     fingerprint = None
@@ -89,7 +90,7 @@ def connected_groups(links: DataFrame) -> DataFrame:
         edges, size = _end_pass(edges.distinct(), hash=F.bit_xor(F.xxhash64("node", "other")))
         if size == fingerprint:
             return edges.toDF("node", "leader")
-        fingerprint, salts = size, salts_for(2 * size["rows"])
+        fingerprint, salts = size, max(fewest_salts, salts_for(2 * size["rows"]))
 
         both_ways = edges.union(edges.select("other", "node"))
         large_star = (
