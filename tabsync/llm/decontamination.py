@@ -60,7 +60,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, match: Match = Match()) ->
     bloom = item_shingles.groupBy(_cell().alias("cell")).agg(F.bit_or(_mask()).alias("bits"))
 
     places = materialize(_stretches(texts_of(docs), bloom, lengths, match), "stretches")
-    stretches = places.select("stretch", "words").distinct()
+    stretches = places.select("stretch", "words").dropDuplicates(["stretch"])
     candidates = _near_items(_windows(stretches, bloom, lengths, match), items, match.radius)
     quotes = _verified(candidates.join(stretches, "stretch"), item_shingles, match)
 
