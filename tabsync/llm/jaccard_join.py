@@ -32,6 +32,7 @@ SETS_PER_TILE = 128
 SHINGLES_PER_TILE = 1_000_000
 # Each tile of strays costs a copy of its whole block. So beyond a few tiles they grow in size, up to a bound.
 _FEW_TILES, _MOST_GROWTH = 8, 16
+_MEMBER = ("node", "n_shingles", "label")
 _BAND = "STRUCT<keys: ARRAY<BIGINT>, spare: BIGINT>"
 _PROFILES = f"doc_id BIGINT, text_hash BIGINT, n_shingles BIGINT, digest BINARY, own {_BAND}, below {_BAND}"
 
@@ -151,7 +152,8 @@ def _components(members: DataFrame, sets: DataFrame, percent: int, tile_size: in
         return leaders
 
     crowded = members.where("tiles > 1").join(leaders, "node", "left").withColumn("label", F.coalesce("leader", "node"))
-    paired = _paired_tiles(materialize(crowded, "crowded-blocks"), tile_size)
+    crowded = materialize(crowded.select("block", *_MEMBER), "crowded-blocks")
+    paired = _paired_tiles(materialize(_united_where_cheaper(crowded), "united-blocks"), tile_size)
     late_links = materialize(_link_tiles(paired, sets, percent).drop("jaccard"), "late-links")
     return leaders if late_links.isEmpty() else connected_groups(late_links.union(leaders))
 
@@ -164,20 +166,35 @@ def _tiles_for(sets: str, shingles: str, tile_size: Column | int) -> Column:
     return F.ceil(F.greatest(F.expr(sets) / tile_size, F.expr(shingles) / SHINGLES_PER_TILE))
 
 
+def _main_components(members: DataFrame) -> DataFrame:
+    """Each block's size, and the ``label`` and size of its largest component as ``main``."""
+    return _sizes(members, "block", "label").groupBy("block").agg(
+        F.max(F.struct("sets", "shingles", "label")).alias("main"),
+        F.sum("sets").alias("sets"),
+        F.sum("shingles").alias("shingles"),
+    )
+
+
+def _united_where_cheaper(members: DataFrame) -> DataFrame:
+    """Blocks with one main component often have the same members. They become one if that means fewer pairs."""
+    pairs = "double(sets) * (sets - main.sets) AS pairs"
+    blocks = sized(_main_components(members).selectExpr("block", "main.label AS main", pairs).where("pairs > 0"))
+    members = members.join(blocks, "block")
+    apart = blocks.groupBy("main").agg(F.sum("pairs").alias("apart"))
+    united = members.select("main", "node", "label").distinct().groupBy("main")
+    costs = united.agg(F.expr("double(count(*)) * count_if(label <> main) AS united")).join(apart, "main")
+    block = "if(united < apart, -1 - main, block) AS block"
+    return members.join(sized(costs), "main").selectExpr(block, *_MEMBER).distinct()
+
+
 def _paired_tiles(members: DataFrame, tile_size: int) -> DataFrame:
     """Copies of ``members`` for one task per pair of tiles, but for pairs within a block's largest component.
 
     The strays, which are outside that component, fill the first tiles of their block.
     """
-    components = _sizes(members, "block", "label")
-    blocks = components.groupBy("block").agg(
-        F.max(F.struct("sets", "shingles", "label")).alias("main"),
-        F.sum("sets").alias("sets"),
-        F.sum("shingles").alias("shingles"),
-    )
     for_few_tiles = F.expr("sets - main.sets") / _FEW_TILES
     size = F.least(F.greatest(for_few_tiles, F.lit(tile_size)), F.lit(_MOST_GROWTH * tile_size))
-    blocks = blocks.select(
+    blocks = _main_components(members).select(
         "block",
         F.col("main.label").alias("main"),
         _tiles_for("main.sets", "main.shingles", size).alias("main_tiles"),
