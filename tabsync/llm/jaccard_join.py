@@ -147,15 +147,17 @@ def _components(members: DataFrame, sets: DataFrame, percent: int, tile_size: in
     tiled = members.withColumn("way", F.explode(F.sequence(F.lit(1), F.least("tiles", F.lit(2)))))
     task = F.struct("way", F.pmod(F.xxhash64("block", "way", "node"), "tiles"))
     tiled = tiled.withColumns({"task": task, "label": F.col("node"), "is_left": F.lit(True), "is_right": F.lit(True)})
-    leaders = connected_groups(_link_tiles(tiled, sets, percent))
-    if blocks.where("tiles > 1").isEmpty():
+    most_tiles = blocks.agg(F.max("tiles")).first()[0] or 1
+    connect = partial(connected_groups, fewest_salts=min(most_tiles, shuffle_width(sets.sparkSession)))
+    leaders = connect(_link_tiles(tiled, sets, percent))
+    if most_tiles == 1:
         return leaders
 
     crowded = members.where("tiles > 1").join(leaders, "node", "left").withColumn("label", F.coalesce("leader", "node"))
     crowded = materialize(crowded.select("block", *_MEMBER), "crowded-blocks")
     paired = _paired_tiles(materialize(_united_where_cheaper(crowded), "united-blocks"), tile_size)
     late_links = materialize(_link_tiles(paired, sets, percent).drop("jaccard"), "late-links")
-    return leaders if late_links.isEmpty() else connected_groups(late_links.union(leaders))
+    return leaders if late_links.isEmpty() else connect(late_links.union(leaders))
 
 
 def _sizes(members: DataFrame, *groups: str) -> DataFrame:
