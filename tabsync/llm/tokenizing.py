@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import batched, chain
 from pathlib import Path
 
@@ -14,9 +14,10 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tabsync.llm.arrays import Ragged, offsets_of, small_batches, split_words, text_slices
+from tabsync.llm.latin_words import LatinWords
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
-CACHE_BYTES = 40 * 1024**2
+CACHE_BYTES = 32 * 1024**2
 _TEXT_BYTES_PER_BATCH = 6 * 1024**2
 _TEXT_BYTES_PER_RESULT = 1024**2
 _TEXTS_PER_CALL = 256
@@ -47,14 +48,14 @@ class Encoder:
         # A worker keeps a broadcast value from task to task, and with it the words that it has encoded.
         shared = self._shared.value
         if "words" not in shared:
-            shared["words"] = _WordCache(shared["definition"], self._literal_specials)
+            shared["words"] = _WordEncoder(shared["definition"], self._literal_specials)
         for batch in small_batches(batches, _TEXT_BYTES_PER_BATCH):
             for rows, (ids, offsets) in shared["words"].encode(batch["text"]):
                 ended = np.insert(ids.astype("<u4"), offsets[1:], end_id)
                 yield batch[rows], Ragged(ended, offsets + np.arange(len(offsets)))
 
 
-class _WordCache:
+class _WordEncoder:
     """Asks the tokenizer once for each different word, if it drops white space; otherwise for each whole text."""
 
     def __init__(self, definition: str, literal_specials: bool) -> None:
@@ -63,51 +64,72 @@ class _WordCache:
         self._tokenizer.encode_special_tokens = literal_specials
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._id_type = np.min_scalar_type(self._tokenizer.get_vocab_size())
-        self._words = pa.array([], pa.string())
-        self._ids = self._ask(self._words)
-        whole, apart = self._ask(pa.array([_PROBE])), self._ask(pa.array(_PROBE.split()))
-        self._drops_spaces = np.array_equal(whole.values, apart.values)
+        self._drops_spaces = self._ids([_PROBE])[0] == list(chain.from_iterable(self._ids(_PROBE.split())))
+        id_type = np.min_scalar_type(self._tokenizer.get_vocab_size())
+        self._words = _Cache(self._ids, id_type)
+        self._letters = _Cache(LatinWords(self._tokenizer).ids, id_type) if LatinWords.suits(definition) else None
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[slice, Ragged]]:
         """The ids of a few texts at a time, since laying them out takes many times the memory of their text."""
         runs = text_slices(texts, _TEXT_BYTES_PER_RESULT)
         if not self._drops_spaces:
-            yield from ((rows, self._ask(texts[rows])) for rows in runs)
+            yield from ((rows, self._words.ask(texts[rows])) for rows in runs)
             return
         vocabulary, words = split_words(texts)
-        places = self._learn(vocabulary.cast(pa.string()))
-        known = self._ids.take(places)
+        known = self._look_up(vocabulary.cast(pa.string()))
         for rows in runs:
             borders = words.offsets[rows.start : rows.stop + 1]
             ids = known.take(words.values[borders[0] : borders[-1]])
             yield rows, Ragged(ids.values, ids.offsets[borders - borders[0]])
 
-    def _learn(self, vocabulary: pa.Array) -> np.ndarray:
-        """The place of each word in the cache, once the new ones are added."""
-        while self._words.nbytes + self._ids.values.nbytes + self._ids.offsets.nbytes > CACHE_BYTES:
+    def _look_up(self, words: pa.Array) -> Ragged:
+        if self._letters is None:
+            return self._words.look_up(words)
+        letters, rests = LatinWords.split(words)
+        heads, tails = self._letters.look_up(letters), self._words.look_up(rests)
+        joined = np.insert(heads.values, np.repeat(heads.offsets[1:], tails.lengths), tails.values)
+        return Ragged(joined, heads.offsets + tails.offsets)
+
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [each.ids for each in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
+class _Cache:
+    """Remembers the ids that ``encode`` gives each text, in about ``CACHE_BYTES``."""
+
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], id_type: np.dtype) -> None:
+        self._encode = encode
+        self._id_type = id_type
+        self._texts = pa.array([], pa.string())
+        self._ids = self.ask(self._texts)
+
+    def look_up(self, texts: pa.Array) -> Ragged:
+        while self._texts.nbytes + self._ids.values.nbytes + self._ids.offsets.nbytes > CACHE_BYTES:
             # Frequent words came early, so the later ones go.
-            kept = len(self._words) * 3 // 4
-            self._words = self._words[:kept]
+            kept = len(self._texts) * 3 // 4
+            self._texts = self._texts[:kept]
             self._ids = Ragged(self._ids.values[: self._ids.offsets[kept]], self._ids.offsets[: kept + 1])
-        found = pc.index_in(self._words, value_set=vocabulary).fill_null(-1).to_numpy()
-        places = np.full(len(vocabulary), -1)
+        coded = texts.dictionary_encode()
+        found = pc.index_in(self._texts, value_set=coded.dictionary).fill_null(-1).to_numpy()
+        places = np.full(len(coded.dictionary), -1)
         places[found[found >= 0]] = np.flatnonzero(found >= 0)
         new = np.flatnonzero(places < 0)
-        places[new] = len(self._words) + np.arange(len(new))
-        new_words = vocabulary.take(new)
-        ids, offsets = self._ask(new_words)
-        self._words = pa.concat_arrays([self._words, new_words])
-        self._ids = Ragged(
-            np.concatenate([self._ids.values, ids]),
-            np.concatenate([self._ids.offsets, self._ids.offsets[-1] + offsets[1:]]),
-        )
-        return places
+        places[new] = len(self._texts) + np.arange(len(new))
+        self._learn(coded.dictionary.take(new))
+        return self._ids.take(places[coded.indices.to_numpy()])
 
-    def _ask(self, texts: pa.Array) -> Ragged:
+    def ask(self, texts: pa.Array) -> Ragged:
         ids, lengths = [np.empty(0, self._id_type)], []
         for some in batched(texts.to_numpy(zero_copy_only=False), _TEXTS_PER_CALL):
-            rows = [each.ids for each in self._tokenizer.encode_batch_fast(list(some), add_special_tokens=False)]
+            rows = self._encode(list(some))
             ids.append(np.fromiter(chain.from_iterable(rows), self._id_type))
             lengths.extend(map(len, rows))
         return Ragged(np.concatenate(ids), offsets_of(np.array(lengths, np.int64)))
+
+    def _learn(self, texts: pa.Array) -> None:
+        ids, offsets = self.ask(texts)
+        self._texts = pa.concat_arrays([self._texts, texts])
+        self._ids = Ragged(
+            np.concatenate([self._ids.values, ids]),
+            np.concatenate([self._ids.offsets, self._ids.offsets[-1] + offsets[1:]]),
+        )

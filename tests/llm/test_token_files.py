@@ -38,6 +38,12 @@ def test_encoding_equals_that_of_whole_texts_even_when_the_cache_overflows(spark
         assert [row.tolist() for row in ids.rows()] == expected
 
 
+def test_every_latin_character_is_encoded_as_by_the_tokenizer_itself(encoder, ids_of):
+    texts = [f"{one} a{one} {one}B. x{one}{one}y?! {one}'s.\n" for one in map(chr, range(1, 0x250))]
+    ((_, ids),) = encoder.encode([pa.record_batch({"text": texts})], end_id=7)
+    assert [row.tolist() for row in ids.rows()] == [[*ids_of(text), 7] for text in texts]
+
+
 def test_the_report_has_each_document_after_those_with_lower_ids(spark, sample_dir, ids_of):
     rows = sorted(read_corpus_table(spark, sample_dir, "documents").select("doc_id", "text").collect())
     encoded = [[*ids_of(text), 2] for _, text in rows]
