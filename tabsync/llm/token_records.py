@@ -87,22 +87,28 @@ class TokenRecords:
 
     def locations(self) -> DataFrame:
         """Where each record lies, from the index files alone."""
-        manifest = self._spark.read.schema(_MANIFEST).parquet(f"{self._path}/manifest")
-        files = manifest.select(
-            "file", total_before("n_records", "part").alias("record"), total_before("n_tokens", "part").alias("start")
-        )
-        return files.repartition(shuffle_width(self._spark)).mapInArrow(partial(_read_indexes, self._path), _LOCATIONS)
+        return self._files().mapInArrow(partial(_read_indexes, self._path), _LOCATIONS)
 
     def read(self, locations: DataFrame | None = None) -> DataFrame:
         """The records at some ``locations`` in their order, or all of them. Every checksum is verified."""
-        wanted = self.locations() if locations is None else locations
-        return wanted.mapInArrow(partial(_read_records, self._path), _RECORDS)
+        path = self._path
+        if locations is not None:
+            return locations.mapInArrow(partial(_read_records, path), _RECORDS)
+        # As one step, since each Python step of a task takes a worker process of its own.
+        return self._files().mapInArrow(lambda files: _read_records(path, _read_indexes(path, files)), _RECORDS)
 
     def read_shuffled(self, seed: int) -> DataFrame:
         """All records in an order that ``seed`` decides. Only the index is shuffled; the tokens are read in place."""
         drawn = self.locations().withColumn("draw", F.xxhash64(F.lit(seed), "record"))
         return self.read(drawn.repartitionByRange(shuffle_width(self._spark), "draw").sortWithinPartitions("draw"))
 
+    def _files(self) -> DataFrame:
+        manifest = self._spark.read.schema(_MANIFEST).parquet(f"{self._path}/manifest")
+        files = manifest.select(
+            "file", total_before("n_records", "part").alias("record"), total_before("n_tokens", "part").alias("start")
+        )
+        return files.repartition(shuffle_width(self._spark))
+
 
 def _write_part(
     path: str, encoder: Encoder, end_id: int, batches: Iterable[pa.RecordBatch]
