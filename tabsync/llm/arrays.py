@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-TEXT_BYTES_PER_SLICE = 4 * 1024**2
+TEXT_BYTES_PER_SLICE = 2 * 1024**2
 
 
 class Ragged(NamedTuple):
@@ -85,16 +85,16 @@ def text_slices(texts: pa.Array, size: int = TEXT_BYTES_PER_SLICE) -> Iterator[s
     """Runs of whole texts of about ``size`` bytes, which bound a task's memory whatever a batch holds."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
     cuts = np.flatnonzero(np.diff(ends // size)) + 1
-    return (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(texts)]) if stop > start)
+    # With an allocator of its own, Arrow would keep the most that it ever needed on top of what NumPy keeps.
+    pa.set_memory_pool(pa.system_memory_pool())
+    for start, stop in pairwise([0, *cuts.tolist(), len(texts)] if len(texts) else []):
+        yield slice(start, stop)
+    pa.system_memory_pool().release_unused()
 
 
 def small_batches(batches: Iterable[pa.RecordBatch], size: int = TEXT_BYTES_PER_SLICE) -> Iterator[pa.RecordBatch]:
     """The same rows in batches whose ``text`` has about ``size`` bytes at most."""
-    for batch in batches:
-        for rows in text_slices(batch["text"], size):
-            yield batch[rows]
-            # Arrow's allocator would keep what the batch needed, on top of what NumPy needs for the next.
-            pa.default_memory_pool().release_unused()
+    return (batch[rows] for batch in batches for rows in text_slices(batch["text"], size))
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, Ragged]:
