@@ -3,7 +3,8 @@
 A *window* is a run of a document's words that is as long as some item. Windows get SimHash fingerprints, a
 multi-index on blocks of bits pairs them with every item of their length within a Hamming radius, and the exact
 weighted Jaccard similarity of their shingles decides. A shingle weighs less the more items have it, so a stock
-phrase of the benchmark cannot make a match alone.
+phrase of the benchmark cannot make a match alone. A document that is a little shorter than an item is itself the
+window for that item.
 
 There is a window at every word for every item length, so those that cannot pass the exact test are not
 fingerprinted. A shingle that no item has weighs the most. A window can therefore reach p percent only if p
@@ -12,6 +13,7 @@ percent of its shingles are *familiar*: in a Bloom filter of the benchmark, whic
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -33,6 +35,7 @@ class Match:
     """A window quotes an item if it is within ``radius`` of 60 bits, and ``percent`` similar in its shingles.
 
     A verbatim quote is always found. An edited one moves a few bits; a wider radius misses fewer and costs more.
+    A document that is shorter than an item is compared with it if it has ``percent`` of its number of shingles.
     """
 
     shingle_words: int = 5
@@ -64,7 +67,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, match: Match = Match()) ->
     candidates = _near_items(_windows(stretches, bloom, lengths, match), items, match.radius)
     quotes = _verified(candidates.join(stretches, "stretch"), item_shingles, match)
 
-    found = places.drop("words").join(sized(quotes.join(items.select("item", "item_id"), "item")), "stretch")
+    quotes = sized(quotes.join(items.select("item", "item_id"), "item"))
+    found = places.withColumn("held", F.size("words")).drop("words").join(quotes, "stretch")
+    # A stretch is a short window only where it is a whole document, not where the same words end a longer one.
+    found = found.where("origin = 0 OR n_words <= held").withColumn("n_words", F.least("n_words", "held"))
     window = F.struct((-F.col("similarity")).alias("distance"), F.expr("origin + start AS first_word"), "n_words")
     best = found.groupBy(*DOCUMENT_KEY, "item", "item_id").agg(F.min(window).alias("best"))
     return best.selectExpr(*DOCUMENT_KEY, "item_id", "best.first_word", "best.n_words", "-best.distance AS similarity")
@@ -131,7 +137,8 @@ def _stretches(texts: DataFrame, bloom: DataFrame, lengths: list[int], match: Ma
     both_origins = f"explode(array(pos - pos % {step}, pos - pos % {step} - {step})) AS origin"
     hits = _with_familiar(shingles, bloom).where("familiar").selectExpr(*DOCUMENT_KEY, both_origins)
     dense = hits.where("origin >= 0").groupBy(*DOCUMENT_KEY, "origin").count()
-    dense = dense.where(100 * F.col("count") >= match.percent * fewest)
+    fewest_in_document = math.ceil(match.percent * fewest / 100)
+    dense = dense.where(f"100 * count >= {match.percent} * if(origin = 0, {fewest_in_document}, {fewest})")
     origins = dense.groupBy(*DOCUMENT_KEY).agg(F.collect_list("origin").alias("origins"))
 
     worded = join_by_document(texts, origins).select(*DOCUMENT_KEY, "origins", _words())
@@ -141,7 +148,7 @@ def _stretches(texts: DataFrame, bloom: DataFrame, lengths: list[int], match: Ma
 
 
 def _windows(stretches: DataFrame, bloom: DataFrame, lengths: list[int], match: Match) -> DataFrame:
-    """The ``fingerprint`` of each window, by its ``stretch``, ``start`` and ``n_words``, that is familiar enough."""
+    """The ``fingerprint`` of each window that is familiar enough, by ``stretch``, ``start`` and item's ``n_words``."""
     # One more word stands at the end, so that there are totals before every position and after the last.
     runs = stretches.withColumn("words", F.array_append("words", "")).select("stretch", F.posexplode(_runs(match)))
     hashed = runs.selectExpr("stretch", "pos", "xxhash64(col) AS shingle", "xxhash64(col.`0`) AS word")
@@ -153,11 +160,13 @@ def _windows(stretches: DataFrame, bloom: DataFrame, lengths: list[int], match:
 
     starts = totals.selectExpr("*", f"explode(sequence(0, least({lengths[-1]}, size(totals)) - 1)) AS start")
     windows = starts.withColumn("n_words", F.explode(constant(lengths, "ARRAY<INT>")))
-    n_shingles = f"(n_words - {match.shingle_words - 1})"
+    windows = windows.withColumn("taken", F.expr("if(start = 0, least(n_words, size(totals) - 1), n_words)"))
+    n_shingles, in_item = (f"({words} - {match.shingle_words - 1})" for words in ("taken", "n_words"))
+    fitting = windows.where(f"start + taken < size(totals) AND 100 * {n_shingles} >= {match.percent} * {in_item}")
     familiar = f"get(totals, start + {n_shingles}).familiar - get(totals, start).familiar"
-    hopeful = windows.where(f"start + n_words < size(totals) AND 100 * ({familiar}) >= {match.percent} * {n_shingles}")
-    ends = hopeful.selectExpr("*", "get(totals, start) AS opening", "get(totals, start + n_words) AS closing")
-    fingerprint = simhash.fingerprint(lambda tally: f"closing.{tally} - opening.{tally}", "n_words")
+    hopeful = fitting.where(f"100 * ({familiar}) >= {match.percent} * {n_shingles}")
+    ends = hopeful.selectExpr("*", "get(totals, start) AS opening", "get(totals, start + taken) AS closing")
+    fingerprint = simhash.fingerprint(lambda tally: f"closing.{tally} - opening.{tally}", "taken")
     # As a generator's output it is computed once, however many join keys and filters use it.
     return ends.select("stretch", "start", "n_words", F.explode(F.array(fingerprint)).alias("fingerprint"))
 

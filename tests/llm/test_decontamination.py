@@ -41,17 +41,17 @@ def leaks_by_hand(rows, items, match):
         words = words_of(text)
         for item_id, item in enumerate(items):
             wanted, quotes = shingles(item), []
-            for start in range(len(words) - len(item) + 1):
+            for start in range(max(len(words) - len(item), 0) + 1):
                 window = words[start : start + len(item)]
                 found = shingles(window)
-                if wanted.keys().isdisjoint(found):
+                if wanted.keys().isdisjoint(found) or 100 * found.total() < match.percent * wanted.total():
                     continue
                 common, union = weigh(found & wanted), weigh(found | wanted)
                 distance = (fingerprint_by_hand(window) ^ fingerprint_by_hand(item)).bit_count()
                 if 100 * common >= match.percent * union and distance <= match.radius:
                     quotes.append((-common / union, start))
             if quotes:
-                yield doc_id, item_id, min(quotes)[1], len(item), -min(quotes)[0]
+                yield doc_id, item_id, min(quotes)[1], min(len(item), len(words)), -min(quotes)[0]
 
 
 def test_the_report_flags_just_the_documents_that_quote_an_item(spark, sample_dir):
@@ -74,6 +74,9 @@ def test_leaks_are_those_of_all_windows(documents, frame, match):
         quotes = [word for item in draw.sample(items, 2) for word in edited(draw, item, draw.randint(0, 2))]
         before, after = prose(draw, draw.choice([0, 30, 69, 70, 130])), prose(draw, doc_id % 3)
         rows.append((doc_id, " ".join(before + quotes + after)))
+    # Items that lack words: alone, and where they fill the last stretch of a longer document.
+    shortened = [part for item in items for cut in (1, 3, 8) for part in (item[cut:], item[:-cut])]
+    rows += enumerate((" ".join(prose(draw, before) + part) for part in shortened for before in (0, 70)), start=90)
     benchmark = frame(BENCHMARK, [(number, " ".join(item), None) for number, item in enumerate(items)])
     expected = list(leaks_by_hand(rows, items, match))
     assert any(similarity < 1 for *_, similarity in expected)
@@ -93,6 +96,13 @@ def test_quotes_go_whatever_their_layout_and_odd_rows_stay(documents, frame):
     assert_rows(flagged.select("doc_id", "n_items", "item_id", "first_word"), expected)
 
 
+def test_a_document_that_is_most_of_an_item_is_a_quote(documents, frame):
+    item = prose(random.Random(3), 44)
+    docs = documents([(1, " ".join(item[:-2])), (2, " ".join(item[1:])), (3, " ".join(item[:20]))])
+    leaks = find_leaks(docs, frame(BENCHMARK, [(7, " ".join(item), None)]))
+    assert_rows(leaks.drop("text_hash"), [(1, 7, 0, 42, 38 / 40), (2, 7, 0, 43, 39 / 40)])
+
+
 def test_either_table_may_be_empty(documents, frame):
     text = "one two three four five six"
     assert flag_contaminated(documents([]), frame(BENCHMARK, [(1, text, None)])).isEmpty()
