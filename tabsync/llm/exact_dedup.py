@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -45,20 +46,34 @@ class DigestIndex:
         self._spark = spark
         self._folder = Folder(spark, path)
 
-    def build(self, digests: DataFrame) -> None:
-        """Index rows of :func:`digests_of`, which are read twice. The folder must be new."""
-        shards = max(shuffle_width(self._spark), math.ceil(digests.count() / DIGESTS_PER_SHARD))
-        winners = digests.groupBy("digest").agg(F.min("doc_id").alias("winner")).withColumn("shard", _shard(shards))
-        winners.groupBy("shard").applyInArrow(_build_shard, _SHARDS).write.parquet(self._folder / "shards")
+    def build(self, digests: DataFrame, earlier: DigestIndex | None = None) -> None:
+        """Index rows of :func:`digests_of`, which are read twice. The folder must be new.
+
+        All digests of an ``earlier`` index are carried over and keep their winners, so past texts are never needed
+        again. That index is left as it is.
+        """
+        winners, at_most = digests.groupBy("digest").agg(F.min("doc_id").alias("winner")), digests.count()
+        if earlier is not None:
+            known = earlier.entries()
+            winners, at_most = known.unionByName(winners.join(known, "digest", "left_anti")), at_most + known.count()
+        shards = max(shuffle_width(self._spark), math.ceil(at_most / DIGESTS_PER_SHARD))
+        dealt = winners.withColumn("shard", _shard(shards)).groupBy("shard")
+        dealt.applyInArrow(_build_shard, _SHARDS).write.parquet(self._folder / "shards")
         self._folder.create_text("index.json", json.dumps({"shards": shards}))
 
+    def entries(self) -> DataFrame:
+        """Each indexed ``digest`` with its ``winner``."""
+        return self._stored().select("digests", "winners").mapInArrow(_unpack_shards, "digest BINARY, winner BIGINT")
+
     def look_up(self, rows: DataFrame) -> DataFrame:
         """Add to ``rows``, whose ``digest`` values differ, whether it was ``seen`` and if so its ``winner``."""
         shards = json.loads(self._folder.read_text("index.json"))["shards"]
-        stored = self._spark.read.schema(_SHARDS).parquet(self._folder / "shards")
         schema = StructType(list(rows.schema)).add("seen", "boolean").add("winner", "long")
         asked = rows.withColumn("shard", _shard(shards))
-        return asked.groupBy("shard").cogroup(stored.groupBy("shard")).applyInArrow(_probe_shard, schema)
+        return asked.groupBy("shard").cogroup(self._stored().groupBy("shard")).applyInArrow(_probe_shard, schema)
+
+    def _stored(self) -> DataFrame:
+        return self._spark.read.schema(_SHARDS).parquet(self._folder / "shards")
 
 
 def find_copies(docs: DataFrame, history: DigestIndex | None = None) -> DataFrame:
@@ -114,6 +129,13 @@ def _build_shard(rows: pa.Table) -> pa.Table:
     )
 
 
+def _unpack_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for digests, winners in zip(batch["digests"], batch["winners"], strict=True):
+            slots = pa.Array.from_buffers(pa.binary(32), len(winners), [None, digests.as_buffer()])
+            yield pa.record_batch({"digest": slots.cast(pa.binary()), "winner": winners.values})
+
+
 def _probe_shard(rows: pa.Table, stored: pa.Table) -> pa.Table:
     seen, winners = np.zeros(len(rows), bool), pa.nulls(len(rows), pa.int64())
     if len(rows) and len(stored):

@@ -44,3 +44,16 @@ def test_a_text_of_the_history_stays_with_its_winner_there(spark, documents, tmp
     known = [(number, 1000 + number // 2, False) for number in range(200, 600)]
     new = [(number, number - number % 2, number % 2 == 0) for number in range(600, 1000)]
     assert_rows(verdicts.select("doc_id", "keep_id", "kept"), [*known, *new, (1000, 1000, True)])
+
+
+def test_a_history_grows_batch_by_batch_and_keeps_its_winners(spark, documents, tmp_path):
+    first = [(number, f"text {number}") for number in range(100, 400)] + [(None, "no id"), (7, None)]
+    second = [(1, "text  100"), (2, "no id"), (3, ""), (5, "new"), (4, "new"), (4, "new")]
+    history = None
+    for number, batch in enumerate([[], first, second]):
+        earlier, history = history, DigestIndex(spark, f"{tmp_path}/index-{number}")
+        history.build(digests_of(documents(batch)), earlier)
+    assert_rows(history.entries().select("winner"), [(doc_id,) for doc_id, _ in first] + [(4,)])
+    third = documents([(-1, "text 100"), (-2, "new"), (-3, "no id"), (-4, "unseen")])
+    verdicts = find_copies(third, history).select("doc_id", "keep_id", "kept")
+    assert_rows(verdicts, [(-1, 100, False), (-2, 4, False), (-3, None, False), (-4, -4, True)])
