@@ -7,6 +7,7 @@ lexicon of the other folds. One fold is also kept from the trees, to calibrate t
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +18,7 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabsync.files import Folder
 from tabsync.llm.arrays import text_slices
 from tabsync.llm.corpus import texts_of, whole_text
 from tabsync.llm.toxicity_features import EVIDENCE_TIERS, Lexicon, dense_features, term_uses
@@ -30,6 +32,7 @@ TREES = {"maxIter": 15, "maxDepth": 3, "stepSize": 0.3, "maxBins": 256, "minInst
 _TRAINING_TASKS = 4
 # Calibration is a step function; a little of the trees' own score keeps the order within a step.
 _UNCALIBRATED_SHARE = 0.01
+_FITTED_PARTS = {"trees": GBTClassificationModel, "calibration": IsotonicRegressionModel}
 
 
 @dataclass(frozen=True)
@@ -52,6 +55,26 @@ class ToxicityModel:
         """All columns of the rows that score below ``reject_from``."""
         return self._scored(docs).where(F.col("score") < reject_from).select("row.*")
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a new folder. Its description is written last, so a partial one cannot be loaded."""
+        folder, parts = Folder(spark, path), [name for name in _FITTED_PARTS if getattr(self, name) is not None]
+        for name in parts:
+            getattr(self, name).save(folder / name)
+        description = {"base_rate": self.base_rate, "parts": parts}
+        if self.lexicon is not None:
+            description |= {"terms": self.lexicon.terms.to_pylist(), "evidence": self.lexicon.evidence.tolist()}
+        folder.create_text("model.json", json.dumps(description))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ToxicityModel:
+        """A saved model, which scores as it did before, so batches without labels are judged by the same measure."""
+        folder, lexicon = Folder(spark, path), None
+        description = json.loads(folder.read_text("model.json"))
+        if "terms" in description:
+            lexicon = Lexicon(pa.array(description["terms"], pa.string()), np.array(description["evidence"]))
+        parts = {name: _FITTED_PARTS[name].load(folder / name) for name in description["parts"]}
+        return cls(description["base_rate"], lexicon, **parts)
+
     def _scored(self, docs: DataFrame) -> DataFrame:
         rows = spread(docs).select(F.struct("*").alias("row"))
         if self.trees is None:

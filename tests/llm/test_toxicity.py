@@ -8,7 +8,7 @@ import pytest
 
 from tabsync.llm.corpus import read_corpus_table
 from tabsync.llm.queries import toxicity_scores
-from tabsync.llm.toxicity import REJECT_FROM, fit_toxicity
+from tabsync.llm.toxicity import REJECT_FROM, ToxicityModel, fit_toxicity
 from tabsync.llm.toxicity_features import Lexicon, dense_features
 from tests.comparing import assert_rows
 from tests.llm.texts import edited, odd_documents, prose, with_clashing_columns
@@ -54,6 +54,14 @@ def test_unseen_toxic_rows_go_and_all_others_stay_unchanged(model, documents):
     assert_rows(model.remove_toxic(documents([*clean, *toxic, disguised])), with_clashing_columns(clean))
 
 
+def test_a_saved_model_scores_as_before(spark, model, documents, tmp_path):
+    draw = random.Random(4)
+    docs = documents([(number, text(draw, number % 2)) for number in range(40)] + odd_documents())
+    for name, fitted in {"learnt": model, "without-labels": ToxicityModel(0.25)}.items():
+        fitted.save(spark, f"{tmp_path}/{name}")
+        assert_rows(ToxicityModel.load(spark, f"{tmp_path}/{name}").score(docs), fitted.score(docs).collect())
+
+
 def test_the_end_of_a_long_text_counts_and_null_scores_as_empty(model, documents):
     late = " ".join(prose(random.Random(3), 40_000) + INSULTS * 500)
     scores = dict(model.score(documents([(1, late), (2, None), (3, "")])).select("doc_id", "score").collect())
