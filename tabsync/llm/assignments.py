@@ -2,22 +2,33 @@
 
 It knows ``name = value`` with its variants (``:``, ``:=``, ``=>``, ``+=``, quoted and subscripted names, type
 annotations, command-line options) and ``<name>value</name>``. A value is a sum of strings, bare words and earlier
-names, and a string may mention names as ``$name``, ``${name}`` or ``{name}``. Anything else is skipped, so code may
-stand amid prose.
+names, and a string may mention names as ``$name``, ``${name}`` or ``{name}``.
+
+Some forms assign without an operator: entries with a ``name`` or ``key`` beside a ``value`` in YAML, JSON and XML,
+calls such as ``put("name", value)`` and ``setName(value)``, and ``#define`` and ``ENV`` lines. Anything else is
+skipped, so code may stand amid prose.
 """
 
 from __future__ import annotations
 
 import re
 from dataclasses import dataclass, field
+from string import ascii_letters, digits
 
 _TARGET = re.compile(
-    r"""(?<![\w.-]) -{0,2} (?P<name> [A-Za-z_][\w.-]*+ ) ["']? \]?
+    r"""(?<![\w.-]) (?: name | key ) ["']? [ \t]*+ [:=] [ \t]*+ ["']? (?P<entry> [A-Za-z_][\w.-]*+ ) ["']? ,?
+        \s*+ ["']? value ["']? [ \t]*+ [:=] [ \t]*+
+      | \b (?: define | option | config | (?: get | put | set ) \w*+ )
+        \( \s*+ ["'] (?P<argument> [A-Za-z_][\w.-]*+ ) ["'] \s*+ , \s*+
+      | \b set (?: _ | (?=[A-Z]) ) (?P<property> \w++ ) \( \s*+ (?! \w++ [ \t]*+ = )
+      | (?m:^) (?: \#define | ENV ) [ \t]++ (?P<constant> \w++ ) [ \t]++ (?!=)
+      | (?<![\w.-]) -{0,2} (?P<name> [A-Za-z_][\w.-]*+ ) ["']? \]?
         (?: [ \t]*+ : [ \t]*+ &? [A-Za-z_][\w.\[\]]*+ (?= [ \t]++ = [ \t] ) )?
         [ \t]*+ (?P<operator> := | => | \+= | =(?!=) | :(?![:/]) ) [ \t]*+
       | < (?P<tag> [A-Za-z_][\w.-]*+ ) > \s*+ (?P<content> [^<>\s]++ ) \s*+ </ (?P=tag) >""",
     re.VERBOSE,
 )
+_NAME_GROUPS = ("entry", "argument", "property", "constant", "name", "tag")
 _OPERAND = re.compile(
     r"""[bfru]{0,2} (?: (?P<fence> \"{3} | '{3} ) (?P<block> (?s:.*?) ) (?P=fence)
                       | (?P<quote> ["'`] ) (?P<string> (?: \\. | (?! (?P=quote) ) [^\\\n] )*+ ) (?P=quote) )
@@ -44,28 +55,30 @@ def assignments_in(text: str) -> list[Assignment]:
     """The assignments of ``text`` in order. A name refers to its latest assignment before."""
     found: list[Assignment] = []
     latest: dict[str, int] = {}
-    position = 0
+    position = read_to = 0
     while target := _TARGET.search(text, position):
-        assignment = Assignment(target["name"] or target["tag"])
+        assignment = Assignment(next(filter(None, target.group(*_NAME_GROUPS))))
+        position = target.end()
         if target["tag"]:
             _add_string(assignment, text, target.span("content"), latest)
-            position = target.end()
-        else:
+        # Inside a word that proved to be prose, only "=" starts a value; rereading it at every colon is quadratic.
+        elif position >= read_to or text[position - 1] == "=":
             if target["operator"] == "+=" and assignment.name in latest:
                 assignment.sources.append(latest[assignment.name])
-            position = _add_value(assignment, text, target.end(), latest)
+            position, read_to = _add_value(assignment, text, position, latest)
         latest[assignment.name] = len(found)
         found.append(assignment)
     return found
 
 
-def _add_value(assignment: Assignment, text: str, position: int, latest: dict[str, int]) -> int:
-    """Read the operands from ``position`` on, and return where they end."""
+def _add_value(assignment: Assignment, text: str, position: int, latest: dict[str, int]) -> tuple[int, int]:
+    """Read the operands from ``position`` on. Returns where the next target may start, and how far it has read."""
     while operand := _OPERAND.match(text, position):
         is_attached, position = text[position - 1] == "=", operand.end()
         name = operand["variable"] or operand["word"]
         if operand["call"]:
-            break
+            # The result is unknown, but the call may itself pair a name with a value.
+            return operand.start() + len(name.rstrip(f"{ascii_letters}{digits}_")), position
         if name is None:
             _add_string(assignment, text, operand.span("block" if operand["fence"] else "string"), latest)
         elif name in latest:
@@ -75,11 +88,11 @@ def _add_value(assignment: Assignment, text: str, position: int, latest: dict[st
             assignment.is_bare = True
         elif operand["word"]:
             # Prose goes on here, and this word may be the next target.
-            return operand.start()
+            return operand.start(), position
         if not (joiner := _JOINER.match(text, position)):
             break
         position = joiner.end()
-    return position
+    return position, position
 
 
 def _add_string(assignment: Assignment, text: str, span: tuple[int, int], latest: dict[str, int]) -> None:
