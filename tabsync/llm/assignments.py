@@ -15,6 +15,8 @@ import re
 from dataclasses import dataclass, field
 from string import ascii_letters, digits
 
+# Every target has one of these marks, so a text without any need not be lexed.
+TARGET_MARKS = r"[:=(]|</|#define|ENV"
 _TARGET = re.compile(
     r"""(?<![\w.-]) (?: name | key ) ["']? [ \t]*+ [:=] [ \t]*+ ["']? (?P<entry> [A-Za-z_][\w.-]*+ ) ["']? ,?
         \s*+ ["']? value ["']? [ \t]*+ [:=] [ \t]*+
