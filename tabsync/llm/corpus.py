@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabsync.runtime import sized
+from tabsync.runtime import sized, spread
 
 DOCUMENT_KEY = ("doc_id", "text_hash")
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 6 * 1024**2
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,6 +32,18 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
 
 
+def for_python(texts: DataFrame) -> DataFrame:
+    """``texts``, spread over all cores and sent to Python workers about ``BATCH_BYTES`` at a time.
+
+    Both the JVM and the worker buffer a whole batch, which by default is ten times what a task works on at once.
+    The size is a setting of the session, and one that the user has made stays.
+    """
+    settings = texts.sparkSession.conf
+    if settings.get(BATCH_SETTING, None) is None:
+        settings.set(BATCH_SETTING, BATCH_BYTES)
+    return spread(texts)
+
+
 def seniority() -> Column:
     """The order in which documents win their group: the least id first, null ids last, then by their hash."""
     return F.struct(F.isnull("doc_id").alias("nameless"), *DOCUMENT_KEY)

@@ -21,12 +21,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabsync.llm.arrays import Ragged, offsets_of, small_batches
-from tabsync.llm.corpus import DOCUMENT_KEY, join_by_document, seniority, survivors, texts_of
+from tabsync.llm.corpus import DOCUMENT_KEY, for_python, join_by_document, seniority, survivors, texts_of
 from tabsync.llm.shingle_sets import Similarity, part_keys, shingle_sets
 from tabsync.llm.signature_tree import find_links
 from tabsync.operators.graph import connected_groups
 from tabsync.operators.skew import salted_join, with_group_totals
-from tabsync.runtime import materialize, shuffle_width, sized, spread
+from tabsync.runtime import materialize, shuffle_width, sized
 
 SETS_PER_TILE = 128
 SHINGLES_PER_TILE = 1_000_000
@@ -83,7 +83,7 @@ def remove_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -
 
 def _prepare(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Each row's ``node`` with the ``original`` node of its set, the :func:`_blocks`, and their nodes' shingles."""
-    texts = spread(texts_of(docs))
+    texts = for_python(texts_of(docs))
     profiles = texts.mapInArrow(partial(_profile, similarity), _PROFILES)
     profiles = materialize(profiles.withColumn("node", F.monotonically_increasing_id()), "shingle-profiles")
 

@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 
 from tabsync.functions.columns import ordered_list
 from tabsync.llm.arrays import Ragged, offsets_of, ranges
-from tabsync.llm.corpus import texts_of, total_before
+from tabsync.llm.corpus import for_python, texts_of, total_before
 from tabsync.llm.packing_plan import Pattern, plan_sequences
 from tabsync.llm.tokenizing import Encoder
 from tabsync.operators.skew import salts_for
-from tabsync.runtime import local_frame, materialize, spread
+from tabsync.runtime import local_frame, materialize
 
 _FEWEST_SALTS = 32
+_PIECES = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids BINARY"
 _RUNS = "length BIGINT, first_rank BIGINT, end_rank BIGINT, per_sequence BIGINT, first_sequence BIGINT, place BIGINT"
 
 
@@ -35,7 +36,7 @@ def cut_pieces(docs: DataFrame, encoder: Encoder, end_id: int, capacity: int) ->
     little-endian unsigned 32-bit integers. Other columns of ``docs`` are left out.
     """
     cut = partial(_cut, encoder, end_id, capacity)
-    return spread(texts_of(docs)).mapInArrow(cut, "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids BINARY")
+    return for_python(texts_of(docs)).mapInArrow(cut, _PIECES)
 
 
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:

@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from tabsync.files import Folder
 from tabsync.llm.arrays import text_slices
-from tabsync.llm.corpus import texts_of, whole_text
+from tabsync.llm.corpus import for_python, texts_of, whole_text
 from tabsync.llm.toxicity_features import EVIDENCE_TIERS, Lexicon, dense_features, term_uses
-from tabsync.runtime import checkpoint, materialize, spread
+from tabsync.runtime import checkpoint, materialize
 
 MAX_EXAMPLES = 30_000
 MAX_TERMS = 50_000
@@ -76,7 +76,7 @@ class ToxicityModel:
         return cls(description["base_rate"], lexicon, **parts)
 
     def _scored(self, docs: DataFrame) -> DataFrame:
-        rows = spread(docs).select(F.struct("*").alias("row"))
+        rows = for_python(docs).select(F.struct("*").alias("row"))
         if self.trees is None:
             return rows.withColumn("score", F.lit(self.base_rate))
         features = _features(docs.sparkSession, self.lexicon, whole_text("row.text"), F.lit(FOLDS))
@@ -120,7 +120,8 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     known = marks.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).join(texts, "doc_id", "left_semi")
     drawn = F.broadcast(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
     distinct = texts.join(drawn, "doc_id").groupBy("text_hash", "text").agg(F.max("toxic").alias("toxic"))
-    return spread(materialize(distinct.withColumn("fold", F.pmod("text_hash", F.lit(FOLDS)).cast("int")), "examples"))
+    folded = distinct.withColumn("fold", F.pmod("text_hash", F.lit(FOLDS)).cast("int"))
+    return for_python(materialize(folded, "examples"))
 
 
 def _learn_lexicon(examples: DataFrame, sizes: np.ndarray) -> Lexicon:
