@@ -9,11 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabsync.runtime import sized, spread
+from tabsync.runtime import BATCH_BYTES, BATCH_SETTING, set_default, sized, spread
 
 DOCUMENT_KEY = ("doc_id", "text_hash")
-BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 6 * 1024**2
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -38,9 +36,7 @@ def for_python(texts: DataFrame) -> DataFrame:
     Both the JVM and the worker buffer a whole batch, which by default is ten times what a task works on at once.
     The size is a setting of the session, and one that the user has made stays.
     """
-    settings = texts.sparkSession.conf
-    if settings.get(BATCH_SETTING, None) is None:
-        settings.set(BATCH_SETTING, BATCH_BYTES)
+    set_default(texts.sparkSession, BATCH_SETTING, BATCH_BYTES)
     return spread(texts)
 
 

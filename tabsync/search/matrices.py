@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _MATRIX_ROWS = "row BIGINT, values BINARY"
+_COPIED_AT_ONCE = 512
 
 
 def packed(vector: str) -> Column:
@@ -29,17 +30,29 @@ def packed(vector: str) -> Column:
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Vectors of one width, as lists or :func:`packed`, as the rows of a double-precision matrix."""
-    values = pc.list_flatten(vectors) if _are_lists(vectors) else np.frombuffer(b"".join(vectors.to_pylist()), "<f4")
-    return np.asarray(values, dtype=np.float64).reshape(len(vectors), -1 if len(vectors) else 0)
+    return np.asarray(_values(vectors), dtype=np.float64).reshape(len(vectors), -1 if len(vectors) else 0)
 
 
 def usable_rows(rows: pa.Table, width: int) -> tuple[pa.Table, np.ndarray]:
-    """The other columns, and the matrix, of the rows whose ``embedding`` is ``width`` finite values."""
-    if _are_lists(rows["embedding"]):
-        rows = rows.filter(pc.equal(pc.list_value_length(rows["embedding"]), width))
-    matrix = to_matrix(rows["embedding"])
-    finite = np.isfinite(matrix).all(axis=1)
-    return rows.drop_columns("embedding").filter(finite), matrix if finite.all() else matrix[finite]
+    """The other columns, and the matrix, of the rows whose ``embedding`` is ``width`` finite values.
+
+    Single-precision vectors stay so. The matrix is filled some rows at a time, and is the only whole copy made.
+    """
+    vectors = rows["embedding"]
+    is_single = not _are_lists(vectors) or vectors.type.value_type == pa.float32()
+    matrix = np.empty((len(rows), width), np.float32 if is_single else np.float64)
+    usable, filled = np.zeros(len(rows), bool), 0
+    for start in range(0, len(rows), _COPIED_AT_ONCE):
+        part = vectors.slice(start, _COPIED_AT_ONCE)
+        places = np.arange(len(part))
+        if _are_lists(part):
+            places = np.flatnonzero(pc.list_value_length(part).to_numpy() == width)
+        values = _values(part.take(places) if len(places) < len(part) else part).reshape(len(places), width)
+        finite = np.isfinite(values).all(axis=1)
+        usable[start + places[finite]] = True
+        matrix[filled : filled + finite.sum()] = values[finite]
+        filled += finite.sum()
+    return rows.drop_columns("embedding").filter(usable), matrix[:filled]
 
 
 def to_vectors(matrix: np.ndarray) -> pa.ListArray:
@@ -49,8 +62,8 @@ def to_vectors(matrix: np.ndarray) -> pa.ListArray:
 
 
 def squared_lengths(matrix: np.ndarray) -> np.ndarray:
-    """The squared Euclidean length of each row."""
-    return np.einsum("ij,ij->i", matrix, matrix)
+    """The squared Euclidean length of each row, in double precision."""
+    return np.einsum("ij,ij->i", matrix, matrix, dtype=np.float64)
 
 
 def distinct_sample(vectors: DataFrame, size: int) -> np.ndarray:
@@ -82,6 +95,12 @@ def _are_lists(vectors: pa.Array | pa.ChunkedArray) -> bool:
     return pa.types.is_nested(vectors.type)
 
 
+def _values(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    if _are_lists(vectors):
+        return np.asarray(pc.list_flatten(vectors))
+    return np.frombuffer(b"".join(vectors.to_pylist()), "<f4")
+
+
 def _add_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums = defaultdict(float)
     for batch in batches:

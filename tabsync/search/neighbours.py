@@ -5,9 +5,10 @@
 ``family``, an item is never a neighbour of a query of its own family.
 
 If the smaller side is measured to fit, it is broadcast and the larger one is searched where it lies. Otherwise
-copies of a query collapse to one, both sides are hashed into blocks, and each pair of blocks is one tile: one
-matrix product in one task, of which only the best k per query leave. No row ever exists per pair, and since
-blocks are drawn by id, copies of an item cannot pile up in one tile.
+copies of a query collapse to one, both sides are hashed into partitions, and each pair of partitions is one task,
+of which only the best k per query leave. No row ever exists per pair of vectors, and since partitions are drawn by
+id, copies of an item cannot pile up in one. Either way a task multiplies one block of each side at a time, so its
+memory does not grow with the tables.
 """
 
 from __future__ import annotations
@@ -15,10 +16,12 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
@@ -26,14 +29,18 @@ from pyspark.sql.types import ArrayType, StructType
 
 from tabsync.functions.columns import constant, total
 from tabsync.operators.skew import lookup
-from tabsync.runtime import checkpoint, in_parallel, parallelism
+from tabsync.runtime import checkpoint, in_parallel, in_small_batches, parallelism
+from tabsync.search.blocks import in_blocks, map_partition_pairs
 from tabsync.search.tiles import search_tile
 
-BROADCAST_VECTOR_BYTES = 128 * 1024**2
-MIN_BLOCK_ROWS, MAX_BLOCK_ROWS = 768, 32_768
+# Every Python worker has its own copy of a broadcast.
+BROADCAST_VECTOR_BYTES = 32 * 1024**2
+MIN_BLOCK_ROWS, MAX_BLOCK_ROWS = 768, 4_096
 MAX_TASKS = 200_000
 _TILES_PER_CORE = 2
 _ROWS_PER_TASK = 8_192
+# A task holds its blocks of queries while its blocks of items pass by.
+_QUERY_BLOCKS_PER_TASK, _ITEM_BLOCKS_PER_TASK = 2, 16
 
 
 class _Size(NamedTuple):
@@ -43,8 +50,8 @@ class _Size(NamedTuple):
 
 def nearest(queries: DataFrame, items: DataFrame, k: int, width: int) -> DataFrame:
     """The exact ``k`` nearest items of each query, with ``place`` and ``distance``; ties go to the lower id."""
-    queries = with_family(queries).select("query_id", "embedding", "family")
-    items = with_family(items).select("item_id", "embedding", "family")
+    queries = with_family(in_small_batches(queries)).select("query_id", "embedding", "family")
+    items = with_family(in_small_batches(items)).select("item_id", "embedding", "family")
     measures = [partial(_size, side, width) for side in (queries, items)]
     query_size, item_size = in_parallel(queries.sparkSession, measures)
     if min(query_size.bytes, item_size.bytes) <= BROADCAST_VECTOR_BYTES:
@@ -58,6 +65,23 @@ def nearest(queries: DataFrame, items: DataFrame, k: int, width: int) -> DataFra
     return lookup(copies, found.withColumnRenamed("query_id", "content"), ["content"], ["query_id"]).drop("content")
 
 
+def nearest_in_cells(
+    queries: DataFrame, items: DataFrame, k: int, width: int, query_count: int, item_counts: Sequence[int]
+) -> DataFrame:
+    """Like :func:`nearest`, among the items whose ``cell`` is one of the query's ``cells``.
+
+    ``item_counts`` lists the number of items in cell 0, 1 and so on. Small cells share a partition and a crowded one
+    fills several. Each vector is shuffled and stored once, however many cells and tasks it takes part in.
+    """
+    query_parts, item_parts = _partition_counts(query_count, sum(item_counts), parallelism(queries.sparkSession))
+    queries = with_family(queries).select("query_id", "embedding", "family", "cells")
+    items = with_family(items).select("item_id", "embedding", "family", "cell")
+    held = queries.repartitionById(query_parts, F.pmod(F.xxhash64("query_id"), F.lit(query_parts)).cast("int"))
+    passing = items.repartitionById(item_parts, _item_partition(item_counts, item_parts)).sortWithinPartitions("cell")
+    search = partial(_running_best, k=k, width=width, block_rows=MAX_BLOCK_ROWS)
+    return _best_overall(map_partition_pairs(held, passing, search, _ranked_schema(queries, items), MAX_BLOCK_ROWS), k)
+
+
 def nearest_within_cells(
     queries: DataFrame, items: DataFrame, k: int, width: int, sizes: Sequence[tuple[int, int]]
 ) -> DataFrame:
@@ -104,8 +128,8 @@ def _search(queries: DataFrame, items: DataFrame, k: int, width: int, query_size
         return _past_broadcast_items(queries, items, k, width)
     if query_size.bytes <= BROADCAST_VECTOR_BYTES:
         return _past_broadcast_queries(queries, items, k, width)
-    one_cell, sizes = {"cell": F.lit(0)}, [(query_size.rows, item_size.rows)]
-    return nearest_within_cells(queries.withColumns(one_cell), items.withColumns(one_cell), k, width, sizes)
+    queries, items = queries.withColumn("cells", F.array(F.lit(0))), items.withColumn("cell", F.lit(0))
+    return nearest_in_cells(queries, items, k, width, query_size.rows, [item_size.rows])
 
 
 def _broadcast(side: DataFrame, width: int) -> Broadcast[pa.Table]:
@@ -119,11 +143,10 @@ def _past_broadcast_items(queries: DataFrame, items: DataFrame, k: int, width: i
     shared = _broadcast(items, width)
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for asked in map(pa.table, batches):
-            yield from _named(_best(search_tile(_numbered(asked), shared.value, k, width), k), asked).to_batches()
+        for asked in in_blocks(batches, MAX_BLOCK_ROWS):
+            yield from _running_best(asked, in_blocks([shared.value], MAX_BLOCK_ROWS), k, width, MAX_BLOCK_ROWS)
 
-    found = queries.mapInArrow(search, _pair_schema(queries, items).add("place", "integer"))
-    return found.select("query_id", "place", "item_id", "distance")
+    return queries.mapInArrow(search, _ranked_schema(queries, items)).select("query_id", "place", "item_id", "distance")
 
 
 def _past_broadcast_queries(queries: DataFrame, items: DataFrame, k: int, width: int) -> DataFrame:
@@ -131,14 +154,44 @@ def _past_broadcast_queries(queries: DataFrame, items: DataFrame, k: int, width:
     shared = _broadcast(queries, width)
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        best = []
-        for batch in batches:
-            found = search_tile(_numbered(shared.value), pa.table(batch), k, width)
-            best = [_best(pa.concat_tables([*best, found]), k).drop_columns("place")]
-        for pairs in best:
-            yield from _named(pairs, shared.value).to_batches()
-
-    return _best_overall(items.mapInArrow(search, _pair_schema(queries, items)), k)
+        return _running_best(shared.value, in_blocks(batches, MAX_BLOCK_ROWS), k, width, MAX_BLOCK_ROWS)
+
+    return _best_overall(items.mapInArrow(search, _ranked_schema(queries, items)), k)
+
+
+def _running_best(
+    queries: pa.Table, item_blocks: Iterable[pa.Table], k: int, width: int, block_rows: int
+) -> Iterator[pa.RecordBatch]:
+    """Each query's best ``k`` items of all blocks. Its ``k``-th distance so far bounds the search of the next block."""
+    # With one allocator, Arrow and NumPy reuse what the other has freed.
+    pa.set_memory_pool(pa.system_memory_pool())
+    bounds, best = np.full(len(queries), np.inf), []
+    for items in item_blocks:
+        asked = _numbered(queries).append_column("bound", [bounds])
+        if found := [search_tile(*tile, k, width) for tile in _tiles(asked, items, block_rows)]:
+            best = [_best(pa.concat_tables([*(pairs.drop_columns("place") for pairs in best), *found]), k)]
+            last = best[0].filter(pc.equal(best[0]["place"], k))
+            bounds[last["query_id"].to_numpy()] = last["distance"].to_numpy()
+    for pairs in best:
+        yield from _named(pairs, queries).to_batches()
+
+
+def _tiles(queries: pa.Table, items: pa.Table, block_rows: int) -> Iterator[tuple[pa.Table, pa.Table]]:
+    """The blocks of queries with the items that they meet: all of them, or each ``cell`` that they visit."""
+    if "cell" not in items.column_names:
+        yield from ((asked, items) for asked in in_blocks([queries], block_rows))
+        return
+    cells = items["cell"].to_numpy()
+    visits = [(batch, batch["cells"].flatten().to_numpy()) for batch in queries.to_batches()]
+    for start, end in pairwise([0, *np.flatnonzero(np.diff(cells)) + 1, len(cells)]):
+        visitors = (_visitors(batch, visited == cells[start]) for batch, visited in visits)
+        yield from ((asked, items[start:end]) for asked in in_blocks(visitors, block_rows))
+
+
+def _visitors(queries: pa.RecordBatch, is_wanted: np.ndarray) -> pa.RecordBatch:
+    """The queries with a wanted entry in their ``cells``, which are not copied if all have one."""
+    rows = pc.unique(pc.list_parent_indices(queries["cells"]).filter(is_wanted))
+    return queries if len(rows) == len(queries) else queries.take(rows)
 
 
 def _numbered(queries: pa.Table) -> pa.Table:
@@ -162,6 +215,27 @@ def _best_overall(pairs: DataFrame, k: int) -> DataFrame:
     return pairs.select("query_id", place.alias("place"), "item_id", "distance").where(F.col("place") <= k)
 
 
+def _ranked_schema(queries: DataFrame, items: DataFrame) -> StructType:
+    ids = StructType([queries.schema["query_id"], items.schema["item_id"]])
+    return ids.add("distance", "double").add("place", "integer")
+
+
+def _partition_counts(query_count: int, item_count: int, cores: int) -> tuple[int, int]:
+    """Enough partitions of queries that a task can hold one, and enough of items to keep every core busy."""
+    query_parts = max(math.ceil(query_count / (_QUERY_BLOCKS_PER_TASK * MAX_BLOCK_ROWS)), 1)
+    rows_per_part = min(max(item_count / cores, MIN_BLOCK_ROWS), _ITEM_BLOCKS_PER_TASK * MAX_BLOCK_ROWS)
+    return query_parts, max(min(round(item_count / rows_per_part), MAX_TASKS // query_parts), 1)
+
+
+def _item_partition(item_counts: Sequence[int], parts: int) -> Column:
+    """An item's partition when all items, lined up by cell, are cut into ``parts`` equal stretches."""
+    borders = list(accumulate(item_counts, initial=0))
+    extents = [{"start": start, "size": max(end - start, 1)} for start, end in pairwise(borders)]
+    extent = F.get(constant(extents, "ARRAY<STRUCT<start: BIGINT, size: BIGINT>>"), "cell")
+    position = extent["start"] + F.pmod(F.xxhash64("item_id"), extent["size"])
+    return F.floor(position * parts / max(borders[-1], 1)).cast("int")
+
+
 def _pair_schema(queries: DataFrame, items: DataFrame) -> StructType:
     return StructType([queries.schema["query_id"], items.schema["item_id"]]).add("distance", "double")
 

@@ -7,6 +7,7 @@ directly. Single precision is tried first; a query that it leaves with a long sh
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -18,7 +19,9 @@ from tabsync.search.matrices import squared_lengths, usable_rows
 
 # Distances are ranked and reported to six decimals, so that ties do not depend on the order of additions.
 _STEPS_PER_UNIT = 1e6
-_SCORES_AT_ONCE = 2**22
+# Where distances tie, every score becomes a shortlisted pair, which takes about a hundred bytes.
+_SCORES_AT_ONCE = 2**19
+_QUERIES_AT_ONCE = 1_024
 _PAIRS_AT_ONCE = 128
 # Measuring one pair directly costs about as much as this many pairs of a matrix product.
 _DIRECT_COST = 64
@@ -37,14 +40,21 @@ class _Side(NamedTuple):
 
 
 def search_tile(queries: pa.Table, items: pa.Table, k: int, width: int) -> pa.Table:
-    """The ``query_id``, ``item_id`` and ``distance`` of each query's ``k`` best items; ties go to the lower id."""
+    """The ``query_id``, ``item_id`` and ``distance`` of each query's ``k`` best items; ties go to the lower id.
+
+    If the queries have a ``bound``, items that are farther away than it may be left out.
+    """
     queries, query_vectors = usable_rows(queries, width)
-    items, item_vectors = usable_rows(items.sort_by("item_id"), width)
+    items, item_vectors = usable_rows(items, width)
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     if len(queries) and len(items):
+        by_id = pc.sort_indices(items, [("item_id", "ascending")]).to_numpy()
+        items, item_vectors = items.take(by_id), item_vectors[by_id]
         query_families, item_families = family_numbers(queries["family"], items["family"])
         query_side = _Side(query_vectors, squared_lengths(query_vectors), query_families)
-        found += _best_pairs_of_copies(query_side, _Side(item_vectors, squared_lengths(item_vectors), item_families), k)
+        item_side = _Side(item_vectors, squared_lengths(item_vectors), item_families)
+        bounds = queries["bound"].to_numpy() if "bound" in queries.column_names else np.full(len(queries), np.inf)
+        found += _best_pairs_of_copies(query_side, bounds, item_side, k)
     rows, columns, distances = map(np.concatenate, zip(*found, strict=True))
     ids = {"query_id": queries["query_id"].take(rows), "item_id": items["item_id"].take(columns)}
     return pa.table({**ids, "distance": distances})
@@ -56,35 +66,38 @@ def family_numbers(left: pa.Array, right: pa.Array) -> tuple[np.ndarray, np.ndar
     return pc.index_in(left, known).fill_null(-1).to_numpy(), pc.index_in(right, known).fill_null(-2).to_numpy()
 
 
-def _best_pairs_of_copies(queries: _Side, items: _Side, k: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """:func:`_best_pairs`, searched once for all queries that have the same vector and family."""
-    content = np.column_stack([queries.vectors, queries.families])
-    whole_rows = content.view(f"V{content[0].nbytes}").ravel()
-    _, originals, copy_of = np.unique(whole_rows, return_index=True, return_inverse=True)
+def _best_pairs_of_copies(queries: _Side, bounds: np.ndarray, items: _Side, k: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """:func:`_best_pairs`, searched once for all queries that have the same vector, family and bound."""
+    contents = zip(queries.vectors, np.column_stack([queries.families, bounds]), strict=True)
+    digests = [hashlib.sha256(vector).digest() + rest.tobytes() for vector, rest in contents]
+    _, originals, copy_of = np.unique(digests, return_index=True, return_inverse=True)
     copies, counts = np.argsort(copy_of), np.bincount(copy_of)
     first_copies = counts.cumsum() - counts
-    for rows, columns, distances in _best_pairs(queries.take(originals), items, k):
+    for searched, columns, distances in _best_pairs(queries, bounds, originals, items, k):
+        rows = copy_of[searched]
         pairs = np.repeat(np.arange(len(rows)), counts[rows])
         copy_numbers = np.arange(len(pairs)) - np.searchsorted(pairs, pairs)
         yield copies[first_copies[rows[pairs]] + copy_numbers], columns[pairs], distances[pairs]
 
 
-def _best_pairs(queries: _Side, items: _Side, k: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """The rows, columns and distances of the ``k`` best pairs per query, some queries at a time."""
+def _best_pairs(
+    queries: _Side, bounds: np.ndarray, wanted: np.ndarray, items: _Side, k: int
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """The rows, columns and distances of the ``k`` best pairs per ``wanted`` query, some queries at a time."""
     item_count = len(items.vectors)
     attempts = [(np.float64, item_count)]
     if item_count > 2 * k * _DIRECT_COST and queries.lengths.max() + items.lengths.max() < _SINGLE_PRECISION_LIMIT:
         attempts.insert(0, (np.float32, item_count // _DIRECT_COST))
-    pending = np.ones(len(queries.vectors), bool)
+    pending = np.isin(np.arange(len(queries.vectors)), wanted)
     for precision, longest_list in attempts:
-        rough_items = _Side(items.vectors.astype(precision), items.lengths.astype(precision), items.families)
-        for block in _pieces(np.flatnonzero(pending), 1 + _SCORES_AT_ONCE // item_count):
-            rows, columns, low, high = _shortlist(queries.take(block), rough_items, k)
+        rough_items = _Side(np.asarray(items.vectors, precision), items.lengths.astype(precision), items.families)
+        for block in _pieces(np.flatnonzero(pending), min(1 + _SCORES_AT_ONCE // item_count, _QUERIES_AT_ONCE)):
+            rows, columns, low, high = _shortlist(queries.take(block), bounds[block], rough_items, k)
             pending[block] = np.bincount(rows, minlength=len(block)) > longest_list
             decided = ~pending[block[rows]]
             rows, columns, distances = block[rows[decided]], columns[decided], high[decided]
             for pairs in _pieces(np.flatnonzero(distances != low[decided]), _PAIRS_AT_ONCE):
-                gaps = queries.vectors[rows[pairs]] - items.vectors[columns[pairs]]
+                gaps = queries.vectors[rows[pairs]].astype(np.float64) - items.vectors[columns[pairs]]
                 distances[pairs] = _to_six_decimals(squared_lengths(gaps))
             # The pairs come by row and column, and the sort is stable.
             best = np.lexsort((distances, rows))[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
@@ -93,19 +106,19 @@ def _best_pairs(queries: _Side, items: _Side, k: int) -> Iterator[tuple[np.ndarr
             return
 
 
-def _shortlist(queries: _Side, items: _Side, k: int) -> tuple[np.ndarray, ...]:
+def _shortlist(queries: _Side, bounds: np.ndarray, items: _Side, k: int) -> tuple[np.ndarray, ...]:
     """The row, column, and least and greatest possible distance of each pair that may be among its row's best.
 
     The arithmetic has the precision of ``items``. A score is a distance less the query's squared length.
     """
     precision, (item_count, width) = items.vectors.dtype, items.vectors.shape
-    scores = (-2 * queries.vectors).astype(precision) @ items.vectors.T
+    scores = (-2 * queries.vectors.astype(precision)) @ items.vectors.T
     scores += items.lengths
     if queries.families.max() >= 0:
         scores[queries.families[:, None] == items.families] = np.inf
 
     leaders = np.partition(scores, min(k, item_count) - 1, axis=1)[:, :k] + queries.lengths[:, None]
-    reach = leaders.max(axis=1, where=np.isfinite(leaders), initial=0)
+    reach = np.fmin(leaders.max(axis=1, where=np.isfinite(leaders), initial=0), bounds)
     error = 4 * (width + 2) * float(np.finfo(precision).eps) * (queries.lengths + reach)
     limits = (reach + 2 * error + 1 / _STEPS_PER_UNIT - queries.lengths).astype(precision)
     rows, columns = np.divmod(np.flatnonzero(scores <= np.nextafter(limits, np.inf)[:, None]), item_count)
