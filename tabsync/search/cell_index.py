@@ -15,10 +15,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabsync.runtime import checkpoint, checkpoint_and_measure
+from tabsync.runtime import checkpoint_and_measure, in_small_batches
 from tabsync.search.clustering import Clustering, centre_scores
 from tabsync.search.matrices import packed, to_matrix, to_vectors
-from tabsync.search.neighbours import nearest, nearest_within_cells, with_family
+from tabsync.search.neighbours import nearest, nearest_in_cells, with_family
 from tabsync.search.tiles import family_numbers
 from tabsync.sinks.tables import SnapshotTable
 
@@ -38,7 +38,7 @@ class CellIndex:
     def build(self, items: DataFrame) -> None:
         """Cluster all ``items`` and save them cell by cell, so that a search can skip the cells it does not visit."""
         items = with_family(items).select("item_id", "family", packed("embedding").alias("embedding"))
-        items, measured = checkpoint_and_measure(items)
+        items, measured = checkpoint_and_measure(in_small_batches(items))
         centres = Clustering.fit(items, max(math.isqrt(measured["rows"]) // 2, 1), _SETTLED_SHARE).means
         placed = Clustering(centres, centres).assign(items).selectExpr("cluster_no AS cell", *items.columns)
         stored = self._items.publish(placed.hint("rebalance", "cell").sortWithinPartitions("cell"))
@@ -58,14 +58,13 @@ class CellIndex:
         saved = self._cells.latest()
         cells = _Cells(saved.read().toArrow())
         route = cells.route(probes or math.ceil(2 * math.sqrt(len(cells.table))), k)
-        routed = checkpoint(with_family(queries).withColumns({"cell": route, "embedding": packed("embedding")}))
-        visits = routed.withColumn("cell", F.explode("cell"))
-        query_counts = dict(visits.groupBy("cell").count().collect())
-        item_counts = dict(zip(cells.table["cell"].to_pylist(), cells.table["size"].to_pylist(), strict=True))
-        cell_numbers = range(max(item_counts, default=0) + 1)
-        sizes = [(query_counts.get(cell, 0), item_counts.get(cell, 0)) for cell in cell_numbers]
-        items = self._items.at(saved.properties["items"]).read().where(F.col("cell").isin(list(query_counts)))
-        return nearest_within_cells(visits, items, k, cells.width, sizes)
+        routed = with_family(queries).withColumns({"cells": route, "embedding": packed("embedding")})
+        routed, measured = checkpoint_and_measure(in_small_batches(routed))
+        visited = {cell for (cell,) in routed.select(F.explode("cells")).distinct().collect()}
+        sizes = dict(zip(cells.table["cell"].to_pylist(), cells.table["size"].to_pylist(), strict=True))
+        item_counts = [sizes[cell] if cell in visited else 0 for cell in range(max(sizes, default=0) + 1)]
+        items = self._items.at(saved.properties["items"]).read().where(F.col("cell").isin(list(visited)))
+        return nearest_in_cells(routed, items, k, cells.width, measured["rows"], item_counts)
 
     def recall(self, queries: DataFrame, k: int, probes: int | None = None) -> float | None:
         """The share of a search's results that are as near as the true ``k``-th neighbour. It costs an exact search."""

@@ -98,6 +98,20 @@ def test_the_index_keeps_its_recall_without_clusters_and_with_hot_copies_and_fam
     assert hits >= 0.9 and index.recall(queries, k=3) == pytest.approx(hits)
 
 
+def test_more_probes_shuffle_no_more_vectors(spark, vectors, tmp_path):
+    def shuffled_bytes():
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    matrix = np.random.default_rng(3).normal(size=(900, 768)).astype(np.float32)
+    index, queries = CellIndex(spark, str(tmp_path)), vectors("query_id", matrix)
+    index.build(vectors("item_id", matrix))
+    before = shuffled_bytes()
+    assert_rows(index.search(queries, k=3, probes=15), brute_force(matrix, matrix, 3))
+    assert matrix.nbytes < shuffled_bytes() - before < 3 * matrix.nbytes
+
+
 def test_clusters_that_have_not_settled_say_so(vectors, caplog):
     items = vectors("item_id", np.random.default_rng(1).normal(size=(300, 4)))
     assert not Clustering.fit(items, 8, tolerance=0, max_passes=2).converged
