@@ -6,7 +6,7 @@ import hashlib
 import json
 from collections.abc import Iterable
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import groupby, pairwise
 from typing import Any, Protocol
 
 import numpy as np
@@ -16,10 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabsync.models.calls import CallLog, CallPolicy, Endpoint
+from tabsync.runtime import in_small_batches
 from tabsync.schemas import EMBEDDING_WIDTH
 from tabsync.search.matrices import squared_lengths, to_vectors
 
 _SEPARATORS = r"[^\p{L}\p{Nd}]+"
+_TEXT_BYTES_AT_ONCE = 1024**2
 
 
 class Embedder(Protocol):
@@ -47,11 +49,9 @@ class HashingEmbedder:
 
         @F.arrow_udf("token_count BIGINT, embedding ARRAY<FLOAT>")
         def hashed(lower_cased: pa.Array) -> pa.Array:
-            counts = self._count_words(lower_cased)
-            vectors = to_vectors(_unit_length(counts))
-            return pa.StructArray.from_arrays([counts.sum(axis=1), vectors], ["token_count", "embedding"])
+            return self._embed_batch(lower_cased)
 
-        embedded = rows.withColumn("_hashed", hashed(F.lower(text)))
+        embedded = in_small_batches(rows).withColumn("_hashed", hashed(F.lower(text)))
         return embedded.selectExpr("*", "_hashed.*", "string(NULL) AS error").drop("_hashed")
 
     def reply_to(self, request: dict[str, Any]) -> dict[str, Any]:
@@ -60,8 +60,18 @@ class HashingEmbedder:
         slots = self._slots("".join(characters) for is_token, characters in runs if is_token)
         return {"embedding": _unit_length(np.bincount(slots, minlength=self.width)[None])[0].tolist()}
 
+    def _embed_batch(self, texts: pa.Array) -> pa.StructArray:
+        """Each text's ``token_count`` and ``embedding``. Words take many times their text, so few are held at once."""
+        totals, vectors = np.empty(len(texts), np.int64), np.empty((len(texts), self.width), np.float32)
+        weights = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + self.width
+        _, starts = np.unique(weights.cumsum() // _TEXT_BYTES_AT_ONCE, return_index=True)
+        for start, end in pairwise([*starts, len(texts)]):
+            counts = self._count_words(texts[start:end])
+            totals[start:end], vectors[start:end] = counts.sum(axis=1), _unit_length(counts)
+        return pa.StructArray.from_arrays([totals, to_vectors(vectors)], ["token_count", "embedding"])
+
     def _count_words(self, texts: pa.Array) -> np.ndarray:
-        """How often each text's words fall into each slot. Every different word of the batch is hashed once."""
+        """How often each text's words fall into each slot. Every different word of ``texts`` is hashed once."""
         pieces = pc.split_pattern_regex(texts, _SEPARATORS)
         words = pc.list_flatten(pieces)
         is_token = pc.not_equal(words, "")
