@@ -7,7 +7,8 @@ from functools import partial
 from itertools import chain
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,6 +16,15 @@ from tabsync.runtime import checkpoint, in_parallel, in_small_batches
 
 type PairedTask = Callable[[pa.Table, Iterable[pa.Table]], Iterator[pa.RecordBatch]]
 
+_BLOCK = "block BINARY"
+# The lower 33 bits of a monotonically increasing id count the rows of its task.
+_IDS_PER_TASK = 2**33
+
+
+def share_allocator() -> None:
+    """Have Arrow and NumPy use one allocator in this process, so that each reuses what the other has freed."""
+    pa.set_memory_pool(pa.system_memory_pool())
+
 
 def in_blocks(batches: Iterable[pa.RecordBatch | pa.Table], block_rows: int) -> Iterator[pa.Table]:
     """The rows of ``batches`` in blocks of ``block_rows``, without a copy. The last block may be shorter."""
@@ -35,48 +45,80 @@ def map_partition_pairs(
     Both sides are stored once and cross joined block to block, so no row is written again for each partition that
     it meets. Only the partitions of ``held`` have to be small.
     """
-    sides = [
-        in_small_batches(held).mapInArrow(_pack_partition, "held BINARY"),
-        in_small_batches(passing).mapInArrow(partial(_pack_blocks, block_rows), "is_first BOOLEAN, block BINARY"),
-    ]
+    sides = [_as_one_row_each(held), in_small_batches(passing).mapInArrow(partial(_pack_blocks, block_rows), _BLOCK)]
     partitions, blocks = in_parallel(held.sparkSession, [partial(checkpoint, side) for side in sides])
+    return _map_pairs(partitions, blocks, task, schema, block_rows)
+
+
+def map_dealt_pairs(
+    held: DataFrame, passing: DataFrame, by: str, parts: int, task: PairedTask, schema: StructType, block_rows: int
+) -> DataFrame:
+    """:func:`map_partition_pairs`, with ``passing`` dealt to ``parts`` partitions by a hash of its column ``by``.
+
+    Its rows are packed where they lie, so their one compressed shuffle is all that is written of them.
+    """
+    numbered = in_small_batches(passing).withColumn("_part", hashed_partition(by, parts))
+    pieces = numbered.mapInArrow(partial(_pack_pieces, block_rows), f"part INT, {_BLOCK}")
+    blocks = pieces.repartitionById(parts, F.col("part")).select("block")
+    return _map_pairs(checkpoint(_as_one_row_each(held)), blocks, task, schema, block_rows)
+
+
+def hashed_partition(by: str, parts: int) -> Column:
+    """A row's partition among ``parts``, by a hash of its column ``by``."""
+    return F.pmod(F.xxhash64(by), F.lit(parts)).cast("int")
+
 
+def _map_pairs(
+    partitions: DataFrame, blocks: DataFrame, task: PairedTask, schema: StructType, block_rows: int
+) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs, waiting = chain.from_iterable(zip(*batch.columns, strict=True) for batch in batches), []
-        for partition, block in pairs:
-            waiting.append(block)
-            if partition.is_valid:
-                yield from task(_unpacked(partition), map(_unpacked, chain(waiting, (later for _, later in pairs))))
+        pairs = chain.from_iterable(zip(*batch.columns, strict=True) for batch in batches)
+        for partition, first in pairs:
+            pieces = map(_unpacked, chain([first], (later for _, later in pairs)))
+            yield from task(_unpacked(partition), in_blocks(pieces, block_rows))
 
     joined = blocks.crossJoin(partitions.hint("shuffle_replicate_nl"))
     # A task meets one held partition, which it needs to be sent only once.
-    return joined.select(F.when(F.col("is_first"), F.col("held")).alias("held"), "block").mapInArrow(run, schema)
+    is_first = F.monotonically_increasing_id() % _IDS_PER_TASK == 0
+    return joined.select(F.when(is_first, F.col("held")).alias("held"), "block").mapInArrow(run, schema)
+
+
+def _as_one_row_each(partitions: DataFrame) -> DataFrame:
+    return in_small_batches(partitions).mapInArrow(_pack_partition, "held BINARY")
 
 
 def _pack_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if rows := list(batches):
-        packed = _packed(pa.Table.from_batches(rows))
-        rows.clear()
+    if (packed := _packed(batches)) is not None:
         yield pa.record_batch({"held": packed})
 
 
 def _pack_blocks(block_rows: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for number, block in enumerate(in_blocks(batches, block_rows)):
-        yield pa.record_batch({"is_first": [number == 0], "block": _packed(block)})
+    for block in in_blocks(batches, block_rows):
+        yield pa.record_batch({"block": _packed([block])})
 
 
-def _packed(rows: pa.Table) -> pa.BinaryArray:
-    """A table as one binary value. Its size is measured first, which spares the copies of a growing buffer."""
+def _pack_pieces(block_rows: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    share_allocator()
+    for block in in_blocks(batches, block_rows):
+        rows, parts = block.drop_columns("_part"), block["_part"]
+        for part in pc.unique(parts):
+            yield pa.record_batch({"part": pa.repeat(part, 1), "block": _packed([rows.filter(pc.equal(parts, part))])})
 
-    def write(sink: pa.NativeFile) -> int:
-        with pa.ipc.new_stream(sink, rows.schema) as writer:
-            writer.write_table(rows)
-        return sink.tell()
 
-    content = pa.allocate_buffer(write(pa.MockOutputStream()), pa.system_memory_pool())
-    offsets = pa.array([0, write(pa.FixedSizeBufferWriter(content))], pa.int32())
-    return pa.Array.from_buffers(pa.binary(), 1, [None, offsets.buffers()[1], content])
+def _packed(batches: Iterable[pa.RecordBatch | pa.Table]) -> pa.BinaryArray | None:
+    """Rows as one binary value, or None if there are none. Each batch is compressed as it comes."""
+    share_allocator()
+    batches, sink = iter(batches), pa.BufferOutputStream()
+    if (first := next(batches, None)) is None:
+        return None
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, first.schema, options=options) as writer:
+        for batch in chain([first], batches):
+            writer.write(batch)
+    content = sink.getvalue()
+    return pa.Array.from_buffers(pa.binary(), 1, [None, pa.array([0, content.size], pa.int32()).buffers()[1], content])
 
 
 def _unpacked(value: pa.BinaryScalar) -> pa.Table:
-    return pa.ipc.open_stream(value.as_buffer()).read_all()
+    share_allocator()
+    return pa.ipc.open_stream(value.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()

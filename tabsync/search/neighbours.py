@@ -29,8 +29,8 @@ from pyspark.sql.types import ArrayType, StructType
 
 from tabsync.functions.columns import constant, total
 from tabsync.operators.skew import lookup
-from tabsync.runtime import checkpoint, in_parallel, in_small_batches, parallelism
-from tabsync.search.blocks import in_blocks, map_partition_pairs
+from tabsync.runtime import in_parallel, in_small_batches, materialize, parallelism
+from tabsync.search.blocks import hashed_partition, in_blocks, map_dealt_pairs, map_partition_pairs, share_allocator
 from tabsync.search.tiles import search_tile
 
 # Every Python worker has its own copy of a broadcast.
@@ -39,6 +39,9 @@ MIN_BLOCK_ROWS, MAX_BLOCK_ROWS = 768, 4_096
 MAX_TASKS = 200_000
 # A task holds its blocks of queries while its blocks of items pass by.
 _QUERY_BLOCKS_PER_TASK, _ITEM_BLOCKS_PER_TASK = 2, 16
+# In an exact search each partition of items yields k pairs for every query, so their number must not follow the items.
+_MIN_ITEM_PARTS, _MAX_ITEM_PARTS = 4, 64
+_TASKS_PER_CORE = 4
 
 
 class _Size(NamedTuple):
@@ -56,8 +59,8 @@ def nearest(queries: DataFrame, items: DataFrame, k: int, width: int) -> DataFra
         return _search(queries, items, k, width, query_size, item_size)
 
     content = F.struct(*(F.xxhash64(F.lit(seed), "embedding", "family").alias(f"hash_{seed}") for seed in (1, 2)))
-    keyed = checkpoint(queries.withColumn("content", content))
-    distinct = checkpoint(keyed.dropDuplicates(["content"]).selectExpr("content AS query_id", "embedding", "family"))
+    keyed = materialize(queries.withColumn("content", content), "queries")
+    distinct = keyed.dropDuplicates(["content"]).selectExpr("content AS query_id", "embedding", "family")
     found = _search(distinct, items, k, width, _size(distinct, width), item_size)
     copies = keyed.select("query_id", "content")
     return lookup(copies, found.withColumnRenamed("query_id", "content"), ["content"], ["query_id"]).drop("content")
@@ -74,7 +77,7 @@ def nearest_in_cells(
     query_parts, item_parts = _partition_counts(query_count, sum(item_counts), parallelism(queries.sparkSession))
     queries = with_family(queries).select("query_id", "embedding", "family", "cells")
     items = with_family(items).select("item_id", "embedding", "family", "cell")
-    held = queries.repartitionById(query_parts, F.pmod(F.xxhash64("query_id"), F.lit(query_parts)).cast("int"))
+    held = queries.repartitionById(query_parts, hashed_partition("query_id", query_parts))
     passing = items.repartitionById(item_parts, _item_partition(item_counts, item_parts)).sortWithinPartitions("cell")
     search = partial(_running_best, k=k, width=width, block_rows=MAX_BLOCK_ROWS)
     return _best_overall(map_partition_pairs(held, passing, search, _ranked_schema(queries, items), MAX_BLOCK_ROWS), k)
@@ -96,8 +99,7 @@ def _search(queries: DataFrame, items: DataFrame, k: int, width: int, query_size
         return _past_broadcast_items(queries, items, k, width)
     if query_size.bytes <= BROADCAST_VECTOR_BYTES:
         return _past_broadcast_queries(queries, items, k, width)
-    queries, items = queries.withColumn("cells", F.array(F.lit(0))), items.withColumn("cell", F.lit(0))
-    return nearest_in_cells(queries, items, k, width, query_size.rows, [item_size.rows])
+    return _in_partition_pairs(queries, items, k, width, query_size.rows)
 
 
 def _broadcast(side: DataFrame, width: int) -> Broadcast[pa.Table]:
@@ -127,12 +129,23 @@ def _past_broadcast_queries(queries: DataFrame, items: DataFrame, k: int, width:
     return _best_overall(items.mapInArrow(search, _ranked_schema(queries, items)), k)
 
 
+def _in_partition_pairs(queries: DataFrame, items: DataFrame, k: int, width: int, query_count: int) -> DataFrame:
+    """Each task holds about one block of queries, and keeps their running top ``k`` while its items pass by."""
+    query_parts = max(math.ceil(query_count / MAX_BLOCK_ROWS), 1)
+    busy_parts = math.ceil(_TASKS_PER_CORE * parallelism(queries.sparkSession) / query_parts)
+    item_parts = min(max(busy_parts, _MIN_ITEM_PARTS), _MAX_ITEM_PARTS)
+    held = queries.repartitionById(query_parts, hashed_partition("query_id", query_parts))
+    # Hashing may overfill a partition by a few queries, which are not worth a tile of their own.
+    search = partial(_running_best, k=k, width=width, block_rows=2 * MAX_BLOCK_ROWS)
+    schema = _ranked_schema(queries, items)
+    return _best_overall(map_dealt_pairs(held, items, "item_id", item_parts, search, schema, MAX_BLOCK_ROWS), k)
+
+
 def _running_best(
     queries: pa.Table, item_blocks: Iterable[pa.Table], k: int, width: int, block_rows: int
 ) -> Iterator[pa.RecordBatch]:
     """Each query's best ``k`` items of all blocks. Its ``k``-th distance so far bounds the search of the next block."""
-    # With one allocator, Arrow and NumPy reuse what the other has freed.
-    pa.set_memory_pool(pa.system_memory_pool())
+    share_allocator()
     bounds, best = np.full(len(queries), np.inf), []
     for items in item_blocks:
         asked = _numbered(queries).append_column("bound", [bounds])
