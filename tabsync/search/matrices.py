@@ -44,10 +44,13 @@ def usable_rows(rows: pa.Table, width: int) -> tuple[pa.Table, np.ndarray]:
     usable, filled = np.zeros(len(rows), bool), 0
     for start in range(0, len(rows), _COPIED_AT_ONCE):
         part = vectors.slice(start, _COPIED_AT_ONCE)
-        places = np.arange(len(part))
+        places, values = np.arange(len(part)), _values(part)
         if _are_lists(part):
-            places = np.flatnonzero(pc.list_value_length(part).to_numpy() == width)
-        values = _values(part.take(places) if len(places) < len(part) else part).reshape(len(places), width)
+            sizes = pc.list_value_length(part).fill_null(-1).to_numpy()
+            places = np.flatnonzero(sizes == width)
+            if len(values) > len(places) * width:
+                values = values[np.repeat(sizes == width, np.maximum(sizes, 0))]
+        values = values.reshape(len(places), width)
         finite = np.isfinite(values).all(axis=1)
         usable[start + places[finite]] = True
         matrix[filled : filled + finite.sum()] = values[finite]
