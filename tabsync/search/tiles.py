@@ -3,6 +3,7 @@
 Distances come from a matrix product, which is fast but loses digits to cancellation. So the product only
 shortlists the pairs that its error bound leaves in reach, and those whose sixth decimal is in doubt are measured
 directly. Single precision is tried first; a query that it leaves with a long shortlist is redone in double.
+Queries that are nearly all zeros, such as word counts, multiply only their other values.
 """
 
 from __future__ import annotations
@@ -22,9 +23,13 @@ _STEPS_PER_UNIT = 1e6
 # Where distances tie, every score becomes a shortlisted pair, which takes about a hundred bytes.
 _SCORES_AT_ONCE = 2**19
 _QUERIES_AT_ONCE = 1_024
+# A matrix product is faster for more queries than are shortlisted at once.
+_SHORTLISTS_PER_PRODUCT = 4
 _PAIRS_AT_ONCE = 128
 # Measuring one pair directly costs about as much as this many pairs of a matrix product.
 _DIRECT_COST = 64
+# Multiplying one value of a query by itself costs about as much as this many values of a matrix product.
+_SPARSE_COST = 24
 _SINGLE_PRECISION_LIMIT = 1e30
 
 
@@ -88,11 +93,13 @@ def _best_pairs(
     attempts = [(np.float64, item_count)]
     if item_count > 2 * k * _DIRECT_COST and queries.lengths.max() + items.lengths.max() < _SINGLE_PRECISION_LIMIT:
         attempts.insert(0, (np.float32, item_count // _DIRECT_COST))
+    are_sparse = np.count_nonzero(queries.vectors != 0) * _SPARSE_COST < queries.vectors.size
+    multiply = _sparse_products if are_sparse else _dense_products
     pending = np.isin(np.arange(len(queries.vectors)), wanted)
     for precision, longest_list in attempts:
-        rough_items = _Side(np.asarray(items.vectors, precision), items.lengths.astype(precision), items.families)
-        for block in _pieces(np.flatnonzero(pending), min(1 + _SCORES_AT_ONCE // item_count, _QUERIES_AT_ONCE)):
-            rows, columns, low, high = _shortlist(queries.take(block), bounds[block], rough_items, k)
+        blocks = _pieces(np.flatnonzero(pending), min(1 + _SCORES_AT_ONCE // item_count, _QUERIES_AT_ONCE))
+        for block, products in zip(blocks, multiply(queries.vectors, blocks, items.vectors, precision), strict=True):
+            rows, columns, low, high = _shortlist(products, queries.take(block), bounds[block], items, k)
             pending[block] = np.bincount(rows, minlength=len(block)) > longest_list
             decided = ~pending[block[rows]]
             rows, columns, distances = block[rows[decided]], columns[decided], high[decided]
@@ -106,14 +113,40 @@ def _best_pairs(
             return
 
 
-def _shortlist(queries: _Side, bounds: np.ndarray, items: _Side, k: int) -> tuple[np.ndarray, ...]:
+def _dense_products(
+    queries: np.ndarray, blocks: list[np.ndarray], items: np.ndarray, precision: type
+) -> Iterator[np.ndarray]:
+    """For each block of rows of ``queries``, -2 times their dot products with all ``items``, valid until the next."""
+    dimensions = np.asarray(items, precision).T
+    room = np.empty((sum(map(len, blocks[:_SHORTLISTS_PER_PRODUCT])), len(items)), precision)
+    for start in range(0, len(blocks), _SHORTLISTS_PER_PRODUCT):
+        rows = np.concatenate(blocks[start : start + _SHORTLISTS_PER_PRODUCT])
+        products = np.matmul(-2 * queries[rows].astype(precision), dimensions, out=room[: len(rows)])
+        yield from _pieces(products, len(blocks[0]))
+
+
+def _sparse_products(
+    queries: np.ndarray, blocks: list[np.ndarray], items: np.ndarray, precision: type
+) -> Iterator[np.ndarray]:
+    """:func:`_dense_products`, from only those dimensions in which a query is not zero."""
+    dimensions = np.empty(items.shape[::-1], items.dtype)
+    for start in range(0, len(items), _PAIRS_AT_ONCE):
+        dimensions[:, start : start + _PAIRS_AT_ONCE] = items[start : start + _PAIRS_AT_ONCE].T
+    for block in blocks:
+        weights, products = -2 * queries[block].astype(precision), np.empty((len(block), len(items)), precision)
+        for row, used in enumerate(map(np.flatnonzero, weights != 0)):
+            np.dot(weights[row, used], dimensions[used], out=products[row])
+        yield products
+
+
+def _shortlist(scores: np.ndarray, queries: _Side, bounds: np.ndarray, items: _Side, k: int) -> tuple[np.ndarray, ...]:
     """The row, column, and least and greatest possible distance of each pair that may be among its row's best.
 
-    The arithmetic has the precision of ``items``. A score is a distance less the query's squared length.
+    ``scores`` come as products, whose precision the arithmetic keeps, and are completed in place. A score is a
+    distance less the query's squared length.
     """
-    precision, (item_count, width) = items.vectors.dtype, items.vectors.shape
-    scores = (-2 * queries.vectors.astype(precision)) @ items.vectors.T
-    scores += items.lengths
+    precision, (item_count, width) = scores.dtype, items.vectors.shape
+    scores += items.lengths.astype(precision)
     if queries.families.max() >= 0:
         scores[queries.families[:, None] == items.families] = np.inf
 
