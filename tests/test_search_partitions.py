@@ -1,12 +1,15 @@
 """What a search holds and writes when neither side is broadcast, on vectors built here."""
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 
+from tabsync.runtime import shared_folder
 from tabsync.search import neighbours
 from tests.comparing import assert_rows
 from tests.test_search import brute_force
-from tests.test_search_memory import side
+from tests.test_search_memory import WIDTH, side
 
 
 @pytest.fixture
@@ -30,3 +33,18 @@ def test_a_task_holds_about_one_block_of_queries(search, monkeypatch):
     monkeypatch.setattr(neighbours, "MAX_BLOCK_ROWS", 64)
     monkeypatch.setattr(neighbours, "_running_best", guarded)
     search(*(np.random.default_rng(rows).normal(size=(rows, 4)).astype(np.float32) for rows in (128, 600)))
+
+
+def test_the_items_are_written_only_once(spark, search):
+    def written():
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        files = set(Path(shared_folder(spark)).rglob("part-*"))
+        return context.statusStore().executorSummary("driver").totalShuffleWrite(), files
+
+    queries, items = (np.random.default_rng(rows).normal(size=(rows, WIDTH)).astype(np.float32) for rows in (5, 600))
+    shuffled_before, files_before = written()
+    search(queries, items)
+    shuffled, files = written()
+    stored = sum(file.stat().st_size for file in files - files_before)
+    assert shuffled - shuffled_before + stored < 1.3 * items.nbytes
