@@ -95,9 +95,10 @@ def _best_pairs(
         attempts.insert(0, (np.float32, item_count // _DIRECT_COST))
     are_sparse = np.count_nonzero(queries.vectors != 0) * _SPARSE_COST < queries.vectors.size
     multiply = _sparse_products if are_sparse else _dense_products
+    block_rows = min(1 + _SCORES_AT_ONCE // item_count, _QUERIES_AT_ONCE // _SHORTLISTS_PER_PRODUCT)
     pending = np.isin(np.arange(len(queries.vectors)), wanted)
     for precision, longest_list in attempts:
-        blocks = _pieces(np.flatnonzero(pending), min(1 + _SCORES_AT_ONCE // item_count, _QUERIES_AT_ONCE))
+        blocks = _pieces(np.flatnonzero(pending), block_rows)
         for block, products in zip(blocks, multiply(queries.vectors, blocks, items.vectors, precision), strict=True):
             rows, columns, low, high = _shortlist(products, queries.take(block), bounds[block], items, k)
             pending[block] = np.bincount(rows, minlength=len(block)) > longest_list
