@@ -19,6 +19,8 @@ type PairedTask = Callable[[pa.Table, Iterable[pa.Table]], Iterator[pa.RecordBat
 _BLOCK = "block BINARY"
 # The lower 33 bits of a monotonically increasing id count the rows of its task.
 _IDS_PER_TASK = 2**33
+# A piece is copied whole when it is packed and unpacked, so it stays small however few partitions there are.
+_PIECE_ROWS = 128
 
 
 def share_allocator() -> None:
@@ -26,6 +28,11 @@ def share_allocator() -> None:
     pa.set_memory_pool(pa.system_memory_pool())
 
 
+def release_freed_memory() -> None:
+    """Hand back to the system what the shared allocator keeps, since blocks seldom fit the gaps that batches leave."""
+    pa.system_memory_pool().release_unused()
+
+
 def in_blocks(batches: Iterable[pa.RecordBatch | pa.Table], block_rows: int) -> Iterator[pa.Table]:
     """The rows of ``batches`` in blocks of ``block_rows``, without a copy. The last block may be shorter."""
     rest = []
@@ -40,14 +47,14 @@ def in_blocks(batches: Iterable[pa.RecordBatch | pa.Table], block_rows: int) ->
 def map_partition_pairs(
     held: DataFrame, passing: DataFrame, task: PairedTask, schema: StructType, block_rows: int
 ) -> DataFrame:
-    """Run ``task`` on each partition of ``held``, as one table, with each partition of ``passing``, block by block.
+    """Run ``task`` on each partition of ``held``, as one table, with each partition of ``passing``, piece by piece.
 
     Both sides are stored once and cross joined block to block, so no row is written again for each partition that
     it meets. Only the partitions of ``held`` have to be small.
     """
     sides = [_as_one_row_each(held), in_small_batches(passing).mapInArrow(partial(_pack_blocks, block_rows), _BLOCK)]
     partitions, blocks = in_parallel(held.sparkSession, [partial(checkpoint, side) for side in sides])
-    return _map_pairs(partitions, blocks, task, schema, block_rows)
+    return _map_pairs(partitions, blocks, task, schema)
 
 
 def map_dealt_pairs(
@@ -58,9 +65,9 @@ def map_dealt_pairs(
     Its rows are packed where they lie, so their one compressed shuffle is all that is written of them.
     """
     numbered = in_small_batches(passing).withColumn("_part", hashed_partition(by, parts))
-    pieces = numbered.mapInArrow(partial(_pack_pieces, block_rows), f"part INT, {_BLOCK}")
+    pieces = numbered.mapInArrow(partial(_pack_pieces, min(block_rows, parts * _PIECE_ROWS)), f"part INT, {_BLOCK}")
     blocks = pieces.repartitionById(parts, F.col("part")).select("block")
-    return _map_pairs(checkpoint(_as_one_row_each(held)), blocks, task, schema, block_rows)
+    return _map_pairs(checkpoint(_as_one_row_each(held)), blocks, task, schema)
 
 
 def hashed_partition(by: str, parts: int) -> Column:
@@ -68,14 +75,13 @@ def hashed_partition(by: str, parts: int) -> Column:
     return F.pmod(F.xxhash64(by), F.lit(parts)).cast("int")
 
 
-def _map_pairs(
-    partitions: DataFrame, blocks: DataFrame, task: PairedTask, schema: StructType, block_rows: int
-) -> DataFrame:
+def _map_pairs(partitions: DataFrame, blocks: DataFrame, task: PairedTask, schema: StructType) -> DataFrame:
+    # No generator, which would keep the held partition alive after the task has let it go.
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = chain.from_iterable(zip(*batch.columns, strict=True) for batch in batches)
-        for partition, first in pairs:
-            pieces = map(_unpacked, chain([first], (later for _, later in pairs)))
-            yield from task(_unpacked(partition), in_blocks(pieces, block_rows))
+        values = (value for batch in batches for value in chain(batch["held"], batch["block"]) if value.is_valid)
+        tables = map(_unpacked, values)
+        held = next(tables, None)
+        return iter(()) if held is None else task(held, tables)
 
     joined = blocks.crossJoin(partitions.hint("shuffle_replicate_nl"))
     # A task meets one held partition, which it needs to be sent only once.

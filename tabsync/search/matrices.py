@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -11,8 +12,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabsync.search.blocks import in_blocks
+
 _MATRIX_ROWS = "row BIGINT, values BINARY"
-_COPIED_AT_ONCE = 512
+_COPIED_AT_ONCE = 256
 
 
 def packed(vector: str) -> Column:
@@ -37,25 +40,31 @@ def usable_rows(rows: pa.Table, width: int) -> tuple[pa.Table, np.ndarray]:
     """The other columns, and the matrix, of the rows whose ``embedding`` is ``width`` finite values.
 
     Single-precision vectors stay so. The matrix is filled some rows at a time, and is the only whole copy made.
+    Rows that are :func:`compacted` are not copied at all.
     """
     vectors = rows["embedding"]
-    is_single = not _are_lists(vectors) or vectors.type.value_type == pa.float32()
-    matrix = np.empty((len(rows), width), np.float32 if is_single else np.float64)
-    usable, filled = np.zeros(len(rows), bool), 0
-    for start in range(0, len(rows), _COPIED_AT_ONCE):
-        part = vectors.slice(start, _COPIED_AT_ONCE)
-        places, values = np.arange(len(part)), _values(part)
-        if _are_lists(part):
-            sizes = pc.list_value_length(part).fill_null(-1).to_numpy()
-            places = np.flatnonzero(sizes == width)
-            if len(values) > len(places) * width:
-                values = values[np.repeat(sizes == width, np.maximum(sizes, 0))]
-        values = values.reshape(len(places), width)
-        finite = np.isfinite(values).all(axis=1)
-        usable[start + places[finite]] = True
-        matrix[filled : filled + finite.sum()] = values[finite]
-        filled += finite.sum()
-    return rows.drop_columns("embedding").filter(usable), matrix[:filled]
+    if vectors.type == _compact_type(_precision(vectors), width) and vectors.num_chunks == 1 and not vectors.null_count:
+        matrix = _values(vectors.chunk(0)).reshape(len(rows), width)
+        if np.isfinite([matrix.min(initial=0), matrix.max(initial=0)]).all():
+            return rows.drop_columns("embedding"), matrix
+    return _gathered(in_blocks([rows], _COPIED_AT_ONCE) if len(rows) else [rows], len(rows), width)
+
+
+def compacted(rows: pa.Table, width: int) -> pa.Table:
+    """The :func:`usable_rows` as a table whose ``embedding`` is their matrix."""
+    return _with_matrix(*usable_rows(rows, width))
+
+
+def compacted_blocks(batches: Iterable[pa.RecordBatch | pa.Table], block_rows: int, width: int) -> Iterator[pa.Table]:
+    """The rows of ``batches`` in :func:`compacted` blocks of up to ``block_rows``, which may be empty.
+
+    Each batch is let go once it is copied, and each block once it is handed on.
+    """
+    part_rows = min(_COPIED_AT_ONCE, block_rows)
+    parts = in_blocks(batches, part_rows)
+    while block := _gathered(islice(parts, block_rows // part_rows), block_rows, width):
+        yield _with_matrix(*block)
+        del block
 
 
 def to_vectors(matrix: np.ndarray) -> pa.ListArray:
@@ -94,6 +103,46 @@ def sum_over_batches(vectors: DataFrame, contribution: Callable[[np.ndarray], np
     return np.stack([np.frombuffer(values) for _, values in sorted(rows)])
 
 
+def _gathered(parts: Iterable[pa.Table], most_rows: int, width: int) -> tuple[pa.Table, np.ndarray] | None:
+    """The :func:`usable_rows` of all ``parts``, or None if there are no parts."""
+    others, filled = [], 0
+    for part in parts:
+        if not others:
+            matrix = np.empty((most_rows, width), _precision(part["embedding"]))
+        places, values = _usable_values(part["embedding"], width)
+        others.append(part.drop_columns("embedding").take(places))
+        matrix[filled : filled + len(places)] = values
+        filled += len(places)
+    return (pa.concat_tables(others).combine_chunks(), matrix[:filled]) if others else None
+
+
+def _usable_values(vectors: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    places, values = np.arange(len(vectors)), _values(vectors)
+    if _are_lists(vectors):
+        sizes = pc.list_value_length(vectors).fill_null(-1).to_numpy()
+        places = np.flatnonzero(sizes == width)
+        if len(values) > len(places) * width:
+            values = values[np.repeat(sizes == width, np.maximum(sizes, 0))]
+    values = values.reshape(len(places), width)
+    finite = np.isfinite(values).all(axis=1)
+    return places[finite], values[finite]
+
+
+def _with_matrix(others: pa.Table, matrix: np.ndarray) -> pa.Table:
+    kind = _compact_type(matrix.dtype, matrix.shape[1])
+    vectors = pa.Array.from_buffers(kind, len(matrix), [None], children=[pa.array(matrix.ravel())])
+    return others.append_column("embedding", vectors)
+
+
+def _compact_type(precision: np.dtype, width: int) -> pa.DataType:
+    return pa.list_(pa.from_numpy_dtype(precision), width)
+
+
+def _precision(vectors: pa.ChunkedArray) -> np.dtype:
+    is_single = not _are_lists(vectors) or vectors.type.value_type == pa.float32()
+    return np.dtype(np.float32 if is_single else np.float64)
+
+
 def _are_lists(vectors: pa.Array | pa.ChunkedArray) -> bool:
     return pa.types.is_nested(vectors.type)
 

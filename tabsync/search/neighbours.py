@@ -7,8 +7,8 @@
 If the smaller side is measured to fit, it is broadcast and the larger one is searched where it lies. Otherwise
 copies of a query collapse to one, both sides are hashed into partitions, and each pair of partitions is one task,
 of which only the best k per query leave. No row ever exists per pair of vectors, and since partitions are drawn by
-id, copies of an item cannot pile up in one. Either way a task multiplies one block of each side at a time, so its
-memory does not grow with the tables.
+id, copies of an item cannot pile up in one. Either way a task multiplies one block of each side at a time, of which
+it holds one copy, so its memory does not grow with the tables.
 """
 
 from __future__ import annotations
@@ -30,7 +30,15 @@ from pyspark.sql.types import ArrayType, StructType
 from tabsync.functions.columns import constant, total
 from tabsync.operators.skew import lookup
 from tabsync.runtime import in_parallel, in_small_batches, materialize, parallelism
-from tabsync.search.blocks import hashed_partition, in_blocks, map_dealt_pairs, map_partition_pairs, share_allocator
+from tabsync.search.blocks import (
+    hashed_partition,
+    in_blocks,
+    map_dealt_pairs,
+    map_partition_pairs,
+    release_freed_memory,
+    share_allocator,
+)
+from tabsync.search.matrices import compacted, compacted_blocks
 from tabsync.search.tiles import search_tile
 
 # Every Python worker has its own copy of a broadcast.
@@ -79,7 +87,7 @@ def nearest_in_cells(
     items = with_family(items).select("item_id", "embedding", "family", "cell")
     held = queries.repartitionById(query_parts, hashed_partition("query_id", query_parts))
     passing = items.repartitionById(item_parts, _item_partition(item_counts, item_parts)).sortWithinPartitions("cell")
-    search = partial(_running_best, k=k, width=width, block_rows=MAX_BLOCK_ROWS)
+    search = partial(_best_of_passing, k=k, width=width, block_rows=MAX_BLOCK_ROWS)
     return _best_overall(map_partition_pairs(held, passing, search, _ranked_schema(queries, items), MAX_BLOCK_ROWS), k)
 
 
@@ -105,7 +113,7 @@ def _search(queries: DataFrame, items: DataFrame, k: int, width: int, query_size
 def _broadcast(side: DataFrame, width: int) -> Broadcast[pa.Table]:
     if isinstance(side.schema["embedding"].dataType, ArrayType):
         side = side.withColumn("embedding", F.when(F.size("embedding") == width, F.col("embedding")))
-    return side.sparkSession.sparkContext.broadcast(side.toArrow())
+    return side.sparkSession.sparkContext.broadcast(compacted(side.toArrow(), width))
 
 
 def _past_broadcast_items(queries: DataFrame, items: DataFrame, k: int, width: int) -> DataFrame:
@@ -113,7 +121,7 @@ def _past_broadcast_items(queries: DataFrame, items: DataFrame, k: int, width: i
     shared = _broadcast(items, width)
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for asked in in_blocks(batches, MAX_BLOCK_ROWS):
+        for asked in compacted_blocks(batches, MAX_BLOCK_ROWS, width):
             yield from _running_best(asked, in_blocks([shared.value], MAX_BLOCK_ROWS), k, width, MAX_BLOCK_ROWS)
 
     return queries.mapInArrow(search, _ranked_schema(queries, items)).select("query_id", "place", "item_id", "distance")
@@ -124,7 +132,7 @@ def _past_broadcast_queries(queries: DataFrame, items: DataFrame, k: int, width:
     shared = _broadcast(queries, width)
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _running_best(shared.value, in_blocks(batches, MAX_BLOCK_ROWS), k, width, MAX_BLOCK_ROWS)
+        return _best_of_passing(shared.value, batches, k, width, MAX_BLOCK_ROWS)
 
     return _best_overall(items.mapInArrow(search, _ranked_schema(queries, items)), k)
 
@@ -136,16 +144,25 @@ def _in_partition_pairs(queries: DataFrame, items: DataFrame, k: int, width: int
     item_parts = min(max(busy_parts, _MIN_ITEM_PARTS), _MAX_ITEM_PARTS)
     held = queries.repartitionById(query_parts, hashed_partition("query_id", query_parts))
     # Hashing may overfill a partition by a few queries, which are not worth a tile of their own.
-    search = partial(_running_best, k=k, width=width, block_rows=2 * MAX_BLOCK_ROWS)
+    search = partial(_best_of_passing, k=k, width=width, block_rows=2 * MAX_BLOCK_ROWS)
     schema = _ranked_schema(queries, items)
     return _best_overall(map_dealt_pairs(held, items, "item_id", item_parts, search, schema, MAX_BLOCK_ROWS), k)
 
 
+def _best_of_passing(
+    queries: pa.Table, items: Iterable[pa.RecordBatch | pa.Table], k: int, width: int, block_rows: int
+) -> Iterator[pa.RecordBatch]:
+    """:func:`_running_best` of ``items`` that come in pieces of any size, with one copy of each side's vectors."""
+    item_blocks = compacted_blocks(items, MAX_BLOCK_ROWS, width)
+    return _running_best(compacted(queries, width), item_blocks, k, width, block_rows)
+
+
 def _running_best(
     queries: pa.Table, item_blocks: Iterable[pa.Table], k: int, width: int, block_rows: int
 ) -> Iterator[pa.RecordBatch]:
     """Each query's best ``k`` items of all blocks. Its ``k``-th distance so far bounds the search of the next block."""
     share_allocator()
+    release_freed_memory()
     bounds, best = np.full(len(queries), np.inf), []
     for items in item_blocks:
         asked = _numbered(queries).append_column("bound", [bounds])
@@ -153,12 +170,17 @@ def _running_best(
             best = [_best(pa.concat_tables([*(pairs.drop_columns("place") for pairs in best), *found]), k)]
             last = best[0].filter(pc.equal(best[0]["place"], k))
             bounds[last["query_id"].to_numpy()] = last["distance"].to_numpy()
+        # The next block takes this one's room.
+        del items
+        release_freed_memory()
     for pairs in best:
         yield from _named(pairs, queries).to_batches()
 
 
 def _tiles(queries: pa.Table, items: pa.Table, block_rows: int) -> Iterator[tuple[pa.Table, pa.Table]]:
     """The blocks of queries with the items that they meet: all of them, or each ``cell`` that they visit."""
+    if not len(items):
+        return
     if "cell" not in items.column_names:
         yield from ((asked, items) for asked in in_blocks([queries], block_rows))
         return

@@ -21,8 +21,8 @@ from tabsync.search.matrices import squared_lengths, usable_rows
 # Distances are ranked and reported to six decimals, so that ties do not depend on the order of additions.
 _STEPS_PER_UNIT = 1e6
 # Where distances tie, every score becomes a shortlisted pair, which takes about a hundred bytes.
-_SCORES_AT_ONCE = 2**19
-_QUERIES_AT_ONCE = 1_024
+_SCORES_AT_ONCE = 2**18
+_QUERIES_AT_ONCE, _ITEMS_AT_ONCE = 512, 512
 # A matrix product is faster for more queries than are shortlisted at once.
 _SHORTLISTS_PER_PRODUCT = 4
 _PAIRS_AT_ONCE = 128
@@ -53,13 +53,12 @@ def search_tile(queries: pa.Table, items: pa.Table, k: int, width: int) -> pa.Ta
     items, item_vectors = usable_rows(items, width)
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     if len(queries) and len(items):
-        by_id = pc.sort_indices(items, [("item_id", "ascending")]).to_numpy()
-        items, item_vectors = items.take(by_id), item_vectors[by_id]
+        id_ranks = np.argsort(pc.sort_indices(items, [("item_id", "ascending")]).to_numpy())
         query_families, item_families = family_numbers(queries["family"], items["family"])
         query_side = _Side(query_vectors, squared_lengths(query_vectors), query_families)
         item_side = _Side(item_vectors, squared_lengths(item_vectors), item_families)
         bounds = queries["bound"].to_numpy() if "bound" in queries.column_names else np.full(len(queries), np.inf)
-        found += _best_pairs_of_copies(query_side, bounds, item_side, k)
+        found += _best_pairs_of_copies(query_side, bounds, item_side, id_ranks, k)
     rows, columns, distances = map(np.concatenate, zip(*found, strict=True))
     ids = {"query_id": queries["query_id"].take(rows), "item_id": items["item_id"].take(columns)}
     return pa.table({**ids, "distance": distances})
@@ -71,14 +70,16 @@ def family_numbers(left: pa.Array, right: pa.Array) -> tuple[np.ndarray, np.ndar
     return pc.index_in(left, known).fill_null(-1).to_numpy(), pc.index_in(right, known).fill_null(-2).to_numpy()
 
 
-def _best_pairs_of_copies(queries: _Side, bounds: np.ndarray, items: _Side, k: int) -> Iterator[tuple[np.ndarray, ...]]:
+def _best_pairs_of_copies(
+    queries: _Side, bounds: np.ndarray, items: _Side, id_ranks: np.ndarray, k: int
+) -> Iterator[tuple[np.ndarray, ...]]:
     """:func:`_best_pairs`, searched once for all queries that have the same vector, family and bound."""
     contents = zip(queries.vectors, np.column_stack([queries.families, bounds]), strict=True)
     digests = [hashlib.sha256(vector).digest() + rest.tobytes() for vector, rest in contents]
     _, originals, copy_of = np.unique(digests, return_index=True, return_inverse=True)
     copies, counts = np.argsort(copy_of), np.bincount(copy_of)
     first_copies = counts.cumsum() - counts
-    for searched, columns, distances in _best_pairs(queries, bounds, originals, items, k):
+    for searched, columns, distances in _best_pairs(queries, bounds, originals, items, id_ranks, k):
         rows = copy_of[searched]
         pairs = np.repeat(np.arange(len(rows)), counts[rows])
         copy_numbers = np.arange(len(pairs)) - np.searchsorted(pairs, pairs)
@@ -86,7 +87,7 @@ def _best_pairs_of_copies(queries: _Side, bounds: np.ndarray, items: _Side, k: i
 
 
 def _best_pairs(
-    queries: _Side, bounds: np.ndarray, wanted: np.ndarray, items: _Side, k: int
+    queries: _Side, bounds: np.ndarray, wanted: np.ndarray, items: _Side, id_ranks: np.ndarray, k: int
 ) -> Iterator[tuple[np.ndarray, ...]]:
     """The rows, columns and distances of the ``k`` best pairs per ``wanted`` query, some queries at a time."""
     item_count = len(items.vectors)
@@ -107,8 +108,9 @@ def _best_pairs(
             for pairs in _pieces(np.flatnonzero(distances != low[decided]), _PAIRS_AT_ONCE):
                 gaps = queries.vectors[rows[pairs]].astype(np.float64) - items.vectors[columns[pairs]]
                 distances[pairs] = _to_six_decimals(squared_lengths(gaps))
-            # The pairs come by row and column, and the sort is stable.
-            best = np.lexsort((distances, rows))[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
+            # The pairs come by row, so the sort leaves each row's stretch where it is.
+            places = np.arange(len(rows)) - np.searchsorted(rows, rows)
+            best = np.lexsort((id_ranks[columns], distances, rows))[places < k]
             yield rows[best], columns[best], distances[best]
         if not pending.any():
             return
@@ -118,11 +120,13 @@ def _dense_products(
     queries: np.ndarray, blocks: list[np.ndarray], items: np.ndarray, precision: type
 ) -> Iterator[np.ndarray]:
     """For each block of rows of ``queries``, -2 times their dot products with all ``items``, valid until the next."""
-    dimensions = np.asarray(items, precision).T
     room = np.empty((sum(map(len, blocks[:_SHORTLISTS_PER_PRODUCT])), len(items)), precision)
     for start in range(0, len(blocks), _SHORTLISTS_PER_PRODUCT):
         rows = np.concatenate(blocks[start : start + _SHORTLISTS_PER_PRODUCT])
-        products = np.matmul(-2 * queries[rows].astype(precision), dimensions, out=room[: len(rows)])
+        weights, products = np.multiply(queries[rows], -2, dtype=precision), room[: len(rows)]
+        for first in range(0, len(items), _ITEMS_AT_ONCE):
+            columns = slice(first, first + _ITEMS_AT_ONCE)
+            np.matmul(weights, np.asarray(items[columns], precision).T, out=products[:, columns])
         yield from _pieces(products, len(blocks[0]))
 
 
@@ -151,13 +155,22 @@ def _shortlist(scores: np.ndarray, queries: _Side, bounds: np.ndarray, items: _S
     if queries.families.max() >= 0:
         scores[queries.families[:, None] == items.families] = np.inf
 
-    leaders = np.partition(scores, min(k, item_count) - 1, axis=1)[:, :k] + queries.lengths[:, None]
-    reach = np.fmin(leaders.max(axis=1, where=np.isfinite(leaders), initial=0), bounds)
-    error = 4 * (width + 2) * float(np.finfo(precision).eps) * (queries.lengths + reach)
-    limits = (reach + 2 * error + 1 / _STEPS_PER_UNIT - queries.lengths).astype(precision)
-    rows, columns = np.divmod(np.flatnonzero(scores <= np.nextafter(limits, np.inf)[:, None]), item_count)
-    estimates = scores[rows, columns] + queries.lengths[rows]
-    return rows, columns, _to_six_decimals(estimates - error[rows]), _to_six_decimals(estimates + error[rows])
+    # After the first few blocks, most queries have no item within their bound.
+    near = np.flatnonzero(~(scores.min(axis=1) > _margins(queries.lengths, bounds, width, precision)[1]))
+    scores, lengths = scores[near], queries.lengths[near]
+    leaders = np.partition(scores, min(k, item_count) - 1, axis=1)[:, :k] + lengths[:, None]
+    reach = np.fmin(leaders.max(axis=1, where=np.isfinite(leaders), initial=0), bounds[near])
+    error, limits = _margins(lengths, reach, width, precision)
+    is_listed = scores <= np.nextafter(limits.astype(precision), np.inf)[:, None]
+    rows, columns = np.divmod(np.flatnonzero(is_listed), item_count)
+    estimates = scores[rows, columns] + lengths[rows]
+    return near[rows], columns, _to_six_decimals(estimates - error[rows]), _to_six_decimals(estimates + error[rows])
+
+
+def _margins(lengths: np.ndarray, reach: np.ndarray, width: int, precision: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """For queries of these squared ``lengths``, the greatest error and the highest score of an item in ``reach``."""
+    error = 4 * (width + 2) * float(np.finfo(precision).eps) * (lengths + reach)
+    return error, reach + 2 * error + 1 / _STEPS_PER_UNIT - lengths
 
 
 def _to_six_decimals(distances: np.ndarray) -> np.ndarray:
