Replay: stop rereading the archive for each target and count

Symptom: accept_drift_and_reload read 28.5 million rows to load 2 million records.
Evidence: Feeds are delivered in turns, so the id range of each of 13 targets spanned up to 1.6 of 1.9 million parsed rows; the audit counts screened all records twice more and shuffled every key a second time.
Fix: A target's scan skips the deliveries between its own files. Inserts are counted in the fold that writes the target, and rejects from the rows set aside, for which only suspect records are screened.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 960 -> 812 s, shuffle 1.16 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 6.97 -> 2.12 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 3179 -> 2583 s, shuffle 7.08 -> 4.97 GB, spill 2.82 -> 3.05 GB, read 41.58 -> 11.84 GB, longest task 34 -> 44 s, peak JVM execution memory of a task 1074 -> 1007 MB; with hot keys, at 1 GB of input CPU 917 -> 686 s, shuffle 1.07 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 6.58 -> 2.06 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -2,17 +2,18 @@
 
 Loading the files one by one would rewrite each target once per file. Which runs succeed follows from the
 headers and inferred types alone, so that is settled first; each target is then folded from all of its records
-in one aggregation and written once.
+in one aggregation, which also tells how many keys each run inserted, and written once.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import count
+from heapq import nlargest
+from itertools import count, pairwise
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -20,9 +21,10 @@ from pyspark.sql import functions as F
 
 from tabsync.config import LoadConfig, fetch_active, is_given
 from tabsync.errors import LoadError, attempt
+from tabsync.functions.columns import any_of
 from tabsync.jobs.gate import SchemaGate
 from tabsync.operators.records import screen_parsed
-from tabsync.runtime import collect_metadata, in_parallel, local_frame, sized
+from tabsync.runtime import checkpoint, collect_metadata, in_parallel, local_frame, observed, sized
 from tabsync.schemas import CSV
 from tabsync.sinks.journal import Counts, Journal, Run
 from tabsync.sinks.targets import Layout, ParquetTargets
@@ -34,6 +36,8 @@ _LOADS = """
     run_id BIGINT, config_id BIGINT, file_id BIGINT, target_name STRING, key_indexes ARRAY<INT>,
     cell_indexes ARRAY<INT>
 """
+# Each gap is one more test for every record that is read, so a long archive skips only the widest.
+_MAX_SKIPPED_GAPS = 64
 
 
 @dataclass(frozen=True)
@@ -93,24 +97,36 @@ class Replay:
         refusals = plan.admit(files, gate)
 
         loads = sized(local_frame(spark, plan.loads(), _LOADS))
-        screened = screen_parsed(archive.parsed.join(loads, "file_id"))
-        counts, *_ = in_parallel(
+        records, rejects, *inserts = in_parallel(
             spark,
             [
-                partial(_count_by_run, screened),
-                partial(self.journal.rejects.append, _rejects(screened)),
+                partial(_tally, archive.parsed, "file_id"),
+                partial(self._quarantine, archive.parsed, loads),
                 *(partial(self._store, plan, archive.parsed, loads, name) for name in plan.layouts),
             ],
         )
+        counts = _count_by_run(records, rejects, inserts)
         self.journal.run_log.append_rows(
-            [run.audit_row(refusal or counts.get(run.run_id, Counts())) for run, refusal in refusals.items()]
+            [run.audit_row(refusal or counts[run.run_id]) for run, refusal in refusals.items()]
         )
         return self.journal.cycle(cycle)
 
-    def _store(self, plan: _Plan, parsed: DataFrame, loads: DataFrame, name: str) -> None:
-        layout, records = plan.layouts[name], within_ids(parsed, plan.files_for(name))
+    def _quarantine(self, parsed: DataFrame, loads: DataFrame) -> Counter[int]:
+        """Log the rejected records, and count them by run id. Only a record that has kept its text can be one."""
+        suspects = parsed.where(F.isnotnull("record_text"))
+        rejects = checkpoint(_rejects(screen_parsed(suspects.join(loads, "file_id"))))
+        self.journal.rejects.append(rejects)
+        return _tally(rejects, "run_id")
+
+    def _store(self, plan: _Plan, parsed: DataFrame, loads: DataFrame, name: str) -> dict[Run, int]:
+        """Write a target, and count for each of its runs the keys that no earlier run brought."""
+        layout, runs, records = plan.layouts[name], plan.runs_for(name), _around_files(parsed, plan.files_for(name))
         bound = records.join(loads.where(F.col("target_name") == name), "file_id")
-        self.targets.put(name, layout.keys, _fold(screen_parsed(bound), layout))
+        new_keys = {str(run.run_id): F.expr(f"count_if(first_run = {run.run_id})") for run in runs}
+        folded, observation = observed(_fold(screen_parsed(bound), layout), **new_keys)
+        self.targets.put(name, layout.keys, folded.select("row.*").toDF(*layout.columns))
+        inserted = observation.get
+        return {run: inserted[str(run.run_id)] for run in runs}
 
 
 class _Plan:
@@ -128,6 +144,10 @@ class _Plan:
         judged = zip(gate.judge(schemas, self._accept_drift), map(files.get, schemas), strict=True)
         return unread | {run: drifted or attempt(partial(self._add, run, file)) for (run, drifted), file in judged}
 
+    def runs_for(self, name: str) -> list[Run]:
+        """The runs that fill a target."""
+        return [run for run, _ in self._loads[name]]
+
     def files_for(self, name: str) -> list[Delivery]:
         """The files that are bound for a target."""
         return [file for _, file in self._loads[name]]
@@ -162,32 +182,40 @@ def _file_configs(control_table: DataFrame) -> list[LoadConfig]:
     return [config for config in fetch_active(control_table) if config.source_system == CSV]
 
 
+def _around_files(records: DataFrame, files: Sequence[Delivery]) -> DataFrame:
+    """The records of ``files``, less most of those delivered in between, whose pages the scan can then skip."""
+    file_id, ids = F.col("file_id"), sorted({file.file_id for file in files})
+    gaps = nlargest(_MAX_SKIPPED_GAPS, pairwise(ids), key=lambda gap: gap[1] - gap[0])
+    return within_ids(records, files).where(~any_of((file_id > low) & (file_id < high) for low, high in gaps))
+
+
 def _rejects(screened: DataFrame) -> DataFrame:
     position = "to_json(struct(record_no)) AS source_position"
     rejected = screened.where(F.isnotnull("reject_reason"))
     return rejected.selectExpr("run_id", "config_id", "file_id", position, "reject_reason", "record_text", "cells")
 
 
-def _count_by_run(screened: DataFrame) -> dict[int, Counts]:
-    """The counts of each run that has records. A key counts as inserted in the first run that brings it."""
-    records = screened.select("run_id", F.isnull("reject_reason").alias("accepted"))
-    first_runs = (
-        screened.where(F.isnull("reject_reason"))
-        .groupBy("target_name", "key_values")
-        .agg(F.min("run_id").alias("run_id"))
-        .select("run_id", F.lit(True).alias("inserted"))
-    )
-    counts = records.unionByName(first_runs, allowMissingColumns=True).groupBy("run_id").agg(
-        F.count_if("inserted"), F.count_if("accepted"), F.count_if(~F.col("accepted"))
-    )
-    return {
-        run_id: Counts(inserted, accepted - inserted, rejected)
-        for run_id, inserted, accepted, rejected in collect_metadata(counts)
-    }
+def _tally(rows: DataFrame, by: str) -> Counter[int]:
+    return Counter(dict(collect_metadata(rows.groupBy(by).count())))
+
+
+def _count_by_run(
+    records_by_file: Counter[int], rejects_by_run: Counter[int], inserts_by_target: Sequence[Mapping[Run, int]]
+) -> dict[int, Counts]:
+    """The counts of each admitted run. A record that is neither rejected nor inserted is an update."""
+    counts = {}
+    for inserts in inserts_by_target:
+        for run, inserted in inserts.items():
+            rejected = rejects_by_run[run.run_id]
+            counts[run.run_id] = Counts(inserted, records_by_file[run.file_id] - rejected - inserted, rejected)
+    return counts
 
 
 def _fold(screened: DataFrame, layout: Layout) -> DataFrame:
-    """A target's final rows: each cell comes from the key's last record among the files that have its column."""
+    """Each key's final ``row``, and the ``first_run`` that brought it.
+
+    A cell comes from the key's last record among the files that have its column.
+    """
 
     def final_cell(position: int, name: str) -> str:
         if name in layout.keys:
@@ -198,5 +226,4 @@ def _fold(screened: DataFrame, layout: Layout) -> DataFrame:
     keys = {f"key_{position}": F.get("key_values", position) for position in range(len(layout.keys))}
     cells = ", ".join(final_cell(position, name) for position, name in enumerate(layout.columns))
     accepted = screened.where(F.isnull("reject_reason")).withColumns(keys)
-    folded = accepted.groupBy(*keys).agg(F.expr(f"struct({cells}) AS row"))
-    return folded.select("row.*").toDF(*layout.columns)
+    return accepted.groupBy(*keys).agg(F.expr(f"struct({cells}) AS row"), F.min("run_id").alias("first_run"))
