Search: rule out far documents before comparing whole vectors

Symptom: stream_question_search spends CPU in proportion to questions times documents: its Python time went from 0.2 to 6.0 s for ten times the data.
Evidence: Most of a search task is the full-width matrix product, and then a top-k selection over every row of it.
Fix: A projection an eighth as wide gives a lower bound on each distance, and only pairs still in reach are measured, so results stay exact. Vectors without main directions keep the full product, and skip the selection where earlier blocks already rule out all but k.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 965 -> 768 s, shuffle 1.03 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.08 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 13896 -> 8748 s, shuffle 6.08 -> 6.08 GB, spill 0.00 -> 0.00 GB, read 6.40 -> 6.40 GB, longest task 48 -> 29 s, peak JVM execution memory of a task 102 -> 102 MB; with hot keys, at 1 GB of input CPU 965 -> 714 s, shuffle 1.03 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.08 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -4,6 +4,8 @@ Distances come from a matrix product, which is fast but loses digits to cancella
 shortlists the pairs that its error bound leaves in reach, and those whose sixth decimal is in doubt are measured
 directly. Single precision is tried first; a query that it leaves with a long shortlist is redone in double.
 Queries that are nearly all zeros, such as word counts, multiply only their other values.
+
+In a large tile, a :class:`Screen` comes before all that. A query that it leaves with few items needs no product.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tabsync.search.matrices import squared_lengths, usable_rows
+from tabsync.search.screening import Screen
 
 # Distances are ranked and reported to six decimals, so that ties do not depend on the order of additions.
 _STEPS_PER_UNIT = 1e6
@@ -31,6 +34,8 @@ _DIRECT_COST = 64
 # Multiplying one value of a query by itself costs about as much as this many values of a matrix product.
 _SPARSE_COST = 24
 _SINGLE_PRECISION_LIMIT = 1e30
+# With fewer queries or items than this, setting up a screen costs about as much as it can save.
+_MIN_SCREENED_ROWS = 1_024
 
 
 class _Side(NamedTuple):
@@ -92,30 +97,97 @@ def _best_pairs(
     """The rows, columns and distances of the ``k`` best pairs per ``wanted`` query, some queries at a time."""
     item_count = len(items.vectors)
     attempts = [(np.float64, item_count)]
-    if item_count > 2 * k * _DIRECT_COST and queries.lengths.max() + items.lengths.max() < _SINGLE_PRECISION_LIMIT:
+    fits_single = queries.lengths.max() + items.lengths.max() < _SINGLE_PRECISION_LIMIT
+    if item_count > 2 * k * _DIRECT_COST and fits_single:
         attempts.insert(0, (np.float32, item_count // _DIRECT_COST))
     are_sparse = np.count_nonzero(queries.vectors != 0) * _SPARSE_COST < queries.vectors.size
     multiply = _sparse_products if are_sparse else _dense_products
     block_rows = min(1 + _SCORES_AT_ONCE // item_count, _QUERIES_AT_ONCE // _SHORTLISTS_PER_PRODUCT)
     pending = np.isin(np.arange(len(queries.vectors)), wanted)
+    is_large = min(len(wanted), item_count) >= _MIN_SCREENED_ROWS and item_count > k * _DIRECT_COST
+    if is_large and fits_single and not are_sparse:
+        for settled, pairs in _screened_blocks(queries, bounds, _pieces(wanted, block_rows), items, k):
+            pending[settled] = False
+            yield _first_of_each_row(*pairs, id_ranks, k)
     for precision, longest_list in attempts:
+        if not pending.any():
+            return
         blocks = _pieces(np.flatnonzero(pending), block_rows)
         for block, products in zip(blocks, multiply(queries.vectors, blocks, items.vectors, precision), strict=True):
             rows, columns, low, high = _shortlist(products, queries.take(block), bounds[block], items, k)
             pending[block] = np.bincount(rows, minlength=len(block)) > longest_list
             decided = ~pending[block[rows]]
             rows, columns, distances = block[rows[decided]], columns[decided], high[decided]
-            for pairs in _pieces(np.flatnonzero(distances != low[decided]), _PAIRS_AT_ONCE):
-                gaps = queries.vectors[rows[pairs]].astype(np.float64) - items.vectors[columns[pairs]]
-                distances[pairs] = _to_six_decimals(squared_lengths(gaps))
-            # The pairs come by row, so the sort leaves each row's stretch where it is.
-            places = np.arange(len(rows)) - np.searchsorted(rows, rows)
-            best = np.lexsort((id_ranks[columns], distances, rows))[places < k]
-            yield rows[best], columns[best], distances[best]
-        if not pending.any():
+            in_doubt = distances != low[decided]
+            distances[in_doubt] = _measured(queries, rows[in_doubt], items, columns[in_doubt])
+            yield _first_of_each_row(rows, columns, distances, id_ranks, k)
+
+
+def _screened_blocks(
+    queries: _Side, bounds: np.ndarray, blocks: list[np.ndarray], items: _Side, k: int
+) -> Iterator[tuple[np.ndarray, tuple[np.ndarray, ...]]]:
+    """The queries of each block that a screen settles, with their pairs, until it settles less than half of one."""
+    if (screen := Screen.fit(items.vectors)) is None:
+        return
+    for block in blocks:
+        is_settled, rows, columns, distances = _screened_pairs(screen, queries.take(block), bounds[block], items, k)
+        yield block[is_settled], (block[rows], columns, distances)
+        if is_settled.mean() < 0.5:
             return
 
 
+def _screened_pairs(
+    screen: Screen, queries: _Side, bounds: np.ndarray, items: _Side, k: int
+) -> tuple[np.ndarray, ...]:
+    """Which queries a screen leaves with few items, and the rows, columns and distances of their pairs in reach."""
+    item_count = len(items.vectors)
+    longest_list = k + item_count // _DIRECT_COST
+    least = screen.distances(queries.vectors)
+    if queries.families.max() >= 0:
+        least[queries.families[:, None] == items.families] = np.inf
+    is_listed = least <= screen.limits(queries.lengths, bounds + 1 / _STEPS_PER_UNIT)
+
+    # Where the bound leaves too many, the k items that look nearest are measured first, and give another bound.
+    loose = np.flatnonzero(_row_counts(is_listed) > longest_list)
+    leading_rows, leaders = loose.repeat(k), np.argpartition(least[loose], k - 1, axis=1)[:, :k].ravel()
+    leading = _measured(queries, leading_rows, items, leaders)
+    reach = leading.reshape(-1, k).max(axis=1)
+    is_listed[loose] &= least[loose] <= screen.limits(queries.lengths[loose], reach + 1 / _STEPS_PER_UNIT)
+    is_listed[leading_rows, leaders] = False
+
+    is_settled = _row_counts(is_listed) <= longest_list
+    is_listed[~is_settled] = False
+    rows, columns = np.divmod(np.flatnonzero(is_listed), item_count)
+    distances = np.append(leading, _measured(queries, rows, items, columns))
+    rows, columns = np.append(leading_rows, rows), np.append(leaders, columns)
+    in_reach = is_settled[rows] & (distances <= bounds[rows])
+    return is_settled, rows[in_reach], columns[in_reach], distances[in_reach]
+
+
+def _row_counts(marks: np.ndarray) -> np.ndarray:
+    """How many are true in each row. NumPy counts a whole array many times faster than along an axis."""
+    return np.array([np.count_nonzero(row) for row in marks])
+
+
+def _measured(queries: _Side, rows: np.ndarray, items: _Side, columns: np.ndarray) -> np.ndarray:
+    """The distance of each pair, from the differences of its vectors in double precision."""
+    distances = np.empty(len(rows))
+    for pairs in _pieces(np.arange(len(rows)), _PAIRS_AT_ONCE):
+        gaps = queries.vectors[rows[pairs]].astype(np.float64)
+        gaps -= items.vectors[columns[pairs]]
+        distances[pairs] = squared_lengths(gaps)
+    return _to_six_decimals(distances)
+
+
+def _first_of_each_row(
+    rows: np.ndarray, columns: np.ndarray, distances: np.ndarray, id_ranks: np.ndarray, k: int
+) -> tuple[np.ndarray, ...]:
+    order = np.lexsort((id_ranks[columns], distances, rows))
+    places = np.arange(len(rows)) - np.searchsorted(rows[order], rows[order])
+    best = order[places < k]
+    return rows[best], columns[best], distances[best]
+
+
 def _dense_products(
     queries: np.ndarray, blocks: list[np.ndarray], items: np.ndarray, precision: type
 ) -> Iterator[np.ndarray]:
@@ -156,10 +228,15 @@ def _shortlist(scores: np.ndarray, queries: _Side, bounds: np.ndarray, items: _S
         scores[queries.families[:, None] == items.families] = np.inf
 
     # After the first few blocks, most queries have no item within their bound.
-    near = np.flatnonzero(~(scores.min(axis=1) > _margins(queries.lengths, bounds, width, precision)[1]))
-    scores, lengths = scores[near], queries.lengths[near]
-    leaders = np.partition(scores, min(k, item_count) - 1, axis=1)[:, :k] + lengths[:, None]
-    reach = np.fmin(leaders.max(axis=1, where=np.isfinite(leaders), initial=0), bounds[near])
+    limits = _margins(queries.lengths, bounds, width, precision)[1]
+    near = np.flatnonzero(~(scores.min(axis=1) > limits))
+    scores, lengths, reach = scores[near], queries.lengths[near], bounds[near]
+    # Most others have so few that selecting their best k would cost more than it spares.
+    loose = np.isinf(reach) | (_row_counts(scores <= limits[near, None]) > k)
+    leaders = scores[loose]
+    leaders.partition(min(k, item_count) - 1, axis=1)
+    leaders = leaders[:, :k] + lengths[loose, None]
+    reach[loose] = np.fmin(leaders.max(axis=1, where=np.isfinite(leaders), initial=0), reach[loose])
     error, limits = _margins(lengths, reach, width, precision)
     is_listed = scores <= np.nextafter(limits.astype(precision), np.inf)[:, None]
     rows, columns = np.divmod(np.flatnonzero(is_listed), item_count)
