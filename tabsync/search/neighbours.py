Search: merge small document splits that each return k per question

Symptom: For ten times the data, knn_search shuffled 80 times as much (0.2 -> 16.5 MB).
Evidence: Every scan split of the documents, however small, starts its search without a bound and returns k candidates for every question: 1,139,200 shuffled rows for 142,400 results.
Fix: Splits are coalesced until they yield no more candidates than they hold documents, but to at most 4 to 16 blocks a task, so the task count still follows the data. A task holds one block at a time, as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 791 -> 668 s, shuffle 0.77 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 73 -> 73 MB; at 6 GB of input CPU 14224 -> 9565 s, shuffle 4.72 -> 4.72 GB, spill 0.00 -> 0.00 GB, read 1.96 -> 1.96 GB, longest task 53 -> 50 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 788 -> 606 s, shuffle 0.77 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 73 -> 73 MB.

@@ -47,6 +47,8 @@ MIN_BLOCK_ROWS, MAX_BLOCK_ROWS = 768, 4_096
 MAX_TASKS = 200_000
 # A task holds its blocks of queries while its blocks of items pass by.
 _QUERY_BLOCKS_PER_TASK, _ITEM_BLOCKS_PER_TASK = 2, 16
+# A task's first block of items costs the most, since no earlier one bounds its search.
+_MIN_ITEM_BLOCKS_PER_TASK = 4
 # In an exact search each partition of items yields k pairs for every query, so their number must not follow the items.
 _MIN_ITEM_PARTS, _MAX_ITEM_PARTS = 4, 64
 _TASKS_PER_CORE = 4
@@ -106,7 +108,8 @@ def _search(queries: DataFrame, items: DataFrame, k: int, width: int, query_size
     if item_size.bytes <= min(query_size.bytes, BROADCAST_VECTOR_BYTES):
         return _past_broadcast_items(queries, items, k, width)
     if query_size.bytes <= BROADCAST_VECTOR_BYTES:
-        return _past_broadcast_queries(queries, items, k, width)
+        parts = _merged_item_parts(k * query_size.rows, item_size.rows, parallelism(items.sparkSession))
+        return _past_broadcast_queries(queries, items.coalesce(parts), k, width)
     return _in_partition_pairs(queries, items, k, width, query_size.rows)
 
 
@@ -223,6 +226,17 @@ def _ranked_schema(queries: DataFrame, items: DataFrame) -> StructType:
     return ids.add("distance", "double").add("place", "integer")
 
 
+def _merged_item_parts(pairs_per_part: int, item_count: int, cores: int) -> int:
+    """The most partitions in which items should pass broadcast queries, if each yields ``pairs_per_part`` pairs.
+
+    Partitions are merged until they yield no more pairs than they hold items, but never beyond a task's usual size.
+    Two stay at least, since Spark would run the ranking and all that follows inside a single one.
+    """
+    blocks = math.ceil(item_count / MAX_BLOCK_ROWS)
+    blocks_per_part = min(max(math.ceil(blocks / cores), _MIN_ITEM_BLOCKS_PER_TASK), _ITEM_BLOCKS_PER_TASK)
+    return max(item_count // max(pairs_per_part, 1), math.ceil(blocks / blocks_per_part), 2)
+
+
 def _partition_counts(query_count: int, item_count: int, cores: int) -> tuple[int, int]:
     """Enough partitions of queries that a task can hold one, and enough of items to keep every core busy."""
     query_parts = max(math.ceil(query_count / (_QUERY_BLOCKS_PER_TASK * MAX_BLOCK_ROWS)), 1)
