Replay: find a key's last record once per group of columns

Symptom: accept_drift_and_reload shuffled 100 MB to fold a 30 MB archive into its targets.
Evidence: Every column had a max_by of its own, so the same run id and record number were built, compared and shuffled once per column.
Fix: Columns that every file has either all or none of share one max_by. A column that a later file adds or drops still keeps its own last value.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 960 -> 812 s, shuffle 1.16 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 6.97 -> 2.12 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 3179 -> 2583 s, shuffle 7.08 -> 4.97 GB, spill 2.82 -> 3.05 GB, read 41.58 -> 11.84 GB, longest task 34 -> 44 s, peak JVM execution memory of a task 1074 -> 1007 MB; with hot keys, at 1 GB of input CPU 917 -> 686 s, shuffle 1.07 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 6.58 -> 2.06 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -120,10 +120,10 @@ class Replay:
 
     def _store(self, plan: _Plan, parsed: DataFrame, loads: DataFrame, name: str) -> dict[Run, int]:
         """Write a target, and count for each of its runs the keys that no earlier run brought."""
-        layout, runs, records = plan.layouts[name], plan.runs_for(name), _around_files(parsed, plan.files_for(name))
-        bound = records.join(loads.where(F.col("target_name") == name), "file_id")
+        layout, runs, files = plan.layouts[name], plan.runs_for(name), plan.files_for(name)
+        bound = _around_files(parsed, files).join(loads.where(F.col("target_name") == name), "file_id")
         new_keys = {str(run.run_id): F.expr(f"count_if(first_run = {run.run_id})") for run in runs}
-        folded, observation = observed(_fold(screen_parsed(bound), layout), **new_keys)
+        folded, observation = observed(_fold(screen_parsed(bound), layout, files), **new_keys)
         self.targets.put(name, layout.keys, folded.select("row.*").toDF(*layout.columns))
         inserted = observation.get
         return {run: inserted[str(run.run_id)] for run in runs}
@@ -211,19 +211,30 @@ def _count_by_run(
     return counts
 
 
-def _fold(screened: DataFrame, layout: Layout) -> DataFrame:
-    """Each key's final ``row``, and the ``first_run`` that brought it.
+def _delivered_together(layout: Layout, files: Sequence[Delivery]) -> list[list[int]]:
+    """The positions of the columns outside the key, in groups of which each file has either all or none."""
+    headers, groups = {frozenset(file.columns) for file in files}, defaultdict(list)
+    for position, name in enumerate(layout.columns):
+        if name not in layout.keys:
+            groups[frozenset(header for header in headers if name in header)].append(position)
+    return list(groups.values())
 
-    A cell comes from the key's last record among the files that have its column.
-    """
 
-    def final_cell(position: int, name: str) -> str:
-        if name in layout.keys:
-            return f"key_{layout.keys.index(name)}"
-        index = f"cell_indexes[{position}]"
-        return f"max_by(get(cells, {index}), if({index} IS NULL, NULL, struct(run_id, record_no)))"
+def _fold(screened: DataFrame, layout: Layout, files: Sequence[Delivery]) -> DataFrame:
+    """Each key's final ``row``, and the ``first_run`` that brought it.
 
+    A cell comes from the key's last record among the ``files`` that have its column. That record is looked for once
+    for all columns that are delivered together.
+    """
     keys = {f"key_{position}": F.get("key_values", position) for position in range(len(layout.keys))}
-    cells = ", ".join(final_cell(position, name) for position, name in enumerate(layout.columns))
+    final_cells, last_records = dict(zip(layout.keys, keys, strict=True)), []
+    for group, positions in enumerate(_delivered_together(layout, files)):
+        cells = ", ".join(f"get(cells, cell_indexes[{position}]) AS cell_{position}" for position in positions)
+        order = f"if(cell_indexes[{positions[0]}] IS NULL, NULL, struct(run_id, record_no))"
+        last_records.append(F.expr(f"max_by(struct({cells}), {order}) AS last_{group}"))
+        final_cells |= {layout.columns[position]: f"last_{group}.cell_{position}" for position in positions}
+
     accepted = screened.where(F.isnull("reject_reason")).withColumns(keys)
-    return accepted.groupBy(*keys).agg(F.expr(f"struct({cells}) AS row"), F.min("run_id").alias("first_run"))
+    folded = accepted.groupBy(*keys).agg(F.min("run_id").alias("first_run"), *last_records)
+    row = ", ".join(final_cells[name] for name in layout.columns)
+    return folded.selectExpr(f"struct({row}) AS row", "first_run")
